@@ -1,0 +1,153 @@
+"""Find the typical kinds of weak call, of conversation and of failure, with k-means."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from callaudit.analytics.failure_sets import failure_profiles
+from callaudit.analytics.scores import CALL, outcome_counts, pass_rate
+from callaudit.functions.pii import PLACEHOLDER
+from callaudit.learning.features import lower_words
+from callaudit.operators.keyed import current_calls, summarize
+from callaudit.operators.ordering import top_per_key
+from callaudit.operators.redaction import Redactor
+from callaudit.operators.verdicts import current_verdicts, is_passed
+from callaudit.session import checkpoint
+
+NO_CLUSTER = -1
+
+
+def cluster_failure_profiles(verdicts: DataFrame, folder: str, k: int = 8) -> DataFrame:
+    """Group calls by the questions they fail, and give each its squared distance from its group's mean.
+
+    Each cluster's size and mean profile are stored under `folder`, as `sizes` and `means`.
+    """
+    spark = verdicts.sparkSession
+    calls = checkpoint(failure_profiles(verdicts)).withColumn("weight", F.lit(1.0))
+    vectors = HashingTF(inputCol="failed", outputCol="features", numFeatures=1 << 14).transform(calls)
+    assigned = _assign(vectors, k, "cluster_no").select(*CALL, "cluster_no", "failed")
+    failures = assigned.select(
+        *CALL, F.array_size("failed").cast("bigint").alias("n_failed"), "cluster_no", F.explode_outer("failed").alias("tag")
+    )
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    sizes = stored(assigned.groupBy("cluster_no").agg(F.count("*").alias("n_calls")), "sizes")
+    counts = failures.dropna(subset=["tag"]).groupBy("cluster_no", "tag").count().join(sizes, "cluster_no")
+    means = stored(counts.select("cluster_no", "tag", (F.col("count") / F.col("n_calls")).alias("mean")), "means")
+    norms = means.groupBy("cluster_no").agg(F.sum(F.col("mean") ** 2).alias("norm"))
+    distance = F.col("n_failed") - 2 * F.zeroifnull("shared") + F.zeroifnull("norm")
+    return (
+        failures.join(means, ["cluster_no", "tag"], "left")
+        .groupBy(*CALL, "n_failed", "cluster_no")
+        .agg(F.sum("mean").alias("shared"))
+        .join(norms, "cluster_no", "left")
+        .select(*CALL, "n_failed", "cluster_no", F.greatest(distance, F.lit(0.0)).alias("distance"))
+    )
+
+
+def call_topics(redacted_calls: DataFrame, k: int = 8, vocabulary_size: int = 5000) -> DataFrame:
+    """Give each call a `topic_no` and the topic's `keywords`, from the redacted customer text.
+
+    Callers come back to their subject but say a courtesy once, so the vocabulary is the words that
+    tend to recur within a call without being common to all.
+    """
+    calls = current_calls(redacted_calls, "account_id", "customer_text", "is_customer_redacted").where("is_customer_redacted")
+    calls = checkpoint(calls.select(*CALL, lower_words(F.regexp_replace("customer_text", PLACEHOLDER, " ")).alias("words")))
+    ordered = F.sort_array("words")
+    uses = calls.select(ordered.alias("words")).select(F.inline(F.transform("words", _with_use_count))).where("use <= 2")
+    usage = uses.groupBy("word").agg(F.count_if(F.col("use") == 1).alias("n"), F.count_if(F.col("use") == 2).alias("again"))
+    is_topical = (F.col("again") >= 0.15 * F.col("n")) & (F.col("n") <= 0.25 * calls.count()) & (F.length("word") > 2)
+    vocabulary = usage.where(is_topical & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+    return _cluster_texts(calls.withColumn("weight", F.lit(1.0)), vocabulary, vocabulary_size, k, "topic_no").select(
+        *CALL, "topic_no", "keywords"
+    )
+
+
+def _with_use_count(word: Column, at: Column) -> Column:
+    """In a sorted list, whether this is the word's first or second use, or a later one (3)."""
+    use = F.when(F.get("words", at - 2) == word, 3).when(F.get("words", at - 1) == word, 2).otherwise(1)
+    return F.struct(word.alias("word"), use.alias("use"))
+
+
+def results_by_topic(topics: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per account and topic, the number of calls and how their audits went."""
+    scores = summarize(current_verdicts(verdicts, is_passed()), CALL, *outcome_counts())
+    return topics.join(scores, list(CALL), "left").groupBy("account_id", "topic_no", "keywords").agg(
+        F.count("*").alias("n_calls"),
+        F.count("n_passed").alias("n_audited_calls"),
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("n_passed", "n_failed")],
+    ).withColumn("pass_rate", pass_rate())
+
+
+def failure_themes(
+    verdicts: DataFrame, redactor: Redactor, k: int = 8, n_examples: int = 3, vocabulary_size: int = 5000
+) -> DataFrame:
+    """Per account, the recurring reasons in the summaries of failed questions, with redacted examples.
+
+    A word that goes with only a few questions restates the question, so the vocabulary is the
+    words used across many. The opening sentence, which gives the reason, counts three times.
+    """
+    failed = current_verdicts(verdicts, "summary", is_passed()).where(~F.col("is_passed"))
+    failures = checkpoint(failed.groupBy("account_id", "tag", "summary").agg(F.count("*").alias("n")))
+    spread = failures.select("tag", "summary").distinct().select("tag", F.explode(lower_words("summary")).alias("word"))
+    usage = checkpoint(spread.groupBy("word").agg(F.count_distinct("tag").alias("n")))
+    widest = usage.agg(F.max("n")).first()[0] or 0
+    vocabulary = usage.where((F.col("n") >= 0.3 * widest) & (F.length("word") > 3))
+
+    opening = F.concat(F.substring_index("summary", ". ", 1), F.lit(" "))
+    summaries = checkpoint(
+        failures.groupBy("summary")
+        .agg(F.sum("n").cast("double").alias("weight"))
+        .withColumn("words", lower_words(F.concat(F.repeat(opening, 2), "summary")))
+    )
+    themes = _cluster_texts(summaries, vocabulary, vocabulary_size, k, "theme_no").select("summary", "theme_no", "keywords")
+    themed = failures.join(themes, "summary")
+
+    theme = ["account_id", "theme_no"]
+    wordings = themed.groupBy(*theme, "summary").agg(F.sum("n").alias("n"))
+    typical = top_per_key(wordings, theme, [F.desc("n"), F.length("summary"), "summary"], n_examples, "rank")
+    examples = redactor.scan(typical, ["summary"], "clean", lambda scanner, pieces: scanner.redacted(pieces))
+    examples = examples.groupBy(*theme).agg(_in_rank_order(F.col("clean")[0]).alias("examples"))
+    totals = themed.groupBy(*theme, "keywords").agg(F.sum("n").alias("n_failures"), F.count_distinct("tag").alias("n_tags"))
+    share = F.col("n_failures") / F.sum("n_failures").over(Window.partitionBy("account_id"))
+    return totals.withColumn("share", share).join(examples, theme)
+
+
+def _cluster_texts(texts: DataFrame, usage: DataFrame, vocabulary_size: int, k: int, name: str) -> DataFrame:
+    """Cluster rows of `words` and `weight` by direction, over the most used words of `usage`.
+
+    Adds the cluster and its `keywords`. A text without any of those words is in no cluster.
+    """
+    vocabulary = [row["word"] for row in usage.orderBy(F.desc("n"), "word").take(vocabulary_size)] or [""]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(texts))
+    known = F.filter(F.array_distinct("words"), lambda word: word.isin(vocabulary))
+    vectors = checkpoint(vectors.withColumn("words", known).drop("counts"))
+    has_words = F.array_size("words") > 0
+    assigned = _assign(vectors.where(has_words), k, name)
+
+    weights = assigned.select(name, "weight", F.explode("words").alias("word")).groupBy(name, "word").agg(
+        F.sum("weight").alias("weight")
+    )
+    # A keyword is frequent in its cluster and rare outside it.
+    salience = F.col("weight") ** 2 / F.sum("weight").over(Window.partitionBy("word"))
+    top = top_per_key(weights.withColumn("salience", salience), [name], [F.desc("salience"), "word"], 5, "rank")
+    keywords = top.groupBy(name).agg(F.array_join(_in_rank_order(F.col("word")), ", ").alias("keywords"))
+    unassigned = vectors.where(~has_words).withColumns({name: F.lit(NO_CLUSTER), "keywords": F.lit("")})
+    return assigned.join(F.broadcast(keywords), name).unionByName(unassigned)
+
+
+def _assign(vectors: DataFrame, k: int, name: str) -> DataFrame:
+    if vectors.isEmpty():
+        return vectors.withColumn(name, F.lit(0))
+    return KMeans(k=k, seed=1, weightCol="weight", predictionCol=name, tol=1e-2).fit(vectors).transform(vectors)
+
+
+def _in_rank_order(value: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct("rank", value.alias("value"))))["value"]
