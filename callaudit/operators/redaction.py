@@ -60,7 +60,9 @@ class Redactor:
         scanner = pii.Scanner(dictionary, self.patterns, self._is_replaced)
         pieces = F.transform(F.array(*texts), lambda text: scanner.pieces(text))
         if self.entity_model is not None:
-            prepared = prepared.withColumn("_pieces", self.entity_model.overlay(pieces))
+            # Spark cannot pass nested lambdas to a UDF; a generator turns them into a plain column.
+            prepared = prepared.withColumn("_pieces", F.explode(F.array(pieces)))
+            prepared = prepared.withColumn("_pieces", self.entity_model.overlay(F.col("_pieces")))
             pieces = F.transform(
                 "_pieces", lambda cut: F.transform(cut, lambda part: scanner.piece(part["value"], part["entity_type"]))
             )
