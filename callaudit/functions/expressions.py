@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import zlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,23 +29,34 @@ def last_where(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.try_element_at(F.filter(items, condition), F.lit(-1))
 
 
-def running_totals(numbers: Column) -> Column:
-    """`[0, a, a + b, ...]` for an array of ints, built in chunks because each append copies the array."""
+def look_up(mapping: Mapping[str, str], key: Column) -> Column:
+    """`mapping.get(key)` as an expression. Spark searches a map entry by entry, so this hashes into small maps."""
+    buckets = [{} for _ in range(len(mapping) // 2 + 1)]
+    for name, value in mapping.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
+    return F.try_element_at(F.get(table, F.pmod(F.crc32(key), F.lit(len(buckets))).cast("int")), key)
+
 
-    def add(totals: Column, number: Column) -> Column:
-        return F.concat(totals, F.array(F.element_at(totals, -1) + number))
+def running_totals(numbers: Column) -> Column:
+    """`[a, a + b, ...]` for an array of ints, built in chunks because each append copies the array."""
 
     def over(values: Column) -> Column:
         def add_chunk(totals: Column, start: Column) -> Column:
-            chunk = F.aggregate(F.slice(values, start + 1, _CHUNK), F.slice(totals, -1, 1), add)
-            return F.concat(totals, F.slice(chunk, 2, _CHUNK))
+            def add(chunk: Column, number: Column) -> Column:
+                so_far = F.coalesce(F.try_element_at(chunk, F.lit(-1)), F.try_element_at(totals, F.lit(-1)), F.lit(0))
+                return F.flatten(F.array(chunk, F.array(so_far + number)))
+
+            return F.flatten(F.array(totals, F.aggregate(F.slice(values, start + 1, _CHUNK), nothing, add)))
 
-        return F.aggregate(F.sequence(F.lit(0), F.array_size(values), F.lit(_CHUNK)), F.array(F.lit(0)), add_chunk)
+        nothing = F.array().cast("array<int>")
+        return F.aggregate(F.sequence(F.lit(0), F.array_size(values), F.lit(_CHUNK)), nothing, add_chunk)
 
     return let(numbers, over)
 
 
 def stable_id(*parts: Column | str) -> Column:
     """A 128-bit hex digest of the values, so that a retry gives the same id. Pass times as numbers."""
-    values = F.array(*[column(part).cast("string") for part in parts])
-    return F.substring(F.sha2(F.to_json(values), 256), 1, 32)
+    texts = [column(part).cast("string") for part in parts]
+    # Lengths keep the parts apart, and tell null from empty text.
+    return F.md5(F.concat_ws(":", *[F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts], *texts))

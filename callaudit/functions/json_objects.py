@@ -8,10 +8,12 @@ Lenient JSON may also have single-quoted strings and one comma before its final
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callaudit.functions.expressions import column, last_where, let
+from callaudit.functions.expressions import last_where, let
 
 _STRING_LITERAL = r"""(")((?:[^"\\]+|\\.)*+"?)|(')((?:[^'\\]+|\\.)*+'?)"""
 _FINAL_COMMA = r",(?=\s*+\}\s*+\z)"
@@ -21,9 +23,9 @@ def whole_object(text: Column, object_type: str, lenient: bool = False) -> Colum
     """Parse text that is exactly one object of the given type, else null.
 
     `from_json` ignores whatever follows a value, so the object is read from a list whose next
-    element must be the closing `{"end": ""}`. The type has to be able to hold that key.
+    element must be the closing `{"end": {}}`. The type has to be able to hold that key.
     """
-    listed = F.concat(F.lit('{"objects":['), text, F.lit(',{"end":""}]}'))
+    listed = F.concat(F.lit('{"objects":['), text, F.lit(',{"end":{}}]}'))
     options = {
         "allowSingleQuotes": str(lenient),
         "allowNonNumericNumbers": "false",
@@ -42,12 +44,32 @@ def object_entries(text: Column | str, lenient: bool = True) -> Column:
 
     Null unless the text is exactly one object. Read the values with the functions below.
     """
-    pattern = f"{_STRING_LITERAL}|{_FINAL_COMMA}" if lenient else _STRING_LITERAL
-    marked = F.regexp_replace(column(text), pattern, "$1$3 $2$4")
-    return F.transform(
-        F.map_entries(whole_object(marked, "map<string, string>", lenient)),
-        lambda entry: F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), entry["value"].alias("value")),
-    )
+    return _entries(whole_object(_marked(text, lenient), "map<string, string>", lenient), lambda value: value)
+
+
+def nested_entries(text: Column | str, key: str) -> Column:
+    """Like lenient `object_entries`, but with each value's `nested_value` under `key`.
+
+    An object that holds nothing but objects is read in a single pass.
+    """
+
+    def read(marked: Column) -> Column:
+        return F.coalesce(
+            _entries(whole_object(marked, f"map<string, struct<` {key}`: string>>", True), lambda value: value[f" {key}"]),
+            _entries(whole_object(marked, "map<string, string>", True), lambda value: nested_value(value, key)),
+        )
+
+    return let(_marked(text, lenient=True), read)
+
+
+def _marked(text: Column | str, lenient: bool) -> Column:
+    return F.regexp_replace(text, f"{_STRING_LITERAL}|{_FINAL_COMMA}" if lenient else _STRING_LITERAL, "$1$3 $2$4")
+
+
+def _entries(parsed: Column, read_value: Callable[[Column], Column]) -> Column:
+    return F.transform(F.map_entries(parsed), lambda entry: F.struct(
+        F.substr(entry["key"], F.lit(2)).alias("key"), read_value(entry["value"]).alias("value")
+    ))
 
 
 def entry_value(entries: Column, key: str) -> Column:

@@ -15,7 +15,7 @@ from os.path import commonprefix
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callaudit.functions.expressions import first_where, let, running_totals
+from callaudit.functions.expressions import first_where, let, look_up, running_totals
 
 # Decides from a finding's entity type and text whether it counts.
 Policy = Callable[[Column, Column], Column]
@@ -38,8 +38,8 @@ EMAIL_FROM_WORD_START = r"(?:\G|(?<![A-Za-z0-9._%+-]))" + EMAIL_ADDRESS
 _AFTER_NO_LETTER = "(?<![\\p{L}\U00010400])"
 _BEFORE_NO_LETTER = r"(?!\p{L})"
 
-# Pieces are cut at a pair of control characters, whose first is escaped where the text has it.
-_ESCAPE, _ESCAPED, _CUT = "\x1e", "\x1e\x1d", "\x1e\x1f"
+# Control characters mark where findings start and end. The text's own escape characters are padded.
+_ESCAPE, _ESCAPED, _START, _END = "\x1e", "\x1e\x1d", "\x1e\x02", "\x1e\x03"
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,9 @@ class Pattern:
     hints: str | None = None
     score: float | None = None
 
+    def is_exactly(self, text: Column) -> Column:
+        return text.rlike(rf"\A(?:{self.regex})\z")
+
 
 DEFAULT_PATTERNS = (
     Pattern("EMAIL_ADDRESS", EMAIL_FROM_WORD_START, hints="@"),
@@ -70,6 +73,7 @@ class Dictionary:
     """Terms to find: an expression matching the longest, and the entity type of a match.
 
     `first_characters` and `last_characters` are those of all terms, if they are known up front.
+    No term may be a whole match of a pattern.
     """
 
     regex: Column
@@ -81,14 +85,8 @@ class Dictionary:
     def of_terms(cls, types: Mapping[str, str]) -> Dictionary:
         """One dictionary for all rows, from a mapping of term to entity type."""
         terms = sorted(types)
-        by_type = {kind: _prefix_tree([t for t in terms if types[t] == kind]) for kind in sorted(set(types.values()))}
-
-        def entity_type(value: Column) -> Column:
-            matches = [F.when(_is_exactly(value, regex), kind) for kind, regex in by_type.items()]
-            return F.coalesce(*matches, F.lit(None).cast("string"))
-
         first, last = ("".join(sorted({term[end] for term in terms})) for end in (0, -1))
-        return cls(F.lit(_prefix_tree(terms)), entity_type, first, last)
+        return cls(F.lit(_prefix_tree(terms)), lambda value: look_up(types, value), first, last)
 
     @classmethod
     def of_column(cls, entries: Column) -> Dictionary:
@@ -104,106 +102,116 @@ class Dictionary:
 
 @dataclass(frozen=True)
 class Scanner:
-    """Expressions over a text's `pieces`, which are computed once and then read in several ways."""
+    """Expressions over a text's `pieces`, which are computed once and then read in several ways.
+
+    A piece is a finding's `value` and `entity_type` with the text `before` it. The pieces at the
+    end of the text have an empty value and no type.
+    """
 
     dictionary: Dictionary
     patterns: Sequence[Pattern] = DEFAULT_PATTERNS
     policy: Policy | None = None
 
+    def has_finding(self, text: Column) -> Column:
+        """Much cheaper than `pieces`, for tables in which most texts are clean."""
+        return F.regexp_like(text, F.concat(F.lit(rf"\A{self._gap()}(?:"), self._finding(), F.lit(")")))
+
     def pieces(self, text: Column) -> Column:
-        """Cut the whole text into `(value, entity_type, is_replaced)`; the type is null between findings."""
-        escaped = F.replace(text, F.lit(_ESCAPE), F.lit(_ESCAPED))
-        parts = F.split(F.regexp_replace(escaped, self._gap_and_finding(), F.lit(f"$1{_CUT}$2{_CUT}")), _CUT)
-        values = F.transform(parts, lambda part: F.replace(part, F.lit(_ESCAPED), F.lit(_ESCAPE)))
+        def piece(before: Column, value: Column, entity_type: Column) -> Column:
+            return F.struct(before.alias("before"), value.alias("value"), entity_type.alias("entity_type"))
 
-        def piece(value: Column, index: Column) -> Column:
-            is_finding = (index.bitwiseAND(1) == 1) & (value != "")
-            return let(F.when(is_finding, self._entity_type(value)), lambda kind: self.piece(value, kind))
+        def side_of_mark(part: Column, side: int) -> Column:
+            return F.replace(F.substring_index(part, _START, side), F.lit(_ESCAPED), F.lit(_ESCAPE))
 
-        return F.transform(values, piece)
+        def escaped(value: Column) -> Column:
+            return F.replace(value, F.lit(_ESCAPE), F.lit(_ESCAPED))
 
-    def piece(self, value: Column, entity_type: Column) -> Column:
-        is_replaced = entity_type.isNotNull()
-        if self.policy:
-            is_replaced &= self.policy(entity_type, value)
-        return F.struct(value.alias("value"), entity_type.alias("entity_type"), is_replaced.alias("is_replaced"))
+        regex = F.concat(F.lit(rf"(?!\z)({self._gap()})("), escaped(self._finding()), F.lit(r"|\z)"))
+        parts = F.split(F.regexp_replace(escaped(text), regex, F.lit(f"$1{_START}$2{_END}")), _END)
+        return F.transform(parts, lambda part: let(
+            side_of_mark(part, -1), lambda value: piece(side_of_mark(part, 1), value, self._entity_type(value))
+        ))
+
+    def is_replaced(self, piece: Column) -> Column:
+        is_finding = piece["entity_type"].isNotNull()
+        return is_finding & self.policy(piece["entity_type"], piece["value"]) if self.policy else is_finding
+
+    def findings(self, pieces: Column) -> Column:
+        """The pieces that the policy has replaced."""
+        return F.filter(pieces, lambda piece: self.is_replaced(piece))
 
     def spans(self, pieces: Column, keep_values: bool = False) -> Column:
         """The findings with their positions in code points from 0, the end exclusive."""
 
-        def span(piece: Column, start: Column) -> Column:
+        def span(piece: Column, end: Column) -> Column:
             found = F.struct(
-                start.alias("start_pos"),
-                (start + F.length(piece["value"])).alias("end_pos"),
+                (end - F.length(piece["value"])).alias("start_pos"),
+                end.alias("end_pos"),
                 piece["entity_type"].alias("entity_type"),
                 self._score(piece["entity_type"]).alias("score"),
                 F.when(F.lit(keep_values), piece["value"]).alias("value"),
             )
-            return F.when(piece["is_replaced"], found)
+            return F.when(self.is_replaced(piece), found)
+
+        ends = running_totals(F.transform(pieces, lambda piece: F.length(piece["before"]) + F.length(piece["value"])))
+        return F.array_compact(F.zip_with(pieces, ends, span))
+
+    def replaced(self, pieces: Column) -> Column:
+        """The text after one scan, with each finding as its type in angle brackets."""
+
+        def shown(piece: Column) -> Column:
+            hidden = F.concat_ws("", piece["before"], F.lit("<"), piece["entity_type"], F.lit(">"))
+            return F.when(self.is_replaced(piece), hidden).otherwise(F.concat_ws("", piece["before"], piece["value"]))
 
-        starts = running_totals(F.transform(pieces, lambda piece: F.length(piece["value"])))
-        return F.array_compact(F.zip_with(pieces, starts, span))
+        return F.array_join(F.transform(pieces, shown), "")
 
     def redacted(self, pieces: Column) -> Column:
-        """Replace findings until none is left: a name glued to a link shows once the link is gone."""
+        """Replace findings until none is left: a name glued to a link shows once the link is gone.
+
+        Only terms depend on their neighbours, so each further scan removes at least one term.
+        """
 
         def state(text: Column, is_done: Column) -> Column:
             return F.struct(text.alias("text"), is_done.alias("is_done"))
 
         def scan_again(last: Column, _: Column) -> Column:
-            scanned = let(replaced(self.pieces(last["text"])), lambda text: state(text, text == last["text"]))
+            scanned = let(self.replaced(self.pieces(last["text"])), lambda text: state(text, text == last["text"]))
             return F.when(last["is_done"], last).otherwise(scanned)
 
         def settle(text: Column) -> Column:
-            # Each scan that changes the text uses up at least one of its characters.
-            scans = F.sequence(F.lit(0), F.length(text))
-            settled = F.aggregate(scans, state(text, F.lit(False)), scan_again)["text"]
+            terms_left = F.regexp_extract_all(text, F.concat(F.lit("(?="), self.dictionary.regex, F.lit(")")), 0)
+            settled = F.aggregate(terms_left, state(text, F.lit(False)), scan_again)["text"]
             return F.when(text.rlike(self._term_beside_placeholder()), settled).otherwise(text)
 
-        return let(replaced(pieces), settle)
+        return let(self.replaced(pieces), settle)
 
-    def _gap_and_finding(self) -> Column:
+    def _gap(self) -> str:
+        """As little text as possible, taken by plain words, whole placeholders or single characters."""
         steps = [PLACEHOLDER, "(?s:.)"]
         hints = [pattern.hints for pattern in self.patterns] + [self.dictionary.first_characters, string.digits]
         if None not in hints and " " not in "".join(hints):
             plain = _one_of(sorted(set(string.printable) - set("".join(hints)) - {"<"}))
             steps.insert(0, f" {plain}*(?= )")
+        return f"(?>{'|'.join(steps)})*?"
+
+    def _finding(self) -> Column:
         shapes = "".join(f"(?:{pattern.regex})|" for pattern in self.patterns)
-        return F.concat(
-            F.lit(f"((?>{'|'.join(steps)})*?)({shapes}{_AFTER_NO_LETTER}(?:"),
-            F.replace(self.dictionary.regex, F.lit(_ESCAPE), F.lit(_ESCAPED)),
-            F.lit(rf"){_BEFORE_NO_LETTER}|{NUMBER}|\z)"),
-        )
+        before, after = f"{shapes}{_AFTER_NO_LETTER}(?:", f"){_BEFORE_NO_LETTER}|{NUMBER}"
+        return F.concat(F.lit(before), self.dictionary.regex, F.lit(after))
 
     def _term_beside_placeholder(self) -> str:
-        """Only terms depend on their neighbours, so only they can appear through a replacement."""
         first, last = self.dictionary.first_characters, self.dictionary.last_characters
         return "<" if first is None else f"[<>](?:(?<={_one_of(last)}<)|(?<=>){_one_of(first)})"
 
     def _entity_type(self, value: Column) -> Column:
-        shapes = [F.when(_is_exactly(value, pattern.regex), pattern.entity_type) for pattern in self.patterns]
-        return F.coalesce(*shapes, self.dictionary.entity_type(value), F.lit("NUMBER"))
+        shapes = [F.when(pattern.is_exactly(value), pattern.entity_type) for pattern in self.patterns]
+        return F.when(value != "", F.coalesce(self.dictionary.entity_type(value), *shapes, F.lit("NUMBER")))
 
     def _score(self, entity_type: Column) -> Column:
         scores = {"NUMBER": NUMBER_SCORE} | {p.entity_type: p.score for p in self.patterns if p.score is not None}
         return F.coalesce(*[F.when(entity_type == kind, score) for kind, score in scores.items()])
 
 
-def findings(pieces: Column) -> Column:
-    """The pieces that are to be replaced."""
-    return F.filter(pieces, lambda piece: piece["is_replaced"])
-
-
-def placeholder(entity_type: Column) -> Column:
-    return F.concat(F.lit("<"), entity_type, F.lit(">"))
-
-
-def replaced(pieces: Column) -> Column:
-    """The text after one scan, with each finding as its type in angle brackets."""
-    shown = F.transform(pieces, lambda p: F.when(p["is_replaced"], placeholder(p["entity_type"])).otherwise(p["value"]))
-    return F.array_join(shown, "")
-
-
 def mail_addresses(text: Column | str) -> Column:
     """All mail addresses in the text, in lower case."""
     return F.transform(F.regexp_extract_all(text, F.lit(EMAIL_FROM_WORD_START), 0), lambda found: F.lower(found))
@@ -215,10 +223,6 @@ def phone_numbers(text: Column | str) -> Column:
     return F.transform(found, lambda number: F.right(F.regexp_replace(number, "[^0-9]+", ""), F.lit(10)))
 
 
-def _is_exactly(value: Column, regex: str) -> Column:
-    return value.rlike(rf"\A(?:{regex})\z")
-
-
 def _escape(text: Iterable[str]) -> str:
     return "".join("\\" + char if char in string.punctuation else char for char in text)
 

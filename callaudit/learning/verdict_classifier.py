@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from callaudit.learning import logistic
 from callaudit.learning.features import hashed_phrases
 from callaudit.operators.evaluation import is_fully_redacted
-from callaudit.operators.keyed import current_calls, summarize
+from callaudit.operators.keyed import current_calls
 from callaudit.operators.ordering import top_per_key
 from callaudit.operators.verdicts import current_verdicts, is_passed
 from callaudit.schemas import SIDES
 from callaudit.session import checkpoint
 
+CUES_PER_TAG = 16
+
 
 def labelled_questions(verdicts: DataFrame, redacted_calls: DataFrame) -> DataFrame:
     """One row per decided current verdict of a redacted call, with the call's `phrases` and `created_at`."""
@@ -28,7 +30,7 @@ def labelled_questions(verdicts: DataFrame, redacted_calls: DataFrame) -> DataFr
     return checkpoint(labels.join(calls, "script_id")).select("*", F.inline("labels")).drop("labels")
 
 
-def train(questions: DataFrame, folder: str, cues_per_tag: int = 16) -> None:
+def train(questions: DataFrame, folder: str) -> None:
     """Fit on rows of `tag`, `phrases` and `is_yes`, and store the model in a new folder."""
 
     def tally(suffix: str) -> list[Column]:
@@ -42,7 +44,7 @@ def train(questions: DataFrame, folder: str, cues_per_tag: int = 16) -> None:
     share = F.col("n_with") / F.col("n_all")
     excess = F.col("yes_with") - share * F.col("yes_all")
     explained_variance = excess * excess / (F.col("n_with") * (1 - share) + 1)
-    cues = top_per_key(counts, ["tag"], [explained_variance.desc(), "phrase"], cues_per_tag, "rank")
+    cues = top_per_key(counts, ["tag"], [explained_variance.desc(), "phrase"], CUES_PER_TAG, "rank")
     cues.groupBy("tag").agg(F.sort_array(F.collect_list("phrase")).alias("cues")).write.parquet(f"{folder}/cues")
 
     examples = _with_terms(questions, folder).groupBy("terms", F.col("is_yes").alias("label"))
@@ -55,7 +57,12 @@ def predict(questions: DataFrame, folder: str) -> DataFrame:
 
 
 def _with_terms(questions: DataFrame, folder: str) -> DataFrame:
+    """The tag's own term, and one for each of its cues that the call has."""
     cues = questions.sparkSession.read.schema("tag string, cues array<int>").parquet(f"{folder}/cues")
-    heard = F.array_append(F.filter("cues", lambda cue: F.array_contains("phrases", cue)), 0)
-    terms = F.coalesce(F.transform(heard, lambda cue: F.hash("tag", cue)), F.array())
+    own = F.hash("tag")
+    heard = [
+        F.when(F.array_contains("phrases", cue), F.hash("tag", cue)).otherwise(own)
+        for cue in (F.get("cues", index) for index in range(CUES_PER_TAG))
+    ]
+    terms = F.when(F.col("cues").isNotNull(), F.array(own, *heard)).otherwise(F.array())
     return questions.join(cues, "tag", "left").withColumn("terms", terms).drop("cues")

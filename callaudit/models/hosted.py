@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.functions.expressions import let
-from callaudit.functions.json_objects import object_entries
 from callaudit.models.evaluators import REQUEST_CONTENT, question_list
-from callaudit.operators.responses import decode_answers
+from callaudit.operators.responses import decode_answers, payload_results
 
 # Sends one message to the named model, with a timeout in seconds, and returns the reply.
 Client = Callable[[str, str, int], str]
@@ -84,7 +83,7 @@ class HostedEvaluator:
 
 def _asked_answers(reply: Column) -> Column:
     """The readable answers to the request's own questions; prose or a code fence may surround them."""
-    answers = decode_answers(object_entries(F.regexp_extract(reply, r"(?s)\A[^{]*+(.*\})", 1)))
+    answers = decode_answers(payload_results(F.regexp_extract(reply, r"(?s)\A[^{]*+(.*\})", 1)))
     return let(
         F.col("questions.tag"),
         lambda tags: F.filter(answers, lambda one: one["status"].isNotNull() & F.array_contains(tags, one["tag"])),

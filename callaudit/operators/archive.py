@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.text import file_name, file_stem, first_segment
 from callaudit.operators.audit_log import status_of
-from callaudit.operators.keyed import current_scripts, distinct_keys, summarize, with_keys
+from callaudit.operators.keyed import current_scripts, distinct_keys, summarize
 from callaudit.schemas import FILE_KEY
 
 # `account` is the lower-cased account name.
@@ -42,7 +42,7 @@ def archivable_batches(states: DataFrame) -> DataFrame:
 def plan_audio_archive(files: DataFrame, due: DataFrame) -> DataFrame:
     """The recordings whose stem is a due audio id. They keep their path in the archive."""
     named = with_account_key(files.select(*FILE_KEY)).withColumn("audio_id", file_stem("path"))
-    return with_keys(named, due, RECORDING).distinct().withColumn("destination", F.col("path"))
+    return named.join(due, list(RECORDING), "left_semi").distinct().withColumn("destination", F.col("path"))
 
 
 def plan_audio_archive_by_substring(files: DataFrame, due: DataFrame) -> DataFrame:
@@ -84,7 +84,6 @@ def plan_transcript_archive(files: DataFrame, due: DataFrame, day: str) -> DataF
     )
 
 
-def batch_statuses(due: DataFrame, moves: DataFrame) -> DataFrame:
-    """One `batch_status` per due batch: it succeeds only if all its files do, and is blank without files."""
-    per_batch = moves.groupBy(*BATCH).agg(status_of(F.count("problem") > 0).alias("batch_status"))
-    return due.join(per_batch, list(BATCH), "left").fillna({"batch_status": ""})
+def batch_statuses(moves: DataFrame) -> DataFrame:
+    """One `batch_status` per batch with a file: it succeeds only if all its files do."""
+    return summarize(moves, BATCH, status_of(F.count("problem") > 0).alias("batch_status"))

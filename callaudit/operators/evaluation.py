@@ -58,7 +58,7 @@ def build_requests(calls: DataFrame, prompts: DataFrame) -> DataFrame:
     )
 
 
-def assemble_responses(answered: DataFrame) -> DataFrame:
+def assemble_responses(answered: DataFrame, run_time: Column) -> DataFrame:
     """Write answers in the form of `model_responses`, one per call and prompt pair without an error."""
 
     def on_side(side: str, name: str) -> Column:
@@ -71,7 +71,7 @@ def assemble_responses(answered: DataFrame) -> DataFrame:
         result = F.to_json(F.struct(answer["status"].alias("Status"), answer["summary"].alias("Summary")))
         return F.struct(answer["tag"], F.struct(result.alias("result")))
 
-    pairs = answered.groupBy("script_id", "account_id", "response_no", "evaluated_at").agg(
+    pairs = answered.groupBy("script_id", "account_id", "response_no").agg(
         *[on_side(side, name).alias(f"{side}_{name}") for side in SIDES for name in ("prompt_id", "answers")],
         F.bit_xor(F.xxhash64("request_id")).alias("requests"),
         F.count("error").alias("n_errors"),
@@ -81,11 +81,11 @@ def assemble_responses(answered: DataFrame) -> DataFrame:
     agent_only = let(customer["tag"], lambda tags: F.filter(agent, lambda one: ~F.array_contains(tags, one["tag"])))
     ids_json = F.format_string('{"agent_prompts_id": %s, "customer_prompts_id": %s}', *map(prompt_id, SIDES))
     return pairs.where("n_errors = 0").select(
-        stable_id("script_id", "requests", F.unix_micros("evaluated_at")).alias("response_id"),
+        stable_id("script_id", "requests", F.unix_micros(run_time)).alias("response_id"),
         "script_id",
         ids_json.alias("prompt_ids_json"),
         F.to_json(F.map_from_entries(F.transform(F.concat(agent_only, customer), entry))).alias("payload"),
-        F.col("evaluated_at").alias("received_at"),
+        run_time.alias("received_at"),
         "account_id",
     )
 

@@ -7,7 +7,7 @@ the cuts. The ranges are stored first, so a lost executor cannot move a cut.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,16 +20,10 @@ from callaudit.session import checkpoint
 _ROW_MASK = (1 << 33) - 1
 
 
-def with_serial(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    after: int = 0,
-    store: Callable[[DataFrame], DataFrame] = checkpoint,
-) -> DataFrame:
+def with_serial(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Number all rows in `order` without gaps, starting at `after + 1`."""
     place = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
-    ranges = store(rows.orderBy(*order).withColumns(place))
+    ranges = checkpoint(rows.orderBy(*order).withColumns(place))
     sizes = dict(ranges.groupBy("_range").count().collect())
     firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1))
     return ranges.withColumn(name, F.col(name) + F.get(F.lit(firsts), "_range")).drop("_range")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from callaudit.schemas import SIDES, TEXT_COLUMNS
 # Filler words that look like names and are never taken for one.
 FILLERS = ("Mm",)
 
+# Makes something of one text's pieces.
+Reader = Callable[[pii.Scanner, Column], Column]
+
 _TOKEN = r"\p{L}+|\P{L}"
 
 
@@ -43,10 +47,11 @@ class Redactor:
     entity_model: EntityModel | None = None
     max_inline_terms: int = 20_000
 
-    def scan(
-        self, rows: DataFrame, texts: Sequence[str], name: str, read: Callable[[pii.Scanner, Column], Column]
-    ) -> DataFrame:
-        """Add the array `name` holding `read(scanner, pieces)` for each of the columns `texts`."""
+    def scan(self, rows: DataFrame, texts: Sequence[str], name: str, read: Reader, skip_clean: bool = False) -> DataFrame:
+        """Add the array `name` holding `read(scanner, pieces)` for each of the columns `texts`.
+
+        With `skip_clean`, rows without any finding may be left out early.
+        """
         prepared, dictionary = rows, self._inline_dictionary
         if dictionary is None:
             prepared, dictionary = self._join_terms(rows, texts), pii.Dictionary.of_column(F.col("_terms"))
@@ -57,15 +62,16 @@ class Redactor:
                 list_parameter("allow_list").alias("_allowed"),
             )
             prepared = prepared.join(policies, "account_id", "left")
-        scanner = pii.Scanner(dictionary, self.patterns, self._is_replaced)
+        has_policy = self.allow_list or self.entities is not None or self.accounts is not None
+        scanner = pii.Scanner(dictionary, self.patterns, self._is_replaced if has_policy else None)
+
         pieces = F.transform(F.array(*texts), lambda text: scanner.pieces(text))
         if self.entity_model is not None:
             # Spark cannot pass nested lambdas to a UDF; a generator turns them into a plain column.
             prepared = prepared.withColumn("_pieces", F.explode(F.array(pieces)))
-            prepared = prepared.withColumn("_pieces", self.entity_model.overlay(F.col("_pieces")))
-            pieces = F.transform(
-                "_pieces", lambda cut: F.transform(cut, lambda part: scanner.piece(part["value"], part["entity_type"]))
-            )
+            pieces = self.entity_model.overlay(F.col("_pieces"))
+        elif skip_clean:
+            prepared = prepared.where(reduce(or_, [scanner.has_finding(F.col(text)) for text in texts]))
         return prepared.select(*rows.columns, F.transform(pieces, lambda cut: read(scanner, cut)).alias(name))
 
     def _is_replaced(self, entity_type: Column, value: Column) -> Column:
@@ -79,7 +85,8 @@ class Redactor:
 
     @cached_property
     def _entries(self) -> DataFrame:
-        usable = self.terms.where(~F.col("term").isin("", *FILLERS))
+        term = F.col("term")
+        usable = self.terms.where(~reduce(or_, [p.is_exactly(term) for p in self.patterns], term.isin("", *FILLERS)))
         return summarize(usable, ["term"], F.min("entity_type").alias("entity_type"))
 
     @cached_property
@@ -155,11 +162,11 @@ def redact_calls(
 def redact_once(calls: DataFrame, redactor: Redactor) -> DataFrame:
     """Scan both sides once and count the findings that were replaced and those the policy kept."""
 
-    def read(_: pii.Scanner, pieces: Column) -> Column:
-        kept = F.filter(pieces, lambda piece: piece["entity_type"].isNotNull() & ~piece["is_replaced"])
+    def read(scanner: pii.Scanner, pieces: Column) -> Column:
+        kept = F.filter(pieces, lambda piece: piece["entity_type"].isNotNull() & ~scanner.is_replaced(piece))
         return F.struct(
-            pii.replaced(pieces).alias("text"),
-            F.zeroifnull(F.array_size(pii.findings(pieces))).cast("bigint").alias("n_replaced"),
+            scanner.replaced(pieces).alias("text"),
+            F.zeroifnull(F.array_size(scanner.findings(pieces))).cast("bigint").alias("n_replaced"),
             F.zeroifnull(F.array_size(kept)).cast("bigint").alias("n_kept"),
         )
 
@@ -183,11 +190,12 @@ def find_leaks(rows: DataFrame, texts: Sequence[str], redactor: Redactor) -> Dat
                 scanner.redacted(pieces).alias("repaired_text"),
             ))
 
-        return let(pii.findings(pieces)["entity_type"], leak)
+        return let(scanner.findings(pieces)["entity_type"], leak)
 
     # A `where` would be pushed below the scan and repeat it; a generator filters without that.
     if_any = F.filter(F.array("leaks"), lambda leaks: F.exists(leaks, lambda leak: leak.isNotNull()))
-    return redactor.scan(rows, texts, "leaks", read).select(*rows.columns, F.explode(if_any).alias("leaks"))
+    scanned = redactor.scan(rows, texts, "leaks", read, skip_clean=True)
+    return scanned.select(*rows.columns, F.explode(if_any).alias("leaks"))
 
 
 def redact_summaries(verdicts: DataFrame, redactor: Redactor) -> DataFrame:
@@ -204,13 +212,13 @@ def pii_exposure(scripts: DataFrame, redactor: Redactor) -> DataFrame:
     group = [*month, "side", "entity_type"]
     calls = current_scripts(scripts, *month, *TEXT_COLUMNS)
 
-    def read(_: pii.Scanner, pieces: Column) -> Column:
+    def read(scanner: pii.Scanner, pieces: Column) -> Column:
         def tally(found: Column) -> Column:
             # Each type also gives one entry without a value, which counts the call.
             types = F.concat(found["entity_type"], F.array_distinct(found["entity_type"]))
             return F.arrays_zip(types.alias("entity_type"), found["value"].alias("value"))
 
-        return let(pii.findings(pieces), tally).cast("array<struct<entity_type: string, value: string>>")
+        return let(scanner.findings(pieces), tally).cast("array<struct<entity_type: string, value: string>>")
 
     per_value = (
         redactor.scan(calls, TEXT_COLUMNS, "sides", read)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callaudit.operators.keyed import current_calls, summarize, with_keys
 from callaudit.operators.ordering import with_serial
-from callaudit.session import broadcast_if_small, stage
+from callaudit.session import broadcast_if_small
 
 QUESTION_COLUMNS = (
     "tag", "is_unauth_tag", "category", "source", "criticality", "question", "criteria", "verification_type",
@@ -65,4 +65,4 @@ def merge_report_history(history: DataFrame, fresh: DataFrame, run_time: Column)
 
 def number_report(rows: DataFrame) -> DataFrame:
     """Number the rows from 1 in the order of the report columns, which keeps each call together."""
-    return with_serial(rows, REPORT_COLUMNS, "serial_no", store=stage).select("serial_no", *rows.columns)
+    return with_serial(rows, REPORT_COLUMNS, "serial_no").select("serial_no", *rows.columns)

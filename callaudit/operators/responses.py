@@ -19,6 +19,12 @@ RESPONSE_KEY = ("account_id", "script_id", "agent_prompt_id", "customer_prompt_i
 VERDICT_KEY = ("script_id", "scenario_id", "prompt_id")
 NO_PROMPT = 0
 
+# Most results have just the two keys, with values that need neither unescaping nor stripping.
+# Replacing by the groups gives `status"summary` for those, and nothing for any other text.
+_PLAIN_VALUE = r'(?U:(?!\s))([^"\\\x00-\x1f]*)(?U:(?<!\s))'
+_STATUS_KEY, _SUMMARY_KEY = r"(?i:[\w ]*?status)", r"(?i:(?![\w ]*?status)[\w ]*?summary)"
+_PLAIN_RESULT = rf'\A(?:\{{"{_STATUS_KEY}": ?"{_PLAIN_VALUE}("), ?"{_SUMMARY_KEY}": ?"{_PLAIN_VALUE}"\}}\z|(?s:.*))'
+
 
 def distinct_deliveries(model_responses: DataFrame) -> DataFrame:
     return greatest_per_key(model_responses, ["response_id"], [])
@@ -41,46 +47,54 @@ def parse_prompt_ids(deliveries: DataFrame) -> DataFrame:
     return parsed.withColumns({f"{side}_prompt_id": prompt_id(side) for side in SIDES})
 
 
-def decode_answers(payload_entries: Column | str) -> Column:
-    """The answers among a payload's `object_entries`, in written order and one per folded tag.
+def payload_results(payload: Column | str) -> Column:
+    """Each key of the payload with its entry's `result`; null if the payload is no JSON object."""
+    return js.nested_entries(payload, "result")
+
+
+def decode_answers(results: Column | str) -> Column:
+    """The answers among `payload_results`, in written order and one per folded tag.
 
     An answer that cannot be read has a null status and summary.
     """
 
-    def last_per_tag(entries: Column) -> Column:
+    def answer(entry: Column) -> Column:
+        def named(pair: Column) -> Column:
+            return F.struct(fold(entry["key"]).alias("tag"), pair[0].alias("status"), pair[1].alias("summary"))
+
+        return let(let(js.as_string(entry["value"]), _status_and_summary), named)
+
+    def last_per_tag(answers: Column) -> Column:
         def keep_last(backwards: Column) -> Column:
-            size = F.array_size(entries)
-            latest = F.filter(entries, lambda entry, index: F.array_position(backwards, entry["key"]) == size - index)
-            return F.when(F.array_size(F.array_distinct(backwards)) == size, entries).otherwise(latest)
+            size = F.array_size(answers)
+            latest = F.filter(answers, lambda one, index: F.array_position(backwards, one["tag"]) == size - index)
+            return F.when(F.array_size(F.array_distinct(backwards)) == size, answers).otherwise(latest)
 
-        return let(F.reverse(entries["key"]), keep_last)
+        return let(F.reverse(answers["tag"]), keep_last)
 
-    def answer(entry: Column) -> Column:
-        def chosen(fields: Column, word: Column) -> Column:
-            field = last_where(fields, lambda candidate: F.lower(candidate["key"]).contains(word))
-            return let(field, lambda f: F.when(f.isNull(), "").otherwise(strip_white_space(js.as_string(f["value"]))))
+    return let(F.transform(results, answer), last_per_tag)
 
-        def values(fields: Column) -> Column:
-            return F.when(fields.isNotNull(), F.transform(F.lit(["status", "summary"]), lambda w: chosen(fields, w)))
 
-        def complete(pair: Column) -> Column:
-            is_readable = pair[0].isNotNull() & pair[1].isNotNull()
-            return F.struct(
-                entry["key"].alias("tag"),
-                F.when(is_readable, pair[0]).alias("status"),
-                F.when(is_readable, pair[1]).alias("summary"),
-            )
+def _status_and_summary(result: Column) -> Column:
+    """The strings under the result's last keys that contain these words; null if either is no string."""
 
-        result = js.object_entries(js.as_string(js.nested_value(entry["value"], "result")))
-        return let(let(result, values), complete)
+    def chosen(fields: Column, word: Column) -> Column:
+        field = last_where(fields, lambda candidate: F.lower(candidate["key"]).contains(word))
+        return let(field, lambda f: F.when(f.isNull(), "").otherwise(strip_white_space(js.as_string(f["value"]))))
 
-    folded = F.transform(payload_entries, lambda entry: entry.withField("key", fold(entry["key"])))
-    return F.transform(let(folded, last_per_tag), answer)
+    def both(fields: Column) -> Column:
+        pair = F.transform(F.lit(["status", "summary"]), lambda word: chosen(fields, word))
+        return let(pair, lambda p: F.when(fields.isNotNull() & p[0].isNotNull() & p[1].isNotNull(), p))
+
+    return let(
+        F.regexp_replace(result, _PLAIN_RESULT, "$1$2$3"),
+        lambda plain: F.when(plain != "", F.split(plain, '"')).otherwise(let(js.object_entries(result), both)),
+    )
 
 
 def check_responses(deliveries: DataFrame) -> DataFrame:
     """Add the prompt ids, the payload's `entries`, and the `fault` that rules out the whole response."""
-    parsed = parse_prompt_ids(deliveries).withColumn("entries", js.object_entries("payload"))
+    parsed = parse_prompt_ids(deliveries).withColumn("entries", payload_results("payload"))
     fault = (
         F.when(F.col("id_entries").isNull() | F.col("entries").isNull(), "bad_json")
         .when((F.array_size("id_entries") == 0) | (F.array_size("entries") == 0), "empty")
@@ -96,7 +110,7 @@ def with_answers(checked: DataFrame) -> DataFrame:
 
 def explode_answers(deliveries: DataFrame) -> DataFrame:
     """One row per response and tag with its status and summary. One bad entry never affects another."""
-    answers = deliveries.select("response_id", "script_id", F.inline(decode_answers(js.object_entries("payload"))))
+    answers = deliveries.select("response_id", "script_id", F.inline(decode_answers(payload_results("payload"))))
     return answers.select(
         "response_id", "tag", "script_id", "status", "summary", F.col("status").isNull().alias("is_malformed")
     )
@@ -158,33 +172,30 @@ def winning_verdicts(linked: DataFrame) -> DataFrame:
     return greatest_per_key(candidates, VERDICT_KEY, ["received_at", "response_id", "position"])
 
 
-def merge_responses(stored: DataFrame, valid: DataFrame, seen: DataFrame) -> DataFrame:
-    """The next state of `stored`: one row per account, call and prompt pair after the `valid` deliveries.
+def merge_responses(stored: DataFrame, valid: DataFrame, counted: DataFrame) -> DataFrame:
+    """One row per account, call and prompt pair after applying the `valid` deliveries to `stored`.
 
     A key's first delivery sets its id and creation time, and its last sets the payload and the
-    split flag. `seen` lists the deliveries of earlier runs, so that a replay changes nothing.
+    split flag. `counted` lists the stored keys' earlier deliveries, so that a replay changes nothing.
     """
     arrived = valid.select(
         *RESPONSE_KEY, "response_id", "payload", "is_split", F.lit(True).alias("is_enabled"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"),
-        F.col("response_id").alias("last_response_id"),
-    )
-    ids = [*RESPONSE_KEY, "response_id"]
-    earlier = seen.where(F.col("fault").isNull()).join(valid.select(*RESPONSE_KEY), list(RESPONSE_KEY), "left_semi")
-    counts = valid.select(*ids).union(earlier.select(*ids)).groupBy(*RESPONSE_KEY).agg(
-        F.count_distinct("response_id").alias("n_deliveries")
+        F.col("response_id").alias("last_response_id"), F.lit(True).alias("counts"),
     )
+    earlier = counted.select(*RESPONSE_KEY, "response_id").distinct().join(valid, "response_id", "left_anti")
     merged = (
         stored.unionByName(arrived, allowMissingColumns=True)
-        .unionByName(counts, allowMissingColumns=True)
+        .unionByName(earlier.select(*RESPONSE_KEY, F.lit(True).alias("counts")), allowMissingColumns=True)
         .groupBy(*RESPONSE_KEY)
         .agg(
             F.min(F.when(F.col("response_id").isNotNull(), F.struct("created_at", "response_id"))).alias("first"),
             F.max(F.struct("updated_at", "last_response_id", "is_split", "is_enabled", "payload")).alias("last"),
-            F.max("n_deliveries").alias("n_deliveries"),
+            F.count("counts").alias("n_deliveries"),
         )
     )
-    return merged.select(*RESPONSE_KEY, "first.*", "last.*", "n_deliveries", utc_period("first.created_at").alias("period"))
+    period = utc_period("first.created_at").alias("period")
+    return merged.select(*RESPONSE_KEY, "first.*", "last.*", "n_deliveries", period)
 
 
 def split_progress(responses: DataFrame) -> DataFrame:

@@ -12,10 +12,12 @@ from callaudit.operators.audit_log import SUCCEEDED, Stage, status_of
 from callaudit.operators.keyed import summarize, with_keys
 from callaudit.plans.run import Run
 from callaudit.schemas import SCRIPT_VERSION
-from callaudit.session import checkpoint
+from callaudit.session import checkpoint, stage
 
 
 class ArchivedTranscripts(NamedTuple):
+    """The outcome for each matched file, and a status for each due batch that is blank without files."""
+
     files: DataFrame
     batches: DataFrame
 
@@ -30,10 +32,10 @@ def archive_audio(run: Run, match_substring: bool = False) -> DataFrame:
     due = archive.archivable_audio_ids(states)
     plan = archive.plan_audio_archive_by_substring if match_substring else archive.plan_audio_archive
     moves = run.files.move("audio", lambda files: plan(files, due))
-    run.log(run.outcomes(Stage.AUDIO, moves, "audio_id", "problem", "path"))
 
-    recordings = moves.groupBy(*archive.RECORDING).agg(F.count("problem").alias("n_left"))
-    _mark(run, with_keys(states, recordings.where("n_left = 0"), archive.RECORDING), "is_audio_archived")
+    recordings = summarize(moves, archive.RECORDING, F.count("problem").alias("n_left"))
+    archived = states.join(recordings.where("n_left = 0"), list(archive.RECORDING), "left_semi")
+    _log_and_mark(run, run.outcomes(Stage.AUDIO, moves, "audio_id", "problem", "path"), archived, "is_audio_archived")
     scripts = summarize(states, archive.RECORDING, F.count("*").alias("n_scripts"))
     moved = moves.where(F.col("problem").isNull()).join(scripts, list(archive.RECORDING))
     return moved.select("account_name", "path", "audio_id", "n_bytes", "n_scripts")
@@ -44,14 +46,15 @@ def archive_transcripts(run: Run) -> ArchivedTranscripts:
     states = _states(run)
     due = archive.archivable_batches(states)
     moves = run.files.move("transcripts", lambda files: archive.plan_transcript_archive(files, due, run.day))
-    run.log(run.outcomes(Stage.ARCHIVE, moves, "batch_id", "problem", "path"))
 
-    batches = archive.batch_statuses(due, moves)
-    complete = batches.where(F.col("batch_status") == SUCCEEDED)
-    _mark(run, with_keys(states, complete, archive.BATCH), "is_transcript_archived")
+    batches = archive.batch_statuses(moves)
+    archived = states.join(batches.where(F.col("batch_status") == SUCCEEDED), list(archive.BATCH), "left_semi")
+    outcomes = run.outcomes(Stage.ARCHIVE, moves, "batch_id", "problem", "path")
+    _log_and_mark(run, outcomes, archived, "is_transcript_archived")
     files = moves.join(batches, list(archive.BATCH)).withColumn("status", status_of(F.col("problem").isNotNull()))
     return ArchivedTranscripts(
-        files.select("account_name", "path", "batch_id", "destination", "status", "batch_status"), batches
+        files.select("account_name", "path", "batch_id", "destination", "status", "batch_status"),
+        due.join(batches, list(archive.BATCH), "left").fillna({"batch_status": ""}),
     )
 
 
@@ -59,5 +62,8 @@ def _states(run: Run) -> DataFrame:
     return checkpoint(run.served(archive.archive_states(run.read("scripts"))))
 
 
-def _mark(run: Run, states: DataFrame, flag: str) -> None:
-    run.warehouse["scripts"].update(checkpoint(states.where(~F.col(flag)).select(*SCRIPT_VERSION)), {flag: True})
+def _log_and_mark(run: Run, outcomes: DataFrame, archived: DataFrame, flag: str) -> None:
+    _, unmarked = run.together(
+        lambda: run.log(outcomes), lambda: stage(archived.where(~F.col(flag)).select(*SCRIPT_VERSION))
+    )
+    run.warehouse["scripts"].update(unmarked, {flag: True})

@@ -11,7 +11,6 @@ from callaudit.models.evaluators import Evaluator
 from callaudit.operators.accounts import attach_settings
 from callaudit.operators.audit_log import Stage
 from callaudit.operators.evaluation import assemble_responses, build_requests, pending_evaluation
-from callaudit.operators.keyed import without_keys
 from callaudit.plans.run import Run
 from callaudit.session import stage
 
@@ -40,18 +39,22 @@ def evaluate_pending_calls(run: Run, evaluator: Evaluator) -> Evaluation:
     """
     table = run.warehouse["answers"]
     requests = attach_settings(pending_requests(run), run.read("accounts"), Stage.EVALUATE)
-    known = table.read().where(F.col("error").isNull()).select("request_id", "answers", "error", "evaluated_at")
-    fresh = evaluator(without_keys(requests, known, ["request_id"])).withColumn("evaluated_at", run.now)
-    reused = stage(requests.join(known, "request_id").select(*table.columns)) if table.has_files() else table.read()
-    answers = table.append(fresh.select(*table.columns)).union(reused)
-
-    responses = assemble_responses(answers.withColumn("evaluated_at", run.now))
-    run.warehouse["model_responses"].append_new(responses, ["response_id"])
-
+    reused = table.read()
+    if table.has_files():
+        known = reused.where("error IS NULL").select("request_id", "answers", "error", "evaluated_at")
+        reused = stage(requests.join(known, "request_id").select(*table.columns))
+        requests = requests.join(reused, "request_id", "left_anti")
+    answers = table.append(evaluator(requests).withColumn("evaluated_at", run.now).select(*table.columns)).union(reused)
+
+    delivered = run.warehouse["model_responses"]
     calls = answers.groupBy("account_id", "script_id").agg(F.min("error").alias("error"))
-    run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "error"))
-    n_failed = answers.where(F.col("error").isNotNull()).agg(F.count_distinct("script_id")).first()[0]
-    return Evaluation(answers, responses, n_failed)
+    *_, n_failed = run.together(
+        lambda: delivered.append_new(assemble_responses(answers, run.now), ["response_id"]),
+        lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "error")),
+        calls.where("error IS NOT NULL").count,
+    )
+    of_this_run = delivered.read().where(F.col("received_at") == run.now)
+    return Evaluation(answers, of_this_run.join(calls, ["account_id", "script_id"], "left_semi"), n_failed)
 
 
 def export_evaluation_requests(run: Run, folder: str) -> DataFrame:

@@ -25,11 +25,13 @@ def redact_pending_scripts(run: Run, redactor: Redactor | None = None, keep_valu
     calls = stage(
         redact_calls(pending, redactor, run.now, with_trail=True, keep_values=keep_values).select(*CALL_COLUMNS, "findings")
     )
-    for table in (run.warehouse["pii_trail"], run.warehouse["redacted_calls"]):
-        table.upsert(calls.select(*table.columns), ["script_id"])
-
+    trail, redacted = run.warehouse["pii_trail"], run.warehouse["redacted_calls"]
     problem = F.coalesce(*[F.when(~F.col(f"is_{side}_redacted"), f"The {side} side has no text") for side in SIDES])
-    run.log(run.outcomes(Stage.REDACT, calls, "script_id", problem))
+    run.together(
+        lambda: trail.upsert(calls.select(*trail.columns), ["script_id"]),
+        lambda: redacted.upsert(calls.drop("findings"), ["script_id"]),
+        lambda: run.log(run.outcomes(Stage.REDACT, calls, "script_id", problem)),
+    )
     run.warehouse["scripts"].update(calls.where(is_fully_redacted()).select(*SCRIPT_VERSION), {"is_redacted": True})
     return calls.drop("findings")
 

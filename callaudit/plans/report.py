@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.operators import report
-from callaudit.operators.ordering import with_serial
 from callaudit.operators.verdicts import COMPLETE_AUDIT, complete_calls
 from callaudit.plans.run import Run
 from callaudit.sources.sheets import read_csv, write_csv
@@ -42,8 +41,7 @@ def export_report(run: Run, folder: str, min_results: int | None = COMPLETE_AUDI
     The files, taken in name order, hold the rows in serial order.
     """
     fresh = _fresh_rows(run, run.read("verdicts"), run.read("redacted_calls"), min_results)
-    rows = report.first_report(fresh, run.now).drop("executed_at")
-    ordered = with_serial(rows, report.REPORT_COLUMNS, "serial_no").select("serial_no", *report.REPORT_COLUMNS)
+    ordered = report.number_report(report.first_report(fresh, run.now).drop("executed_at"))
     write_csv(ordered, folder)
     return read_csv(run.warehouse.spark, folder, ordered.schema)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,12 @@ class Run:
     def served(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.serves(rows))
 
+    def together(self, *writes: Callable[[], object]) -> list:
+        """Submit writes that do not depend on one another at the same time, and wait for them all."""
+        with ThreadPoolExecutor(len(writes)) as pool:
+            running = [pool.submit(inheritable_thread_target(self.warehouse.spark)(write)) for write in writes]
+        return [write.result() for write in running]
+
     def outcomes(
         self,
         stage: str,

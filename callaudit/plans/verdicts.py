@@ -33,12 +33,13 @@ def store_verdicts(run: Run, retry_quarantined: bool = False) -> DataFrame:
     deliveries, linked = split_responses(run, retry_quarantined)
     periods = summarize(run.read("redacted_calls"), ["script_id"], F.min("period").alias("period"))
     verdicts = responses.winning_verdicts(linked).join(periods, "script_id", "left").fillna({"period": run.period})
-    changes = upsert_verdicts(run, verdicts, deliveries, VERDICT_KEY)
-
     calls = deliveries.groupBy("account_id", "script_id").agg(
         F.max(F.struct("received_at", "response_id", "problem"))["problem"].alias("problem")
     )
-    run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "problem"))
+    changes, _ = run.together(
+        lambda: upsert_verdicts(run, verdicts, deliveries, VERDICT_KEY),
+        lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "problem")),
+    )
     mark_evaluated_calls(run, deliveries)
     acknowledge(run, deliveries)
     return changes
@@ -89,8 +90,10 @@ def store_responses(run: Run, deliveries: DataFrame) -> None:
     """Merge the checked deliveries without a `fault` into the stored responses."""
     table = run.warehouse["responses"]
     valid = deliveries.where(F.col("fault").isNull())
-    merged = responses.merge_responses(with_keys(table.read(), valid, RESPONSE_KEY), valid, run.read("deliveries"))
-    table.upsert(merged, RESPONSE_KEY, replacing=valid)
+    stored, counted = (
+        with_keys(rows, valid, RESPONSE_KEY) for rows in (table.read(), run.read("deliveries").where("fault IS NULL"))
+    )
+    table.upsert(responses.merge_responses(stored, valid, counted), RESPONSE_KEY, replacing=valid)
 
 
 def mark_evaluated_calls(run: Run, deliveries: DataFrame) -> None:

@@ -61,19 +61,19 @@ class FileStore(ABC):
         a `problem`, rather than overwrite another. A file that an earlier attempt moved counts as
         a success.
         """
-        waiting = self.waiting(container)
-        earlier = without_keys(self.archive.read([container]), waiting, FILE_KEY)
-        earlier = greatest_per_key(earlier.select(*FILE_KEY, "destination", "n_bytes"), FILE_KEY, ["destination"])
-        finished = plan(earlier.select(*FILE_KEY)).drop("destination").join(earlier, list(FILE_KEY))
-
+        waiting, archived, had_archive = self.waiting(container), self.archive.read([container]), self.archive.has_files([container])
         wanted = plan(waiting)
         claims = summarize(wanted, DESTINATION_KEY, F.when(F.count("*") > 1, SHARED_DESTINATION).alias("problem"))
         moves = checkpoint(wanted.join(claims, list(DESTINATION_KEY)))
-        return (
-            self._transfer(container, moves.where(F.col("problem").isNull()).drop("problem"))
-            .unionByName(moves.where(F.col("problem").isNotNull()), allowMissingColumns=True)
-            .unionByName(finished, allowMissingColumns=True)
+        outcomes = self._transfer(container, moves.where("problem IS NULL").drop("problem")).unionByName(
+            moves.where("problem IS NOT NULL"), allowMissingColumns=True
         )
+        if not had_archive:
+            return outcomes
+        gone = without_keys(archived, waiting, FILE_KEY).select(*FILE_KEY, "destination", "n_bytes")
+        earlier = greatest_per_key(gone, FILE_KEY, ["destination"])
+        finished = plan(earlier.select(*FILE_KEY)).drop("destination").join(earlier, list(FILE_KEY))
+        return outcomes.unionByName(checkpoint(finished), allowMissingColumns=True)
 
 
 class PackedFiles(FileStore):
@@ -112,7 +112,7 @@ class PackedFiles(FileStore):
             .join(copies, list(DESTINATION_KEY), "left")
             .select(*moves.columns, F.when(problem.isNull(), F.col("copy.size")).alias("n_bytes"), problem.alias("problem"))
         )
-        self.landing.replace(without_keys(waiting, outcomes.where(F.col("problem").isNull()), FILE_KEY), [container])
+        self.landing.replace(waiting.join(outcomes.where("problem IS NULL"), list(FILE_KEY), "left_anti"), [container])
         return outcomes
 
 

@@ -37,6 +37,10 @@ class Version:
     replaced_in_seed: list[str] = field(default_factory=list)
     batch_no: int = -1
 
+    @property
+    def next_name(self) -> str:
+        return f"{self.number + 1:010d}.json"
+
 
 class Table:
     """One table under `folder`. A table that was never written reads as empty.
@@ -53,25 +57,30 @@ class Table:
         self._declared = StructType.fromDDL(layout.columns)
         self._seed = seed
         self._files = Folders(spark)
+        self._version: Version | None = None
 
     @property
     def columns(self) -> list[str]:
         return self._declared.names
 
     def version(self) -> Version:
-        names = [name for name in self._files.names(f"{self.folder}/_versions") if name.endswith(".json")]
-        if names:
-            return Version(**json.loads(self._files.read_text(f"{self.folder}/_versions/{names[-1]}")))
-        has_seed = self._seed is not None and self._files.exists(self._seed)
-        return Version(self._declared.jsonValue(), seed=self._seed if has_seed else None)
+        """The latest version. Versions are numbered without gaps, so one look tells if there is a newer one."""
+        if self._version is None or self._files.exists(f"{self.folder}/_versions/{self._version.next_name}"):
+            names = [name for name in self._files.names(f"{self.folder}/_versions") if name.endswith(".json")]
+            if names:
+                self._version = Version(**json.loads(self._files.read_text(f"{self.folder}/_versions/{names[-1]}")))
+            else:
+                has_seed = self._seed is not None and self._files.exists(self._seed)
+                self._version = Version(self._declared.jsonValue(), seed=self._seed if has_seed else None)
+        return self._version
 
     def exists(self) -> bool:
         version = self.version()
         return version.number > 0 or version.seed is not None
 
-    def has_files(self) -> bool:
+    def has_files(self, partitions: Collection[str] | None = None) -> bool:
         version = self.version()
-        return bool(version.folders or version.seed)
+        return version.seed is not None or any(self._lies_in(folder, partitions) for folder in version.folders)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -80,7 +89,7 @@ class Table:
         folders = [folder for folder in version.folders if self._lies_in(folder, partitions)]
         parts = [self._scan(folders, schema)] if folders or not version.seed else []
         if version.seed:
-            seed = self.spark.read.schema(schema).parquet(version.seed).select(*schema.names)
+            seed = self.spark.read.schema(schema).parquet(version.seed).selectExpr(*_quoted(schema))
             if version.replaced_in_seed:
                 seed = seed.where(~F.col(self.partition).isin(version.replaced_in_seed))
             if partitions is not None:
@@ -111,8 +120,8 @@ class Table:
             replaced_in_seed=sorted({*version.replaced_in_seed, *(replacing or ())}),
             batch_no=version.batch_no if batch_no is None else batch_no,
         )
-        name = f"{following.number:010d}.json"
-        self._files.create_text(f"{self.folder}/_versions", name, json.dumps(asdict(following)))
+        self._files.create_text(f"{self.folder}/_versions", version.next_name, json.dumps(asdict(following)))
+        self._version = following
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Add rows without touching earlier files, and return them as stored."""
@@ -174,7 +183,7 @@ class Table:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
             return self.spark.range(0).where("false").selectExpr(*nulls)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        rows = reader.parquet(*[f"{self.folder}/{folder}" for folder in folders]).select(*schema.names)
+        rows = reader.parquet(*[f"{self.folder}/{folder}" for folder in folders]).selectExpr(*_quoted(schema))
         has_empty = any(folder.endswith(_EMPTY_PARTITION) for folder in folders)
         return rows.fillna({self.partition: ""}) if has_empty else rows
 
@@ -184,6 +193,10 @@ class Table:
         return partitions is None or ("" if value == _EMPTY_PARTITION else value) in partitions
 
 
+def _quoted(schema: StructType) -> list[str]:
+    return [f"`{name}`" for name in schema.names]
+
+
 class Warehouse:
     """All tables of an installation under one root folder.
 

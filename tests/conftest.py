@@ -5,6 +5,7 @@ import pytest
 
 from callaudit.session import build_session
 from tests.helpers import Snapshot
+from tests.made_up import OddTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,10 +27,17 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session")
-def snapshot(data_root) -> Snapshot:
-    """The sample tables on which whole queries are compared; `TEST_TABLES` picks another set."""
-    return Snapshot(data_root / os.environ.get("TEST_TABLES", "sf0.01"))
+@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "built-1,sf0.01").split(","))
+def snapshot(request, spark, data_root, tmp_path_factory) -> Snapshot:
+    """The tables on which whole queries are compared, as listed in `TEST_TABLES`.
+
+    `built-<seed>` draws odd rows, `empty` has no rows, and any other name is a folder of sample tables.
+    """
+    kind, _, seed = request.param.partition("-")
+    if kind not in ("built", "empty"):
+        return Snapshot(data_root / request.param)
+    tables = {name: rows if kind == "built" else [] for name, rows in OddTables(seed).all().items()}
+    return Snapshot(write_tables(tmp_path_factory.mktemp(kind), **tables))
 
 
 @pytest.fixture
