@@ -72,14 +72,14 @@ DEFAULT_PATTERNS = (
 class Dictionary:
     """Terms to find: an expression matching the longest, and the entity type of a match.
 
-    `first_characters` and `last_characters` are those of all terms, if they are known up front.
-    No term may be a whole match of a pattern.
+    `first_characters` and `last_characters` are those of all terms. No term may be a whole match
+    of a pattern.
     """
 
     regex: Column
     entity_type: Callable[[Column], Column]
-    first_characters: str | None = None
-    last_characters: str | None = None
+    first_characters: str
+    last_characters: str
 
     @classmethod
     def of_terms(cls, types: Mapping[str, str]) -> Dictionary:
@@ -89,7 +89,7 @@ class Dictionary:
         return cls(F.lit(_prefix_tree(terms)), lambda value: look_up(types, value), first, last)
 
     @classmethod
-    def of_column(cls, entries: Column) -> Dictionary:
+    def of_column(cls, entries: Column, first_characters: str, last_characters: str) -> Dictionary:
         """A dictionary per row, from an array of `(term, entity_type)`."""
         longest_first = F.sort_array(entries["term"], asc=False)
         quoted = F.transform(longest_first, lambda term: F.regexp_replace(term, r"[\p{Punct}&&[^<]]", r"\\$0"))
@@ -97,6 +97,8 @@ class Dictionary:
         return cls(
             F.replace(choices, F.lit("<"), F.lit(_literal("<"))),
             lambda value: first_where(entries, lambda entry: entry["term"] == value)["entity_type"],
+            first_characters,
+            last_characters,
         )
 
 
@@ -190,7 +192,7 @@ class Scanner:
         steps = [PLACEHOLDER, "(?s:.)"]
         hints = [pattern.hints for pattern in self.patterns] + [self.dictionary.first_characters, string.digits]
         if None not in hints and " " not in "".join(hints):
-            plain = _one_of(sorted(set(string.printable) - set("".join(hints)) - {"<"}))
+            plain = one_of(sorted(set(string.printable) - set("".join(hints)) - {"<"}))
             steps.insert(0, f" {plain}*(?= )")
         return f"(?>{'|'.join(steps)})*?"
 
@@ -201,7 +203,7 @@ class Scanner:
 
     def _term_beside_placeholder(self) -> str:
         first, last = self.dictionary.first_characters, self.dictionary.last_characters
-        return "<" if first is None else f"[<>](?:(?<={_one_of(last)}<)|(?<=>){_one_of(first)})"
+        return f"[<>](?:(?<={one_of(last)}<)|(?<=>){one_of(first)})"
 
     def _entity_type(self, value: Column) -> Column:
         shapes = [F.when(pattern.is_exactly(value), pattern.entity_type) for pattern in self.patterns]
@@ -227,7 +229,7 @@ def _escape(text: Iterable[str]) -> str:
     return "".join("\\" + char if char in string.punctuation else char for char in text)
 
 
-def _one_of(characters: Sequence[str]) -> str:
+def one_of(characters: Sequence[str]) -> str:
     """A character class that lists every member, which Java tests with one table lookup."""
     return f"[{_escape(characters)}]" if characters else "(?!)"
 

@@ -62,7 +62,7 @@ def call_topics(redacted_calls: DataFrame, k: int = 8, vocabulary_size: int = 50
     ordered = F.sort_array("words")
     uses = calls.select(ordered.alias("words")).select(F.inline(F.transform("words", _with_use_count))).where("use <= 2")
     usage = uses.groupBy("word").agg(F.count_if(F.col("use") == 1).alias("n"), F.count_if(F.col("use") == 2).alias("again"))
-    is_topical = (F.col("again") >= 0.15 * F.col("n")) & (F.col("n") <= 0.25 * calls.count()) & (F.length("word") > 2)
+    is_topical = (F.col("again") >= 0.1 * F.col("n")) & (F.col("n") <= 0.25 * calls.count()) & (F.length("word") > 2)
     vocabulary = usage.where(is_topical & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
     return _cluster_texts(calls.withColumn("weight", F.lit(1.0)), vocabulary, vocabulary_size, k, "topic_no").select(
         *CALL, "topic_no", "keywords"
@@ -100,11 +100,11 @@ def failure_themes(
     widest = usage.agg(F.max("n")).first()[0] or 0
     vocabulary = usage.where((F.col("n") >= 0.3 * widest) & (F.length("word") > 3))
 
-    opening = F.concat(F.substring_index("summary", ". ", 1), F.lit(" "))
+    opening = F.array_distinct(lower_words(F.substring_index("summary", ".", 1)))
     summaries = checkpoint(
         failures.groupBy("summary")
         .agg(F.sum("n").cast("double").alias("weight"))
-        .withColumn("words", lower_words(F.concat(F.repeat(opening, 2), "summary")))
+        .withColumn("words", F.concat(opening, opening, F.array_distinct(lower_words("summary"))))
     )
     themes = _cluster_texts(summaries, vocabulary, vocabulary_size, k, "theme_no").select("summary", "theme_no", "keywords")
     themed = failures.join(themes, "summary")
@@ -127,7 +127,7 @@ def _cluster_texts(texts: DataFrame, usage: DataFrame, vocabulary_size: int, k:
     vocabulary = [row["word"] for row in usage.orderBy(F.desc("n"), "word").take(vocabulary_size)] or [""]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(texts))
-    known = F.filter(F.array_distinct("words"), lambda word: word.isin(vocabulary))
+    known = F.filter("words", lambda word: word.isin(vocabulary))
     vectors = checkpoint(vectors.withColumn("words", known).drop("counts"))
     has_words = F.array_size("words") > 0
     assigned = _assign(vectors.where(has_words), k, name)

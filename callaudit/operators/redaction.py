@@ -24,8 +24,6 @@ FILLERS = ("Mm",)
 # Makes something of one text's pieces.
 Reader = Callable[[pii.Scanner, Column], Column]
 
-_TOKEN = r"\p{L}+|\P{L}"
-
 
 @dataclass(frozen=True)
 class Redactor:
@@ -36,7 +34,7 @@ class Redactor:
     account narrows it further through its own settings. An `entity_model` adds its own findings.
 
     A dictionary of up to `max_inline_terms` becomes part of the regular expression. A larger one
-    is joined to the texts' word sequences instead, with the same result.
+    is joined to the texts' substrings instead, with the same result.
     """
 
     terms: DataFrame | None = None
@@ -54,7 +52,7 @@ class Redactor:
         """
         prepared, dictionary = rows, self._inline_dictionary
         if dictionary is None:
-            prepared, dictionary = self._join_terms(rows, texts), pii.Dictionary.of_column(F.col("_terms"))
+            prepared, dictionary = self._join_terms(rows, texts)
         if self.accounts is not None:
             policies = stage_settings(self.accounts, Stage.REDACT).select(
                 "account_id",
@@ -94,22 +92,23 @@ class Redactor:
         entries = [] if self.terms is None else self._entries.take(self.max_inline_terms + 1)
         return pii.Dictionary.of_terms(dict(entries)) if len(entries) <= self.max_inline_terms else None
 
-    def _join_terms(self, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
-        """Add `_terms`, the dictionary entries that occur in the row. A term is a run of whole tokens."""
-        sizes = self._entries.agg(F.collect_set(F.regexp_count("term", F.lit(_TOKEN)))).first()[0]
-
-        def runs(tokens: Column, size: int) -> Column:
-            return F.transform(tokens, lambda _, index: F.array_join(F.slice(tokens, index + 1, size), ""))
-
+    def _join_terms(self, rows: DataFrame, texts: Sequence[str]) -> tuple[DataFrame, pii.Dictionary]:
+        """Give each row the entries that occur in it, by looking up every substring that could be a term."""
+        lengths, first, last = self._entries.agg(
+            F.collect_set(F.length("term")),
+            *[F.array_join(F.collect_set(F.substring("term", end, 1)), "") for end in (1, -1)],
+        ).first()
         text = F.concat_ws(" ", *texts)
-        phrases = let(
-            F.regexp_extract_all(text, F.lit(_TOKEN), 0),
-            lambda tokens: F.array_distinct(F.concat(*[runs(tokens, size) for size in sizes])),
-        )
+        starts = F.regexp_extract_all(text, F.lit(f"(?s)(?=({pii.one_of(first)}.{{0,{max(lengths)}}}))"))
         keyed = rows.withColumn("_text_hash", F.xxhash64(text))
-        matches = keyed.select("_text_hash", F.explode(phrases).alias("term")).join(self._entries, "term")
+        matches = (
+            keyed.select("_text_hash", F.explode(starts).alias("start"))
+            .select("_text_hash", F.explode(F.array(*[F.substring("start", 1, n) for n in lengths])).alias("term"))
+            .join(self._entries, "term")
+        )
         found = summarize(matches, ["_text_hash"], F.collect_set(F.struct("term", "entity_type")).alias("_terms"))
-        return keyed.join(found, "_text_hash", "left").withColumn("_terms", F.coalesce("_terms", F.array()))
+        dictionary = pii.Dictionary.of_column(F.coalesce("_terms", F.array()), first, last)
+        return keyed.join(found, "_text_hash", "left"), dictionary
 
 
 def awaits_redaction() -> Column:

@@ -58,6 +58,9 @@ class LiveTable:
     def has_files(self) -> bool:
         return self._table.has_files()
 
+    def has_batch(self, batch_no: int) -> bool:
+        return self._table.version().batch_no >= batch_no
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The settled rows, or only those that agree with `matching` on its columns, which are key columns."""
         rows = self._table.read()
@@ -67,10 +70,9 @@ class LiveTable:
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the batch's rows unless that was done before, and return them as stored."""
-        version = self._table.version()
-        if version.batch_no >= batch_no:
+        if self.has_batch(batch_no):
             return self._table.read().where(F.col("batch_no") == batch_no)
-        if len(version.folders) > self.compact_every:
+        if len(self._table.version().folders) > self.compact_every:
             self._table.replace(self.read())
         return self._table.append(rows.select(*self.columns, F.lit(batch_no).alias("batch_no")), batch_no)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,94 +19,85 @@ from callaudit.streaming.core import Source, StreamJob
 _ITEM_COLUMNS = ", ".join(f"{name} string" for name in ITEM)
 
 
-def _with_digest(outcomes: DataFrame) -> DataFrame:
-    """Attempts with a `digest` that, together with `logged_at`, tells identical rows from others."""
-    return as_attempts(outcomes.withColumn("digest", F.unhex(stable_id(*outcomes.drop("logged_at").columns))))
-
-
-def _distinct_attempts(outcomes: DataFrame, max_lateness: str | None) -> DataFrame:
-    attempts = _with_digest(outcomes).select("digest", "logged_at", "account_name", "component_name", "is_failure")
-    if max_lateness is not None:
-        attempts = attempts.withWatermark("logged_at", max_lateness)
-    return attempts.dropDuplicates(["digest", "logged_at"])
+def _with_row_id(outcomes: DataFrame) -> DataFrame:
+    """Attempts with a `row_id` that only identical rows share."""
+    row_id = stable_id(*outcomes.drop("logged_at").columns, F.unix_micros("logged_at"))
+    return as_attempts(outcomes.withColumn("row_id", row_id))
 
 
-def _attempt_counts() -> list[Column]:
-    return [F.count("*").alias("n_attempts"), F.count_if("is_failure").alias("n_failed")]
-
-
-class FailureWindowStream(StreamJob):
-    """Each stage's failures in sliding windows, with outages flagged.
+class _AttemptCounts(StreamJob):
+    """Counts distinct attempts per `group` and time window in Spark's state store.
 
     Rows count however late they are. Giving `max_lateness`, such as "30 days", ignores later ones
-    and in return bounds Spark's state.
+    and in return bounds the state.
     """
 
     output_mode = "update"
 
-    def __init__(
-        self, source: Source, folder: str, length: str = "1 hour", slide: str = "15 minutes", max_lateness: str | None = None
-    ):
+    def __init__(self, source: Source, folder: str, group: Sequence[str], window: Column, max_lateness: str | None):
         super().__init__(source, folder)
-        self.length, self.slide, self.max_lateness = length, slide, max_lateness
-        self.windows = self.table(
-            "windows",
-            "component_name string, window_start timestamp, n_attempts bigint, n_failed bigint",
-            ["component_name", "window_start"],
+        self.group, self.window, self.max_lateness = group, window, max_lateness
+        self.counts = self.table(
+            "counts",
+            f"""{", ".join(f"{name} string" for name in group)}, window_start timestamp, started_at timestamp,
+                ended_at timestamp, n_attempts bigint, n_failed bigint""",
+            [*group, "window_start"],
         )
 
     def stream(self) -> DataFrame:
-        attempts = _distinct_attempts(self.source.stream(), self.max_lateness)
-        counts = attempts.groupBy("component_name", F.window("logged_at", self.length, self.slide)).agg(*_attempt_counts())
+        attempts = _with_row_id(self.source.stream()).select("row_id", "logged_at", *self.group, "is_failure")
+        if self.max_lateness is not None:
+            attempts = attempts.withWatermark("logged_at", self.max_lateness)
+        counts = attempts.dropDuplicates(["row_id", "logged_at"]).groupBy(*self.group, self.window).agg(
+            F.min("logged_at").alias("started_at"),
+            F.max("logged_at").alias("ended_at"),
+            F.count("*").alias("n_attempts"),
+            F.count_if("is_failure").alias("n_failed"),
+        )
         return counts.withColumn("window_start", F.col("window.start"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.windows.upsert(batch, batch_no)
+        if self.counts.has_batch(batch_no):
+            # Spark saves a batch's state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.counts.upsert(batch, batch_no)
+
+
+class FailureWindowStream(_AttemptCounts):
+    """Each stage's failures in sliding windows, with outages flagged."""
+
+    def __init__(
+        self, source: Source, folder: str, length: str = "1 hour", slide: str = "15 minutes", max_lateness: str | None = None
+    ):
+        super().__init__(source, folder, ["component_name"], F.window("logged_at", length, slide), max_lateness)
 
     def result(self, min_failures: int = 3, min_share: float = 0.25) -> DataFrame:
         is_outage = F.col("n_failed") >= F.greatest(F.lit(min_failures), min_share * F.col("n_attempts"))
-        return self.windows.read().select(*self.windows.columns, is_outage.alias("is_outage"))
+        return self.counts.read().select(*self.counts.key, "n_attempts", "n_failed", is_outage.alias("is_outage"))
 
 
-class StageRunStream(StreamJob):
+class StageRunStream(_AttemptCounts):
     """Recognise each account's runs of a stage by the pauses between them.
 
-    The stream counts attempts in slots as long as the longest pause within a run, so a slot never
-    holds two runs; reading then chains neighbouring slots. Unlike a session window, this spreads a
-    busy stage over many tasks. `max_lateness` is as for `FailureWindowStream`.
+    The stream counts attempts in windows as long as the longest pause within a run, so a window
+    never holds two runs; reading then chains neighbouring windows. Unlike a session window, this
+    spreads a busy stage over many tasks.
     """
 
-    output_mode = "update"
-    stage = ("account_name", "component_name")
-
     def __init__(self, source: Source, folder: str, max_pause_seconds: int = 3600, max_lateness: str | None = None):
-        super().__init__(source, folder)
-        self.max_pause_seconds, self.max_lateness = max_pause_seconds, max_lateness
-        self.slots = self.table(
-            "slots",
-            """account_name string, component_name string, slot timestamp, started_at timestamp,
-               ended_at timestamp, n_attempts bigint, n_failed bigint""",
-            [*self.stage, "slot"],
-        )
-
-    def stream(self) -> DataFrame:
-        attempts = _distinct_attempts(self.source.stream(), self.max_lateness)
-        slots = attempts.groupBy(*self.stage, F.window("logged_at", f"{self.max_pause_seconds} seconds")).agg(
-            F.min("logged_at").alias("started_at"), F.max("logged_at").alias("ended_at"), *_attempt_counts()
-        )
-        return slots.withColumn("slot", F.col("window.start"))
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.slots.upsert(batch, batch_no)
+        window = F.window("logged_at", f"{max_pause_seconds} seconds")
+        super().__init__(source, folder, ["account_name", "component_name"], window, max_lateness)
+        self.max_pause_seconds = max_pause_seconds
 
     def result(self) -> DataFrame:
-        timeline = Window.partitionBy(*self.stage).orderBy("slot")
+        timeline = Window.partitionBy(*self.group).orderBy("window_start")
         pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(timeline))
         return (
-            self.slots.read()
+            self.counts.read()
             .withColumn("starts_run", pause > self.max_pause_seconds * SECOND_US)
             .withColumn("run_no", F.count_if("starts_run").over(timeline))
-            .groupBy(*self.stage, "run_no")
+            .groupBy(*self.group, "run_no")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
@@ -135,9 +128,7 @@ class OpenFailureStream(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        outcomes = self.source.stream()
-        row_id = stable_id(*outcomes.drop("logged_at").columns, F.unix_micros("logged_at"))
-        return as_attempts(outcomes.withColumn("row_id", row_id)).select(
+        return _with_row_id(self.source.stream()).select(
             *ITEM,
             F.when(F.col("is_failure"), F.col("row_id")).otherwise("").alias("failure"),
             F.when(F.col("is_failure"), F.col("details")).alias("details"),
