@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callaudit.functions.expressions import stable_id
 from callaudit.functions.pii import mail_addresses, phone_numbers
 from callaudit.operators.components import connected_components
-from callaudit.operators.keyed import current_scripts
+from callaudit.operators.keyed import current_scripts, skew_join
 from callaudit.operators.ordering import number_within
 from callaudit.session import checkpoint
 
@@ -27,7 +27,7 @@ def link_repeat_callers(scripts: DataFrame) -> DataFrame:
 
     edges = calls.select(F.col("node").alias("a"), F.explode("contacts").alias("b")).where("a != b")
     caller = F.coalesce("component", "node", F.concat(F.lit("call:"), "script_id"))
-    linked = calls.join(connected_components(edges), "node", "left").select(
+    linked = skew_join(calls, connected_components(edges), ["node"], "left").select(
         "script_id", "account_id", "created_at", caller.alias("caller")
     )
     numbered = number_within(

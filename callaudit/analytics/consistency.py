@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.functions.text import fold
-from callaudit.operators.keyed import summarize
+from callaudit.operators.keyed import skew_join
 from callaudit.operators.ordering import top_per_key, with_preceding
 from callaudit.operators.verdicts import current_verdicts, is_passed
 
@@ -20,8 +20,8 @@ def _answered_again(verdicts: DataFrame) -> DataFrame:
     """
     enabled = verdicts.where("is_enabled").withColumn("tag", fold("tag"))
     enabled = enabled.withColumn("digest", F.xxhash64(*_ANSWERED_QUESTION))
-    repeated = summarize(enabled, ["digest"], F.count("*").alias("n")).where("n > 1")
-    return enabled.join(repeated, "digest", "left_semi")
+    repeated = enabled.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
+    return skew_join(enabled, repeated, ["digest"], "left_semi")
 
 
 def changed_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def status_vocabulary(verdicts: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("count"), "spelling"))["spelling"].alias("top_spelling"),
     )
     share = F.col("n_verdicts") / F.col("n_all")
-    return statuses.join(summarize(spellings, prompt, F.sum("count").alias("n_all")), prompt).select(
+    return skew_join(statuses, spellings.groupBy(*prompt).agg(F.sum("count").alias("n_all")), prompt).select(
         *prompt, "status", "n_verdicts", share.alias("share"), "n_spellings", "top_spelling"
     )
 

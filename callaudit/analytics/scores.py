@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.text import fold
 from callaudit.functions.times import utc_week_start
-from callaudit.operators.keyed import current_calls, flag_keys, summarize, with_keys
+from callaudit.operators.keyed import current_calls, flag_keys, skew_join, with_keys
 from callaudit.operators.ordering import top_per_key
 from callaudit.operators.verdicts import current_verdicts, is_passed
 
@@ -33,22 +33,24 @@ def _is_critical() -> Column:
 
 def call_scorecards(verdicts: DataFrame, scenarios: DataFrame, redacted_calls: DataFrame) -> DataFrame:
     """Score each call on the questions that apply to it, and count its critical failures."""
-    kinds = summarize(
-        scenarios,
-        _SCENARIO,
-        F.collect_set(F.struct("is_unauth_tag", _is_critical().alias("is_critical"))).alias("kinds"),
+    kinds = scenarios.groupBy(*_SCENARIO).agg(
+        F.collect_set(F.struct("is_unauth_tag", _is_critical().alias("is_critical"))).alias("kinds")
     )
     flag = F.col("is_unauthenticated")
     applicable = F.filter("kinds", lambda kind: flag.isNull() | (flag == kind["is_unauth_tag"]))
     is_critical_failure = ~F.col("is_passed") & F.array_contains("kinds.is_critical", True)
     return (
         current_verdicts(verdicts, "scenario_id", is_passed())
-        .join(current_calls(redacted_calls, "is_unauthenticated"), "script_id")
-        .join(kinds, list(_SCENARIO))
+        .transform(skew_join, current_calls(redacted_calls, "is_unauthenticated"), ["script_id"])
+        .transform(skew_join, kinds, _SCENARIO)
         .withColumn("kinds", applicable)
         .where(F.array_size("kinds") > 0)
         .groupBy(*CALL)
-        .agg(F.count("*").alias("n_questions"), *outcome_counts(), F.count_if(is_critical_failure).alias("n_critical_failed"))
+        .agg(
+            F.count("*").alias("n_questions"),
+            *outcome_counts(),
+            F.count_if(is_critical_failure).alias("n_critical_failed"),
+        )
         .withColumn("score", pass_rate())
     )
 
@@ -66,10 +68,10 @@ def question_pass_rates(verdicts: DataFrame) -> DataFrame:
 def category_rollup(verdicts: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Totals by account, rubric category and month. `level` counts the grouped columns."""
     group = ["account_id", "category", "period"]
-    categories = summarize(scenarios, _SCENARIO, F.min("category").alias("category"))
+    categories = scenarios.groupBy(*_SCENARIO).agg(F.min("category").alias("category"))
     per_call = (
         current_verdicts(verdicts, "scenario_id", "period", is_passed())
-        .join(categories, list(_SCENARIO), "left")
+        .transform(skew_join, categories, _SCENARIO, "left")
         .fillna({"category": "unknown"})
         .groupBy(*group, "script_id")
         .agg(F.count("*").alias("n_verdicts"), *outcome_counts())
@@ -84,7 +86,9 @@ def category_rollup(verdicts: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 
 def _decided(current: DataFrame, *group: str) -> DataFrame:
-    counts = current.groupBy(*group).agg(F.count("is_passed").alias("n_decided"), F.count_if("is_passed").alias("n_passed"))
+    counts = current.groupBy(*group).agg(
+        F.count("is_passed").alias("n_decided"), F.count_if("is_passed").alias("n_passed")
+    )
     return counts.where("n_decided > 0").withColumn("pass_rate", F.col("n_passed") / F.col("n_decided"))
 
 
@@ -142,4 +146,4 @@ def pivot_verdicts(verdicts: DataFrame, tags: Sequence[str]) -> DataFrame:
     """One row per call with the status of each chosen tag, and the number of its other verdicts."""
     statuses = [F.first(F.when(F.col("tag") == tag, F.col("status")), ignorenulls=True).alias(tag) for tag in tags]
     n_other = F.count_if(~F.col("tag").isin(list(tags))).alias("n_other")
-    return summarize(current_verdicts(verdicts, "status"), CALL, *statuses, n_other)
+    return current_verdicts(verdicts, "status").groupBy(*CALL).agg(*statuses, n_other)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callaudit.functions.pii import phone_numbers
 from callaudit.functions.text import word_count
 from callaudit.functions.times import SECOND_US
-from callaudit.operators.keyed import current_scripts, summarize
+from callaudit.operators.keyed import current_scripts
 from callaudit.schemas import SIDES, TEXT_COLUMNS
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -31,14 +31,16 @@ def distinct_callers(scripts: DataFrame, precision_bits: int = 14) -> DataFrame:
 def call_length_quantiles(scripts: DataFrame) -> DataFrame:
     """Typical and extreme numbers of words per account and side."""
     calls = current_scripts(scripts, "account_id", *TEXT_COLUMNS, "is_error").where(~F.col("is_error"))
-    lengths = F.array(*[F.struct(F.lit(side).alias("side"), word_count(f"{side}_text").alias("words")) for side in SIDES])
+    lengths = F.array(
+        *[F.struct(F.lit(side).alias("side"), word_count(f"{side}_text").alias("words")) for side in SIDES]
+    )
     texts = calls.select("account_id", F.inline(lengths)).where(F.col("words").isNotNull())
     return _quantiles(texts.groupBy("account_id", "side"), "words")
 
 
 def turnaround_quantiles(scripts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The seconds from a call's ingestion to its first verdict, per account and for all accounts."""
-    ingested = summarize(scripts, ["script_id"], F.min("created_at").alias("ingested_at"))
+    ingested = scripts.groupBy("script_id").agg(F.min("created_at").alias("ingested_at"))
     answered = verdicts.groupBy("account_id", "script_id").agg(F.min("created_at").alias("answered_at"))
     wait = F.unix_micros("answered_at") - F.unix_micros("ingested_at")
     calls = answered.join(ingested, "script_id").where(wait >= 0)

@@ -55,7 +55,9 @@ def nested_entries(text: Column | str, key: str) -> Column:
 
     def read(marked: Column) -> Column:
         return F.coalesce(
-            _entries(whole_object(marked, f"map<string, struct<` {key}`: string>>", True), lambda value: value[f" {key}"]),
+            _entries(
+                whole_object(marked, f"map<string, struct<` {key}`: string>>", True), lambda value: value[f" {key}"]
+            ),
             _entries(whole_object(marked, "map<string, string>", True), lambda value: nested_value(value, key)),
         )
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from callaudit.analytics.scores import CALL
+from callaudit.operators.keyed import skew_join
 from callaudit.operators.verdicts import current_verdicts, is_passed
 from callaudit.session import checkpoint
 
@@ -42,7 +43,9 @@ def adjusted_call_scores(verdicts: DataFrame, max_direct_tags: int = 2048, toler
         F.sum(F.col("is_passed").cast("double") - mean - _shrunk(surplus)).alias("target"),
     )
     few = equations.take(max_direct_tags + 1)
-    effects = _solve_directly(calls, few) if len(few) <= max_direct_tags else _solve_iteratively(calls, equations, tolerance)
+    effects = _solve_directly(calls, few) if len(few) <= max_direct_tags else _solve_iteratively(
+        calls, equations, tolerance
+    )
     return _with_total(calls, effects).select(
         *CALL,
         "n_decided",
@@ -58,7 +61,7 @@ def _shrunk(amount: Column) -> Column:
 def _with_total(calls: DataFrame, values: DataFrame) -> DataFrame:
     """Per call, its counts and the `total` of the `value` of its tags."""
     counts = [*CALL, "n_decided", "n_passed"]
-    tagged = calls.select(*counts, F.explode("answers.tag").alias("tag")).join(values, "tag")
+    tagged = skew_join(calls.select(*counts, F.explode("answers.tag").alias("tag")), values, ["tag"])
     return tagged.groupBy(*counts).agg(F.sum("value").alias("total"))
 
 
@@ -77,7 +80,12 @@ def _solve_directly(calls: DataFrame, equations: list[Row]) -> DataFrame:
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "overlap": total.flat[cells]})
 
-    summed = calls.select("answers.tag").mapInArrow(overlaps, "cell bigint, overlap double").groupBy("cell").sum("overlap")
+    summed = (
+        calls.select("answers.tag")
+        .mapInArrow(overlaps, "cell bigint, overlap double")
+        .groupBy("cell")
+        .sum("overlap")
+    )
     cells, overlap = (values.to_numpy() for values in summed.toArrow().columns)
     matrix = np.diag([equation["diagonal"] for equation in equations])
     matrix.flat[cells] -= overlap

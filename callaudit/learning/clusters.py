@@ -11,7 +11,7 @@ from callaudit.analytics.failure_sets import failure_profiles
 from callaudit.analytics.scores import CALL, outcome_counts, pass_rate
 from callaudit.functions.pii import PLACEHOLDER
 from callaudit.learning.features import lower_words
-from callaudit.operators.keyed import current_calls, summarize
+from callaudit.operators.keyed import current_calls, skew_join
 from callaudit.operators.ordering import top_per_key
 from callaudit.operators.redaction import Redactor
 from callaudit.operators.verdicts import current_verdicts, is_passed
@@ -30,7 +30,10 @@ def cluster_failure_profiles(verdicts: DataFrame, folder: str, k: int = 8) -> Da
     vectors = HashingTF(inputCol="failed", outputCol="features", numFeatures=1 << 14).transform(calls)
     assigned = _assign(vectors, k, "cluster_no").select(*CALL, "cluster_no", "failed")
     failures = assigned.select(
-        *CALL, F.array_size("failed").cast("bigint").alias("n_failed"), "cluster_no", F.explode_outer("failed").alias("tag")
+        *CALL,
+        F.array_size("failed").cast("bigint").alias("n_failed"),
+        "cluster_no",
+        F.explode_outer("failed").alias("tag"),
     )
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -43,10 +46,10 @@ def cluster_failure_profiles(verdicts: DataFrame, folder: str, k: int = 8) -> Da
     norms = means.groupBy("cluster_no").agg(F.sum(F.col("mean") ** 2).alias("norm"))
     distance = F.col("n_failed") - 2 * F.zeroifnull("shared") + F.zeroifnull("norm")
     return (
-        failures.join(means, ["cluster_no", "tag"], "left")
+        skew_join(failures, means, ["cluster_no", "tag"], "left")
         .groupBy(*CALL, "n_failed", "cluster_no")
         .agg(F.sum("mean").alias("shared"))
-        .join(norms, "cluster_no", "left")
+        .transform(skew_join, norms, ["cluster_no"], "left")
         .select(*CALL, "n_failed", "cluster_no", F.greatest(distance, F.lit(0.0)).alias("distance"))
     )
 
@@ -57,11 +60,19 @@ def call_topics(redacted_calls: DataFrame, k: int = 8, vocabulary_size: int = 50
     Callers come back to their subject but say a courtesy once, so the vocabulary is the words that
     tend to recur within a call without being common to all.
     """
-    calls = current_calls(redacted_calls, "account_id", "customer_text", "is_customer_redacted").where("is_customer_redacted")
-    calls = checkpoint(calls.select(*CALL, lower_words(F.regexp_replace("customer_text", PLACEHOLDER, " ")).alias("words")))
+    calls = current_calls(redacted_calls).where("is_customer_redacted")
+    calls = checkpoint(
+        calls.select(*CALL, lower_words(F.regexp_replace("customer_text", PLACEHOLDER, " ")).alias("words"))
+    )
     ordered = F.sort_array("words")
-    uses = calls.select(ordered.alias("words")).select(F.inline(F.transform("words", _with_use_count))).where("use <= 2")
-    usage = uses.groupBy("word").agg(F.count_if(F.col("use") == 1).alias("n"), F.count_if(F.col("use") == 2).alias("again"))
+    uses = (
+        calls.select(ordered.alias("words"))
+        .select(F.inline(F.transform("words", _with_use_count)))
+        .where("use <= 2")
+    )
+    usage = uses.groupBy("word").agg(
+        F.count_if(F.col("use") == 1).alias("n"), F.count_if(F.col("use") == 2).alias("again")
+    )
     is_topical = (F.col("again") >= 0.1 * F.col("n")) & (F.col("n") <= 0.25 * calls.count()) & (F.length("word") > 2)
     vocabulary = usage.where(is_topical & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
     return _cluster_texts(calls.withColumn("weight", F.lit(1.0)), vocabulary, vocabulary_size, k, "topic_no").select(
@@ -77,7 +88,7 @@ def _with_use_count(word: Column, at: Column) -> Column:
 
 def results_by_topic(topics: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per account and topic, the number of calls and how their audits went."""
-    scores = summarize(current_verdicts(verdicts, is_passed()), CALL, *outcome_counts())
+    scores = current_verdicts(verdicts, is_passed()).groupBy(*CALL).agg(*outcome_counts())
     return topics.join(scores, list(CALL), "left").groupBy("account_id", "topic_no", "keywords").agg(
         F.count("*").alias("n_calls"),
         F.count("n_passed").alias("n_audited_calls"),
@@ -106,15 +117,19 @@ def failure_themes(
         .agg(F.sum("n").cast("double").alias("weight"))
         .withColumn("words", F.concat(opening, opening, F.array_distinct(lower_words("summary"))))
     )
-    themes = _cluster_texts(summaries, vocabulary, vocabulary_size, k, "theme_no").select("summary", "theme_no", "keywords")
-    themed = failures.join(themes, "summary")
+    themes = _cluster_texts(summaries, vocabulary, vocabulary_size, k, "theme_no").select(
+        "summary", "theme_no", "keywords"
+    )
+    themed = skew_join(failures, themes, ["summary"])
 
     theme = ["account_id", "theme_no"]
     wordings = themed.groupBy(*theme, "summary").agg(F.sum("n").alias("n"))
     typical = top_per_key(wordings, theme, [F.desc("n"), F.length("summary"), "summary"], n_examples, "rank")
     examples = redactor.scan(typical, ["summary"], "clean", lambda scanner, pieces: scanner.redacted(pieces))
     examples = examples.groupBy(*theme).agg(_in_rank_order(F.col("clean")[0]).alias("examples"))
-    totals = themed.groupBy(*theme, "keywords").agg(F.sum("n").alias("n_failures"), F.count_distinct("tag").alias("n_tags"))
+    totals = themed.groupBy(*theme, "keywords").agg(
+        F.sum("n").alias("n_failures"), F.count_distinct("tag").alias("n_tags")
+    )
     share = F.col("n_failures") / F.sum("n_failures").over(Window.partitionBy("account_id"))
     return totals.withColumn("share", share).join(examples, theme)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from callaudit.learning import logistic
 from callaudit.learning.features import hashed_phrases
 from callaudit.operators.evaluation import is_fully_redacted
-from callaudit.operators.keyed import current_calls
+from callaudit.operators.keyed import current_calls, skew_join
 from callaudit.operators.ordering import top_per_key
 from callaudit.operators.verdicts import current_verdicts, is_passed
 from callaudit.schemas import SIDES
@@ -26,7 +26,11 @@ def labelled_questions(verdicts: DataFrame, redacted_calls: DataFrame) -> DataFr
     decided = current_verdicts(verdicts, is_passed().alias("is_yes")).dropna(subset=["is_yes"])
     labels = decided.groupBy("account_id", "script_id").agg(F.collect_list(F.struct("tag", "is_yes")).alias("labels"))
     phrases = F.concat(*[hashed_phrases(f"{side}_text", salt=side) for side in SIDES])
-    calls = current_calls(redacted_calls).where(is_fully_redacted()).select("script_id", "created_at", phrases.alias("phrases"))
+    calls = (
+        current_calls(redacted_calls)
+        .where(is_fully_redacted())
+        .select("script_id", "created_at", phrases.alias("phrases"))
+    )
     return checkpoint(labels.join(calls, "script_id")).select("*", F.inline("labels")).drop("labels")
 
 
@@ -65,4 +69,4 @@ def _with_terms(questions: DataFrame, folder: str) -> DataFrame:
         for cue in (F.get("cues", index) for index in range(CUES_PER_TAG))
     ]
     terms = F.when(F.col("cues").isNotNull(), F.array(own, *heard)).otherwise(F.array())
-    return questions.join(cues, "tag", "left").withColumn("terms", terms).drop("cues")
+    return skew_join(questions, cues, ["tag"], "left").withColumn("terms", terms).drop("cues")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callaudit.models.entities import Span, Tagger
-from callaudit.models.evaluators import RuleEvaluator
+from callaudit.models.evaluators import BatchModel, RuleEvaluator
 from callaudit.models.hosted import Client
 from callaudit.models.speech import Recognizer
 
@@ -36,18 +36,26 @@ def tag_is_spoken(text: Column, tag: Column, _: Column) -> tuple[Column, Column]
 keyword_evaluator = RuleEvaluator(tag_is_spoken)
 
 
+def _spoken_tags(text: str, tags: Iterable[str]) -> dict[str, tuple[str, str]]:
+    text = text.lower()
+    return {tag: ("Yes" if tag.replace("_", " ") in text else "No", "Listened for the tag.") for tag in tags}
+
+
+def keyword_model() -> BatchModel:
+    """A batch model that answers by the rule of `tag_is_spoken`."""
+    return lambda batch: [_spoken_tags(one["call_text"], (asked["tag"] for asked in one["questions"])) for one in batch]
+
+
 def keyword_client() -> Client:
     """Replies like a hosted model would, by the rule of `tag_is_spoken`."""
 
     def reply(_model: str, message: str, _timeout: int) -> str:
         questions, _, transcript = message.partition("Questions:\n")[2].partition("\n\nTranscript:\n")
-        transcript = transcript.lower()
-        answers = {}
-        for line in questions.split("\n"):
-            tag = line.partition(": ")[0]
-            status = "Yes" if tag.replace("_", " ") in transcript else "No"
-            answers[tag] = {"result": f"{{'Status': '{status}', 'Summary': 'Listened for the tag.'}}"}
-        return json.dumps(answers)
+        answers = _spoken_tags(transcript, (line.partition(": ")[0] for line in questions.split("\n")))
+        return json.dumps({
+            tag: {"result": f'{{"Status": "{status}", "Summary": "{summary}"}}'}
+            for tag, (status, summary) in answers.items()
+        })
 
     return reply
 

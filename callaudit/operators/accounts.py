@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.expressions import first_where
 from callaudit.functions.json_objects import string_field
+from callaudit.operators.keyed import skew_join
 
 UNKNOWN_ACCOUNT = "-1"
 STANDARD_ACCOUNT = "StandardCallAudit"
@@ -19,7 +20,7 @@ DEFAULT_THRESHOLD = 3000
 def resolve_account(rows: DataFrame, accounts: DataFrame, name: str = "account_id") -> DataFrame:
     """Add the smallest account id whose name equals `account_name` ignoring case, else '-1'."""
     ids = accounts.groupBy(F.lower("account_name").alias("_account")).agg(F.min("account_id").alias(name))
-    resolved = rows.join(ids, F.lower("account_name") == F.col("_account"), "left")
+    resolved = skew_join(rows.withColumn("_account", F.lower("account_name")), ids, ["_account"], "left")
     return resolved.drop("_account").fillna({name: UNKNOWN_ACCOUNT})
 
 
@@ -56,5 +57,5 @@ def attach_settings(rows: DataFrame, accounts: DataFrame, stage: str) -> DataFra
         text_parameter("model").alias("model"),
         number_parameter("threshold").alias("threshold"),
     )
-    attached = rows.join(settings, "account_id", "left").select(*rows.columns, *settings.columns[1:])
+    attached = skew_join(rows, settings, ["account_id"], "left").select(*rows.columns, *settings.columns[1:])
     return attached.fillna({"has_settings": False, "threshold": DEFAULT_THRESHOLD})

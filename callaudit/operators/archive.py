@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.text import file_name, file_stem, first_segment
 from callaudit.operators.audit_log import status_of
-from callaudit.operators.keyed import current_scripts, distinct_keys, summarize
+from callaudit.operators.keyed import current_scripts, distinct_keys, skew_join
 from callaudit.schemas import FILE_KEY
+from callaudit.session import stage
 
 # `account` is the lower-cased account name.
 RECORDING = ("account", "audio_id")
@@ -42,7 +43,7 @@ def archivable_batches(states: DataFrame) -> DataFrame:
 def plan_audio_archive(files: DataFrame, due: DataFrame) -> DataFrame:
     """The recordings whose stem is a due audio id. They keep their path in the archive."""
     named = with_account_key(files.select(*FILE_KEY)).withColumn("audio_id", file_stem("path"))
-    return named.join(due, list(RECORDING), "left_semi").distinct().withColumn("destination", F.col("path"))
+    return skew_join(named, due, RECORDING, "left_semi").distinct().withColumn("destination", F.col("path"))
 
 
 def plan_audio_archive_by_substring(files: DataFrame, due: DataFrame) -> DataFrame:
@@ -51,22 +52,24 @@ def plan_audio_archive_by_substring(files: DataFrame, due: DataFrame) -> DataFra
     Ids have few distinct lengths, so each path is cut into its substrings of those lengths and
     these are looked up. No file is compared with every id.
     """
-    due = due.where(F.col("audio_id") != "")
-    lengths = summarize(due, ["account"], F.collect_set(F.length("audio_id")).alias("lengths"))
+    due = stage(due.where(F.col("audio_id") != ""))
+    lengths = due.agg(F.collect_set(F.length("audio_id"))).first()[0]
     substrings = (
-        with_account_key(files.select(*FILE_KEY).distinct())
-        .join(lengths, "account")
-        .select("*", F.explode("lengths").alias("length"))
+        with_account_key(files.select(*FILE_KEY))
+        .select("*", F.explode(F.lit(lengths).cast("array<int>")).alias("length"))
         .where(F.col("length") <= F.length("path"))
         .select("*", F.explode(F.sequence(F.lit(1), F.length("path") - F.col("length") + 1)).alias("start"))
-        .select(*FILE_KEY, "account", "start", F.substring("path", F.col("start"), F.col("length")).alias("audio_id"))
+        .select(*FILE_KEY, "account", F.substring("path", F.col("start"), F.col("length")).alias("audio_id"))
     )
-    is_first_occurrence = F.position("audio_id", "path") == F.col("start")
-    return substrings.join(due, list(RECORDING), "left_semi").groupBy(*FILE_KEY, "account").agg(
-        F.min("audio_id").alias("audio_id"),
-        F.count_if(is_first_occurrence).alias("n_matches"),
-        F.bool_or(F.col("audio_id") == file_stem("path")).alias("has_stem_match"),
-    ).withColumn("destination", F.col("path"))
+    matches = skew_join(substrings, due, RECORDING, "left_semi").groupBy(*FILE_KEY, "account").agg(
+        F.collect_set("audio_id").alias("ids")
+    )
+    return matches.withColumns({
+        "audio_id": F.array_min("ids"),
+        "n_matches": F.array_size("ids").cast("bigint"),
+        "has_stem_match": F.array_contains("ids", file_stem("path")),
+        "destination": F.col("path"),
+    }).drop("ids")
 
 
 def plan_transcript_archive(files: DataFrame, due: DataFrame, day: str) -> DataFrame:
@@ -74,8 +77,10 @@ def plan_transcript_archive(files: DataFrame, due: DataFrame, day: str) -> DataF
     uuids = with_account_key(files).select(
         *FILE_KEY, "account", F.explode(F.regexp_extract_all("path", F.lit(_EVERY_UUID), 1)).alias("uuid")
     )
-    matches = uuids.withColumn("digits", F.replace("uuid", F.lit("-"))).join(
-        due.withColumn("digits", F.lower("batch_id")), ["account", "digits"]
+    matches = skew_join(
+        uuids.withColumn("digits", F.replace("uuid", F.lit("-"))),
+        due.withColumn("digits", F.lower("batch_id")),
+        ["account", "digits"],
     )
     return (
         matches.groupBy(*FILE_KEY, "account")
@@ -86,4 +91,4 @@ def plan_transcript_archive(files: DataFrame, due: DataFrame, day: str) -> DataF
 
 def batch_statuses(moves: DataFrame) -> DataFrame:
     """One `batch_status` per batch with a file: it succeeds only if all its files do."""
-    return summarize(moves, BATCH, status_of(F.count("problem") > 0).alias("batch_status"))
+    return moves.groupBy(*BATCH).agg(status_of(F.count("problem") > 0).alias("batch_status"))

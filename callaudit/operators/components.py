@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callaudit.operators.keyed import least_per_key
+from callaudit.operators.keyed import least_per_key, skew_join
 from callaudit.session import checkpoint
 
 
@@ -30,14 +30,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         proposals = ranked.mapInArrow(_propose, f"node {node_type}, rank bigint, component {node_type}")
         merges.append(checkpoint(least_per_key(proposals, ["node"], ["rank"]).drop("rank")))
         for end in ("a", "b"):
-            edges = edges.join(merges[-1].toDF(end, "merged"), end).withColumn(end, F.col("merged")).drop("merged")
-        edges = checkpoint(edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+            edges = (
+                skew_join(edges, merges[-1].toDF(end, "merged"), [end])
+                .withColumn(end, F.col("merged"))
+                .drop("merged")
+            )
+        edges = checkpoint(
+            edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
+        )
         if edges.isEmpty():
             break
 
     components = merges.pop()
     for earlier in reversed(merges):
-        components = earlier.join(components.toDF("component", "final"), "component", "left").select(
+        components = skew_join(earlier, components.toDF("component", "final"), ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callaudit.functions.expressions import let, stable_id
 from callaudit.functions.text import word_count
 from callaudit.operators.accounts import DEFAULT_THRESHOLD
-from callaudit.operators.keyed import current_calls, distinct_keys, greatest_per_key, summarize
+from callaudit.operators.keyed import current_calls, distinct_keys, greatest_per_key, skew_join
 from callaudit.operators.prompts import QUESTION, asked_questions, enabled_prompts
 from callaudit.operators.rubric import fold_questions, registered_tags
 from callaudit.schemas import SIDES
@@ -52,7 +52,7 @@ def build_requests(calls: DataFrame, prompts: DataFrame) -> DataFrame:
     asked = questionnaires(prompts)
     asked = asked.withColumn("_prompt", stable_id("account_id", "side", "prompt_id", F.to_json("questions")))
     text = _of_side("agent_text", "customer_text")
-    return calls.join(broadcast_if_small(asked), "account_id").select(
+    return skew_join(calls, broadcast_if_small(asked), ["account_id"]).select(
         stable_id("script_id", "_prompt", F.xxhash64(text)).alias("request_id"),
         "script_id", "account_id", "prompt_id", "side", "response_no", "period", "questions", text.alias("call_text"),
     )
@@ -98,7 +98,7 @@ def link_answers(answered: DataFrame, scenarios: DataFrame, tags: DataFrame) ->
         "script_id", "account_id", "prompt_id", F.col("side").alias("verification_type"), "period",
         F.inline_outer("answers"),
     )
-    return answers.join(broadcast_if_small(linked), list(QUESTION))
+    return skew_join(answers, broadcast_if_small(linked), QUESTION)
 
 
 def estimate_workload(calls: DataFrame, prompts: DataFrame, max_words: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -116,7 +116,7 @@ def estimate_workload(calls: DataFrame, prompts: DataFrame, max_words: int = DEF
     )
     size = F.col("call_words") + F.col("prompt_words")
     # Every prompt of an account and side meets every call, so calls are requests per prompt.
-    return call_sizes.join(prompt_sizes, ["account_id", "side"]).groupBy("account_id", "side").agg(
+    return skew_join(call_sizes, prompt_sizes, ["account_id", "side"]).groupBy("account_id", "side").agg(
         F.call_function("div", F.sum("n"), F.count_distinct("prompt")).alias("n_calls"),
         F.sum("n").alias("n_requests"),
         F.sum(F.col("n") * size).alias("n_words"),

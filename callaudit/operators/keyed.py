@@ -1,4 +1,4 @@
-"""Pick, replace and flag rows by key.
+"""Join, pick, replace and flag rows by key.
 
 All grouping here aggregates before it shuffles, so a key that holds a large share of the rows
 costs one row per task.
@@ -14,27 +14,29 @@ from pyspark.sql import functions as F
 from callaudit.schemas import CALL_COLUMNS, SCRIPT_COLUMNS
 
 
-def summarize(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`groupBy(key).agg(...)` for results that are joined back to rows with hot keys.
+def skew_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join for `rows` of which one key may hold a large share, while `others` has few per key.
 
-    Grouping on the key's hash as well makes that join shuffle both sides, which is the only shape
-    in which adaptive execution splits a skewed partition.
+    Adaptive execution splits a hot partition only if the join has shuffles of its own, which it
+    loses next to a grouping on the same key. Joining on a hash of the key as well keeps them apart.
     """
-    return rows.groupBy(F.hash(*key).alias("_key_hash"), *key).agg(*aggregates).drop("_key_hash")
+    key_hash = F.expr(f"hash(CAST(`{key[0]}` AS STRING))")
+    rows, others = (side.withColumn("_key_hash", key_hash) for side in (rows, others))
+    return rows.join(others, ["_key_hash", *key], how).drop("_key_hash")
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return summarize(rows, key, F.count("*")).select(*key)
+    return rows.select(*key).distinct()
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by `order`, then by the other columns; null is lowest."""
-    return summarize(rows, key, F.max(_ranked(rows, key, order)).alias("_row")).select(*key, "_row.*")
+    return rows.groupBy(*key).agg(F.max(_ranked(rows, key, order)).alias("_row")).select(*key, "_row.*")
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by `order`, then by the other columns; null is lowest."""
-    return summarize(rows, key, F.min(_ranked(rows, key, order)).alias("_row")).select(*key, "_row.*")
+    return rows.groupBy(*key).agg(F.min(_ranked(rows, key, order)).alias("_row")).select(*key, "_row.*")
 
 
 def _ranked(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
@@ -61,18 +63,18 @@ def _current(rows: DataFrame, time: str, layout: Sequence[str], columns: Sequenc
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`."""
-    return rows.join(distinct_keys(others, key), list(key), "left_anti")
+    return skew_join(rows, distinct_keys(others, key), key, "left_anti")
 
 
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
-    return rows.join(distinct_keys(others, key), list(key), "left_semi")
+    return skew_join(rows, distinct_keys(others, key), key, "left_semi")
 
 
 def flag_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add the column `flag`, which tells whether the row's key occurs in `others`."""
     present = distinct_keys(others, key).withColumn(flag, F.lit(True))
-    return rows.join(present, list(key), "left").withColumn(flag, F.col(flag).isNotNull())
+    return skew_join(rows, present, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def replace_by_key(stored: DataFrame, changes: DataFrame, keys: DataFrame) -> DataFrame:

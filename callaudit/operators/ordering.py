@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callaudit.operators.keyed import summarize
+from callaudit.operators.keyed import skew_join
 from callaudit.session import checkpoint
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -34,8 +34,8 @@ def number_within(
 ) -> DataFrame:
     """Number the rows of each non-null key from 1 in `order`, and add the key's `aggregates`."""
     numbered = with_serial(rows, [F.hash(*key), *key, *order], name)
-    groups = summarize(numbered, key, F.min(name).alias("_first"), *aggregates)
-    return numbered.join(groups, list(key)).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    groups = numbered.groupBy(*key).agg(F.min(name).alias("_first"), *aggregates)
+    return skew_join(numbered, groups, key).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
 def with_preceding(rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callaudit.functions.json_objects import as_string, object_entries
 from callaudit.functions.text import file_name, fold, word_count
 from callaudit.operators.accounts import resolve_account
-from callaudit.operators.keyed import flag_keys, least_per_key, summarize, with_keys, without_keys
+from callaudit.operators.keyed import flag_keys, least_per_key, skew_join, with_keys, without_keys
 from callaudit.operators.ordering import top_per_key, with_serial
 from callaudit.operators.rubric import fold_questions, registered_tags
 from callaudit.session import checkpoint
@@ -102,8 +102,8 @@ def _claims(files: DataFrame) -> DataFrame:
 
 def _earliest_rival(files: DataFrame, rivals: DataFrame) -> DataFrame:
     """For each file, the earliest of `rivals` that shares a question with it, which may be itself."""
-    firsts = summarize(_claims(rivals), QUESTION, F.min(F.struct(*FILE_ORDER)).alias("rival"))
-    return summarize(_claims(files).join(firsts, list(QUESTION)), FILE_ORDER, F.min("rival").alias("rival"))
+    firsts = _claims(rivals).groupBy(*QUESTION).agg(F.min(F.struct(*FILE_ORDER)).alias("rival"))
+    return skew_join(_claims(files), firsts, QUESTION).groupBy(*FILE_ORDER).agg(F.min("rival").alias("rival"))
 
 
 def admit_prompts(checked: DataFrame) -> DataFrame:

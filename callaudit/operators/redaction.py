@@ -15,7 +15,7 @@ from callaudit.functions.expressions import let
 from callaudit.models.entities import EntityModel
 from callaudit.operators.accounts import list_parameter, stage_settings
 from callaudit.operators.audit_log import Stage
-from callaudit.operators.keyed import current_scripts, summarize
+from callaudit.operators.keyed import current_scripts, skew_join
 from callaudit.schemas import SIDES, TEXT_COLUMNS
 
 # Filler words that look like names and are never taken for one.
@@ -45,7 +45,9 @@ class Redactor:
     entity_model: EntityModel | None = None
     max_inline_terms: int = 20_000
 
-    def scan(self, rows: DataFrame, texts: Sequence[str], name: str, read: Reader, skip_clean: bool = False) -> DataFrame:
+    def scan(
+        self, rows: DataFrame, texts: Sequence[str], name: str, read: Reader, skip_clean: bool = False
+    ) -> DataFrame:
         """Add the array `name` holding `read(scanner, pieces)` for each of the columns `texts`.
 
         With `skip_clean`, rows without any finding may be left out early.
@@ -59,7 +61,7 @@ class Redactor:
                 list_parameter("entities").alias("_entities"),
                 list_parameter("allow_list").alias("_allowed"),
             )
-            prepared = prepared.join(policies, "account_id", "left")
+            prepared = skew_join(prepared, policies, ["account_id"], "left")
         has_policy = self.allow_list or self.entities is not None or self.accounts is not None
         scanner = pii.Scanner(dictionary, self.patterns, self._is_replaced if has_policy else None)
 
@@ -85,7 +87,7 @@ class Redactor:
     def _entries(self) -> DataFrame:
         term = F.col("term")
         usable = self.terms.where(~reduce(or_, [p.is_exactly(term) for p in self.patterns], term.isin("", *FILLERS)))
-        return summarize(usable, ["term"], F.min("entity_type").alias("entity_type"))
+        return usable.groupBy("term").agg(F.min("entity_type").alias("entity_type"))
 
     @cached_property
     def _inline_dictionary(self) -> pii.Dictionary | None:
@@ -104,11 +106,11 @@ class Redactor:
         matches = (
             keyed.select("_text_hash", F.explode(starts).alias("start"))
             .select("_text_hash", F.explode(F.array(*[F.substring("start", 1, n) for n in lengths])).alias("term"))
-            .join(self._entries, "term")
+            .transform(skew_join, self._entries, ["term"])
         )
-        found = summarize(matches, ["_text_hash"], F.collect_set(F.struct("term", "entity_type")).alias("_terms"))
+        found = matches.groupBy("_text_hash").agg(F.collect_set(F.struct("term", "entity_type")).alias("_terms"))
         dictionary = pii.Dictionary.of_column(F.coalesce("_terms", F.array()), first, last)
-        return keyed.join(found, "_text_hash", "left"), dictionary
+        return skew_join(keyed, found, ["_text_hash"], "left"), dictionary
 
 
 def awaits_redaction() -> Column:
@@ -226,13 +228,11 @@ def pii_exposure(scripts: DataFrame, redactor: Redactor) -> DataFrame:
         .groupBy(*group, "value")
         .count()
     )
-    per_type = summarize(
-        per_value,
-        group,
+    per_type = per_value.groupBy(*group).agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("n_findings"),
         F.count("value").alias("n_values"),
         F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("n_calls"),
     )
-    totals = summarize(calls, month, F.count("*").alias("all_calls"))
+    totals = calls.groupBy(*month).agg(F.count("*").alias("all_calls"))
     share = F.col("n_calls") / F.col("all_calls")
     return per_type.join(totals, month).withColumn("call_share", share).drop("all_calls")

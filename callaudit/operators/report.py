@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callaudit.operators.keyed import current_calls, summarize, with_keys
+from callaudit.functions.expressions import stable_id
+from callaudit.operators.keyed import current_calls, skew_join, with_keys
 from callaudit.operators.ordering import with_serial
 from callaudit.session import broadcast_if_small
 
@@ -21,17 +22,23 @@ REPORT_COLUMNS = (
 def join_report(
     verdicts: DataFrame, scenarios: DataFrame, accounts: DataFrame, prompts: DataFrame, redacted_calls: DataFrame
 ) -> DataFrame:
-    """The report columns of every enabled verdict with a known scenario, account, prompt and call.
+    """The distinct report rows of the enabled verdicts with a known scenario, account, prompt and call.
 
-    The long wording of the questions is attached last, after the shuffle on the call.
+    Through the shuffles, a question's long wording travels as its digest.
     """
-    questions = scenarios.join(accounts.select("account_id", "account_name"), "account_id")
-    questions = questions.select("account_id", "scenario_id", "account_name", *QUESTION_COLUMNS).distinct()
+    wording = ["account_name", *QUESTION_COLUMNS]
+    questions = broadcast_if_small(
+        scenarios.join(accounts.select("account_id", "account_name"), "account_id")
+        .select("account_id", "scenario_id", F.unhex(stable_id(*wording)).alias("wording"), *wording)
+        .distinct()
+    )
     return (
         with_keys(verdicts.where("is_enabled"), prompts, ["prompt_id"])
-        .select("script_id", "account_id", "scenario_id", "status", "summary")
-        .join(current_calls(redacted_calls, "is_unauthenticated"), "script_id")
-        .join(broadcast_if_small(questions), ["account_id", "scenario_id"])
+        .transform(skew_join, questions.drop(*wording), ["account_id", "scenario_id"])
+        .select("script_id", "wording", "status", "summary")
+        .distinct()
+        .transform(skew_join, current_calls(redacted_calls, "is_unauthenticated"), ["script_id"])
+        .transform(skew_join, questions.select("wording", *wording).distinct(), ["wording"])
         .select(*REPORT_COLUMNS)
     )
 
@@ -42,8 +49,8 @@ def applies_under(call_flag: str = "is_unauthenticated") -> Column:
 
 
 def first_report(fresh: DataFrame, run_time: Column) -> DataFrame:
-    """The distinct applicable rows of a run without history."""
-    return fresh.where(applies_under()).distinct().withColumn("executed_at", run_time)
+    """The applicable rows of a run without history."""
+    return fresh.where(applies_under()).withColumn("executed_at", run_time)
 
 
 def merge_report_history(history: DataFrame, fresh: DataFrame, run_time: Column) -> DataFrame:
@@ -52,9 +59,13 @@ def merge_report_history(history: DataFrame, fresh: DataFrame, run_time: Column)
     A row that is produced again takes the later time, and a changed verdict adds a row beside the
     old one. A call that was reported before keeps the authentication flag of its oldest row.
     """
-    oldest = summarize(history, ["script_id"], F.min(F.struct("executed_at", "is_unauthenticated")).alias("oldest"))
+    oldest = history.groupBy("script_id").agg(F.min(F.struct("executed_at", "is_unauthenticated")).alias("oldest"))
     flag = F.when(F.col("oldest").isNull(), F.col("is_unauthenticated")).otherwise(F.col("oldest.is_unauthenticated"))
-    applicable = fresh.join(oldest, "script_id", "left").withColumn("call_flag", flag).where(applies_under("call_flag"))
+    applicable = (
+        skew_join(fresh, oldest, ["script_id"], "left")
+        .withColumn("call_flag", flag)
+        .where(applies_under("call_flag"))
+    )
     return (
         history.select(*REPORT_COLUMNS, "executed_at")
         .union(applicable.select(*REPORT_COLUMNS, run_time))
@@ -66,3 +77,8 @@ def merge_report_history(history: DataFrame, fresh: DataFrame, run_time: Column)
 def number_report(rows: DataFrame) -> DataFrame:
     """Number the rows from 1 in the order of the report columns, which keeps each call together."""
     return with_serial(rows, REPORT_COLUMNS, "serial_no").select("serial_no", *rows.columns)
+
+
+def ordered_report(report: DataFrame) -> DataFrame:
+    """The stored report in serial order."""
+    return report.orderBy("serial_no")

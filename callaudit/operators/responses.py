@@ -10,7 +10,7 @@ from callaudit.functions.expressions import last_where, let
 from callaudit.functions.text import fold, strip_white_space
 from callaudit.functions.times import utc_period
 from callaudit.operators.accounts import resolve_account
-from callaudit.operators.keyed import greatest_per_key, summarize
+from callaudit.operators.keyed import greatest_per_key, skew_join
 from callaudit.operators.rubric import fold_questions, registered_tags
 from callaudit.schemas import SIDES
 from callaudit.session import broadcast_if_small
@@ -147,7 +147,7 @@ def link_responses(decoded: DataFrame, tags: DataFrame, links: DataFrame) -> Dat
         .when(F.col("links").isNull(), "no_scenario")
         .when(F.array_size("links") == 0, "no_prompt")
     )
-    linked = answers.join(registered_tags(tags), "tag", "left").join(links, ["account_id", "tag"], "left")
+    linked = skew_join(skew_join(answers, registered_tags(tags), ["tag"], "left"), links, ["account_id", "tag"], "left")
     return linked.withColumn("links", named).withColumn("reason", reason)
 
 
@@ -200,4 +200,6 @@ def merge_responses(stored: DataFrame, valid: DataFrame, counted: DataFrame) ->
 
 def split_progress(responses: DataFrame) -> DataFrame:
     """Per call, how many stored responses it has and how many were split without a fault."""
-    return responses.groupBy("script_id").agg(F.count("*").alias("n_responses"), F.count_if("is_split").alias("n_split"))
+    return responses.groupBy("script_id").agg(
+        F.count("*").alias("n_responses"), F.count_if("is_split").alias("n_split")
+    )

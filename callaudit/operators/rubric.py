@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.text import fold
 from callaudit.operators.accounts import STANDARD_ACCOUNT
-from callaudit.operators.keyed import flag_keys, summarize
+from callaudit.operators.keyed import flag_keys
 from callaudit.operators.ordering import with_serial
 
 # How sheets spell their flags.
@@ -19,7 +19,7 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z
 
 def registered_tags(tags: DataFrame) -> DataFrame:
     """One row per folded tag of the registry, with its smallest id."""
-    return summarize(tags.withColumn("tag", fold("tag")), ["tag"], F.min("tag_id").alias("tag_id"))
+    return tags.withColumn("tag", fold("tag")).groupBy("tag").agg(F.min("tag_id").alias("tag_id"))
 
 
 def fold_questions(rows: DataFrame) -> DataFrame:

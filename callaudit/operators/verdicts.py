@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callaudit.functions.expressions import stable_id
 from callaudit.functions.text import fold
 from callaudit.operators.evaluation import is_fully_redacted
-from callaudit.operators.keyed import current_calls, flag_keys, greatest_per_key, summarize
+from callaudit.operators.keyed import current_calls, flag_keys, greatest_per_key, skew_join
 from callaudit.operators.prompts import QUESTION, asked_questions
 from callaudit.operators.rubric import fold_questions
 from callaudit.schemas import SIDES
@@ -23,7 +23,9 @@ def current_verdicts(verdicts: DataFrame, *columns: Column | str, per: Sequence[
     """Per account, call and folded tag (and `per`), `columns` of the latest enabled verdict."""
     key = ["account_id", "script_id", "tag", *per]
     enabled = verdicts.where("is_enabled").withColumn("tag", fold("tag"))
-    return greatest_per_key(enabled.select(*key, "updated_at", "verdict_id", *columns), key, ["updated_at", "verdict_id"])
+    return greatest_per_key(
+        enabled.select(*key, "updated_at", "verdict_id", *columns), key, ["updated_at", "verdict_id"]
+    )
 
 
 def is_passed() -> Column:
@@ -34,8 +36,10 @@ def is_passed() -> Column:
 
 def classify_changes(new: DataFrame, stored: DataFrame, key: Sequence[str], run_time: Column) -> DataFrame:
     """Add to each new verdict its `change`, its creation time and the `held_in` periods that have its key."""
-    held = summarize(
-        fold_questions(stored), key, F.min("created_at").alias("created_at"), F.collect_set("period").alias("held_in")
+    held = (
+        fold_questions(stored)
+        .groupBy(*key)
+        .agg(F.min("created_at").alias("created_at"), F.collect_set("period").alias("held_in"))
     )
     return new.join(held, list(key), "left").withColumns({
         "change": F.when(F.col("held_in").isNull(), "inserted").otherwise("updated"),
@@ -57,12 +61,12 @@ def merge_verdicts(stored: DataFrame, changes: DataFrame, key: Sequence[str], ru
 
 def count_verdicts(verdicts: DataFrame, min_results: int = COMPLETE_AUDIT) -> DataFrame:
     """The calls with at least `min_results` verdicts of any kind, and that number."""
-    return summarize(verdicts, ["script_id"], F.count("*").alias("n_verdicts")).where(F.col("n_verdicts") >= min_results)
+    return verdicts.groupBy("script_id").agg(F.count("*").alias("n_verdicts")).where(F.col("n_verdicts") >= min_results)
 
 
 def complete_calls(verdicts: DataFrame, min_results: int = COMPLETE_AUDIT) -> DataFrame:
     """All verdicts of the calls that were answered completely."""
-    return verdicts.join(count_verdicts(verdicts, min_results), "script_id")
+    return skew_join(verdicts, count_verdicts(verdicts, min_results), ["script_id"])
 
 
 def rubric_coverage(scenarios: DataFrame, prompts: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -88,11 +92,11 @@ def rubric_coverage(scenarios: DataFrame, prompts: DataFrame, verdicts: DataFram
 def missing_verdicts(redacted_calls: DataFrame, prompts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The tags that an evaluated call's prompts ask but that have no enabled verdict."""
     asked = asked_questions(prompts).where(F.col("verification_type").isin(*SIDES))
-    expected = summarize(asked, ["account_id", "tag"], F.min("prompt_id").alias("prompt_id"))
+    expected = asked.groupBy("account_id", "tag").agg(F.min("prompt_id").alias("prompt_id"))
     calls = current_calls(redacted_calls, "account_id", "is_evaluated").where("is_evaluated")
     answered = verdicts.groupBy("script_id", fold("tag").alias("tag")).agg(F.bool_or("is_enabled").alias("is_answered"))
     return (
-        calls.join(expected, "account_id")
+        skew_join(calls, expected, ["account_id"])
         .join(answered, ["script_id", "tag"], "left")
         .where(~F.col("is_answered").eqNullSafe(True))
         .select("script_id", "tag", "account_id", "prompt_id", F.col("is_answered").isNotNull().alias("has_disabled"))

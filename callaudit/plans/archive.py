@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callaudit.operators import archive
 from callaudit.operators.audit_log import SUCCEEDED, Stage, status_of
-from callaudit.operators.keyed import summarize, with_keys
+from callaudit.operators.keyed import skew_join
 from callaudit.plans.run import Run
 from callaudit.schemas import SCRIPT_VERSION
 from callaudit.session import checkpoint, stage
@@ -33,11 +33,11 @@ def archive_audio(run: Run, match_substring: bool = False) -> DataFrame:
     plan = archive.plan_audio_archive_by_substring if match_substring else archive.plan_audio_archive
     moves = run.files.move("audio", lambda files: plan(files, due))
 
-    recordings = summarize(moves, archive.RECORDING, F.count("problem").alias("n_left"))
-    archived = states.join(recordings.where("n_left = 0"), list(archive.RECORDING), "left_semi")
+    recordings = moves.groupBy(*archive.RECORDING).agg(F.count("problem").alias("n_left"))
+    archived = skew_join(states, recordings.where("n_left = 0"), archive.RECORDING, "left_semi")
     _log_and_mark(run, run.outcomes(Stage.AUDIO, moves, "audio_id", "problem", "path"), archived, "is_audio_archived")
-    scripts = summarize(states, archive.RECORDING, F.count("*").alias("n_scripts"))
-    moved = moves.where(F.col("problem").isNull()).join(scripts, list(archive.RECORDING))
+    scripts = states.groupBy(*archive.RECORDING).agg(F.count("*").alias("n_scripts"))
+    moved = skew_join(moves.where(F.col("problem").isNull()), scripts, archive.RECORDING)
     return moved.select("account_name", "path", "audio_id", "n_bytes", "n_scripts")
 
 
@@ -48,10 +48,10 @@ def archive_transcripts(run: Run) -> ArchivedTranscripts:
     moves = run.files.move("transcripts", lambda files: archive.plan_transcript_archive(files, due, run.day))
 
     batches = archive.batch_statuses(moves)
-    archived = states.join(batches.where(F.col("batch_status") == SUCCEEDED), list(archive.BATCH), "left_semi")
+    archived = skew_join(states, batches.where(F.col("batch_status") == SUCCEEDED), archive.BATCH, "left_semi")
     outcomes = run.outcomes(Stage.ARCHIVE, moves, "batch_id", "problem", "path")
     _log_and_mark(run, outcomes, archived, "is_transcript_archived")
-    files = moves.join(batches, list(archive.BATCH)).withColumn("status", status_of(F.col("problem").isNotNull()))
+    files = skew_join(moves, batches, archive.BATCH).withColumn("status", status_of(F.col("problem").isNotNull()))
     return ArchivedTranscripts(
         files.select("account_name", "path", "batch_id", "destination", "status", "batch_status"),
         due.join(batches, list(archive.BATCH), "left").fillna({"batch_status": ""}),

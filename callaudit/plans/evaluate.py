@@ -11,6 +11,7 @@ from callaudit.models.evaluators import Evaluator
 from callaudit.operators.accounts import attach_settings
 from callaudit.operators.audit_log import Stage
 from callaudit.operators.evaluation import assemble_responses, build_requests, pending_evaluation
+from callaudit.operators.keyed import skew_join
 from callaudit.plans.run import Run
 from callaudit.session import stage
 
@@ -54,7 +55,7 @@ def evaluate_pending_calls(run: Run, evaluator: Evaluator) -> Evaluation:
         calls.where("error IS NOT NULL").count,
     )
     of_this_run = delivered.read().where(F.col("received_at") == run.now)
-    return Evaluation(answers, of_this_run.join(calls, ["account_id", "script_id"], "left_semi"), n_failed)
+    return Evaluation(answers, skew_join(of_this_run, calls, ["account_id", "script_id"], "left_semi"), n_failed)
 
 
 def export_evaluation_requests(run: Run, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callaudit.operators.accounts import resolve_account
 from callaudit.operators.audit_log import to_log_rows
-from callaudit.operators.keyed import current_scripts, summarize
+from callaudit.operators.keyed import current_scripts
 from callaudit.schemas import SCRIPT_COLUMNS, TEXT_COLUMNS
 from callaudit.sources.monthly_tables import read_monthly_scripts
 from callaudit.sources.tables import Warehouse
@@ -38,7 +38,9 @@ def migrate_monthly_scripts(warehouse: Warehouse, folder: str) -> DataFrame:
     """
     copies = read_monthly_scripts(warehouse.spark, folder)
     content = [name for name in SCRIPT_COLUMNS if name not in ("script_id", "created_at", "period")]
-    merged = summarize(copies, ["script_id"], F.max(F.struct("created_at", *content)).alias("row"), F.min("period").alias("period"))
+    merged = copies.groupBy("script_id").agg(
+        F.max(F.struct("created_at", *content)).alias("row"), F.min("period").alias("period")
+    )
     added = warehouse["scripts"].append_new(merged.select("script_id", "row.*", "period"), ["script_id"])
     return added.join(copies.groupBy("script_id").agg(F.count("*").alias("n_copies")), "script_id")
 

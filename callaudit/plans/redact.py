@@ -22,9 +22,9 @@ def redact_pending_scripts(run: Run, redactor: Redactor | None = None, keep_valu
     """
     redactor = redactor or Redactor(run.read("pii_terms"))
     pending = run.served(pending_redaction(run.read("scripts")))
-    calls = stage(
-        redact_calls(pending, redactor, run.now, with_trail=True, keep_values=keep_values).select(*CALL_COLUMNS, "findings")
-    )
+    calls = redact_calls(pending, redactor, run.now, with_trail=True, keep_values=keep_values)
+    calls = stage(calls.select(*CALL_COLUMNS, "findings"))
+
     trail, redacted = run.warehouse["pii_trail"], run.warehouse["redacted_calls"]
     problem = F.coalesce(*[F.when(~F.col(f"is_{side}_redacted"), f"The {side} side has no text") for side in SIDES])
     run.together(

@@ -49,4 +49,6 @@ def export_report(run: Run, folder: str, min_results: int | None = COMPLETE_AUDI
 def _fresh_rows(run: Run, verdicts: DataFrame, calls: DataFrame, min_results: int | None) -> DataFrame:
     if min_results is not None:
         verdicts = complete_calls(verdicts, min_results)
-    return report.join_report(run.served(verdicts), run.read("scenarios"), run.read("accounts"), run.read("prompts"), calls)
+    return report.join_report(
+        run.served(verdicts), run.read("scenarios"), run.read("accounts"), run.read("prompts"), calls
+    )

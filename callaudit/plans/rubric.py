@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callaudit.functions.expressions import stable_id
 from callaudit.operators import prompts, rubric
 from callaudit.operators.audit_log import Stage
-from callaudit.operators.keyed import with_keys, without_keys
+from callaudit.operators.keyed import skew_join, with_keys, without_keys
 from callaudit.operators.prompts import FILE_ORDER, MAX_PROMPT_WORDS
 from callaudit.plans.run import Run
 from callaudit.schemas import FILE_KEY, SCENARIO_COLUMNS
@@ -38,7 +38,7 @@ def upload_rubric(run: Run, sheets: DataFrame) -> Upload:
     registry = run.warehouse["evaluation_tags"].replace(tags.unionByName(new_tags))
 
     ids = new_tags.select("tag", F.lit("added").alias("outcome"), "tag_id", "is_standard")
-    return Upload(rows.join(ids, ["tag", "outcome"], "left"), rubric.latest_tags(registry))
+    return Upload(skew_join(rows, ids, ["tag", "outcome"], "left"), rubric.latest_tags(registry))
 
 
 def waiting_prompt_files(run: Run) -> DataFrame:

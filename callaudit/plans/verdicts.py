@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callaudit.operators import responses
 from callaudit.operators.audit_log import Stage
-from callaudit.operators.keyed import summarize, with_keys, without_keys
+from callaudit.operators.keyed import skew_join, with_keys, without_keys
 from callaudit.operators.responses import RESPONSE_KEY, VERDICT_KEY
 from callaudit.operators.verdicts import classify_changes, merge_verdicts, stale_calls
 from callaudit.plans.run import Run
@@ -31,8 +31,9 @@ def store_verdicts(run: Run, retry_quarantined: bool = False) -> DataFrame:
     rubric, `retry_quarantined` gives them another try.
     """
     deliveries, linked = split_responses(run, retry_quarantined)
-    periods = summarize(run.read("redacted_calls"), ["script_id"], F.min("period").alias("period"))
-    verdicts = responses.winning_verdicts(linked).join(periods, "script_id", "left").fillna({"period": run.period})
+    periods = run.read("redacted_calls").groupBy("script_id").agg(F.min("period").alias("period"))
+    verdicts = skew_join(responses.winning_verdicts(linked), periods, ["script_id"], "left")
+    verdicts = verdicts.fillna({"period": run.period})
     calls = deliveries.groupBy("account_id", "script_id").agg(
         F.max(F.struct("received_at", "response_id", "problem"))["problem"].alias("problem")
     )

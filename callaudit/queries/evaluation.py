@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callaudit.models.evaluators import ChunkedEvaluator, Evaluator
+from callaudit.models.evaluators import ChunkedEvaluator, Evaluator, ModelEvaluator
 from callaudit.models.hosted import HostedEvaluator
-from callaudit.models.stand_ins import keyword_client, keyword_evaluator
+from callaudit.models.stand_ins import keyword_client, keyword_evaluator, keyword_model
 from callaudit.operators.accounts import attach_settings
 from callaudit.operators.audit_log import Stage
 from callaudit.operators.evaluation import estimate_workload, pending_evaluation
@@ -40,7 +40,9 @@ def estimate_model_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_evaluation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests for a model outside the job, as written to JSON lines."""
     requests = evaluate.export_evaluation_requests(new_run(spark, data_dir), scratch_folder(spark, "requests"))
-    return requests.select("script_id", "prompt_id", "side", "account_id", "call_text", F.col("questions.tag").alias("tags"))
+    return requests.select(
+        "script_id", "prompt_id", "side", "account_id", "call_text", F.col("questions.tag").alias("tags")
+    )
 
 
 def evaluate_pending_calls(spark: SparkSession, data_dir: str, evaluator: Evaluator = keyword_evaluator) -> DataFrame:
@@ -51,10 +53,20 @@ def evaluate_pending_calls(spark: SparkSession, data_dir: str, evaluator: Evalua
     )
 
 
-def evaluate_with_language_model(spark: SparkSession, data_dir: str, requests_per_minute: float = 1_200_000) -> DataFrame:
+def assemble_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw responses, one per call and prompt pair, that a batch model delivers for the pending calls."""
+    evaluation = evaluate.evaluate_pending_calls(new_run(spark, data_dir), ModelEvaluator(keyword_model))
+    return evaluation.responses.select("response_id", "account_id", "script_id", "prompt_ids_json", "payload")
+
+
+def evaluate_with_language_model(
+    spark: SparkSession, data_dir: str, requests_per_minute: float = 1_200_000
+) -> DataFrame:
     """The same answers through a rate-limited client. The stand-in client is local, so its limit is high."""
     connections = spark.sparkContext.defaultParallelism
-    return evaluate_pending_calls(spark, data_dir, HostedEvaluator(keyword_client, requests_per_minute, connections=connections))
+    return evaluate_pending_calls(
+        spark, data_dir, HostedEvaluator(keyword_client, requests_per_minute, connections=connections)
+    )
 
 
 def evaluate_long_calls(spark: SparkSession, data_dir: str) -> DataFrame:

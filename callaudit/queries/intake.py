@@ -70,3 +70,9 @@ def match_audio_by_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of ingested batches, with the outcome of moving each to the archive."""
     return archive.archive_transcripts(new_run(spark, data_dir)).files
+
+
+def archive_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch that was due for the archive, with a status that is blank if none of its files was found."""
+    batches = archive.archive_transcripts(new_run(spark, data_dir)).batches
+    return batches.withColumnRenamed("account", "account_name")

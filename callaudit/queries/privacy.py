@@ -38,6 +38,13 @@ def redact_pending_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(changes, "script_id", "left").fillna({"change": "kept"})
 
 
+def store_pii_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trail that a redaction run stores: what was removed from each call and where, without the values."""
+    run = new_run(spark, data_dir)
+    redact.redact_pending_scripts(run)
+    return run.read("pii_trail").select("script_id", F.inline("findings")).drop("value")
+
+
 def redact_by_account_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending calls, redacted by their own account's entity types and allow list."""
     scripts, terms, accounts = tables(spark, data_dir, "scripts", "pii_terms", "accounts")

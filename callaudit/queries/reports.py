@@ -24,7 +24,10 @@ def build_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_audit_report(
-    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2023, 12, 1, tzinfo=UTC), from_period: str = "202311"
+    spark: SparkSession,
+    data_dir: str,
+    first_run: datetime = datetime(2023, 12, 1, tzinfo=UTC),
+    from_period: str = "202311",
 ) -> DataFrame:
     """The report as of `first_run`, refreshed with the verdicts of `from_period` and later."""
     run = new_run(spark, data_dir)

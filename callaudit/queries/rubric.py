@@ -21,6 +21,12 @@ def upload_rubric(spark: SparkSession, data_dir: str) -> DataFrame:
     return rubric.upload_rubric(run, run.read("rubric_uploads")).rows.select(*UPLOAD_COLUMNS)
 
 
+def latest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest tags of the registry after the upload."""
+    run = new_run(spark, data_dir)
+    return rubric.upload_rubric(run, run.read("rubric_uploads")).latest_tags.select("tag_id", "tag", "is_standard")
+
+
 def register_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every waiting prompt file, with its new id and archive path or the check that it failed."""
     return rubric.register_prompts(new_run(spark, data_dir))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from functools import cache
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -62,9 +64,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if urlparse(folder).path not in (context.getCheckpointDir() or ()):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

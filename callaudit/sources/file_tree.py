@@ -67,7 +67,9 @@ class FileTree(FileStore):
 
     def _transfer(self, container: str, moves: DataFrame) -> DataFrame:
         versions = moves.join(self._listing(container), list(FILE_KEY))
-        outcomes = checkpoint(_on_executors(versions, "n_bytes bigint, problem string", _copy, self.root, self.archive_root))
+        outcomes = checkpoint(
+            _on_executors(versions, "n_bytes bigint, problem string", _copy, self.root, self.archive_root)
+        )
         self.archive.append(outcomes.where(F.col("problem").isNull()).select(*_FILE_VERSION, "destination", "n_bytes"))
         return outcomes.drop("modified_at")
 
@@ -159,7 +161,7 @@ def _write_whole(system: fs.FileSystem, path: str, source: pa.NativeFile) -> Non
 
 def _create(row: dict, landing: fs.FileSystem) -> Iterable[dict]:
     if not landing.get_file_info(_path(row)).is_file:
-        _write_whole(landing, _path(row), pa.BufferReader(row["body"].encode()))
+        _write_whole(landing, _path(row), pa.BufferReader(row.get("content") or (row["body"] or "").encode()))
     return ()
 
 

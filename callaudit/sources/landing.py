@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.operators.inventory import file_size
-from callaudit.operators.keyed import greatest_per_key, summarize, without_keys
+from callaudit.operators.keyed import greatest_per_key, skew_join, without_keys
 from callaudit.schemas import FILE_KEY
 from callaudit.session import checkpoint
 from callaudit.sources.folders import Folders
@@ -40,7 +40,7 @@ class FileStore(ABC):
 
     @abstractmethod
     def add(self, files: DataFrame) -> None:
-        """Land new text files."""
+        """Land new files, each with a `body` or `content`."""
 
     @abstractmethod
     def require_locations(self) -> None:
@@ -61,10 +61,11 @@ class FileStore(ABC):
         a `problem`, rather than overwrite another. A file that an earlier attempt moved counts as
         a success.
         """
-        waiting, archived, had_archive = self.waiting(container), self.archive.read([container]), self.archive.has_files([container])
+        archived, had_archive = self.archive.read([container]), self.archive.has_files([container])
+        waiting = self.waiting(container)
         wanted = plan(waiting)
-        claims = summarize(wanted, DESTINATION_KEY, F.when(F.count("*") > 1, SHARED_DESTINATION).alias("problem"))
-        moves = checkpoint(wanted.join(claims, list(DESTINATION_KEY)))
+        claims = wanted.groupBy(*DESTINATION_KEY).agg(F.when(F.count("*") > 1, SHARED_DESTINATION).alias("problem"))
+        moves = checkpoint(skew_join(wanted, claims, DESTINATION_KEY))
         outcomes = self._transfer(container, moves.where("problem IS NULL").drop("problem")).unionByName(
             moves.where("problem IS NOT NULL"), allowMissingColumns=True
         )
@@ -101,7 +102,7 @@ class PackedFiles(FileStore):
     def _transfer(self, container: str, moves: DataFrame) -> DataFrame:
         waiting = self.waiting(container)
         free = without_keys(moves.select(*FILE_KEY, "destination"), self.archive.read([container]), DESTINATION_KEY)
-        sources = waiting.join(free, list(FILE_KEY)).dropDuplicates(list(FILE_KEY))
+        sources = skew_join(waiting, free, FILE_KEY).dropDuplicates(list(FILE_KEY))
         self.archive.append(sources.withColumn("n_bytes", file_size()))
 
         originals = waiting.select(*FILE_KEY, _fingerprint().alias("original")).distinct()
@@ -110,7 +111,9 @@ class PackedFiles(FileStore):
         outcomes = checkpoint(
             moves.join(originals, list(FILE_KEY))
             .join(copies, list(DESTINATION_KEY), "left")
-            .select(*moves.columns, F.when(problem.isNull(), F.col("copy.size")).alias("n_bytes"), problem.alias("problem"))
+            .select(
+                *moves.columns, F.when(problem.isNull(), F.col("copy.size")).alias("n_bytes"), problem.alias("problem")
+            )
         )
         self.landing.replace(waiting.join(outcomes.where("problem IS NULL"), list(FILE_KEY), "left_anti"), [container])
         return outcomes

@@ -11,7 +11,7 @@ from callaudit.schemas import RUBRIC_SHEET, SCENARIO_COLUMNS
 from callaudit.session import checkpoint
 
 # CSV as spreadsheets write it: a header, doubled quotes, and cells that keep their white space.
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_rubric_sheets(spark: SparkSession, folder: str, file_format: str = "csv") -> DataFrame:
@@ -21,7 +21,7 @@ def read_rubric_sheets(spark: SparkSession, folder: str, file_format: str = "csv
     """
     reader = spark.read.option("recursiveFileLookup", True)
     if file_format == "csv":
-        sheets = reader.schema(RUBRIC_SHEET).csv(folder, multiLine=True, enforceSchema=False, **_CSV)
+        sheets = reader.schema(RUBRIC_SHEET).csv(folder, multiLine=True, enforceSchema=False, **CSV_OPTIONS)
     elif file_format == "json":
         sheets = reader.schema(RUBRIC_SHEET).json(folder)
     elif file_format == "parquet":
@@ -41,11 +41,11 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Null is an empty cell and empty text is `""`.
     """
-    rows.write.csv(folder, lineSep="\n", **_CSV)
+    rows.write.csv(folder, lineSep="\n", **CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote."""
     # With Spark's default marker for null, which is empty, `""` would be read as null too.
     unused_marker = "\x00null\x00"
-    return spark.read.schema(schema).csv(folder, multiLine=True, lineSep="\n", nullValue=unused_marker, **_CSV)
+    return spark.read.schema(schema).csv(folder, multiLine=True, lineSep="\n", nullValue=unused_marker, **CSV_OPTIONS)

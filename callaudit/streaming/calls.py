@@ -12,12 +12,12 @@ from callaudit.operators import responses
 from callaudit.operators.accounts import attach_settings
 from callaudit.operators.audit_log import Stage
 from callaudit.operators.evaluation import build_requests, is_fully_redacted, link_answers
-from callaudit.operators.keyed import greatest_per_key, least_per_key, with_keys
+from callaudit.operators.keyed import greatest_per_key, least_per_key, skew_join, with_keys
 from callaudit.operators.redaction import Redactor, awaits_redaction, redact_calls
 from callaudit.operators.responses import VERDICT_KEY
 from callaudit.operators.transcripts import is_transcript, new_transcripts, to_scripts
 from callaudit.schemas import CALL_COLUMNS, SCRIPT_COLUMNS, TABLES
-from callaudit.session import stage
+from callaudit.session import checkpoint
 from callaudit.sources.tables import Warehouse
 from callaudit.streaming.core import Source, StreamJob
 
@@ -57,14 +57,17 @@ class RedactionStream(StreamJob):
     def __init__(self, source: Source, folder: str, redactor: Redactor):
         super().__init__(source, folder)
         self.redactor = redactor
-        self.calls = self.table("redacted_calls", f"{TABLES['redacted_calls'].columns}, source_file string", ["script_id"])
+        self.calls = self.table(
+            "redacted_calls", f"{TABLES['redacted_calls'].columns}, source_file string", ["script_id"]
+        )
 
     def stream(self) -> DataFrame:
         return self._pending(self.source.stream())
 
     @staticmethod
     def _pending(scripts: DataFrame) -> DataFrame:
-        return scripts.select(*SCRIPT_COLUMNS, F.col("_metadata.file_path").alias("source_file")).where(awaits_redaction())
+        source_file = F.col("_metadata.file_path").alias("source_file")
+        return scripts.select(*SCRIPT_COLUMNS, source_file).where(awaits_redaction())
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.redact(batch, batch_no)
@@ -77,14 +80,14 @@ class RedactionStream(StreamJob):
         return self.calls.upsert(redact_calls(newest, self.redactor, F.current_timestamp()), batch_no)
 
     def _against_stored(self, batch: DataFrame) -> DataFrame:
-        stored = stage(self.calls.read(batch.select("script_id")).select("script_id", "created_at", "source_file"))
+        stored = checkpoint(self.calls.read(batch.select("script_id")).select("script_id", "created_at", "source_file"))
         tied = with_keys(stored, batch, ["script_id", "created_at"])
         files = [unquote(file) for (file,) in tied.select("source_file").distinct().collect()]
         if files:
             batch = batch.unionByName(with_keys(self._pending(self.source.read_again(files)), tied, ["script_id"]))
         latest = stored.select("script_id", F.col("created_at").alias("stored_at"))
         is_outdated = (F.col("created_at") < F.col("stored_at")).eqNullSafe(True)
-        return batch.join(latest, "script_id", "left").where(~is_outdated).drop("stored_at")
+        return skew_join(batch, latest, ["script_id"], "left").where(~is_outdated).drop("stored_at")
 
     def result(self) -> DataFrame:
         return self.calls.read().select(*CALL_COLUMNS)
@@ -147,11 +150,13 @@ class ResponseStream(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         read = self.warehouse.read
         deliveries = responses.with_account(responses.distinct_deliveries(batch), read("accounts"))
-        decoded = stage(responses.with_answers(responses.check_responses(deliveries)))
+        decoded = checkpoint(responses.with_answers(responses.check_responses(deliveries)))
         links = responses.rubric_links(read("scenarios"), read("prompts"))
         linked = responses.link_responses(decoded, read("evaluation_tags"), links)
         self.quarantine.upsert(responses.with_raw_text(responses.rejects(linked), decoded), batch_no)
-        self.verdicts.upsert(responses.winning_verdicts(linked).withColumnRenamed("received_at", "updated_at"), batch_no)
+        self.verdicts.upsert(
+            responses.winning_verdicts(linked).withColumnRenamed("received_at", "updated_at"), batch_no
+        )
 
     def result(self) -> DataFrame:
         return self.verdicts.read().select(*self.verdicts.columns)

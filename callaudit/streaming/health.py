@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callaudit.functions.expressions import stable_id
 from callaudit.functions.text import file_stem
 from callaudit.functions.times import DAY_US, SECOND_US
-from callaudit.operators.keyed import summarize
+from callaudit.operators.keyed import skew_join
 from callaudit.operators.monitoring import ITEM, as_attempts
 from callaudit.operators.ordering import with_preceding
 from callaudit.operators.transcripts import is_transcript
@@ -68,7 +68,12 @@ class FailureWindowStream(_AttemptCounts):
     """Each stage's failures in sliding windows, with outages flagged."""
 
     def __init__(
-        self, source: Source, folder: str, length: str = "1 hour", slide: str = "15 minutes", max_lateness: str | None = None
+        self,
+        source: Source,
+        folder: str,
+        length: str = "1 hour",
+        slide: str = "15 minutes",
+        max_lateness: str | None = None,
     ):
         super().__init__(source, folder, ["component_name"], F.window("logged_at", length, slide), max_lateness)
 
@@ -138,9 +143,9 @@ class OpenFailureStream(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         latest = batch.groupBy(*ITEM, "failure", "details").agg(F.max("logged_at").alias("logged_at"))
         history = self.attempts.read(self.attempts.upsert(latest, batch_no).select(*ITEM))
-        successes = summarize(history.where("failure = ''"), ITEM, F.max("logged_at").alias("succeeded_at"))
+        successes = history.where("failure = ''").groupBy(*ITEM).agg(F.max("logged_at").alias("succeeded_at"))
         is_open = ~(F.col("logged_at") <= F.col("succeeded_at")).eqNullSafe(True)
-        items = history.where("failure != ''").join(successes, list(ITEM), "left").groupBy(*ITEM).agg(
+        items = skew_join(history.where("failure != ''"), successes, ITEM, "left").groupBy(*ITEM).agg(
             F.count_if(is_open).alias("n_failures"),
             F.min(F.when(is_open, F.col("logged_at"))).alias("first_failed_at"),
             F.max("logged_at").alias("last_failed_at"),
@@ -170,7 +175,9 @@ class TranscriptionDelayStream(StreamJob):
             [*self.recording, "is_recording", "account_name", "path"],
         )
         self.delays = self.table(
-            "delays", "account_name string, path string, transcript_path string, delay_us bigint", ["account_name", "path"]
+            "delays",
+            "account_name string, path string, transcript_path string, delay_us bigint",
+            ["account_name", "path"],
         )
 
     def stream(self) -> DataFrame:

@@ -34,7 +34,9 @@ class PassRateStream(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         key, version = self.answers.key, F.struct("updated_at", "verdict_id")
         arrived = current_verdicts(batch, is_passed())
-        held = self.answers.read(arrived.select(*key)).select(*key, version.alias("held"), F.col("is_passed").alias("was_passed"))
+        held = self.answers.read(arrived.select(*key)).select(
+            *key, version.alias("held"), F.col("is_passed").alias("was_passed")
+        )
         compared = arrived.join(held, key, "left").withColumn("is_first", F.col("held").isNull())
         changes = self.answers.upsert(compared.where(F.col("is_first") | (version > F.col("held"))), batch_no)
 
@@ -59,7 +61,9 @@ class CompletionStream(StreamJob):
     def __init__(self, source: Source, folder: str, min_results: int = COMPLETE_AUDIT):
         super().__init__(source, folder)
         self.min_results = min_results
-        self.progress = self.table("progress", "script_id string, n_verdicts bigint, earliest array<timestamp>", ["script_id"])
+        self.progress = self.table(
+            "progress", "script_id string, n_verdicts bigint, earliest array<timestamp>", ["script_id"]
+        )
 
     def stream(self) -> DataFrame:
         return self.source.stream().select("script_id", "created_at")

@@ -91,11 +91,15 @@ def answers(calls, prompts):
 
 def verdicts(calls, tables):
     registered = {fold(row["tag"]) for row in tables["evaluation_tags"]}
-    rubric = grouped(tables["scenarios"], lambda row: (row["account_id"], fold(row["verification_type"]), fold(row["tag"])))
+    rubric = grouped(
+        tables["scenarios"], lambda row: (row["account_id"], fold(row["verification_type"]), fold(row["tag"]))
+    )
     for answer in answers(calls, tables["prompts"]):
         side, _ = answer.pop("side"), answer.pop("response_no")
         if answer["tag"] in registered:
-            for scenario_id in {row["scenario_id"] for row in rubric[answer["account_id"], side, answer["tag"]]} - {None}:
+            for scenario_id in {
+                row["scenario_id"] for row in rubric[answer["account_id"], side, answer["tag"]]
+            } - {None}:
                 yield answer | {"verification_type": side, "scenario_id": scenario_id}
 
 

@@ -35,7 +35,9 @@ def current(rows, time):
 
 def current_verdicts(verdicts):
     enabled = grouped(
-        [row for row in verdicts if row["is_enabled"]], lambda row: (row["account_id"], row["script_id"], fold(row["tag"]))
+        [row for row in verdicts if row["is_enabled"]], lambda row: (
+            row["account_id"], row["script_id"], fold(row["tag"])
+        )
     )
     return {key: max(group, key=lambda row: (row["updated_at"], row["verdict_id"])) for key, group in enabled.items()}
 
@@ -81,7 +83,9 @@ def prompt_tags(text):
 
 def stage_entry(account, stage):
     entries = (account or {}).get("settings") or []
-    return next((entry for entry in entries if entry and entry["is_enabled"] and entry["component_name"] == stage), None)
+    return next(
+        (entry for entry in entries if entry and entry["is_enabled"] and entry["component_name"] == stage), None
+    )
 
 
 def text_parameter(entry, key):

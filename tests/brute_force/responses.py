@@ -42,7 +42,11 @@ def split(tables):
     with_ids = [row for row in tables["scenarios"] if row["scenario_id"] is not None]
     rubric = grouped(with_ids, lambda row: (row["account_id"], fold(row["tag"])))
     prompts = grouped(
-        [row | {"prompt_text": fold(row["prompt_text"])} for row in tables["prompts"] if row["verification_type"] is not None],
+        [
+            row | {"prompt_text": fold(row["prompt_text"])}
+            for row in tables["prompts"]
+            if row["verification_type"] is not None
+        ],
         lambda row: (row["account_id"], fold(row["verification_type"])),
     )
     verdicts, rejects = {}, []

@@ -40,6 +40,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_files(root, files):
+    root.mkdir(exist_ok=True)
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+
+
 def run_on(spark, folder, **tables):
     """A run on a new warehouse that starts from the given rows."""
     return Run(Warehouse(spark, f"{folder}/warehouse", write_tables(f"{folder}/seed", **tables)).create(), NOW)
@@ -54,12 +61,16 @@ def account(account_id="A", name="acme", **parameters_by_stage):
 
 
 def document(customer="I cannot sign in.", agent="Hello, how can I help?"):
-    phrases = [{"channel": channel, "display": text} for channel, text in enumerate([customer, agent]) if text is not None]
+    phrases = [
+        {"channel": channel, "display": text} for channel, text in enumerate([customer, agent]) if text is not None
+    ]
     return json.dumps({"combinedRecognizedPhrases": phrases})
 
 
 def landed(path, body=None, container="transcripts", **columns):
-    return {"path": path, "container": container, "account_name": "acme", "modified_at": EARLIER, "body": body} | columns
+    return {
+        "path": path, "container": container, "account_name": "acme", "modified_at": EARLIER, "body": body
+    } | columns
 
 
 def recording(path, content=WAV, **columns):
@@ -92,7 +103,9 @@ def scenario(scenario_id=1, tag="hello", **columns):
 
 def prompt(prompt_id=1, tags=("hello",), **columns):
     text = ", ".join(f'"{tag}": "Was it said?"' for tag in tags)
-    return {"prompt_id": prompt_id, "account_id": "A", "verification_type": "agent", "prompt_text": text, "is_enabled": True} | columns
+    return {
+        "prompt_id": prompt_id, "account_id": "A", "verification_type": "agent", "prompt_text": text, "is_enabled": True
+    } | columns
 
 
 def verdict(script_id="s1", tag="hello", status="Yes", **columns):
@@ -104,7 +117,9 @@ def verdict(script_id="s1", tag="hello", status="Yes", **columns):
 
 
 def response(response_id="r1", statuses=None, minute=0, **columns):
-    results = {tag: {"result": json.dumps({"Status": status})} for tag, status in (statuses or {"hello": "Yes"}).items()}
+    results = {
+        tag: {"result": json.dumps({"Status": status})} for tag, status in (statuses or {"hello": "Yes"}).items()
+    }
     return {
         "response_id": response_id, "account_name": "acme", "script_id": "s1", "payload": json.dumps(results),
         "prompt_ids_json": '{"agent_prompts_id": 1, "customer_prompts_id": ""}',
@@ -117,7 +132,9 @@ def small_rubric():
     return {
         "accounts": [account()],
         "evaluation_tags": [{"tag_id": n, "tag": tag} for n, tag in enumerate(["hello", "goodbye", "thanks"], 1)],
-        "scenarios": [scenario(1, "hello"), scenario(2, "goodbye"), scenario(3, "thanks", verification_type="customer")],
+        "scenarios": [
+            scenario(1, "hello"), scenario(2, "goodbye"), scenario(3, "thanks", verification_type="customer")
+        ],
         "prompts": [prompt(1, ["hello", "goodbye"]), prompt(2, ["thanks"], verification_type="customer")],
         "pii_terms": [{"term": "Ana", "entity_type": "PERSON"}],
     }
@@ -129,12 +146,16 @@ class OddTables:
     TAGS = ["full_name", "your_consent", "hello", "é_tag", "a", "ticket_number", "stray", "x, y"]
     TERMS = ["Ana", "Ana Lee", "Lee", "Mm", "", "Élo", "PERSON", "St.", "7up", "o'Neil", "𐐀da", "<B", "Rio"]
     WORDS = [
-        *TERMS, "full name", "YOUR CONSENT", "hello", "é tag", "😀", "𐐨", "x", "12", "٣４", "jo7@example.com", "JO7@example.com",
+        *TERMS, "full name", "YOUR CONSENT", "hello", "é tag", "😀", "𐐨", "x", "12", "٣４", "jo7@example.com",
+        "JO7@example.com",
         "al@example.org", "https://example.com/9", "192.0.2.7", "+1 (415) 555-0100", "415.555.0100", "212 555 0199",
         "2024-01-15", "<PERSON>", "<B>", "<", ">", "\x1e", "\x1e\x02", '"', "\\", "UNAUTHENTICATED", "NA",
     ]
     STATUSES = ["Yes", "yes ", "YES", "No", " no", "No", "N/A", "", "Yes."]
-    DAMAGED = [None, "", "{", "{}", "[]", "null", '[{"a": 1}]', '{"a": 1} x', '{"a": 1}, {"b": 2}', '{"a": [1, x]}', '{"a": NaN}']
+    DAMAGED = [
+        None, "", "{", "{}", "[]", "null", '[{"a": 1}]', '{"a": 1} x', '{"a": 1}, {"b": 2}', '{"a": [1, x]}',
+        '{"a": NaN}',
+    ]
 
     def __init__(self, seed):
         self.random = random.Random(seed)
@@ -153,14 +174,18 @@ class OddTables:
         return rows + self.random.sample(rows, len(rows) // 8)
 
     def time(self):
-        day = self.pick(datetime(2023, 11, 20, tzinfo=UTC), datetime(2023, 12, 1, tzinfo=UTC), datetime(2024, 1, 1, tzinfo=UTC))
+        day = self.pick(
+            datetime(2023, 11, 20, tzinfo=UTC), datetime(2023, 12, 1, tzinfo=UTC), datetime(2024, 1, 1, tzinfo=UTC)
+        )
         return day + timedelta(hours=self.pick(0, 0, 1, 2, 24), microseconds=self.pick(0, 0, 0, 1, -1))
 
     def flag(self):
         return self.pick(True, True, True, False, None)
 
     def text(self):
-        return "".join(self.some(lambda: self.pick(*self.WORDS) + self.pick(" ", " ", "", ". ", "\xa0", "\r\n", "\r"), 0, 9))
+        return "".join(
+            self.some(lambda: self.pick(*self.WORDS) + self.pick(" ", " ", "", ". ", "\xa0", "\r\n", "\r"), 0, 9)
+        )
 
     def tag(self):
         return self.pick(str, str, str.upper, " {} ".format)(self.pick(*self.TAGS))
@@ -194,7 +219,10 @@ class OddTables:
     def payload(self):
         def result():
             value = lambda: json.dumps(self.pick(*self.STATUSES, "\xa0ok\n", self.text(), "12", None, 12))
-            keys = self.pick(["Status", "Summary"], ["status", "Final Status"], ["Summary Status", "summary"], ["status", "statussummary"], [])
+            keys = self.pick(
+                ["Status", "Summary"], ["status", "Final Status"], ["Summary Status", "summary"],
+                ["status", "statussummary"], [],
+            )
             return "{" + self.written([(key, value()) for key in keys]) + "}"
 
         def entry():
@@ -207,26 +235,41 @@ class OddTables:
     def transcript(self):
         def phrase():
             text = self.pick(*[self.text()] * 8, "", None, "Windows, the license got expired.")
-            return self.pick(*[{"channel": self.pick(0, 0, 1, 1, 2, None), "display": text}] * 12, None, 5, {"channel": "1"})
+            return self.pick(
+                *[{"channel": self.pick(0, 0, 1, 1, 2, None), "display": text}] * 12, None, 5, {"channel": "1"}
+            )
 
-        body = {"combinedRecognizedPhrases": self.pick(*[self.some(phrase, 2, 7)] * 8, [], None, "x"), "details": self.pick("bad", 5)}
+        body = {
+            "combinedRecognizedPhrases": self.pick(*[self.some(phrase, 2, 7)] * 8, [], None, "x"),
+            "details": self.pick("bad", 5),
+        }
         return self.pick(*[json.dumps(body)] * 7, self.pick(*self.DAMAGED, str(body), json.dumps(body)[:-1] + ",}"))
 
     def landed(self):
         batch, name = self.pick(*self.batches), self.audio_id() + self.pick(".wav", ".wav", ".WAV.bak", "")
-        folder = self.pick(batch, batch, f"inbox/{batch}", f"{batch}/v1.2", f"{batch[:28]}{self.batches[0]}", batch.upper(), "short")
+        folder = self.pick(
+            batch, batch, f"inbox/{batch}", f"{batch}/v1.2", f"{batch[:28]}{self.batches[0]}", batch.upper(), "short"
+        )
         where = {"account_name": self.account_name(), "modified_at": self.time()}
-        kind = self.pick("agent_prompts_source", "Agent_prompts_source", "customer_prompts_source", "agent_prompts_archive")
+        kind = self.pick(
+            "agent_prompts_source", "Agent_prompts_source", "customer_prompts_source", "agent_prompts_archive"
+        )
         return self.pick(
             landed(f"{folder}/{name}{self.pick('.json', '.json', '.json.tmp', '.JSON')}", self.transcript(), **where),
             recording(self.pick("", "", "12/") + name, self.pick(WAV, WAV, WAV[:43], b"", None), **where),
-            landed(f"{kind}/{self.pick('', 'sub/')}{self.random.randrange(30)}.txt", self.pick(*[self.prompt_text()] * 9, None), "prompts", **where),
+            landed(
+                f"{kind}/{self.pick('', 'sub/')}{self.random.randrange(30)}.txt",
+                self.pick(*[self.prompt_text()] * 9, None),
+                "prompts",
+                **where,
+            ),
         )
 
     def script(self):
         batch = self.pick(*self.batches).replace("-", "")
         return script(
-            self.pick(self.script_id(), f"s{self.random.randrange(40)}"), account_id=self.account_id(), account_name=self.account_name(),
+            self.pick(self.script_id(), f"s{self.random.randrange(40)}"), account_id=self.account_id(),
+            account_name=self.account_name(),
             batch_id=self.pick(batch, batch, batch.upper(), None, "xyz"), audio_id=self.audio_id(),
             agent_text=self.pick(*[self.text()] * 6, None), customer_text=self.pick(*[self.text()] * 6, None),
             is_error=self.random.random() < 0.1, details=self.pick(None, "NA", "bad"), is_unauthenticated=self.flag(),
@@ -237,7 +280,8 @@ class OddTables:
     def call(self):
         return call(
             self.script_id(), account_id=self.account_id(), agent_text=self.text(), customer_text=self.text(),
-            is_agent_redacted=self.random.random() < 0.9, is_unauthenticated=self.flag(), is_evaluated=self.pick(True, False, False, None),
+            is_agent_redacted=self.random.random() < 0.9, is_unauthenticated=self.flag(),
+            is_evaluated=self.pick(True, False, False, None),
             created_at=self.time(), redacted_at=self.time(), period=self.period(),
         )
 
@@ -245,34 +289,45 @@ class OddTables:
         return verdict(
             self.script_id(), self.tag(), self.pick(*self.STATUSES), verdict_id=f"{self.random.getrandbits(64):x}",
             account_id=self.account_id(), scenario_id=self.pick(1, 2, 3, 4, None), prompt_id=self.random.randrange(5),
-            verification_type=self.side(), tag_id=self.random.randrange(12), summary=self.pick("", "Fine.", self.text()),
+            verification_type=self.side(), tag_id=self.random.randrange(12),
+            summary=self.pick("", "Fine.", self.text()),
             is_enabled=self.random.random() < 0.8, created_at=self.time(), updated_at=self.time(), period=self.period(),
         )
 
     def response(self):
-        number = lambda: self.pick(*["1", "2", "3", '"1"', "''", '"02"'] * 5, "null", "1.0", '"-1"', "-1", "true", '" 1"', "9" * 20)
+        number = lambda: self.pick(
+            *["1", "2", "3", '"1"', "''", '"02"'] * 5, "null", "1.0", '"-1"', "-1", "true", '" 1"', "9" * 20
+        )
         ids = "{" + self.written([("agent_prompts_id", number()), ("customer_prompts_id", number())]) + "}"
         return response(
-            f"{self.random.getrandbits(64):x}", account_name=self.account_name(), script_id=self.pick(self.script_id(), "s1"),
+            f"{self.random.getrandbits(64):x}", account_name=self.account_name(),
+            script_id=self.pick(self.script_id(), "s1"),
             prompt_ids_json=self.pick(*[ids] * 15, self.pick(*self.DAMAGED)),
             payload=self.pick(*[self.payload()] * 9, self.pick(*self.DAMAGED)), received_at=self.time(),
         )
 
     def outcome(self):
         return {
-            "item_id": self.pick(*self.batches[:2], "s1"), "account_name": self.account_name(), "logged_at": self.time(),
-            "component_name": self.pick("Archive", "archive", "Transcript", " Audio"), "file_name": self.pick("a", "b", ""),
-            "status": self.pick("Succeeded", "Failed", "Failed", "succeeded"), "details": self.pick(None, "", "It's 12 S", "its 7 s"),
+            "item_id": self.pick(*self.batches[:2], "s1"), "account_name": self.account_name(),
+            "logged_at": self.time(),
+            "component_name": self.pick("Archive", "archive", "Transcript", " Audio"),
+            "file_name": self.pick("a", "b", ""),
+            "status": self.pick("Succeeded", "Failed", "Failed", "succeeded"),
+            "details": self.pick(None, "", "It's 12 S", "its 7 s"),
         }
 
     def upload(self, row_no):
         cell = lambda: self.pick("true", " Y ", "0", "F", "", " ", None, "no", "yes", "maybe")
         return {
-            "upload_file": self.pick("a.csv", "b.csv"), "row_no": row_no, "account_id": self.pick(self.account_id(), None),
+            "upload_file": self.pick("a.csv", "b.csv"), "row_no": row_no,
+            "account_id": self.pick(self.account_id(), None),
             "scenario_id": self.pick("1", " 20 ", "007", "3", "4", "5", "-1", "1.0", "1\n", "٣", "9" * 20, None),
             "tag": self.pick(self.tag(), *[f" New{self.random.randrange(9)}"] * 5, " ", None),
-            "question": self.pick("Name/ID…v1.2.", None), "criteria": self.text(), "is_unauth_tag": cell(), "is_enabled": cell(),
-            "created_at": self.pick(*["2024-02-29", " 2023-09-24 02:50:00 ", "", None] * 2, "2023-02-29", "2024-01-01 25:00:00", "2024-1-1"),
+            "question": self.pick("Name/ID…v1.2.", None), "criteria": self.text(), "is_unauth_tag": cell(),
+            "is_enabled": cell(),
+            "created_at": self.pick(
+                *["2024-02-29", " 2023-09-24 02:50:00 ", "", None] * 2, "2023-02-29", "2024-01-01 25:00:00", "2024-1-1"
+            ),
         }
 
     def account(self, account_id, name):
@@ -287,24 +342,34 @@ class OddTables:
                 "timeout_seconds": self.pick(5, None), "num_workers": self.pick(2, 0, None),
             }
 
-        return {"account_id": account_id, "account_name": name, "settings": self.pick(*[self.some(entry, 2, 5)] * 5, None)}
+        return {
+            "account_id": account_id, "account_name": name, "settings": self.pick(*[self.some(entry, 2, 5)] * 5, None)
+        }
 
     def all(self):
         names = {"A": "Acme", "B": "acme", "C": "B_C D", "S": "standardCallAudit", "N": None}
         return {
             "accounts": [self.account(*pair) for pair in names.items()],
-            "pii_terms": self.table(lambda: {"term": self.pick(*self.TERMS), "entity_type": self.pick("PERSON", "NRP")}, 40),
+            "pii_terms": self.table(
+                lambda: {"term": self.pick(*self.TERMS), "entity_type": self.pick("PERSON", "NRP")}, 40
+            ),
             "evaluation_tags": self.table(
-                lambda: {"tag_id": self.random.randrange(9), "tag": self.tag().lower().replace("stray", "A "), "is_standard": self.flag()}, 30
+                lambda: {
+                    "tag_id": self.random.randrange(9),
+                    "tag": self.tag().lower().replace("stray", "A "),
+                    "is_standard": self.flag(),
+                }, 30
             ),
             "scenarios": self.table(lambda: scenario(
                 self.pick(1, 2, 3, None), self.tag(), account_id=self.pick(*[self.account_id()] * 9, None),
-                verification_type=self.pick(*[self.side()] * 9, None), is_unauth_tag=self.flag(), is_enabled=self.flag(),
+                verification_type=self.pick(*[self.side()] * 9, None), is_unauth_tag=self.flag(),
+                is_enabled=self.flag(),
                 category=self.pick("b", "B", "", None), criticality=self.pick(" CRITICAL", "Non-Critical", None),
                 question=self.pick(None, "", self.text()),
             ), 90),
             "prompts": self.table(lambda: prompt(
-                self.random.randrange(4), account_id=self.account_id(), verification_type=self.pick(*[self.side()] * 9, None),
+                self.random.randrange(4), account_id=self.account_id(),
+                verification_type=self.pick(*[self.side()] * 9, None),
                 prompt_text=self.prompt_text(), is_enabled=self.pick(True, True, False, None),
             ), 30),
             "landing_files": self.table(self.landed, 600, alike=("account_name", "container", "path")),

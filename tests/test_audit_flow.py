@@ -11,7 +11,9 @@ from callaudit.schemas import TABLES
 from callaudit.sources.folders import Folders
 from callaudit.sources.tables import Warehouse
 from tests.helpers import assert_same_rows, rows_of, values
-from tests.made_up import BATCH, BATCH_ID, EARLIER, NOW, call, document, landed, recording, run_on, script, small_rubric, verdict
+from tests.made_up import (
+    BATCH, BATCH_ID, EARLIER, NOW, call, document, landed, recording, run_on, script, small_rubric, verdict,
+)
 
 NEW_CALL = f"acme_{BATCH_ID}_1"
 TABLES_AT_START = small_rubric() | {
@@ -40,7 +42,9 @@ def unbroken(spark, tmp_path_factory):
 
 def test_flags_follow_what_each_call_went_through(unbroken):
     run, _, _ = unbroken
-    flags = values(run.read("scripts"), "audio_id", "is_error", "is_redacted", "is_audio_archived", "is_transcript_archived")
+    flags = values(
+        run.read("scripts"), "audio_id", "is_error", "is_redacted", "is_audio_archived", "is_transcript_archived"
+    )
     assert flags == [("1", False, True, True, True), ("2", True, False, False, True), ("7", False, False, False, False)]
     calls = values(run.read("redacted_calls"), "script_id", "is_evaluated")
     assert calls == [(NEW_CALL, True), ("one-sided", False), ("waiting", True)]
@@ -52,7 +56,9 @@ def test_the_evaluator_and_the_trail_never_see_personal_data(unbroken):
     run, _, seen = unbroken
     assert seen == ["Hello and goodbye.", "Hello.", "Thanks, I am <PERSON>.", "Thanks."]
     findings = [finding for row in rows_of(run.read("pii_trail")) for finding in row["findings"]]
-    assert values(findings, "side", "entity_type", "value") == [("customer", "NUMBER", None), ("customer", "PERSON", None)]
+    assert values(findings, "side", "entity_type", "value") == [
+        ("customer", "NUMBER", None), ("customer", "PERSON", None)
+    ]
 
 
 def test_a_stored_verdict_is_updated_in_place(unbroken):

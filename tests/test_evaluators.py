@@ -24,7 +24,9 @@ def requests(spark):
     def build(texts, tags=("hello",), **parameters):
         calls = frame(spark, "redacted_calls", [call(f"s{no}", agent_text=text) for no, text in enumerate(texts)])
         accounts = frame(spark, "accounts", [account(**{Stage.EVALUATE: parameters})])
-        return attach_settings(build_requests(calls, frame(spark, "prompts", [prompt(tags=tags)])), accounts, Stage.EVALUATE)
+        return attach_settings(
+            build_requests(calls, frame(spark, "prompts", [prompt(tags=tags)])), accounts, Stage.EVALUATE
+        )
 
     return build
 
@@ -88,7 +90,8 @@ def test_all_tasks_together_keep_to_the_rate_limit(requests, tmp_path):
 
         return client
 
-    assert outcomes(HostedEvaluator(connect, requests_per_minute=1200, connections=4)(requests(["hello"] * 40))) == [["Yes"]] * 40
+    evaluator = HostedEvaluator(connect, requests_per_minute=1200, connections=4)
+    assert outcomes(evaluator(requests(["hello"] * 40))) == [["Yes"]] * 40
     times = sorted(map(float, Path(log).read_text().split()))
     assert len(times) == 40 and max(sum(start <= other < start + 1 for other in times) for start in times) <= 20 + 4
 
@@ -104,6 +107,9 @@ def test_chunks_fit_the_threshold_and_lose_no_phrase_at_a_cut(requests):
 def test_an_error_in_one_chunk_fails_the_whole_request(requests):
     def inner(chunks):
         failed = F.when(F.col("chunk_no") == 1, "broken")
-        return keyword_evaluator(chunks).withColumns({"error": failed, "answers": F.when(failed.isNull(), F.col("answers"))})
+        return keyword_evaluator(chunks).withColumns(
+            {"error": failed, "answers": F.when(failed.isNull(), F.col("answers"))}
+        )
 
-    assert outcomes(ChunkedEvaluator(inner, overlap=1)(requests(["hello", "hello " * 50], threshold="20"))) == [["Yes"], "broken"]
+    answered = ChunkedEvaluator(inner, overlap=1)(requests(["hello", "hello " * 50], threshold="20"))
+    assert outcomes(answered) == [["Yes"], "broken"]

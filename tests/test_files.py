@@ -12,14 +12,7 @@ from callaudit.schemas import SCENARIO_COLUMNS
 from callaudit.sources.file_tree import FileTree
 from callaudit.sources.sheets import read_rubric_sheets
 from tests.helpers import values
-from tests.made_up import BATCH, NOW, WAV, document, frame, landed, run_on, script
-
-
-def write_files(root, files):
-    root.mkdir(exist_ok=True)
-    for path, content in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
+from tests.made_up import BATCH, NOW, WAV, document, frame, landed, run_on, script, write_files
 
 
 def read_files(root):

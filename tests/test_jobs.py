@@ -29,7 +29,8 @@ def stop(*_arguments, **_options):
 
 
 def test_a_second_ingestion_adds_nothing(spark, tmp_path):
-    files = [landed(f"{BATCH}/{folder}/7.wav.json", document(folder)) for folder in "ba"] + [landed(f"{BATCH}/8.wav.json")]
+    files = [landed(f"{BATCH}/{folder}/7.wav.json", document(folder)) for folder in "ba"]
+    files.append(landed(f"{BATCH}/8.wav.json"))
     stored = script(f"acme_{BATCH_ID}_8", period="202301")
     run = run_on(spark, tmp_path, landing_files=files, scripts=[stored])
     added = ingest.ingest_transcripts(run)
@@ -47,7 +48,9 @@ def test_a_run_serves_only_the_named_accounts(spark, tmp_path):
 
 
 def test_recordings_are_transcribed_once_and_reach_ingestion(spark, tmp_path):
-    run = run_on(spark, tmp_path, landing_files=[recording("a/1.wav"), recording("a/2.wav", None), recording("ab/3.wav")])
+    run = run_on(
+        spark, tmp_path, landing_files=[recording("a/1.wav"), recording("a/2.wav", None), recording("ab/3.wav")]
+    )
     transcriber = Transcriber(header_recognizer, locale="de-DE")
     first = ingest.transcribe_recordings(run, transcriber, path="a")
     assert values(first, "path", "status") == [("a/1.wav", "Succeeded"), ("a/2.wav", "Failed")]
@@ -63,7 +66,9 @@ def test_recordings_are_transcribed_once_and_reach_ingestion(spark, tmp_path):
 def test_a_recording_never_overwrites_a_different_one_in_the_archive(spark, tmp_path):
     archived = recording("8.wav", b"other") | {"destination": "8.wav", "n_bytes": 5}
     files = [recording(name) for name in ("7.wav", "8.wav", "77.wav")]
-    run = run_on(spark, tmp_path, landing_files=files, scripts=[script(), script("s2", audio_id="8")], archived_files=[archived])
+    run = run_on(
+        spark, tmp_path, landing_files=files, scripts=[script(), script("s2", audio_id="8")], archived_files=[archived]
+    )
     assert values(archive.archive_audio(run), "path") == ["7.wav"]
     assert values(run.read("landing_files"), "path") == ["77.wav", "8.wav"]
     assert values(run.read("archived_files"), "destination", "content") == [("7.wav", WAV), ("8.wav", b"other")]
@@ -104,10 +109,15 @@ def test_repair_resets_only_the_leaking_calls(spark, tmp_path):
 
 
 def test_requests_are_exported_per_account_with_their_instructions(spark, tmp_path):
-    evaluate.export_evaluation_requests(run_on(spark, tmp_path, redacted_calls=[call()], **small_rubric()), f"{tmp_path}/out")
-    lines = [json.loads(line) for file in tmp_path.glob("out/account=A/*.json") for line in file.read_text().splitlines()]
+    evaluate.export_evaluation_requests(
+        run_on(spark, tmp_path, redacted_calls=[call()], **small_rubric()), f"{tmp_path}/out"
+    )
+    lines = [
+        json.loads(line) for file in tmp_path.glob("out/account=A/*.json") for line in file.read_text().splitlines()
+    ]
     assert {line["call_text"]: line["questions"][-1] for line in lines} == {
-        "Hello.": {"tag": "hello", "instruction": "Was it said?"}, "Thanks.": {"tag": "thanks", "instruction": "Was it said?"},
+        "Hello.": {"tag": "hello", "instruction": "Was it said?"},
+        "Thanks.": {"tag": "thanks", "instruction": "Was it said?"},
     }
 
 
@@ -128,7 +138,8 @@ def test_a_clean_retry_repairs_a_fault_and_a_late_older_response_undoes_nothing(
     deliver(response("r2", {"hello": "No"}, minute=2))
     deliver(response("r0", {"hello": "Stale"}), faulty)
     assert rows_of(run.read("verdicts")) == [first | {"status": "No"}]
-    assert values(run.read("responses"), "response_id", "last_response_id", "n_deliveries", "is_split") == [("r0", "r2", 3, True)]
+    stored = values(run.read("responses"), "response_id", "last_response_id", "n_deliveries", "is_split")
+    assert stored == [("r0", "r2", 3, True)]
     assert values(run.read("redacted_calls"), "is_evaluated") == [True]
     assert deliver().count() == 0
 
@@ -153,14 +164,19 @@ def test_replaying_an_increment_of_responses_changes_nothing(spark, tmp_path):
 
 def test_only_stale_calls_are_requeued(spark, tmp_path):
     calls = [call(name, is_evaluated=True) for name in ("fresh", "stale")]
-    run = run_on(spark, tmp_path, redacted_calls=calls, verdicts=[verdict("fresh"), verdict("stale", prompt_id=9)], **small_rubric())
+    run = run_on(
+        spark, tmp_path, redacted_calls=calls, verdicts=[verdict("fresh"), verdict("stale", prompt_id=9)],
+        **small_rubric(),
+    )
     verdicts.requeue_stale_calls(run)
     assert_same_rows(run.read("redacted_calls"), [calls[0], call("stale")])
 
 
 def test_an_upload_that_stopped_halfway_stores_each_scenario_once(spark, tmp_path, monkeypatch):
     cells = [("11", "Closing"), ("10", "Hold"), ("12", " HELLO"), ("x", "bad")]
-    sheet = [{"upload_file": "f", "row_no": no, "scenario_id": number, "tag": tag} for no, (number, tag) in enumerate(cells)]
+    sheet = [
+        {"upload_file": "f", "row_no": no, "scenario_id": number, "tag": tag} for no, (number, tag) in enumerate(cells)
+    ]
     run, sheets = run_on(spark, tmp_path, **small_rubric()), frame(spark, "rubric_uploads", sheet)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "replace", stop)
@@ -169,25 +185,34 @@ def test_an_upload_that_stopped_halfway_stores_each_scenario_once(spark, tmp_pat
     assert values(upload.rows, "reason") == [None, None, "Cannot read scenario_id", "The tag is already registered"]
     assert [(row["tag_id"], row["tag"]) for row in rows_of(upload.latest_tags)][:2] == [(5, "closing"), (4, "hold")]
     assert "added" not in values(rubric.upload_rubric(later(run), sheets).rows, "outcome")
-    assert values(run.read("scenarios").where("scenario_id > 3"), "tag", "updated_at") == [("closing", NOW), ("hold", NOW)]
+    assert values(run.read("scenarios").where("scenario_id > 3"), "tag", "updated_at") == [
+        ("closing", NOW), ("hold", NOW)
+    ]
 
 
 def test_a_prompt_file_is_registered_once_though_its_move_was_stopped(spark, tmp_path, monkeypatch):
-    texts = {"a": "{'Hello': 'Was it said?',}", "b": '"hello": "Again?"', "c": '"goodbye": "' + "word " * 9999 + 'more"'}
+    texts = {
+        "a": "{'Hello': 'Was it said?',}", "b": '"hello": "Again?"', "c": '"goodbye": "' + "word " * 9999 + 'more"'
+    }
     files = [landed(f"Agent_prompts_source/{name}.txt", text, "prompts") for name, text in texts.items()]
     run = run_on(spark, tmp_path, landing_files=files, **small_rubric() | {"prompts": [prompt(4, is_enabled=False)]})
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PackedFiles, "move", stop)
         rubric.register_prompts(run)
-    assert values(rubric.register_prompts(run), "outcome", "prompt_id") == [("accepted", 5), ("conflict", None), ("too_long", None)]
+    assert values(rubric.register_prompts(run), "outcome", "prompt_id") == [
+        ("accepted", 5), ("conflict", None), ("too_long", None)
+    ]
     assert values(run.read("prompts").where("is_enabled"), "prompt_text") == [texts["a"]]
     assert values(run.read("archived_files"), "destination") == ["Agent_prompts_archive/20240201/a.txt"]
-    assert values(run.read("audit_log"), "component_id", "status") == [(5, "Succeeded"), (6, "Failed"), (6, "Failed"), (6, "Succeeded")]
+    assert values(run.read("audit_log"), "component_id", "status") == [
+        (5, "Succeeded"), (6, "Failed"), (6, "Failed"), (6, "Succeeded")
+    ]
 
 
 def test_a_chain_of_competing_prompt_files_is_settled_over_several_steps(spark):
     chain = [(f"{n}.txt", "acme", "A", "agent", None, False, [f"tag {n}", f"tag {n + 1}"]) for n in range(6)]
-    columns = "path string, account_name string, account_id string, verification_type string, fault string, is_asked boolean, tags array<string>"
+    columns = """path string, account_name string, account_id string, verification_type string, fault string,
+                 is_asked boolean, tags array<string>"""
     settled = admit_in_sequence(spark.createDataFrame(chain, columns), files_per_step=2)
     assert values(settled, "path", "blocked_by") == [(f"{n}.txt", f"{n - 1}.txt" if n % 2 else None) for n in range(6)]
 
@@ -210,7 +235,10 @@ def test_the_report_gains_a_row_only_for_a_changed_verdict(spark, tmp_path):
 
 def test_exported_files_hold_the_rows_in_serial_order(spark, tmp_path, many_tasks):
     summaries = sorted(["", ' a "b", c ', "line\r\nbreak\n", "\r", "back\\slash", "#é😀", *map(str, range(40))])
-    run = run_on(spark, tmp_path, verdicts=[verdict(summary=text) for text in summaries], redacted_calls=[call()], **small_rubric())
+    run = run_on(
+        spark, tmp_path, verdicts=[verdict(summary=text) for text in summaries], redacted_calls=[call()],
+        **small_rubric(),
+    )
     read_back = report.export_report(run, f"{tmp_path}/out")
     files, rows = sorted(tmp_path.glob("out/*.csv")), []
     for file in files:
@@ -222,8 +250,14 @@ def test_exported_files_hold_the_rows_in_serial_order(spark, tmp_path, many_task
 
 
 def test_the_audit_log_cleans_outcomes_and_takes_each_once(spark, tmp_path):
-    outcome = {"item_id": "s1", "account_name": "ACME", "component_name": "archive", "file_name": "f", "status": "Failed", "logged_at": EARLIER}
-    changes = [{"details": "It's"}, {"details": "It's"}, {"details": "its"}, {"details": ""}, {}, {"component_name": " Audio", "account_name": "x"}]
+    outcome = {
+        "item_id": "s1", "account_name": "ACME", "component_name": "archive", "file_name": "f", "status": "Failed",
+        "logged_at": EARLIER,
+    }
+    changes = [
+        {"details": "It's"}, {"details": "It's"}, {"details": "its"}, {"details": ""}, {},
+        {"component_name": " Audio", "account_name": "x"},
+    ]
     run = run_on(spark, tmp_path, step_outcomes=[outcome | change for change in changes], **small_rubric())
     for _ in range(2):
         maintenance.write_audit_log(run.warehouse, run.read("step_outcomes"))
@@ -241,6 +275,7 @@ def test_monthly_tables_become_one_typed_table(spark, tmp_path):
     }.items():
         spark.createDataFrame([row], columns).write.parquet(f"{tmp_path}/old/{name}")
     migrated = maintenance.migrate_monthly_scripts(run_on(spark, tmp_path).warehouse, f"{tmp_path}/old")
-    assert values(migrated, "script_id", "details", "is_error", "is_unauthenticated", "created_at", "period", "n_copies") == [
+    shown = ["script_id", "details", "is_error", "is_unauthenticated", "created_at", "period", "n_copies"]
+    assert values(migrated, *shown) == [
         ("NA", None, False, None, EARLIER + timedelta(microseconds=1), "202312", 2)
     ]

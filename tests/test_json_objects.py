@@ -28,7 +28,9 @@ def test_objects_are_read_as_by_pythons_parser(spark, lenient, parse):
     texts = {*WELL_FORMED, *OddTables.DAMAGED, '{"a": 1},{"end":{}}]}', '{"a": [1,]}', '{"a": 1,,}', '{"a": True}'}
     texts |= {damaged(text, chance) for text in WELL_FORMED for _ in range(500)}
     entries = F.transform(js.object_entries("text", lenient), lambda e: F.array(e["key"], js.as_string(e["value"])))
-    for row in rows_of(spark.createDataFrame([(text,) for text in texts], "text string").withColumn("entries", entries)):
+    for row in rows_of(
+        spark.createDataFrame([(text,) for text in texts], "text string").withColumn("entries", entries)
+    ):
         parsed = parse(row["text"])
         expected = parsed and [[key, value if isinstance(value, str) else None] for key, value in parsed]
         assert row["entries"] == expected, row["text"]

@@ -45,5 +45,7 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     edges = [(n, n + 1) for n in range(299)] + [(1000, n) for n in range(1001, 1200)] + [(2000, 2001), (3000, 3000)]
     labelled = rows_of(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")))
-    groups = sorted(sorted(row["node"] for row in group) for group in grouped(labelled, lambda row: row["component"]).values())
+    groups = sorted(
+        sorted(row["node"] for row in group) for group in grouped(labelled, lambda row: row["component"]).values()
+    )
     assert groups == [[*range(300)], [*range(1000, 1200)], [2000, 2001], [3000]]

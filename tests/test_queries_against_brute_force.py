@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 import regex
 
+from callaudit.queries import sql
 from callaudit.queries.catalog import all_queries
 from callaudit.queries.snapshot import RUN_TIME
 from tests.brute_force import audit, basics, privacy, prompts, responses
 from tests.brute_force.basics import current, fold
-from tests.helpers import assert_same_rows, grouped, rows_of
+from tests.helpers import assert_same_rows, grouped, rows_of, values
 
 SIDES = ("agent", "customer")
 
@@ -79,7 +80,8 @@ def test_transcribe_recordings(query, snapshot):
         is_wav = len(content) >= 44 and content.startswith(b"RIFF") and content[8:12] == b"WAVE"
         expected.append({
             "account_name": file["account_name"], "path": file["path"], "transcript_path": file["path"] + ".json",
-            "status": "Succeeded" if is_wav else "Failed", "n_channels": content[22] + 256 * content[23] if is_wav else None,
+            "status": "Succeeded" if is_wav else "Failed",
+            "n_channels": content[22] + 256 * content[23] if is_wav else None,
         })
     result = query("transcribe_recordings")
     assert_same_rows(result, expected, ignoring=["body"])
@@ -88,7 +90,8 @@ def test_transcribe_recordings(query, snapshot):
         if row["status"] == "Failed":
             assert list(document) == ["details"]
         else:
-            assert [phrase["channel"] for phrase in document["combinedRecognizedPhrases"]] == [*range(row["n_channels"])]
+            channels = [phrase["channel"] for phrase in document["combinedRecognizedPhrases"]]
+            assert channels == list(range(row["n_channels"]))
 
 
 @pytest.mark.parametrize("name", ["ingest_transcripts", "stream_ingest_transcripts"])
@@ -97,7 +100,9 @@ def test_ingestion(query, snapshot, name):
 
 
 def test_transcript_error_rates(query, snapshot):
-    days = grouped(audit.transcripts(snapshot["landing_files"]), lambda f: (f["account_name"].lower(), f["modified_at"].date()))
+    days = grouped(
+        audit.transcripts(snapshot["landing_files"]), lambda f: (f["account_name"].lower(), f["modified_at"].date())
+    )
     assert_same_rows(query("transcript_error_rates"), [
         {"account_name": account, "landed_date": day, "reason": reason, "n_files": n, "share": n / len(files)}
         for (account, day), files in days.items()
@@ -108,7 +113,11 @@ def test_transcript_error_rates(query, snapshot):
 def test_prefilter_known_scripts(query, snapshot):
     result, known = query("prefilter_known_scripts"), {script["script_id"] for script in snapshot["scripts"]}
     assert_same_rows(result, [
-        {"account_name": file["account_name"], "path": file["path"], "script_id": audit.read_transcript(file)[0]["script_id"]}
+        {
+            "account_name": file["account_name"],
+            "path": file["path"],
+            "script_id": audit.read_transcript(file)[0]["script_id"],
+        }
         for file in audit.transcripts(snapshot["landing_files"])
     ], ignoring=["maybe_known"])
     assert all(row["maybe_known"] for row in result if row["script_id"] in known)
@@ -151,6 +160,13 @@ def test_redact_pending_scripts(query, scripts, calls, finder):
     assert_same_rows(query("redact_pending_scripts"), expected.values(), ignoring=["created_at"])
 
 
+def test_store_pii_trail(query, findings):
+    assert values(query("store_pii_trail"), "script_id", "side", "start_pos", "end_pos", "entity_type") == sorted(
+        (found["script"]["script_id"], found["side"], found["start"], found["end"], found["type"])
+        for found in findings if privacy.pending([found["script"]])
+    )
+
+
 def test_stream_redact_scripts(query, streamed_calls):
     assert_same_rows(query("stream_redact_scripts"), streamed_calls)
 
@@ -165,7 +181,8 @@ def test_redact_by_account_policy(query, snapshot, scripts, finder):
             found = finder.find(script[name])
             replaced = [
                 (start, end, kind) for start, end, kind in found
-                if (entities is None or kind in entities.split(",")) and script[name][start:end] not in (allowed or "").split(",")
+                if entities is None or kind in entities.split(",")
+                if script[name][start:end] not in (allowed or "").split(",")
             ]
             row[name] = privacy.replace(script[name], replaced)
             row["n_replaced"] += len(replaced)
@@ -185,7 +202,8 @@ def test_repair_redacted_calls(query, calls, finder):
     assert_same_rows(query("repair_redacted_calls"), [
         {
             "script_id": call["script_id"], "side": side, "account_id": call["account_id"], "n_leaks": len(found),
-            "entity_types": sorted({kind for _, _, kind in found}), "repaired_text": finder.redact(call[f"{side}_text"]),
+            "entity_types": sorted({kind for _, _, kind in found}),
+            "repaired_text": finder.redact(call[f"{side}_text"]),
         }
         for call in calls for side in SIDES if (found := finder.find(call[f"{side}_text"]))
     ])
@@ -193,11 +211,23 @@ def test_repair_redacted_calls(query, calls, finder):
 
 def test_redact_verdict_summaries(query, snapshot, finder):
     assert_same_rows(query("redact_verdict_summaries"), [
-        {"verdict_id": v["verdict_id"], "script_id": v["script_id"], "n_findings": n, "summary": finder.redact(v["summary"])}
+        {
+            "verdict_id": v["verdict_id"],
+            "script_id": v["script_id"],
+            "n_findings": n,
+            "summary": finder.redact(v["summary"]),
+        }
         for v in snapshot["verdicts"] if (n := len(finder.find(v["summary"])))
     ])
 
 
+def test_latest_tags(query, snapshot):
+    added = {row["tag_id"] for row in snapshot.sql(sql.statement("upload_rubric"))} - {None}
+    assert values(query("latest_tags"), "tag_id") == sorted(
+        [*added, *values(snapshot["evaluation_tags"], "tag_id")]
+    )[-5:]
+
+
 def test_register_prompts(query, snapshot):
     assert_same_rows(query("register_prompts"), prompts.register(snapshot))
 
@@ -208,16 +238,21 @@ def test_admit_prompts_in_sequence(query, snapshot):
 
 def test_rubric_coverage(query, snapshot):
     def by_question(rows):
-        enabled = [row for row in rows if row["is_enabled"] and None not in (row["account_id"], row["verification_type"])]
+        enabled = [
+            row for row in rows if row["is_enabled"] and None not in (row["account_id"], row["verification_type"])
+        ]
         return grouped(enabled, lambda row: (row["account_id"], fold(row["verification_type"]), fold(row["tag"])))
 
     defined, answered = by_question(snapshot["scenarios"]), by_question(snapshot["verdicts"])
-    asked = by_question(p | {"tag": tag} for p in snapshot["prompts"] for tag in basics.prompt_tags(p["prompt_text"]) or ())
+    asked = by_question(
+        p | {"tag": tag} for p in snapshot["prompts"] for tag in basics.prompt_tags(p["prompt_text"]) or ()
+    )
     expected = []
     for key in {*defined, *asked}:
         n_prompts = len({prompt["prompt_id"] for prompt in asked[key]})
         expected.append(dict(zip(["account_id", "verification_type", "tag"], key, strict=True)) | {
-            "n_scenarios": len(defined[key]), "n_prompts": n_prompts, "n_calls": len({v["script_id"] for v in answered[key]}),
+            "n_scenarios": len(defined[key]), "n_prompts": n_prompts,
+            "n_calls": len({v["script_id"] for v in answered[key]}),
             "state": {0: "unprompted", 1: "covered"}.get(n_prompts, "conflict") if defined[key] else "no_scenario",
         })
     assert_same_rows(query("rubric_coverage"), expected)
@@ -239,7 +274,26 @@ def test_attach_stage_settings(query, snapshot, calls):
 
 @pytest.mark.parametrize("name", ["evaluate_pending_calls", "evaluate_with_language_model", "evaluate_long_calls"])
 def test_evaluation(query, snapshot, calls, name):
-    assert_same_rows(query(name), audit.answers(audit.awaiting_evaluation(calls), snapshot["prompts"]), ignoring=["summary"])
+    assert_same_rows(
+        query(name), audit.answers(audit.awaiting_evaluation(calls), snapshot["prompts"]), ignoring=["summary"]
+    )
+
+
+def test_assembled_responses_decode_to_the_answers(query, snapshot, calls):
+    answers, expected = audit.answers(audit.awaiting_evaluation(calls), snapshot["prompts"]), []
+    for (script_id, _), group in grouped(answers, lambda answer: (answer["script_id"], answer["response_no"])).items():
+        ids = {answer["side"]: answer["prompt_id"] for answer in group}
+        statuses = {tag: status for _, tag, status in values(group, "side", "tag", "status")}
+        expected.append(
+            {"script_id": script_id, "ids": tuple(ids.get(side, 0) for side in SIDES), "statuses": statuses}
+        )
+    assert_same_rows([
+        {
+            "script_id": row["script_id"], "ids": responses.check(row)[1],
+            "statuses": {tag: status for tag, (status, _) in responses.decode(row["payload"]).items()},
+        }
+        for row in query("assemble_model_responses")
+    ], expected)
 
 
 def test_export_evaluation_requests(query, snapshot, calls):
@@ -279,7 +333,9 @@ def test_explode_responses(query, snapshot):
             "response_id": response["response_id"], "tag": tag, "script_id": response["script_id"],
             "status": answer and answer[0], "summary": answer and answer[1], "is_malformed": answer is None,
         }
-        for response in responses.in_arrival_order(snapshot) for tag, answer in responses.decode(response["payload"]).items()
+        
+        for response in responses.in_arrival_order(snapshot)
+        for tag, answer in responses.decode(response["payload"]).items()
     ])
 
 
@@ -306,7 +362,8 @@ def test_upsert_responses(query, snapshot):
     assert_same_rows(query("upsert_responses"), [
         dict(zip(["account_id", "script_id", "agent_prompt_id", "customer_prompt_id"], key, strict=True)) | {
             "response_id": group[0]["response_id"], "payload": group[-1]["payload"], "n_deliveries": len(group),
-            "is_enabled": True, "is_split": False, "created_at": group[0]["received_at"], "updated_at": group[-1]["received_at"],
+            "is_enabled": True, "is_split": False, "created_at": group[0]["received_at"],
+            "updated_at": group[-1]["received_at"],
         }
         for key, group in responses.deliveries_by_key(snapshot).items()
     ])
@@ -314,7 +371,9 @@ def test_upsert_responses(query, snapshot):
 
 def test_mark_evaluated_calls(query, snapshot, calls, split):
     faulty, expected = {reject["response_id"] for reject in split[1]}, []
-    last = grouped([group[-1] for group in responses.deliveries_by_key(snapshot).values()], lambda row: row["script_id"])
+    last = grouped(
+        [group[-1] for group in responses.deliveries_by_key(snapshot).values()], lambda row: row["script_id"]
+    )
     for call in calls:
         clean = [response["response_id"] not in faulty for response in last[call["script_id"]]]
         expected.append({
@@ -325,7 +384,9 @@ def test_mark_evaluated_calls(query, snapshot, calls, split):
 
 
 def phone_numbers(text):
-    return [regex.sub("[^0-9]", "", number)[-10:] for number in regex.findall(privacy.SHAPES["PHONE_NUMBER"], text or "")]
+    return [
+        regex.sub("[^0-9]", "", number)[-10:] for number in regex.findall(privacy.SHAPES["PHONE_NUMBER"], text or "")
+    ]
 
 
 def test_link_repeat_callers(query, scripts):
@@ -341,7 +402,10 @@ def test_link_repeat_callers(query, scripts):
         for contact in mails + phone_numbers(script["customer_text"]):
             leader[find(script["script_id"])] = find((script["account_id"], contact.lower()))
     assert_same_rows(query("link_repeat_callers"), [
-        {"script_id": call["script_id"], "account_id": call["account_id"], "group_id": first, "n_calls": len(group), "call_no": no}
+        {
+            "script_id": call["script_id"], "account_id": call["account_id"], "group_id": first, "n_calls": len(group),
+            "call_no": no,
+        }
         for group in grouped(scripts, lambda script: find(script["script_id"])).values()
         for first in [min(call["script_id"] for call in group)]
         for no, call in enumerate(sorted(group, key=lambda call: (call["created_at"], call["script_id"])), 1)
@@ -351,7 +415,9 @@ def test_link_repeat_callers(query, scripts):
 def test_adjusted_scores_are_at_the_minimum(query, statuses):
     """With the best tag effects for the returned call effects, every call's gradient vanishes."""
     result = {(row["account_id"], row["script_id"]): row for row in query("fit_adjusted_call_scores")}
-    decided = [(call, tag, s == "yes") for call, tags in statuses.items() for tag, s in tags.items() if s in ("yes", "no")]
+    decided = [
+        (call, tag, s == "yes") for call, tags in statuses.items() for tag, s in tags.items() if s in ("yes", "no")
+    ]
     mean = sum(y for _, _, y in decided) / max(len(decided), 1)
     effect = {call: row["quality_index"] - 2 for call, row in result.items()}
     difficulty = {
@@ -363,7 +429,8 @@ def test_adjusted_scores_are_at_the_minimum(query, statuses):
     for call, group in by_call.items():
         assert result[call]["n_decided"] == len(group)
         assert result[call]["raw_score"] == pytest.approx(np.mean([y for _, _, y in group]))
-        assert sum(y - mean - effect[call] - difficulty[tag] for _, tag, y in group) == pytest.approx(effect[call], abs=1e-8)
+        residual = sum(y - mean - effect[call] - difficulty[tag] for _, tag, y in group)
+        assert residual == pytest.approx(effect[call], abs=1e-8)
 
 
 def test_frequent_failure_sets(query, statuses):
@@ -412,7 +479,9 @@ def test_approx_call_length_quantiles(query, scripts):
 
 def test_approx_turnaround_quantiles(query, snapshot):
     ingested, waits = grouped(snapshot["scripts"], lambda script: script["script_id"]), defaultdict(list)
-    for (account, script), verdicts in grouped(snapshot["verdicts"], lambda v: (v["account_id"], v["script_id"])).items():
+    for (account, script), verdicts in grouped(
+        snapshot["verdicts"], lambda v: (v["account_id"], v["script_id"])
+    ).items():
         if ingested[script]:
             wait = min(v["created_at"] for v in verdicts) - min(s["created_at"] for s in ingested[script])
             for group in (account, None) if wait.days >= 0 else ():
@@ -428,7 +497,9 @@ def test_approx_frequent_errors(query, snapshot):
     reported = grouped(query("approx_frequent_errors"), lambda row: row["component_name"])
     for stage, group in grouped(failures, lambda row: row["component_name"].lower()).items():
         counts = Counter(regex.sub("[0-9]+", "#", (row["details"] or "").lower().replace("'", "")) for row in group)
-        assert {row["message"] for row in reported[stage]} >= {text for text, n in counts.items() if 50 * n >= len(group)}
+        assert {row["message"] for row in reported[stage]} >= {
+            text for text, n in counts.items() if 50 * n >= len(group)
+        }
         for row in reported[stage]:
             assert row["n_failures"] == len(group) <= 100 * counts[row["message"]]
             assert abs(row["n_estimate"] - counts[row["message"]]) <= len(group) / 100

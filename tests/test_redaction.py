@@ -58,7 +58,9 @@ def test_known_cases(spark, redactor):
     assert {text: result["text"] for text, result in scan(spark, redactor, CASES).items()} == CASES
 
 
-fragments = st.sampled_from([*OddTables.WORDS, " ", " ", " ", ".", "@", "-", "\n"]) | st.text("abAZ019 .@:/<>_é", max_size=4)
+fragments = st.sampled_from([*OddTables.WORDS, " ", " ", " ", ".", "@", "-", "\n"]) | st.text(
+    "abAZ019 .@:/<>_é", max_size=4
+)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -66,7 +68,7 @@ fragments = st.sampled_from([*OddTables.WORDS, " ", " ", " ", ".", "@", "-", "\n
 def test_any_text_is_redacted_as_by_brute_force(spark, redactor, texts):
     finder = Finder(TERMS)
     for text, result in scan(spark, redactor, texts).items():
-        assert [(span["start_pos"], span["end_pos"], span["entity_type"]) for span in result["spans"]] == finder.find(text)
+        assert values(result["spans"], "start_pos", "end_pos", "entity_type") == finder.find(text)
         assert all(text[span["start_pos"]:span["end_pos"]] == span["value"] for span in result["spans"])
         assert result["text"] == finder.redact(text)
 
@@ -107,4 +109,6 @@ def test_a_model_finding_that_overlaps_a_pattern_finding_covers_both(spark, term
     spans = [(5, 14, "DATE_TIME", 0.9), (18, 25, "NRP", 0.9), (30, 33, "PERSON", 0.1), (90, 95, "PERSON", 1.0)]
     model = EntityModel(lambda: lambda texts: [spans if given == text else [] for given in texts])
     results = scan(spark, Redactor(terms, entity_model=model), [text, None, ""])
-    assert [result["text"] for result in results.values()] == ["😀 on <DATE_TIME>, <PERSON> met Joe at <NUMBER>", None, ""]
+    assert [result["text"] for result in results.values()] == [
+        "😀 on <DATE_TIME>, <PERSON> met Joe at <NUMBER>", None, ""
+    ]

@@ -42,7 +42,9 @@ def test_upsert_moves_a_key_between_partitions_and_rewrites_no_other(table, rows
     table.append(rows((1, "old", "202401"), (1, "older", "202401"), (2, "kept", "202401"), (3, "far", "202301")))
     untouched = table.read(["202301"]).inputFiles()
     table.upsert(rows((1, "new", "202402"), (4, "added", "202301")), ["id"])
-    assert contents(table) == [(1, "new", "202402"), (2, "kept", "202401"), (3, "far", "202301"), (4, "added", "202301")]
+    assert contents(table) == [
+        (1, "new", "202402"), (2, "kept", "202401"), (3, "far", "202301"), (4, "added", "202301")
+    ]
     assert set(untouched) < set(table.read().inputFiles())
 
 
@@ -64,7 +66,9 @@ def test_appending_adds_new_columns_without_rewriting(table, rows):
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(table, rows):
     table.append(rows((1, "a", "202401")))
-    failing = rows((2, "b", "202401"), (3, "c", "202401")).withColumn("note", F.when(F.col("id") == 3, F.raise_error("lost")))
+    failing = rows((2, "b", "202401"), (3, "c", "202401")).withColumn(
+        "note", F.when(F.col("id") == 3, F.raise_error("lost"))
+    )
     with pytest.raises(Exception, match="lost"):
         table.replace(failing.withColumn("note", F.col("note").cast("string")))
     assert contents(table) == [(1, "a", "202401")]
