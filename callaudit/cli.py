@@ -55,7 +55,7 @@ def _audit(options: Namespace) -> int:
     """Take the waiting transcripts all the way to verdicts. Exits with 1 if any call failed."""
     run = _run(options)
     redactor = Redactor(run.read("pii_terms"), accounts=run.read("accounts") if options.account_policies else None)
-    outcome = audit.audit_calls(run, options.evaluator, redactor)
+    outcome = audit.audit_calls(run, options.evaluator, redactor, options.waves)
     print(f"{outcome.verdicts.count()} verdicts at {run.time.isoformat()}; failures: {outcome.failures or 'none'}")
     return int(outcome.has_failed)
 
@@ -133,6 +133,7 @@ def _parser() -> ArgumentParser:
     auditing = command("audit", _audit, job)
     auditing.add_argument("--evaluator", required=True, type=resolve_name, metavar="MODULE:NAME")
     auditing.add_argument("--account-policies", action="store_true", help="redact only what each account asks for")
+    auditing.add_argument("--waves", type=int, default=1, help="store the model's answers in this many parts")
     command("store-verdicts", _store_verdicts, job).add_argument("--retry-quarantined", action="store_true")
 
     reporting = command("report", _report, job)

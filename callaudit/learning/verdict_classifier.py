@@ -18,8 +18,6 @@ from callaudit.operators.verdicts import current_verdicts, is_passed
 from callaudit.schemas import SIDES
 from callaudit.session import checkpoint
 
-CUES_PER_TAG = 16
-
 
 def labelled_questions(verdicts: DataFrame, redacted_calls: DataFrame) -> DataFrame:
     """One row per decided current verdict of a redacted call, with the call's `phrases` and `created_at`."""
@@ -34,7 +32,7 @@ def labelled_questions(verdicts: DataFrame, redacted_calls: DataFrame) -> DataFr
     return checkpoint(labels.join(calls, "script_id")).select("*", F.inline("labels")).drop("labels")
 
 
-def train(questions: DataFrame, folder: str) -> None:
+def train(questions: DataFrame, folder: str, cues_per_tag: int = 16) -> None:
     """Fit on rows of `tag`, `phrases` and `is_yes`, and store the model in a new folder."""
 
     def tally(suffix: str) -> list[Column]:
@@ -42,31 +40,35 @@ def train(questions: DataFrame, folder: str) -> None:
 
     questions = questions.withColumn("tag_hash", F.xxhash64("tag"))
     sightings = questions.select("tag_hash", "is_yes", F.explode("phrases").alias("phrase"))
-    counts = sightings.groupBy("tag_hash", "phrase").agg(*tally("with")).join(
-        questions.groupBy("tag_hash", "tag").agg(*tally("all")), "tag_hash"
+    counts = skew_join(
+        sightings.groupBy("tag_hash", "phrase").agg(*tally("with")),
+        questions.groupBy("tag_hash", "tag").agg(*tally("all")),
+        ["tag_hash"],
     )
     share = F.col("n_with") / F.col("n_all")
     excess = F.col("yes_with") - share * F.col("yes_all")
     explained_variance = excess * excess / (F.col("n_with") * (1 - share) + 1)
-    cues = top_per_key(counts, ["tag"], [explained_variance.desc(), "phrase"], CUES_PER_TAG, "rank")
+    cues = top_per_key(counts, ["tag"], [explained_variance.desc(), "phrase"], cues_per_tag, "rank")
     cues.groupBy("tag").agg(F.sort_array(F.collect_list("phrase")).alias("cues")).write.parquet(f"{folder}/cues")
 
-    examples = _with_terms(questions, folder).groupBy("terms", F.col("is_yes").alias("label"))
-    logistic.fit(examples.agg(F.count("*").alias("weight")), f"{folder}/regression", penalty=3.0)
+    pooled = _with_cues_heard(questions, folder).groupBy("tag", "heard", F.col("is_yes").alias("label"))
+    examples = pooled.agg(F.count("*").alias("weight")).withColumn("terms", _terms())
+    logistic.fit(examples, f"{folder}/regression", penalty=3.0)
 
 
 def predict(questions: DataFrame, folder: str) -> DataFrame:
     """Add `p_yes` under the stored model. A tag that it never saw gets the overall rate."""
-    return logistic.score(_with_terms(questions, folder), f"{folder}/regression", "p_yes")
+    described = _with_cues_heard(questions, folder).withColumn("terms", _terms()).drop("heard")
+    return logistic.score(described, f"{folder}/regression", "p_yes")
 
 
-def _with_terms(questions: DataFrame, folder: str) -> DataFrame:
-    """The tag's own term, and one for each of its cues that the call has."""
+def _with_cues_heard(questions: DataFrame, folder: str) -> DataFrame:
     cues = questions.sparkSession.read.schema("tag string, cues array<int>").parquet(f"{folder}/cues")
-    own = F.hash("tag")
-    heard = [
-        F.when(F.array_contains("phrases", cue), F.hash("tag", cue)).otherwise(own)
-        for cue in (F.get("cues", index) for index in range(CUES_PER_TAG))
-    ]
-    terms = F.when(F.col("cues").isNotNull(), F.array(own, *heard)).otherwise(F.array())
-    return skew_join(questions, cues, ["tag"], "left").withColumn("terms", terms).drop("cues")
+    with_cues = skew_join(questions, cues, ["tag"], "left")
+    return with_cues.withColumn("heard", F.sort_array(F.array_intersect("phrases", "cues"))).drop("cues")
+
+
+def _terms() -> Column:
+    """The tag's own term, and one for each of its cues that the call has."""
+    terms = F.array_append(F.transform("heard", lambda cue: F.hash("tag", cue)), F.hash("tag"))
+    return F.coalesce(terms, F.array())

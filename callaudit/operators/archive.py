@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.functions.text import file_name, file_stem, first_segment
 from callaudit.operators.audit_log import status_of
-from callaudit.operators.keyed import current_scripts, distinct_keys, skew_join
+from callaudit.operators.keyed import current_scripts, distinct_keys, narrow_to, skew_join
 from callaudit.schemas import FILE_KEY
 from callaudit.session import stage
 
@@ -22,22 +22,41 @@ def with_account_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("account", F.lower("account_name"))
 
 
-def archive_states(scripts: DataFrame) -> DataFrame:
-    """The current scripts without their texts."""
+def _audio_is_due() -> Column:
+    return ~F.col("is_error") & ~F.col("is_audio_archived")
+
+
+def _transcript_is_due() -> Column:
+    return ~F.col("is_transcript_archived") & F.col("batch_id").isNotNull()
+
+
+def audio_states(scripts: DataFrame) -> DataFrame:
+    """The current scripts without their texts: at least all that share a recording with a due one."""
+    keyed = with_account_key(scripts)
+    return _states(scripts, narrow_to(keyed, keyed.where(_audio_is_due()), RECORDING))
+
+
+def transcript_states(scripts: DataFrame) -> DataFrame:
+    """The current scripts without their texts: at least all whose transcript is due."""
+    return _states(scripts, scripts.where(_transcript_is_due()))
+
+
+def _states(scripts: DataFrame, concerned: DataFrame) -> DataFrame:
     return with_account_key(current_scripts(
-        scripts, "account_name", "batch_id", "audio_id", "is_error", "is_audio_archived", "is_transcript_archived",
+        narrow_to(scripts, concerned, ["script_id"]),
+        "account_name", "batch_id", "audio_id", "is_error", "is_audio_archived", "is_transcript_archived",
         "created_at", "period",
     ))
 
 
 def archivable_audio_ids(states: DataFrame) -> DataFrame:
     """The recordings of cleanly ingested calls that are not archived yet."""
-    return distinct_keys(states.where(~F.col("is_error") & ~F.col("is_audio_archived")), RECORDING)
+    return distinct_keys(states.where(_audio_is_due()), RECORDING)
 
 
 def archivable_batches(states: DataFrame) -> DataFrame:
     """The batches with a script whose transcript is not archived yet, errors included."""
-    return distinct_keys(states.where(~F.col("is_transcript_archived") & F.col("batch_id").isNotNull()), BATCH)
+    return distinct_keys(states.where(_transcript_is_due()), BATCH)
 
 
 def plan_audio_archive(files: DataFrame, due: DataFrame) -> DataFrame:

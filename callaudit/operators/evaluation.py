@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callaudit.functions.expressions import let, stable_id
 from callaudit.functions.text import word_count
 from callaudit.operators.accounts import DEFAULT_THRESHOLD
-from callaudit.operators.keyed import current_calls, distinct_keys, greatest_per_key, skew_join
+from callaudit.operators.keyed import current_calls, distinct_keys, greatest_per_key, narrow_to, skew_join
 from callaudit.operators.prompts import QUESTION, asked_questions, enabled_prompts
 from callaudit.operators.rubric import fold_questions, registered_tags
 from callaudit.schemas import SIDES
@@ -21,7 +21,8 @@ def is_fully_redacted() -> Column:
 
 def pending_evaluation(redacted_calls: DataFrame) -> DataFrame:
     """The current calls with both sides redacted that are known not to be evaluated."""
-    return current_calls(redacted_calls).where(is_fully_redacted() & ~F.col("is_evaluated"))
+    is_pending = is_fully_redacted() & ~F.col("is_evaluated")
+    return current_calls(narrow_to(redacted_calls, redacted_calls.where(is_pending), ["script_id"])).where(is_pending)
 
 
 def _of_side(agent: str, customer: str) -> Column:
@@ -59,7 +60,7 @@ def build_requests(calls: DataFrame, prompts: DataFrame) -> DataFrame:
 
 
 def assemble_responses(answered: DataFrame, run_time: Column) -> DataFrame:
-    """Write answers in the form of `model_responses`, one per call and prompt pair without an error."""
+    """Write answers in the form of `model_responses`, one per call and prompt pair."""
 
     def on_side(side: str, name: str) -> Column:
         return F.first(F.when(F.col("side") == side, F.col(name)), ignorenulls=True)
@@ -74,13 +75,12 @@ def assemble_responses(answered: DataFrame, run_time: Column) -> DataFrame:
     pairs = answered.groupBy("script_id", "account_id", "response_no").agg(
         *[on_side(side, name).alias(f"{side}_{name}") for side in SIDES for name in ("prompt_id", "answers")],
         F.bit_xor(F.xxhash64("request_id")).alias("requests"),
-        F.count("error").alias("n_errors"),
     )
     agent, customer = (F.coalesce(f"{side}_answers", F.array()) for side in SIDES)
     # A payload has one entry per tag, so a tag that both sides ask shows the customer's answer.
     agent_only = let(customer["tag"], lambda tags: F.filter(agent, lambda one: ~F.array_contains(tags, one["tag"])))
     ids_json = F.format_string('{"agent_prompts_id": %s, "customer_prompts_id": %s}', *map(prompt_id, SIDES))
-    return pairs.where("n_errors = 0").select(
+    return pairs.select(
         stable_id("script_id", "requests", F.unix_micros(run_time)).alias("response_id"),
         "script_id",
         ids_json.alias("prompt_ids_json"),

@@ -77,3 +77,8 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | st
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= k)
+
+
+def in_rank_order(value: Column, rank: str) -> Column:
+    """An aggregate that lists `value` for the rows that `top_per_key` kept."""
+    return F.sort_array(F.collect_list(F.struct(rank, value.alias("value"))))["value"]

@@ -10,7 +10,7 @@ from callaudit.functions.expressions import first_where, let
 from callaudit.functions.text import file_stem
 from callaudit.functions.times import utc_period
 from callaudit.operators.accounts import resolve_account
-from callaudit.operators.keyed import least_per_key, without_keys
+from callaudit.operators.keyed import distinct_keys, least_per_key
 from callaudit.schemas import SCRIPT_COLUMNS
 
 # The transcript format: where the phrases are, who speaks on which channel, and the marker phrases.
@@ -50,8 +50,8 @@ def derive_script_id(files: DataFrame) -> DataFrame:
 
 def new_transcripts(files: DataFrame, scripts: DataFrame) -> DataFrame:
     """One file for each call that is not stored yet, the smallest path. No document is opened."""
-    unknown = without_keys(derive_script_id(files), scripts, ["script_id"])
-    return least_per_key(unknown, ["script_id"], ["path", "account_name"])
+    first_files = least_per_key(derive_script_id(files), ["script_id"], ["path", "account_name"])
+    return first_files.join(distinct_keys(scripts, ["script_id"]), "script_id", "left_anti")
 
 
 def split_channels(files: DataFrame, phrases_key: str = PHRASES_KEY) -> DataFrame:

@@ -35,14 +35,10 @@ def is_passed() -> Column:
 
 
 def classify_changes(new: DataFrame, stored: DataFrame, key: Sequence[str], run_time: Column) -> DataFrame:
-    """Add to each new verdict its `change`, its creation time and the `held_in` periods that have its key."""
-    held = (
-        fold_questions(stored)
-        .groupBy(*key)
-        .agg(F.min("created_at").alias("created_at"), F.collect_set("period").alias("held_in"))
-    )
+    """Add to each new verdict its `change`, and the time at which its key was first stored."""
+    held = fold_questions(stored).groupBy(*key).agg(F.min("created_at").alias("created_at"))
     return new.join(held, list(key), "left").withColumns({
-        "change": F.when(F.col("held_in").isNull(), "inserted").otherwise("updated"),
+        "change": F.when(F.col("created_at").isNull(), "inserted").otherwise("updated"),
         "created_at": F.coalesce("created_at", run_time),
     })
 

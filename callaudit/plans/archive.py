@@ -28,7 +28,7 @@ def archive_audio(run: Run, match_substring: bool = False) -> DataFrame:
     A file belongs to the audio id that is its stem or, with `match_substring`, that its path contains.
     """
     run.files.require_locations()
-    states = _states(run)
+    states = checkpoint(run.served(archive.audio_states(run.read("scripts"))))
     due = archive.archivable_audio_ids(states)
     plan = archive.plan_audio_archive_by_substring if match_substring else archive.plan_audio_archive
     moves = run.files.move("audio", lambda files: plan(files, due))
@@ -43,7 +43,7 @@ def archive_audio(run: Run, match_substring: bool = False) -> DataFrame:
 
 def archive_transcripts(run: Run) -> ArchivedTranscripts:
     """Archive all files of ingested batches under the run's date, and report per file and per batch."""
-    states = _states(run)
+    states = checkpoint(run.served(archive.transcript_states(run.read("scripts"))))
     due = archive.archivable_batches(states)
     moves = run.files.move("transcripts", lambda files: archive.plan_transcript_archive(files, due, run.day))
 
@@ -58,10 +58,6 @@ def archive_transcripts(run: Run) -> ArchivedTranscripts:
     )
 
 
-def _states(run: Run) -> DataFrame:
-    return checkpoint(run.served(archive.archive_states(run.read("scripts"))))
-
-
 def _log_and_mark(run: Run, outcomes: DataFrame, archived: DataFrame, flag: str) -> None:
     _, unmarked = run.together(
         lambda: run.log(outcomes), lambda: stage(archived.where(~F.col(flag)).select(*SCRIPT_VERSION))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.models.evaluators import Evaluator
-from callaudit.operators.audit_log import COMPONENTS, FAILED
+from callaudit.operators.audit_log import COMPONENTS, FAILED, UNKNOWN_COMPONENT
 from callaudit.operators.evaluation import link_answers
 from callaudit.operators.keyed import current_scripts, flag_keys, with_keys
 from callaudit.operators.redaction import Redactor
@@ -36,17 +36,18 @@ class Audit(NamedTuple):
         return bool(self.failures)
 
 
-def audit_calls(run: Run, evaluator: Evaluator, redactor: Redactor | None = None) -> Audit:
+def audit_calls(run: Run, evaluator: Evaluator, redactor: Redactor | None = None, waves: int = 1) -> Audit:
     """Ingest, archive, redact and evaluate, each stage on the state that the one before left.
 
-    A failed item is logged and the run goes on; a stage that raises ends the run. To resume, call
-    this again with the same run time: it ends in the state of an unbroken run.
+    Evaluation follows each account's enabled settings, and so does a `redactor` that was given the
+    accounts. A failed item is logged and the run goes on; a stage that raises ends the run. To
+    resume, call this again with the same run time: it ends in the state of an unbroken run.
     """
     ingest_transcripts(run)
     archive_audio(run)
     redact_pending_scripts(run, redactor)
     archive_transcripts(run)
-    written = record_evaluation(run, evaluate_pending_calls(run, evaluator))
+    written = record_evaluation(run, evaluate_pending_calls(run, evaluator, waves))
     return Audit(written, failures_by_stage(run))
 
 
@@ -65,9 +66,15 @@ def record_evaluation(run: Run, evaluation: Evaluation) -> DataFrame:
 
 
 def failures_by_stage(run: Run) -> dict[str, int]:
-    logged = run.served(run.warehouse.read("audit_log", [run.period])).where(F.col("created_at") == run.now)
-    counts = logged.where((F.col("status") == FAILED) & (F.col("component_id") > 0)).groupBy("component_id").count()
-    return {COMPONENTS[component_id - 1]: n for component_id, n in sorted(counts.collect())}
+    """Count the items that failed at this run time, also before a restart, and never succeeded."""
+    logged = run.served(run.warehouse.read("audit_log", [run.period]))
+    items = (
+        logged.where((F.col("created_at") == run.now) & (F.col("component_id") != UNKNOWN_COMPONENT))
+        .groupBy("component_id", "account_id", "item_id", "file_name")
+        .agg(F.bool_and(F.col("status") == FAILED).alias("has_failed"))
+    )
+    counts = items.where("has_failed").groupBy("component_id").count().collect()
+    return {COMPONENTS[component_id - 1]: n for component_id, n in sorted(counts)}
 
 
 def call_progress(run: Run) -> DataFrame:

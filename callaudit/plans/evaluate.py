@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from callaudit.models.evaluators import Evaluator
 from callaudit.operators.accounts import attach_settings
 from callaudit.operators.audit_log import Stage
 from callaudit.operators.evaluation import assemble_responses, build_requests, pending_evaluation
-from callaudit.operators.keyed import skew_join
+from callaudit.operators.keyed import distinct_keys, with_keys, without_keys
 from callaudit.plans.run import Run
 from callaudit.session import stage
 
@@ -32,30 +34,45 @@ def pending_requests(run: Run) -> DataFrame:
     return build_requests(run.served(pending_evaluation(run.read("redacted_calls"))), run.read("prompts"))
 
 
-def evaluate_pending_calls(run: Run, evaluator: Evaluator) -> Evaluation:
+def evaluate_pending_calls(run: Run, evaluator: Evaluator, waves: int = 1) -> Evaluation:
     """Answer every pending call and deliver the answers to `model_responses` for splitting.
 
-    Answers are stored before anything uses them, and a request that has a stored answer is not
-    sent again. An error counts against its own call, which stays pending.
+    Requests carry their account's model, timeout and size threshold. Answers are stored before
+    anything uses them, and a request that has a stored answer is not sent again. With a costly
+    model, store them in several `waves`, so that a stop wastes at most one. An error counts
+    against its own call, which delivers nothing and stays pending.
     """
-    table = run.warehouse["answers"]
     requests = attach_settings(pending_requests(run), run.read("accounts"), Stage.EVALUATE)
-    reused = table.read()
-    if table.has_files():
-        known = reused.where("error IS NULL").select("request_id", "answers", "error", "evaluated_at")
-        reused = stage(requests.join(known, "request_id").select(*table.columns))
-        requests = requests.join(reused, "request_id", "left_anti")
-    answers = table.append(evaluator(requests).withColumn("evaluated_at", run.now).select(*table.columns)).union(reused)
+    answers = _stored_answers(run, requests, evaluator, waves)
+    calls = answers.groupBy("account_id", "script_id").agg(F.min("error").alias("error"))
+    failed = answers.where("error IS NOT NULL")
 
     delivered = run.warehouse["model_responses"]
-    calls = answers.groupBy("account_id", "script_id").agg(F.min("error").alias("error"))
+    responses = assemble_responses(without_keys(answers, failed, ["script_id"]), run.now)
     *_, n_failed = run.together(
-        lambda: delivered.append_new(assemble_responses(answers, run.now), ["response_id"]),
+        lambda: delivered.append_new(responses, ["response_id"]),
         lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "error")),
-        calls.where("error IS NOT NULL").count,
+        distinct_keys(failed, ["script_id"]).count,
     )
     of_this_run = delivered.read().where(F.col("received_at") == run.now)
-    return Evaluation(answers, skew_join(of_this_run, calls, ["account_id", "script_id"], "left_semi"), n_failed)
+    return Evaluation(answers, with_keys(of_this_run, answers, ["account_id", "script_id"]), n_failed)
+
+
+def _stored_answers(run: Run, requests: DataFrame, evaluator: Evaluator, waves: int) -> DataFrame:
+    table, parts = run.warehouse["answers"], []
+    if table.has_files() or waves > 1:
+        requests = stage(requests)
+        known = table.matching(requests.select("request_id")).where("error IS NULL")
+        known = known.select("request_id", "answers", "error", "evaluated_at")
+        parts.append(stage(requests.join(known, "request_id").select(*table.columns)))
+        requests = requests.join(parts[0], "request_id", "left_anti")
+
+    # Request ids are hex digests, so equal ranges of them are waves of about equal size.
+    bounds = [f"{wave * 0x10000 // waves:04x}" for wave in range(waves)] + ["g"]
+    for low, high in pairwise(bounds):
+        wave = requests if waves == 1 else requests.where((F.col("request_id") >= low) & (F.col("request_id") < high))
+        parts.append(table.append(evaluator(wave).withColumn("evaluated_at", run.now).select(*table.columns)))
+    return reduce(DataFrame.union, parts)
 
 
 def export_evaluation_requests(run: Run, folder: str) -> DataFrame:

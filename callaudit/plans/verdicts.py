@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callaudit.operators import responses
 from callaudit.operators.audit_log import Stage
-from callaudit.operators.keyed import skew_join, with_keys, without_keys
+from callaudit.operators.keyed import narrow_to, skew_join, with_keys, without_keys
 from callaudit.operators.responses import RESPONSE_KEY, VERDICT_KEY
 from callaudit.operators.verdicts import classify_changes, merge_verdicts, stale_calls
 from callaudit.plans.run import Run
@@ -34,6 +34,7 @@ def store_verdicts(run: Run, retry_quarantined: bool = False) -> DataFrame:
     periods = run.read("redacted_calls").groupBy("script_id").agg(F.min("period").alias("period"))
     verdicts = skew_join(responses.winning_verdicts(linked), periods, ["script_id"], "left")
     verdicts = verdicts.fillna({"period": run.period})
+
     calls = deliveries.groupBy("account_id", "script_id").agg(
         F.max(F.struct("received_at", "response_id", "problem"))["problem"].alias("problem")
     )
@@ -56,7 +57,7 @@ def split_responses(run: Run, retry_quarantined: bool = False) -> Split:
         due = without_keys(delivered, run.read("deliveries").where("is_processed"), ["response_id"]).select("script_id")
         if retry_quarantined:
             due = due.union(run.read("quarantine").select("script_id"))
-        delivered = with_keys(delivered, due, ["script_id"])
+        delivered = run.warehouse["model_responses"].matching(checkpoint(due))
     delivered = run.served(responses.with_account(responses.distinct_deliveries(delivered), run.read("accounts")))
     decoded = stage(responses.with_answers(responses.check_responses(delivered)))
 
@@ -71,11 +72,11 @@ def split_responses(run: Run, retry_quarantined: bool = False) -> Split:
 
 
 def upsert_verdicts(run: Run, verdicts: DataFrame, calls: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Insert or update the `verdicts` of `calls`, rewriting only periods in which a stored verdict changes."""
+    """Insert or update the `verdicts` of `calls`, and return them with their `change`."""
     table = run.warehouse["verdicts"]
-    changes = stage(classify_changes(verdicts, with_keys(table.read(), calls, ["script_id"]), key, run.now))
-    touched = [period for (period,) in changes.select(F.explode("held_in")).distinct().collect()]
-    table.replace(merge_verdicts(table.read(touched), changes, key, run.now), touched)
+    changes = stage(classify_changes(verdicts, narrow_to(table.read(), calls, ["script_id"]), key, run.now))
+    updated = changes.where("change = 'updated'").select("script_id")
+    table.rewrite(updated, lambda stored: merge_verdicts(stored, changes, key, run.now))
     return changes
 
 
@@ -91,10 +92,9 @@ def store_responses(run: Run, deliveries: DataFrame) -> None:
     """Merge the checked deliveries without a `fault` into the stored responses."""
     table = run.warehouse["responses"]
     valid = deliveries.where(F.col("fault").isNull())
-    stored, counted = (
-        with_keys(rows, valid, RESPONSE_KEY) for rows in (table.read(), run.read("deliveries").where("fault IS NULL"))
-    )
-    table.upsert(responses.merge_responses(stored, valid, counted), RESPONSE_KEY, replacing=valid)
+    keys = valid.select(*RESPONSE_KEY)
+    counted = run.warehouse["deliveries"].matching(keys).where("fault IS NULL")
+    table.upsert(responses.merge_responses(table.matching(keys), valid, counted), RESPONSE_KEY, replacing=keys)
 
 
 def mark_evaluated_calls(run: Run, deliveries: DataFrame) -> None:

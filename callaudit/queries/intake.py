@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callaudit.models.speech import Transcriber
 from callaudit.models.stand_ins import header_recognizer
 from callaudit.operators import inventory
-from callaudit.operators.archive import archivable_audio_ids, archive_states, plan_audio_archive_by_substring
+from callaudit.operators.archive import archivable_audio_ids, audio_states, plan_audio_archive_by_substring
 from callaudit.plans import archive, ingest
 from callaudit.queries.snapshot import new_run, tables
 
@@ -62,7 +62,7 @@ def archive_audio(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_audio_by_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the audio archive would take if a path only had to contain the id. Nothing moves."""
     files, scripts = tables(spark, data_dir, "landing_files", "scripts")
-    due = archivable_audio_ids(archive_states(scripts))
+    due = archivable_audio_ids(audio_states(scripts))
     plan = plan_audio_archive_by_substring(files.where("container = 'audio'"), due)
     return plan.select("account_name", "path", "audio_id", "n_matches", "has_stem_match")
 

@@ -11,6 +11,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callaudit.sources.folders import Folders
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 RECOMMENDED_SETTINGS = {
@@ -57,9 +59,14 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_scratch().name
 
 
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Folders(spark).make_temporary(shared)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which lasts until the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -70,9 +77,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: for wide rows whose readers each need a few columns."""
-    folder = scratch_folder(rows.sparkSession, "staged")
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet in a new folder: for rows whose readers each need a few columns."""
+    folder = folder or scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

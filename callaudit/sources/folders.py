@@ -24,6 +24,14 @@ class Folders:
         system, located = self._locate(folder)
         system.mkdirs(located)
 
+    def make_temporary(self, parent: str) -> str:
+        """Make a folder with a new name in `parent`. That folder alone is removed when the application ends."""
+        folder = f"{parent}/callaudit-{uuid.uuid4().hex}"
+        system, located = self._locate(folder)
+        system.mkdirs(located)
+        system.deleteOnExit(located)
+        return folder
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside `folder`; none if it is missing."""
         system, located = self._locate(folder)

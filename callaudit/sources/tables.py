@@ -9,32 +9,32 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callaudit.operators.keyed import replace_by_key, set_by_key, with_keys, without_keys
+from callaudit.operators.keyed import narrow_to, replace_by_key, set_by_key, with_keys, without_keys
 from callaudit.schemas import TABLES, Layout
 from callaudit.sources.folders import Folders
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Version:
     """What a table consists of after a write."""
 
     schema: dict
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: Sequence[str] = ()
     seed: str | None = None
-    replaced_in_seed: list[str] = field(default_factory=list)
+    replaced_in_seed: Sequence[str] = ()
     batch_no: int = -1
 
     @property
@@ -42,12 +42,22 @@ class Version:
         return f"{self.number + 1:010d}.json"
 
 
+class Portion(NamedTuple):
+    """Some of a table's folders, and some partitions of its seed; `None` is the whole seed."""
+
+    folders: Sequence[str] = ()
+    in_seed: Collection[str] | None = ()
+
+
+NOTHING = Portion()
+
+
 class Table:
     """One table under `folder`. A table that was never written reads as empty.
 
     `seed` names existing Parquet data that the table starts from. It is read where it lies and
     never changed. Arguments called `partitions` are values of the partition column; `None` means
-    the whole table.
+    the whole table. Keys are read more than once, so they should come from stored rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout, seed: str | None = None):
@@ -79,32 +89,54 @@ class Table:
         return version.number > 0 or version.seed is not None
 
     def has_files(self, partitions: Collection[str] | None = None) -> bool:
-        version = self.version()
-        return version.seed is not None or any(self._lies_in(folder, partitions) for folder in version.folders)
+        return bool(self._portion_in(partitions).folders or self.version().seed)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        version = self.version()
-        schema = StructType.fromJson(version.schema)
-        folders = [folder for folder in version.folders if self._lies_in(folder, partitions)]
-        parts = [self._scan(folders, schema)] if folders or not version.seed else []
-        if version.seed:
-            seed = self.spark.read.schema(schema).parquet(version.seed).selectExpr(*_quoted(schema))
-            if version.replaced_in_seed:
-                seed = seed.where(~F.col(self.partition).isin(version.replaced_in_seed))
-            if partitions is not None:
-                seed = seed.where(F.col(self.partition).isin(list(partitions)))
-            parts.append(seed)
-        return reduce(DataFrame.union, parts)
+        return self._read(self._portion_in(partitions))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match `keys` on all its columns. While the keys are few, no other row is shuffled."""
+        if not self.has_files():
+            return self.read()
+        return with_keys(narrow_to(self.read(), keys, keys.columns), keys, keys.columns)
+
+    def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Add rows without touching earlier files, and return them as stored."""
+        with self.writing(rows, batch_no=batch_no) as stored:
+            return stored
+
+    def append_new(self, rows: DataFrame, key: Sequence[str], within: Collection[str] | None = None) -> DataFrame:
+        """Append the rows whose key the partitions `within` lack, so that a retry adds nothing."""
+        return self.append(without_keys(rows, self.read(within), key) if self.has_files(within) else rows)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """Drop the rows of `partitions` and add `rows`, in one step. Returns them as stored."""
+        with self.writing(rows, self._portion_in(partitions)) as stored:
+            return stored
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
+        """Store `rows` in place of the rows with the keys of `replacing`, by default their own."""
+        keys = (rows if replacing is None else replacing).select(*key)
+        self.rewrite(keys, lambda stored: replace_by_key(stored, rows, keys))
+
+    def update(self, keys: DataFrame, values: Mapping[str, object]) -> None:
+        """Set `values` on the rows that match `keys` on all its columns."""
+        self.rewrite(keys, lambda stored: set_by_key(stored, keys, values))
+
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the folders that hold a row matching `keys` by `change` of their rows. No other is rewritten."""
+        touched = self._portion_holding(keys) if self.has_files() else NOTHING
+        with self.writing(change(self._read(touched)), touched):
+            pass
 
     @contextmanager
     def writing(
-        self, rows: DataFrame, replacing: Collection[str] | None = (), batch_no: int | None = None
+        self, rows: DataFrame, replacing: Portion = NOTHING, batch_no: int | None = None
     ) -> Iterator[DataFrame]:
         """Write `rows` and yield them as stored. They join the table when the block ends normally.
 
-        At that moment the partitions in `replacing` lose their earlier rows. Columns that the
-        table lacks are added to it, and read as null in older files.
+        Columns that the table lacks are added to it, and read as null in older files.
         """
         version = self.version()
         schema = StructType.fromJson(version.schema)
@@ -115,58 +147,52 @@ class Table:
         following = Version(
             schema=schema.jsonValue(),
             number=version.number + 1,
-            folders=[folder for folder in version.folders if not self._lies_in(folder, replacing)] + written,
-            seed=None if replacing is None else version.seed,
-            replaced_in_seed=sorted({*version.replaced_in_seed, *(replacing or ())}),
+            folders=[folder for folder in version.folders if folder not in replacing.folders] + written,
+            seed=None if replacing.in_seed is None else version.seed,
+            replaced_in_seed=sorted({*version.replaced_in_seed, *(replacing.in_seed or ())}),
             batch_no=version.batch_no if batch_no is None else batch_no,
         )
         self._files.create_text(f"{self.folder}/_versions", version.next_name, json.dumps(asdict(following)))
         self._version = following
 
-    def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
-        """Add rows without touching earlier files, and return them as stored."""
-        with self.writing(rows, batch_no=batch_no) as stored:
-            return stored
-
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """Drop the rows of `partitions` and add `rows`, in one step. Returns them as stored."""
-        with self.writing(rows, replacing=partitions) as stored:
-            return stored
-
-    def append_new(self, rows: DataFrame, key: Sequence[str], within: Collection[str] | None = None) -> DataFrame:
-        """Append the rows whose key the partitions `within` lack, so that a retry adds nothing."""
-        return self.append(without_keys(rows, self.read(within), key) if self.has_files() else rows)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
-        """Store `rows` in place of the rows with the keys of `replacing`, by default their own.
-
-        Only the partitions that hold such a key are rewritten. The keys are read more than once,
-        so they should come from stored or checkpointed rows.
-        """
-        keys = (rows if replacing is None else replacing).select(*key)
-        touched = self.partitions_holding(keys)
-        self.replace(rows if touched == [] else replace_by_key(self.read(touched), rows, keys), touched)
-
-    def update(self, keys: DataFrame, values: Mapping[str, object]) -> None:
-        """Set `values` on the rows that match `keys` on all its columns."""
-        touched = self.partitions_holding(keys)
-        if touched != []:
-            self.replace(set_by_key(self.read(touched), keys, values), touched)
-
-    def partitions_holding(self, keys: DataFrame) -> list[str] | None:
-        """The partitions in which rows may match `keys` on all its columns."""
-        if not self.has_files():
-            return []
-        if self.partition is None:
-            return None
-        located = keys if self.partition in keys.columns else with_keys(self.read(), keys, keys.columns)
-        return sorted(value for (value,) in located.select(self.partition).distinct().collect())
-
     def unused_folders(self) -> list[str]:
         """Loads that the table no longer reads, for a retention job to delete while no job runs."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
+        used = {_place(folder)[0] for folder in self.version().folders}
         loads = [name for name in self._files.names(self.folder) if name.startswith("load=")]
-        return [f"{self.folder}/{name}" for name in loads if name not in used]
+        return [f"{self.folder}/{name}" for name in loads if _place(name)[0] not in used]
+
+    def _portion_in(self, partitions: Collection[str] | None) -> Portion:
+        folders = self.version().folders
+        return Portion([name for name in folders if partitions is None or _place(name)[1] in partitions], partitions)
+
+    def _portion_holding(self, keys: DataFrame) -> Portion:
+        matches = with_keys(self._read(self._portion_in(None), "load"), keys, keys.columns)
+        places = set(matches.select("load", self.partition or F.lit(None).cast("string")).distinct().collect())
+        in_seed = [partition for load, partition in places if load is None]
+        folders = [folder for folder in self.version().folders if _place(folder) in places]
+        return Portion(folders, None if in_seed and not self.partition else in_seed)
+
+    def _read(self, portion: Portion, *extra: str) -> DataFrame:
+        version = self.version()
+        schema = StructType.fromJson(version.schema)
+        if version.seed is None:
+            return self._scan(portion.folders, schema, *extra)
+        seed = self.spark.read.schema(schema).parquet(version.seed)
+        if version.replaced_in_seed:
+            seed = seed.where(~F.col(self.partition).isin(version.replaced_in_seed))
+        if portion.in_seed is not None:
+            seed = seed.where(F.col(self.partition).isin(list(portion.in_seed)) if portion.in_seed else "false")
+        seed = seed.selectExpr(*_quoted(schema), *[f"CAST(NULL AS STRING) AS {name}" for name in extra])
+        return self._scan(portion.folders, schema, *extra).union(seed) if portion.folders else seed
+
+    def _scan(self, folders: Sequence[str], schema: StructType, *extra: str) -> DataFrame:
+        if not folders:
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        rows = reader.parquet(*[f"{self.folder}/{folder}" for folder in folders]).selectExpr(*_quoted(schema), *extra)
+        has_empty = any(folder.endswith(_EMPTY_PARTITION) for folder in folders)
+        return rows.fillna({self.partition: ""}) if has_empty else rows
 
     def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
         load = f"load=w{uuid.uuid4().hex}"
@@ -178,19 +204,11 @@ class Table:
         names = self._files.names(f"{self.folder}/{load}")
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.partition}=")]
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
-            return self.spark.range(0).where("false").selectExpr(*nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        rows = reader.parquet(*[f"{self.folder}/{folder}" for folder in folders]).selectExpr(*_quoted(schema))
-        has_empty = any(folder.endswith(_EMPTY_PARTITION) for folder in folders)
-        return rows.fillna({self.partition: ""}) if has_empty else rows
 
-    @staticmethod
-    def _lies_in(folder: str, partitions: Collection[str] | None) -> bool:
-        value = unquote(folder.rpartition("=")[2])
-        return partitions is None or ("" if value == _EMPTY_PARTITION else value) in partitions
+def _place(folder: str) -> tuple[str, str | None]:
+    """The load and the partition value that a folder's name stands for."""
+    load, *partition = (unquote(name.partition("=")[2]) for name in folder.split("/"))
+    return load, partition[0].replace(_EMPTY_PARTITION, "") if partition else None
 
 
 def _quoted(schema: StructType) -> list[str]:

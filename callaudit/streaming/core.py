@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callaudit.operators.keyed import greatest_per_key, with_keys
+from callaudit.operators.keyed import greatest_per_key
 from callaudit.schemas import TABLES, Layout
 from callaudit.sources.tables import Table
 
@@ -63,9 +63,7 @@ class LiveTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The settled rows, or only those that agree with `matching` on its columns, which are key columns."""
-        rows = self._table.read()
-        if matching is not None:
-            rows = with_keys(rows, matching, matching.columns)
+        rows = self._table.read() if matching is None else self._table.matching(matching)
         return self._settle(rows) if len(self._table.version().folders) > 1 else rows
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:

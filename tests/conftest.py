@@ -27,12 +27,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_TABLES", "built-1,sf0.01").split(","))
-def snapshot(request, spark, data_root, tmp_path_factory) -> Snapshot:
-    """The tables on which whole queries are compared, as listed in `TEST_TABLES`.
+def pytest_generate_tests(metafunc):
+    """Whole queries are compared on the tables in `TEST_TABLES`, or else in their module's `TABLES`."""
+    if "snapshot" in metafunc.fixturenames:
+        names = os.environ.get("TEST_TABLES", metafunc.module.TABLES).split(",")
+        metafunc.parametrize("snapshot", names, indirect=True, scope="session")
+
 
-    `built-<seed>` draws odd rows, `empty` has no rows, and any other name is a folder of sample tables.
-    """
+@pytest.fixture(scope="session")
+def snapshot(request, spark, data_root, tmp_path_factory) -> Snapshot:
+    """`built-<seed>` draws odd rows, `empty` has no rows, and any other name is a folder of sample tables."""
     kind, _, seed = request.param.partition("-")
     if kind not in ("built", "empty"):
         return Snapshot(data_root / request.param)

@@ -1,11 +1,9 @@
 """The main flow on a handful of made-up calls."""
 
-import threading
-
 import pytest
 
 from callaudit.models.stand_ins import keyword_evaluator
-from callaudit.plans.audit import audit_calls
+from callaudit.plans import audit
 from callaudit.plans.run import Run
 from callaudit.schemas import TABLES
 from callaudit.sources.folders import Folders
@@ -37,7 +35,7 @@ def unbroken(spark, tmp_path_factory):
         seen.extend(values(requests, "call_text"))
         return keyword_evaluator(requests)
 
-    return run, audit_calls(run, evaluator), seen
+    return run, audit.audit_calls(run, evaluator), seen
 
 
 def test_flags_follow_what_each_call_went_through(unbroken):
@@ -71,32 +69,48 @@ def test_a_stored_verdict_is_updated_in_place(unbroken):
 
 
 def test_failed_items_are_reported(unbroken):
-    _, audit, _ = unbroken
-    assert audit.has_failed and audit.failures == {"Transcript": 1, "PII transcript": 1}
+    _, outcome, _ = unbroken
+    assert outcome.has_failed and outcome.failures == {"Transcript": 1, "PII transcript": 1}
+
+
+# The stage, and the table whose write it does not get to finish.
+STOPS = [
+    ("ingest_transcripts", "scripts"),
+    ("archive_audio", "landing_files"),
+    ("archive_audio", "scripts"),
+    ("redact_pending_scripts", "scripts"),
+    ("archive_transcripts", "audit_log"),
+    ("record_evaluation", "redacted_calls"),
+]
 
 
 def test_a_run_that_is_stopped_in_every_stage_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch, unbroken):
     """Each stop falls after a write's files are on disk and before they join their table."""
-    stops = [("scripts", 1), ("landing_files", 1), ("scripts", 3), ("scripts", 4), ("redacted_calls", None)]
-    publish, lock = Folders.create_text, threading.Lock()
-    start = run_on(spark, tmp_path, **TABLES_AT_START).warehouse
-
-    def stop_or_publish(self, folder, name, text):
-        table, number = folder.split("/")[-2], int(name.removesuffix(".json"))
-        with lock:
-            if stops and stops[0] in [(table, number), (table, None if start["deliveries"].exists() else 0)]:
-                raise InterruptedError(stops.pop(0))
-        publish(self, folder, name, text)
+    start, publish = run_on(spark, tmp_path, **TABLES_AT_START).warehouse, Folders.create_text
 
     def restart():
         run = Run(Warehouse(spark, start.root, start.seed_folder), NOW)
-        audit_calls(run, keyword_evaluator)
+        audit.audit_calls(run, keyword_evaluator)
         return run
 
-    monkeypatch.setattr(Folders, "create_text", stop_or_publish)
-    while stops:
+    def stopping(stage, table):
+        def publish_or_stop(files, folder, *file):
+            if folder.endswith(f"/{table}/_versions"):
+                raise InterruptedError
+            publish(files, folder, *file)
+
+        def run_stage(*arguments):
+            monkeypatch.setattr(Folders, "create_text", publish_or_stop)
+            stage(*arguments)
+            pytest.fail(f"{stage.__name__} never wrote {table}")
+
+        return run_stage
+
+    for stage, table in STOPS:
+        monkeypatch.setattr(audit, stage, stopping(getattr(audit, stage), table))
         with pytest.raises(InterruptedError):
             restart()
+        monkeypatch.undo()
     finished = restart()
     for table in TABLES:
         assert_same_rows(finished.read(table), unbroken[0].read(table))

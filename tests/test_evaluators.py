@@ -45,16 +45,33 @@ def test_a_model_error_stays_with_its_call_and_only_that_request_is_sent_again(s
 
         return ModelEvaluator(lambda: answer)
 
-    run = run_on(spark, tmp_path, redacted_calls=[call("easy"), call("hard", agent_text="?")], **small_rubric())
+    tables = small_rubric()
+    tables["prompts"].append(prompt(3, ["thanks"], verification_type="customer"))
+    run = run_on(spark, tmp_path, redacted_calls=[call("easy"), call("hard", agent_text="?")], **tables)
     first = evaluate_pending_calls(run, model("?", "first"))
-    assert first.has_failed and values(first.responses, "script_id") == ["easy"]
+    assert first.has_failed and values(first.responses, "script_id") == ["easy", "easy"]
     assert values(run.read("audit_log"), "item_id", "details") == [("easy", None), ("hard", "valueerror: too hard")]
 
     assert not evaluate_pending_calls(run, model(None, "second")).has_failed
-    assert values(run.read("model_responses"), "script_id") == ["easy", "hard"]
+    assert values(run.read("model_responses"), "script_id") == ["easy", "easy", "hard", "hard"]
     stored = store_verdicts(run)
     assert values(stored.where("status = 'second'"), "script_id", "tag") == [("hard", "goodbye"), ("hard", "hello")]
-    assert stored.count() == 6 and values(run.read("redacted_calls"), "is_evaluated") == [True, True]
+    assert stored.count() == 8 and values(run.read("redacted_calls"), "is_evaluated") == [True, True]
+
+
+def test_a_stop_wastes_only_the_wave_that_it_falls_in(spark, tmp_path):
+    run, sent = run_on(spark, tmp_path, redacted_calls=[call(f"s{no}") for no in range(10)], **small_rubric()), []
+
+    def evaluator(wave):
+        sent.append(values(wave, "request_id"))
+        if len(sent) == 2:
+            raise InterruptedError
+        return keyword_evaluator(wave)
+
+    with pytest.raises(InterruptedError):
+        evaluate_pending_calls(run, evaluator, waves=2)
+    assert evaluate_pending_calls(run, evaluator).answers.count() == 20
+    assert sent[0] and sent[2] == sent[1] and values(run.read("answers"), "request_id") == sent[0] + sent[1]
 
 
 def test_a_hosted_model_is_retried_only_for_passing_faults(requests):

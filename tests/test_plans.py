@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from callaudit.operators.keyed import skew_join
+from callaudit.operators.keyed import narrow_to, skew_join
 from callaudit.queries.catalog import all_queries
 from callaudit.session import broadcast_if_small
 
@@ -53,6 +53,13 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of):
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(lookup, limit_bytes=10), "id"))
 
 
+def test_rows_are_narrowed_without_a_shuffle_and_only_while_the_keys_are_few(spark, plan_of):
+    rows, wanted = spark.range(1000), spark.range(10)
+    narrowed = narrow_to(rows, wanted, ["id"])
+    assert narrowed.count() == 10 and "hashpartitioning" not in plan_of(narrowed)
+    assert narrow_to(rows, wanted, ["id"], max_keys=9) is rows
+
+
 def test_a_hot_key_is_split_between_groupings_on_that_key(spark, configure, plan_of):
     configure({
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import regex
 
+from callaudit.operators.audit_log import COMPONENTS
 from callaudit.queries import sql
 from callaudit.queries.catalog import all_queries
 from callaudit.queries.snapshot import RUN_TIME
@@ -16,6 +17,7 @@ from tests.brute_force import audit, basics, privacy, prompts, responses
 from tests.brute_force.basics import current, fold
 from tests.helpers import assert_same_rows, grouped, rows_of, values
 
+TABLES = "built-1"
 SIDES = ("agent", "customer")
 
 
@@ -383,6 +385,20 @@ def test_mark_evaluated_calls(query, snapshot, calls, split):
     assert_same_rows(query("mark_evaluated_calls"), expected)
 
 
+def test_write_audit_log(query, snapshot):
+    result, stages = query("write_audit_log"), {name.lower(): no for no, name in enumerate(COMPONENTS, 1)}
+    assert len({row["log_id"] for row in result} - {None}) == len(result)
+    assert_same_rows(result, [
+        {
+            "account_id": basics.resolve(row["account_name"], snapshot["accounts"]),
+            "component_id": stages.get(row["component_name"].lower(), -1),
+            "item_id": row["item_id"], "file_name": row["file_name"], "status": row["status"],
+            "details": row["details"] and row["details"].lower().replace("'", ""), "created_at": row["logged_at"],
+        }
+        for row in basics.distinct(snapshot["step_outcomes"])
+    ], ignoring=["log_id"])
+
+
 def phone_numbers(text):
     return [
         regex.sub("[^0-9]", "", number)[-10:] for number in regex.findall(privacy.SHAPES["PHONE_NUMBER"], text or "")

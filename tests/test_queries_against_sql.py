@@ -4,6 +4,8 @@ from callaudit.queries import sql
 from callaudit.queries.catalog import all_queries
 from tests.helpers import assert_same_rows
 
+TABLES = "built-1,sf0.01"
+
 
 @pytest.mark.parametrize("name", sql.names())
 def test_query_returns_what_its_sql_states(spark, snapshot, name):

@@ -38,12 +38,13 @@ def test_partition_values_survive_unchanged(table, rows):
     assert [values(table.read([period]), "id") for _, _, period in odd] == [[1], [2], [3]]
 
 
-def test_upsert_moves_a_key_between_partitions_and_rewrites_no_other(table, rows):
+def test_upsert_moves_a_key_between_partitions_and_rewrites_only_the_folders_that_held_it(table, rows):
     table.append(rows((1, "old", "202401"), (1, "older", "202401"), (2, "kept", "202401"), (3, "far", "202301")))
-    untouched = table.read(["202301"]).inputFiles()
+    untouched = table.read(["202301"]).inputFiles() + table.append(rows((5, "later", "202401"))).inputFiles()
     table.upsert(rows((1, "new", "202402"), (4, "added", "202301")), ["id"])
     assert contents(table) == [
-        (1, "new", "202402"), (2, "kept", "202401"), (3, "far", "202301"), (4, "added", "202301")
+        (1, "new", "202402"), (2, "kept", "202401"), (3, "far", "202301"), (4, "added", "202301"),
+        (5, "later", "202401"),
     ]
     assert set(untouched) < set(table.read().inputFiles())
 
