@@ -31,10 +31,7 @@ def store_verdicts(run: Run, retry_quarantined: bool = False) -> DataFrame:
     rubric, `retry_quarantined` gives them another try.
     """
     deliveries, linked = split_responses(run, retry_quarantined)
-    periods = run.read("redacted_calls").groupBy("script_id").agg(F.min("period").alias("period"))
-    verdicts = skew_join(responses.winning_verdicts(linked), periods, ["script_id"], "left")
-    verdicts = verdicts.fillna({"period": run.period})
-
+    verdicts = with_call_period(run, responses.winning_verdicts(linked))
     calls = deliveries.groupBy("account_id", "script_id").agg(
         F.max(F.struct("received_at", "response_id", "problem"))["problem"].alias("problem")
     )
@@ -71,6 +68,12 @@ def split_responses(run: Run, retry_quarantined: bool = False) -> Split:
     return Split(deliveries.withColumn("is_split", F.col("problem").isNull()), linked)
 
 
+def with_call_period(run: Run, verdicts: DataFrame) -> DataFrame:
+    """A verdict is kept in its call's month, or in the run's if the call is unknown."""
+    periods = run.read("redacted_calls").groupBy("script_id").agg(F.min("period").alias("period"))
+    return skew_join(verdicts, periods, ["script_id"], "left").fillna({"period": run.period})
+
+
 def upsert_verdicts(run: Run, verdicts: DataFrame, calls: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert or update the `verdicts` of `calls`, and return them with their `change`."""
     table = run.warehouse["verdicts"]

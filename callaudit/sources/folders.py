@@ -16,6 +16,11 @@ class Folders:
         located = self._path(path)
         return located.getFileSystem(self._settings), located
 
+    def qualified(self, path: str) -> str:
+        """The path as Spark's file sources report it, with its scheme."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)

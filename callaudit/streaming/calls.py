@@ -19,7 +19,7 @@ from callaudit.operators.transcripts import is_transcript, new_transcripts, to_s
 from callaudit.schemas import CALL_COLUMNS, SCRIPT_COLUMNS, TABLES
 from callaudit.session import checkpoint
 from callaudit.sources.tables import Warehouse
-from callaudit.streaming.core import Source, StreamJob
+from callaudit.streaming.core import Source, StreamJob, TranscriptFolders
 
 
 class IngestStream(StreamJob):
@@ -28,7 +28,7 @@ class IngestStream(StreamJob):
     Of several files for a call the smallest path wins, whenever it arrives.
     """
 
-    def __init__(self, source: Source, folder: str, warehouse: Warehouse):
+    def __init__(self, source: Source | TranscriptFolders, folder: str, warehouse: Warehouse):
         super().__init__(source, folder)
         self.warehouse = warehouse
         self.scripts = self.table(

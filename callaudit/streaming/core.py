@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callaudit.operators.keyed import greatest_per_key
-from callaudit.schemas import TABLES, Layout
+from callaudit.schemas import FILE_KEY, TABLES, Layout
+from callaudit.sources.folders import Folders
 from callaudit.sources.tables import Table
 
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -25,12 +29,41 @@ class Source:
     options: Mapping[str, str] = field(default_factory=lambda: {"maxBytesPerTrigger": str(256 << 30)})
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(TABLES[self.table].columns).options(**self.options).parquet(self.path)
+        reader = self.spark.readStream.schema(TABLES[self.table].columns)
+        return reader.options(**_ANY_AGE).options(**self.options).parquet(self.path)
 
     def read_again(self, files: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(TABLES[self.table].columns).parquet(*files)
 
 
+@dataclass(frozen=True)
+class TranscriptFolders:
+    """Transcript files that arrive under `<root>/<account>/transcripts/`, as rows of `landing_files`.
+
+    Spark's file stream passes over empty files and names that start with `_` or `.`; the batch
+    ingestion still picks those up.
+    """
+
+    spark: SparkSession
+    root: str
+    max_files_per_batch: int = 1_000_000
+
+    def stream(self) -> DataFrame:
+        root = Folders(self.spark).qualified(self.root)
+        files = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=self.max_files_per_batch, **_ANY_AGE)
+            .load(f"{root}/*/transcripts")
+        )
+        segments = F.split(F.substr("path", F.lit(len(root) + 2)), "/", 3)
+        return files.select(
+            *[segments[at].alias(name) for at, name in enumerate(FILE_KEY)],
+            F.col("modificationTime").alias("modified_at"),
+            F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\uFEFF", "").alias("body"),
+        )
+
+
 class LiveTable:
     """A keyed table that micro-batches upsert into at the cost of their own size.
 
@@ -58,8 +91,11 @@ class LiveTable:
     def has_files(self) -> bool:
         return self._table.has_files()
 
+    def last_batch_no(self) -> int:
+        return self._table.version().batch_no
+
     def has_batch(self, batch_no: int) -> bool:
-        return self._table.version().batch_no >= batch_no
+        return self.last_batch_no() >= batch_no
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The settled rows, or only those that agree with `matching` on its columns, which are key columns."""
@@ -83,7 +119,7 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, source: Source, folder: str):
+    def __init__(self, source: Source | TranscriptFolders, folder: str):
         self.spark = source.spark
         self.source = source
         self.folder = folder
