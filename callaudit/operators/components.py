@@ -29,15 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = edges.select("a", "b", *[F.xxhash64(end, F.lit(step)) for end in ("a", "b")])
         proposals = ranked.mapInArrow(_propose, f"node {node_type}, rank bigint, component {node_type}")
         merges.append(checkpoint(least_per_key(proposals, ["node"], ["rank"]).drop("rank")))
-        for end in ("a", "b"):
-            edges = (
-                skew_join(edges, merges[-1].toDF(end, "merged"), [end])
-                .withColumn(end, F.col("merged"))
-                .drop("merged")
-            )
-        edges = checkpoint(
-            edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
-        )
+        edges = checkpoint(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
 
@@ -49,6 +41,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct edges that still link different nodes after the merge."""
+    for end in ("a", "b"):
+        edges = skew_join(edges, merge.toDF(end, f"new_{end}"), [end])
+    ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
+    return edges.where("new_a != new_b").select(*ends).distinct()
+
+
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = pa.concat_arrays(batch.columns[:2]).dictionary_encode()

@@ -94,7 +94,8 @@ def link_answers(answered: DataFrame, scenarios: DataFrame, tags: DataFrame) ->
     """One verdict per answer with a registered tag and each scenario of that account, side and tag."""
     rubric = fold_questions(scenarios).where(F.col("scenario_id").isNotNull())
     linked = distinct_keys(rubric, [*QUESTION, "scenario_id"]).join(registered_tags(tags), "tag")
-    answers = answered.select(
+    # Stored answers are tiny on disk but each becomes dozens of rows, so spread them out first.
+    answers = answered.hint("rebalance").select(
         "script_id", "account_id", "prompt_id", F.col("side").alias("verification_type"), "period",
         F.inline_outer("answers"),
     )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from callaudit.schemas import CALL_COLUMNS, SCRIPT_COLUMNS
 from callaudit.session import BROADCAST_LIMIT_BYTES
 
-MAX_BROADCAST_KEYS = BROADCAST_LIMIT_BYTES // 8
+# A row that holds one hash takes 16 bytes.
+MAX_BROADCAST_KEYS = BROADCAST_LIMIT_BYTES // 16
 
 
 def skew_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,11 +24,16 @@ def skew_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str =
     Adaptive execution splits a hot partition only if the join has shuffles of its own, which it
     loses next to a grouping on the same key. Joining on a hash of the key as well keeps them apart.
     """
-    key_hash = F.expr(f"hash(CAST(`{key[0]}` AS STRING))")
+    key_hash = _hash_as_text(key[:1])
     rows, others = (side.withColumn("_key_hash", key_hash) for side in (rows, others))
     return rows.join(others, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def _hash_as_text(key: Sequence[str]) -> Column:
+    """Equal for equal keys, also if one side has an int where the other has a bigint."""
+    return F.expr(f"xxhash64({', '.join(f'CAST(`{name}` AS STRING)' for name in key)})")
+
+
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(*key).distinct()
 
@@ -80,10 +86,11 @@ def narrow_to(rows: DataFrame, others: DataFrame, key: Sequence[str], max_keys:
     A run concerns few of the stored calls. The hashes of their keys are counted and then
     broadcast; beyond `max_keys` of them, all rows are kept instead.
     """
-    hashes = others.select(F.xxhash64(*key).alias("_wanted"))
+    key_hash = _hash_as_text(key)
+    hashes = others.select(key_hash.alias("_wanted"))
     if hashes.count() > max_keys:
         return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
 
 
 def flag_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: str) -> DataFrame:

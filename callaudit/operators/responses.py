@@ -118,17 +118,18 @@ def explode_answers(deliveries: DataFrame) -> DataFrame:
 
 def rubric_links(scenarios: DataFrame, prompts: DataFrame) -> DataFrame:
     """Per account and tag with a scenario, its `links`: the scenarios and the prompts that mention the tag."""
+    rubric = fold_questions(scenarios).where("scenario_id IS NOT NULL")
     texts = prompts.select(
         "prompt_id",
-        F.struct("account_id", fold("verification_type").alias("verification_type")).alias("prompt_side"),
-        fold("prompt_text").alias("prompt_text"),
-    ).where(F.col("prompt_side.verification_type").isNotNull())
-    mentions = (F.struct("account_id", "verification_type") == F.col("prompt_side")) & F.contains("prompt_text", "tag")
-    link = F.when(F.col("prompt_id").isNotNull(), F.struct("scenario_id", "prompt_id", "verification_type"))
-    rubric = fold_questions(scenarios).where(F.col("scenario_id").isNotNull())
-    return broadcast_if_small(
-        rubric.join(texts, mentions, "left").groupBy("account_id", "tag").agg(F.collect_set(link).alias("links"))
+        F.col("account_id").alias("owner"),
+        fold("verification_type").alias("side"),
+        fold("prompt_text").alias("text"),
+    )
+    mentions = rubric.join(
+        texts, F.expr("account_id = owner AND verification_type = side AND contains(text, tag)"), "left"
     )
+    link = F.when(F.col("prompt_id").isNotNull(), F.struct("scenario_id", "prompt_id", "verification_type"))
+    return broadcast_if_small(mentions.groupBy("account_id", "tag").agg(F.collect_set(link).alias("links")))
 
 
 def link_responses(decoded: DataFrame, tags: DataFrame, links: DataFrame) -> DataFrame:
@@ -147,8 +148,12 @@ def link_responses(decoded: DataFrame, tags: DataFrame, links: DataFrame) -> Dat
         .when(F.col("links").isNull(), "no_scenario")
         .when(F.array_size("links") == 0, "no_prompt")
     )
-    linked = skew_join(skew_join(answers, registered_tags(tags), ["tag"], "left"), links, ["account_id", "tag"], "left")
-    return linked.withColumn("links", named).withColumn("reason", reason)
+    return (
+        skew_join(answers, registered_tags(tags), ["tag"], "left")
+        .transform(skew_join, links, ["account_id", "tag"], "left")
+        .withColumn("links", named)
+        .withColumn("reason", reason)
+    )
 
 
 def rejects(linked: DataFrame) -> DataFrame:

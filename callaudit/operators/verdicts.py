@@ -14,6 +14,7 @@ from callaudit.operators.keyed import current_calls, flag_keys, greatest_per_key
 from callaudit.operators.prompts import QUESTION, asked_questions
 from callaudit.operators.rubric import fold_questions
 from callaudit.schemas import SIDES
+from callaudit.session import broadcast_if_small
 
 # How many verdicts a completely audited call has.
 COMPLETE_AUDIT = 45
@@ -37,7 +38,7 @@ def is_passed() -> Column:
 def classify_changes(new: DataFrame, stored: DataFrame, key: Sequence[str], run_time: Column) -> DataFrame:
     """Add to each new verdict its `change`, and the time at which its key was first stored."""
     held = fold_questions(stored).groupBy(*key).agg(F.min("created_at").alias("created_at"))
-    return new.join(held, list(key), "left").withColumns({
+    return new.join(broadcast_if_small(held), list(key), "left").withColumns({
         "change": F.when(F.col("created_at").isNull(), "inserted").otherwise("updated"),
         "created_at": F.coalesce("created_at", run_time),
     })
@@ -48,7 +49,8 @@ def merge_verdicts(stored: DataFrame, changes: DataFrame, key: Sequence[str], ru
     stamped = changes.withColumns({"is_enabled": F.lit(True), "updated_at": run_time})
     answer = ("status", "summary", "is_enabled", "updated_at")
     updates = stamped.where("change = 'updated'").select(F.struct(*key, *answer).alias("new"))
-    matches = [(fold(name) if name in QUESTION[1:] else F.col(name)) == F.col(f"new.{name}") for name in key]
+    folded = {name: fold(name) for name in ("verification_type", "tag")}
+    matches = [folded.get(name, F.col(name)) == F.col(f"new.{name}") for name in key]
     updated = stored.join(updates, matches, "left").withColumns({n: F.coalesce(f"new.{n}", n) for n in answer})
     inserted = stamped.where("change = 'inserted'").withColumn("verdict_id", stable_id(*key))
     known = [name for name in stored.columns if name in inserted.columns]

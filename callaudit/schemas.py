@@ -63,7 +63,7 @@ TABLES = {
         content binary""", "container"),
     "archived_files": Layout("""
         path string, container string, account_name string, modified_at timestamp, destination string,
-        n_bytes bigint, body string, content binary""", "container"),
+        n_bytes bigint, digest bigint, body string, content binary""", "container"),
     "transcriptions": Layout("""
         account_name string, path string, status string, n_channels int, transcript_path string, body string,
         transcribed_at timestamp"""),

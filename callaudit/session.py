@@ -15,6 +15,9 @@ from callaudit.sources.folders import Folders
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# Small row groups let the readers of staged rows divide them evenly.
+_STAGED_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -80,7 +83,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet in a new folder: for rows whose readers each need a few columns."""
     folder = folder or scratch_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
+    rows.write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

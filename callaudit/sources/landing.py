@@ -100,24 +100,32 @@ class PackedFiles(FileStore):
             raise FileNotFoundError(f"There is no archive location at {self.warehouse.root}")
 
     def _transfer(self, container: str, moves: DataFrame) -> DataFrame:
-        waiting = self.waiting(container)
-        free = without_keys(moves.select(*FILE_KEY, "destination"), self.archive.read([container]), DESTINATION_KEY)
-        sources = skew_join(waiting, free, FILE_KEY).dropDuplicates(list(FILE_KEY))
-        self.archive.append(sources.withColumn("n_bytes", file_size()))
-
-        originals = waiting.select(*FILE_KEY, _fingerprint().alias("original")).distinct()
-        copies = self.archive.read([container]).select(*DESTINATION_KEY, _fingerprint().alias("copy"))
-        problem = F.when(F.col("copy").isNull(), BAD_COPY).when(F.col("copy") != F.col("original"), TAKEN_DESTINATION)
-        outcomes = checkpoint(
-            moves.join(originals, list(FILE_KEY))
-            .join(copies, list(DESTINATION_KEY), "left")
-            .select(
-                *moves.columns, F.when(problem.isNull(), F.col("copy.size")).alias("n_bytes"), problem.alias("problem")
+        """Copies join the archive only once verified, so earlier ones are compared by their stored digest."""
+        waiting = self.waiting(container).withColumns(_fingerprint())
+        earlier = self.archive.read([container])
+        free = without_keys(moves.select(*FILE_KEY, "destination"), earlier, DESTINATION_KEY)
+        with self.archive.writing(skew_join(waiting, free, FILE_KEY).dropDuplicates(list(FILE_KEY))) as written:
+            copies = written.withColumns({**_fingerprint(), "mismatch": F.lit(BAD_COPY)}).unionByName(
+                earlier.withColumn("mismatch", F.lit(TAKEN_DESTINATION))
             )
-        )
-        self.landing.replace(waiting.join(outcomes.where("problem IS NULL"), list(FILE_KEY), "left_anti"), [container])
+            outcomes = checkpoint(_compare(moves, waiting, copies))
+            if not outcomes.where(F.col("problem") == BAD_COPY).isEmpty():
+                raise OSError(f"{BAD_COPY} in {self.archive.folder}")
+        left = self.waiting(container).join(outcomes.where("problem IS NULL"), list(FILE_KEY), "left_anti")
+        self.landing.replace(left, [container])
         return outcomes
 
 
-def _fingerprint() -> Column:
-    return F.struct(F.xxhash64("path", "body", "content").alias("digest"), file_size().alias("size"))
+def _fingerprint() -> dict[str, Column]:
+    return {"digest": F.xxhash64("path", "body", "content"), "n_bytes": file_size()}
+
+
+def _compare(moves: DataFrame, originals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add to each move the size of the file at its destination, or its `mismatch` if that is not the original."""
+    is_equal = F.col("digest").eqNullSafe(F.col("original"))
+    return (
+        moves.join(originals.select(*FILE_KEY, F.col("digest").alias("original")).distinct(), list(FILE_KEY))
+        .join(copies.select(*DESTINATION_KEY, "digest", "n_bytes", "mismatch"), list(DESTINATION_KEY), "left")
+        .withColumn("problem", F.when(~is_equal, F.coalesce("mismatch", F.lit(BAD_COPY))))
+        .select(*moves.columns, F.when(is_equal, F.col("n_bytes")).alias("n_bytes"), "problem")
+    )

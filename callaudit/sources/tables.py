@@ -156,10 +156,11 @@ class Table:
         self._version = following
 
     def unused_folders(self) -> list[str]:
-        """Loads that the table no longer reads, for a retention job to delete while no job runs."""
-        used = {_place(folder)[0] for folder in self.version().folders}
+        """Folders that the table no longer reads, for a retention job to delete while no job runs."""
+        used = set(self.version().folders)
         loads = [name for name in self._files.names(self.folder) if name.startswith("load=")]
-        return [f"{self.folder}/{name}" for name in loads if _place(name)[0] not in used]
+        folders = [name for load in loads for name in self._folders_of(load) or [load]]
+        return [f"{self.folder}/{name}" for name in folders if name not in used]
 
     def _portion_in(self, partitions: Collection[str] | None) -> Portion:
         folders = self.version().folders
@@ -197,10 +198,12 @@ class Table:
     def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
         load = f"load=w{uuid.uuid4().hex}"
         writer = rows.to(StructType([schema[name] for name in rows.columns]).toNullable()).write
+        writer.parquet(f"{self.folder}/{load}", partitionBy=self.partition)
+        return self._folders_of(load)
+
+    def _folders_of(self, load: str) -> list[str]:
         if self.partition is None:
-            writer.parquet(f"{self.folder}/{load}")
             return [load]
-        writer.partitionBy(self.partition).parquet(f"{self.folder}/{load}")
         names = self._files.names(f"{self.folder}/{load}")
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.partition}=")]
 

@@ -5,6 +5,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from callaudit.models.speech import Transcriber
 from callaudit.models.stand_ins import header_recognizer
@@ -76,6 +77,14 @@ def test_a_recording_never_overwrites_a_different_one_in_the_archive(spark, tmp_
     assert archive.archive_audio(later(run)).count() == 0
 
 
+def test_a_recording_stays_if_its_copy_is_damaged(spark, tmp_path, monkeypatch):
+    run, write = run_on(spark, tmp_path, landing_files=[recording("7.wav")], scripts=[script()]), Table.writing
+    monkeypatch.setattr(Table, "writing", lambda table, rows: write(table, rows.withColumn("content", F.lit(b"cut"))))
+    with pytest.raises(OSError, match="differs"):
+        archive.archive_audio(run)
+    assert values(run.read("landing_files"), "content") == [WAV] and run.read("archived_files").count() == 0
+
+
 def test_archiving_audio_needs_its_locations(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         archive.archive_audio(run_on(spark, tmp_path, scripts=[script()]))

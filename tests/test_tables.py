@@ -77,11 +77,12 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(table, rows):
 
 
 def test_replaced_rows_stay_on_disk_for_earlier_readers(table, rows):
-    table.append(rows((1, "a", "202401")))
+    table.append(rows((1, "a", "202401"), (3, "c", "202402")))
     earlier = table.read()
-    table.replace(rows((2, "b", "202401")))
-    assert values(earlier, "id") == [1] and contents(table) == [(2, "b", "202401")]
-    assert all(Path(folder).exists() for folder in table.unused_folders())
+    table.replace(rows((2, "b", "202401")), ["202401"])
+    assert values(earlier, "id") == [1, 3] and contents(table) == [(2, "b", "202401"), (3, "c", "202402")]
+    [unused] = map(Path, table.unused_folders())
+    assert unused.exists() and unused.name == "period=202401"
 
 
 def test_the_slower_of_two_writers_fails(spark, table, rows):
