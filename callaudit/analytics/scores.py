@@ -19,6 +19,7 @@ _SCENARIO = ("account_id", "scenario_id")
 
 
 def outcome_counts() -> list[Column]:
+    """The aggregates `n_passed` and `n_failed` over `is_passed`."""
     return [F.count_if("is_passed").alias("n_passed"), F.count_if(~F.col("is_passed")).alias("n_failed")]
 
 

@@ -152,5 +152,6 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     return options.action(options) or 0

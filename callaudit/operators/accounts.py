@@ -40,10 +40,12 @@ def text_parameter(key: str) -> Column:
 
 
 def number_parameter(key: str) -> Column:
+    """A parameter that is a string of up to nine digits, as a number; else null."""
     return F.regexp_extract(text_parameter(key), r"\A[0-9]{1,9}\z", 0).try_cast("int")
 
 
 def list_parameter(key: str) -> Column:
+    """A comma-separated parameter as a list, its items unchanged."""
     return F.split(text_parameter(key), ",")
 
 

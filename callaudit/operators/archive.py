@@ -19,6 +19,7 @@ _EVERY_UUID = r"(?=([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}
 
 
 def with_account_key(rows: DataFrame) -> DataFrame:
+    """Add `account`, the form in which account names compare."""
     return rows.withColumn("account", F.lower("account_name"))
 
 

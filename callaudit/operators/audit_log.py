@@ -61,4 +61,5 @@ def to_log_rows(outcomes: DataFrame) -> DataFrame:
 
 
 def plain_details(details: Column | str) -> Column:
+    """Details as the log keeps them: in lower case and without apostrophes."""
     return F.replace(F.lower(details), F.lit("'"))

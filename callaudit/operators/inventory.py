@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.text import file_extension, file_stem
 from callaudit.functions.times import utc_date
+from callaudit.operators.keyed import skew_join
 from callaudit.operators.ordering import number_within
 from callaudit.operators.transcripts import classify_transcripts, derive_script_id, is_transcript, split_channels
 from callaudit.schemas import FILE_KEY
@@ -69,12 +70,11 @@ def redelivered_recordings(scripts: DataFrame) -> DataFrame:
     deliveries = scripts.groupBy(F.lower("account_name").alias("account_name"), "audio_id", "script_id").agg(
         F.min("created_at").alias("first_created_at")
     )
-    numbered = number_within(
-        deliveries, _RECORDING, order, "delivery_no",
-        F.min(F.struct(*order))["script_id"].alias("original_script_id"),
-        F.count("*").alias("n_deliveries"),
+    recordings = deliveries.groupBy(*_RECORDING).agg(
+        F.min(F.struct(*order))["script_id"].alias("original_script_id"), F.count("*").alias("n_deliveries")
     )
-    return numbered.where("n_deliveries > 1").select(
+    repeated = skew_join(deliveries, recordings.where("n_deliveries > 1"), _RECORDING)
+    return number_within(repeated, _RECORDING, order, "delivery_no").select(
         *_RECORDING, "script_id", "first_created_at", F.col("delivery_no").cast("int"), "original_script_id",
         "n_deliveries",
     )

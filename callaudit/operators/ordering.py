@@ -7,6 +7,7 @@ the cuts. The ranges are stored first, so a lost executor cannot move a cut.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -26,7 +27,8 @@ def with_serial(rows: DataFrame, order: Sequence[Column | str], name: str, after
     ranges = checkpoint(rows.orderBy(*order).withColumns(place))
     sizes = dict(ranges.groupBy("_range").count().collect())
     firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1))
-    return ranges.withColumn(name, F.col(name) + F.get(F.lit(firsts), "_range")).drop("_range")
+    first_of_range = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<bigint>"), "_range")
+    return ranges.withColumn(name, F.col(name) + first_of_range).drop("_range")
 
 
 def number_within(

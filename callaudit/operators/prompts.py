@@ -36,6 +36,7 @@ def prompt_questions(text: Column) -> Column:
 
 
 def enabled_prompts(prompts: DataFrame) -> DataFrame:
+    """The enabled prompts with their verification type folded."""
     return prompts.where("is_enabled").withColumn("verification_type", fold("verification_type"))
 
 
@@ -57,6 +58,7 @@ def _type_as_written() -> Column:
 
 
 def prompt_archive_path(day: str) -> Column:
+    """Where an accepted prompt file goes: `<type>_prompts_archive/<day>/<file name>`."""
     return F.concat(_type_as_written(), F.lit(f"_prompts_archive/{day}/"), file_name("path"))
 
 

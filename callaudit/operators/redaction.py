@@ -124,6 +124,7 @@ def pending_redaction(scripts: DataFrame) -> DataFrame:
 
 
 def side_name(index: Column | str) -> Column:
+    """The side that a position in `TEXT_COLUMNS` stands for."""
     return F.get(F.lit(list(SIDES)), index)
 
 

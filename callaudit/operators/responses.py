@@ -27,6 +27,7 @@ _PLAIN_RESULT = rf'\A(?:\{{"{_STATUS_KEY}": ?"{_PLAIN_VALUE}("), ?"{_SUMMARY_KEY
 
 
 def distinct_deliveries(model_responses: DataFrame) -> DataFrame:
+    """One row per response id; rows that share one are copies."""
     return greatest_per_key(model_responses, ["response_id"], [])
 
 
@@ -157,6 +158,7 @@ def link_responses(decoded: DataFrame, tags: DataFrame, links: DataFrame) -> Dat
 
 
 def rejects(linked: DataFrame) -> DataFrame:
+    """The responses and tags among `link_responses` that give no verdict."""
     return linked.where(F.col("reason").isNotNull()).select("response_id", "tag", "script_id", "reason")
 
 

@@ -67,9 +67,9 @@ def record_evaluation(run: Run, evaluation: Evaluation) -> DataFrame:
 
 def failures_by_stage(run: Run) -> dict[str, int]:
     """Count the items that failed at this run time, also before a restart, and never succeeded."""
-    logged = run.served(run.warehouse.read("audit_log", [run.period]))
+    logged = run.served(run.read("audit_log"))
     items = (
-        logged.where((F.col("created_at") == run.now) & (F.col("component_id") != UNKNOWN_COMPONENT))
+        logged.where(run.is_own_log_row() & (F.col("component_id") != UNKNOWN_COMPONENT))
         .groupBy("component_id", "account_id", "item_id", "file_name")
         .agg(F.bool_and(F.col("status") == FAILED).alias("has_failed"))
     )

@@ -31,6 +31,7 @@ class Evaluation(NamedTuple):
 
 
 def pending_requests(run: Run) -> DataFrame:
+    """The requests for all of the run's calls that await evaluation."""
     return build_requests(run.served(pending_evaluation(run.read("redacted_calls"))), run.read("prompts"))
 
 
@@ -47,15 +48,15 @@ def evaluate_pending_calls(run: Run, evaluator: Evaluator, waves: int = 1) -> Ev
     calls = answers.groupBy("account_id", "script_id").agg(F.min("error").alias("error"))
     failed = answers.where("error IS NOT NULL")
 
-    delivered = run.warehouse["model_responses"]
+    delivered, is_of_this_run = run.warehouse["model_responses"], F.col("received_at") == run.now
     responses = assemble_responses(without_keys(answers, failed, ["script_id"]), run.now)
     *_, n_failed = run.together(
-        lambda: delivered.append_new(responses, ["response_id"]),
+        lambda: delivered.append_new(responses, ["response_id"], among=is_of_this_run),
         lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "error")),
         distinct_keys(failed, ["script_id"]).count,
     )
-    of_this_run = delivered.read().where(F.col("received_at") == run.now)
-    return Evaluation(answers, with_keys(of_this_run, answers, ["account_id", "script_id"]), n_failed)
+    stored = with_keys(delivered.read().where(is_of_this_run), answers, ["account_id", "script_id"])
+    return Evaluation(answers, stored, n_failed)
 
 
 def _stored_answers(run: Run, requests: DataFrame, evaluator: Evaluator, waves: int) -> DataFrame:

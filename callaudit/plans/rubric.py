@@ -48,6 +48,7 @@ def waiting_prompt_files(run: Run) -> DataFrame:
 
 
 def check_prompt_files(run: Run, files: DataFrame, max_words: int = MAX_PROMPT_WORDS) -> DataFrame:
+    """Run every check that concerns a prompt file on its own."""
     tagged = prompts.extract_prompt_tags(files, run.read("accounts"), max_words)
     return checkpoint(
         prompts.check_prompt_tags(tagged, run.read("evaluation_tags"), run.read("scenarios"), run.read("prompts"))

@@ -102,4 +102,7 @@ class Run:
 
     def log(self, outcomes: DataFrame) -> None:
         """Append outcomes to the audit log. A restart with the same run time logs none twice."""
-        self.warehouse["audit_log"].append_new(to_log_rows(outcomes), ["log_id"], within=[self.period])
+        self.warehouse["audit_log"].append_new(to_log_rows(outcomes), ["log_id"], among=self.is_own_log_row())
+
+    def is_own_log_row(self) -> Column:
+        return (F.col("period") == self.period) & (F.col("created_at") == self.now)

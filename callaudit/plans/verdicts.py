@@ -108,6 +108,7 @@ def mark_evaluated_calls(run: Run, deliveries: DataFrame) -> None:
 
 
 def set_evaluated(run: Run, calls: DataFrame) -> None:
+    """Store the evaluated flag on the calls with these script ids."""
     run.warehouse["redacted_calls"].update(checkpoint(calls.select("script_id")), {"is_evaluated": True})
 
 

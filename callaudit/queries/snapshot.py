@@ -16,10 +16,12 @@ LAST_MONTH_START = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """The named tables of the snapshot, in that order."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def new_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
+    """A warehouse in the scratch folder that starts from the snapshot, or empty."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), seed_folder=data_dir).create()
 
 

@@ -12,10 +12,12 @@ _SHARED = "current_rows"
 
 
 def names() -> list[str]:
+    """The queries that have SQL."""
     found = [file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql")]
     return sorted(name for name in found if name != _SHARED)
 
 
 def statement(name: str) -> str:
+    """A query's SQL, complete with the shared expressions."""
     shared, query = ((files(__name__) / f"{file}.sql").read_text(encoding="utf-8") for file in (_SHARED, name))
     return f"{shared}SELECT * FROM (\n{query})"

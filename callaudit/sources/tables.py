@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,9 +106,9 @@ class Table:
         with self.writing(rows, batch_no=batch_no) as stored:
             return stored
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], within: Collection[str] | None = None) -> DataFrame:
-        """Append the rows whose key the partitions `within` lack, so that a retry adds nothing."""
-        return self.append(without_keys(rows, self.read(within), key) if self.has_files(within) else rows)
+    def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | str = "true") -> DataFrame:
+        """Append the rows whose key is not stored, so that a retry adds nothing. `among` limits the search."""
+        return self.append(without_keys(rows, self.read().where(among), key) if self.has_files() else rows)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """Drop the rows of `partitions` and add `rows`, in one step. Returns them as stored."""

@@ -68,8 +68,9 @@ class LiveTable:
     """A keyed table that micro-batches upsert into at the cost of their own size.
 
     Each batch appends at most one row per key, and reading lets `settle` pick one row per key: by
-    default that of the latest batch. A batch that is delivered again is ignored. Every
-    `compact_every` batches the table is rewritten in its settled form.
+    default that of the latest batch. A key whose row is not `live` counts as deleted. A batch that
+    is delivered again is ignored. Every `compact_every` batches the table is rewritten in its
+    settled form.
     """
 
     def __init__(
@@ -80,12 +81,14 @@ class LiveTable:
         key: Sequence[str],
         order: Sequence[str] = ("batch_no",),
         settle: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = greatest_per_key,
+        live: str = "true",
         compact_every: int = 100,
     ):
         self._table = Table(spark, folder, Layout(f"{columns}, batch_no bigint"))
         self.columns = self._table.columns[:-1]
         self.key = key
         self.compact_every = compact_every
+        self._live = live
         self._settle = lambda rows: settle(rows, key, order)
 
     def has_files(self) -> bool:
@@ -100,7 +103,8 @@ class LiveTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The settled rows, or only those that agree with `matching` on its columns, which are key columns."""
         rows = self._table.read() if matching is None else self._table.matching(matching)
-        return self._settle(rows) if len(self._table.version().folders) > 1 else rows
+        has_several_loads = len(self._table.version().folders) > 1
+        return (self._settle(rows) if has_several_loads else rows).where(self._live)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the batch's rows unless that was done before, and return them as stored."""

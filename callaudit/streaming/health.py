@@ -130,6 +130,7 @@ class OpenFailureStream(StreamJob):
             "items",
             f"{_ITEM_COLUMNS}, n_failures bigint, first_failed_at timestamp, last_failed_at timestamp, details string",
             ITEM,
+            live="n_failures > 0",
         )
 
     def stream(self) -> DataFrame:
@@ -154,7 +155,7 @@ class OpenFailureStream(StreamJob):
         self.items.upsert(items, batch_no)
 
     def result(self) -> DataFrame:
-        return self.items.read().where("n_failures > 0").select(*self.items.columns)
+        return self.items.read().select(*self.items.columns)
 
 
 class TranscriptionDelayStream(StreamJob):

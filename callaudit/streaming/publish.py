@@ -23,6 +23,7 @@ _CALL_VERSION = ("script_id", "batch_no")
 
 
 def publish_scripts(run: Run, stream: IngestStream) -> None:
+    """Append the stream's scripts that the warehouse does not hold."""
     run.warehouse["scripts"].append_new(stream.result(), ["script_id"])
 
 

@@ -217,8 +217,10 @@ class OddTables:
         return self.pick(*[self.written(pairs)] * 6, "{" + self.written(pairs) + "}", "prose", "{}", '"a": len("x")')
 
     def payload(self):
+        def value():
+            return json.dumps(self.pick(*self.STATUSES, "\xa0ok\n", self.text(), "12", None, 12))
+
         def result():
-            value = lambda: json.dumps(self.pick(*self.STATUSES, "\xa0ok\n", self.text(), "12", None, 12))
             keys = self.pick(
                 ["Status", "Summary"], ["status", "Final Status"], ["Summary Status", "summary"],
                 ["status", "statussummary"], [],
@@ -295,9 +297,11 @@ class OddTables:
         )
 
     def response(self):
-        number = lambda: self.pick(
-            *["1", "2", "3", '"1"', "''", '"02"'] * 5, "null", "1.0", '"-1"', "-1", "true", '" 1"', "9" * 20
-        )
+        def number():
+            return self.pick(
+                *["1", "2", "3", '"1"', "''", '"02"'] * 5, "null", "1.0", '"-1"', "-1", "true", '" 1"', "9" * 20
+            )
+
         ids = "{" + self.written([("agent_prompts_id", number()), ("customer_prompts_id", number())]) + "}"
         return response(
             f"{self.random.getrandbits(64):x}", account_name=self.account_name(),
@@ -317,7 +321,9 @@ class OddTables:
         }
 
     def upload(self, row_no):
-        cell = lambda: self.pick("true", " Y ", "0", "F", "", " ", None, "no", "yes", "maybe")
+        def cell():
+            return self.pick("true", " Y ", "0", "F", "", " ", None, "no", "yes", "maybe")
+
         return {
             "upload_file": self.pick("a.csv", "b.csv"), "row_no": row_no,
             "account_id": self.pick(self.account_id(), None),

@@ -1,5 +1,6 @@
 """The damaged JSON here is made up for the tests."""
 
+import json
 import random
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions import json_objects as js
 from tests.brute_force.basics import lenient_object, strict_object
-from tests.helpers import rows_of
+from tests.helpers import rows_of, values
 from tests.made_up import OddTables
 
 WELL_FORMED = [
@@ -34,3 +35,10 @@ def test_objects_are_read_as_by_pythons_parser(spark, lenient, parse):
         parsed = parse(row["text"])
         expected = parsed and [[key, value if isinstance(value, str) else None] for key, value in parsed]
         assert row["entries"] == expected, row["text"]
+
+
+def test_very_long_strings_with_many_escapes_are_read_whole(spark):
+    value = '"😀\\' * 200_000
+    texts = [(json.dumps({"a": value}),), (json.dumps({"a": value})[:-5],)]
+    read = spark.createDataFrame(texts, "text string").select(js.string_field("text", "a").alias("value"))
+    assert values(read, "value") == [None, value]
