@@ -96,7 +96,9 @@ def test_a_hosted_model_is_retried_only_for_passing_faults(requests):
     ]
 
 
-def test_all_tasks_together_keep_to_the_rate_limit(requests, tmp_path):
+@pytest.mark.parametrize("limits", [(1200, None), (1e6, 1200 * 30)])
+def test_all_tasks_together_keep_to_the_rate_limit(requests, tmp_path, limits):
+    """A message has over 30 words, so either limit allows at most 20 requests a second."""
     log = str(tmp_path / "times")
 
     def connect():
@@ -107,7 +109,7 @@ def test_all_tasks_together_keep_to_the_rate_limit(requests, tmp_path):
 
         return client
 
-    evaluator = HostedEvaluator(connect, requests_per_minute=1200, connections=4)
+    evaluator = HostedEvaluator(connect, *limits, connections=4)
     assert outcomes(evaluator(requests(["hello"] * 40))) == [["Yes"]] * 40
     times = sorted(map(float, Path(log).read_text().split()))
     assert len(times) == 40 and max(sum(start <= other < start + 1 for other in times) for start in times) <= 20 + 4

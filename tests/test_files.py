@@ -12,7 +12,7 @@ from callaudit.schemas import SCENARIO_COLUMNS
 from callaudit.sources.file_tree import FileTree
 from callaudit.sources.sheets import read_rubric_sheets
 from tests.helpers import values
-from tests.made_up import BATCH, NOW, WAV, document, frame, landed, run_on, script, write_files
+from tests.made_up import BATCH, NOW, WAV, document, frame, landed, run_on, scenario, script, write_files, write_tables
 
 
 def read_files(root):
@@ -78,3 +78,14 @@ def test_sheets_keep_their_cells_and_row_order(spark, tmp_path, file_format):
                 writer.writerows(rows)
     read = values(read_rubric_sheets(spark, str(tmp_path), file_format), "tag", "row_no", "scenario_id", "question")
     assert read == [(name, no, "7", question) for name in "ab" for no, question in enumerate(questions, 1)]
+
+
+def test_typed_parquet_sheets_are_read_as_text(spark, tmp_path):
+    sheets = read_rubric_sheets(spark, write_tables(tmp_path, scenarios=[scenario()]), "parquet")
+    assert values(sheets, "row_no", "scenario_id", "is_enabled") == [(1, "1", "true")]
+
+
+def test_a_sheet_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "askew.csv").write_text(",".join(reversed(SCENARIO_COLUMNS)) + "\n1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_rubric_sheets(spark, str(tmp_path))

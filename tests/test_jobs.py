@@ -40,6 +40,12 @@ def test_a_second_ingestion_adds_nothing(spark, tmp_path):
     assert_same_rows(run.read("scripts"), [stored, *rows_of(added)])
 
 
+def test_the_phrases_may_lie_under_another_key(spark, tmp_path):
+    body = document("Hi.").replace("combinedRecognizedPhrases", "all phrases")
+    run = run_on(spark, tmp_path, landing_files=[landed(f"{BATCH}/7.wav.json", body)])
+    assert values(ingest.ingest_transcripts(run, phrases_key="all phrases"), "customer_text") == ["Hi."]
+
+
 def test_a_run_serves_only_the_named_accounts(spark, tmp_path):
     files = [landed(f"{BATCH}/7.wav.json", document(), account_name=name) for name in ("ACME", "other")]
     run = run_on(spark, tmp_path, landing_files=files, accounts=[account(), account("B", "other")])
@@ -85,6 +91,12 @@ def test_a_recording_stays_if_its_copy_is_damaged(spark, tmp_path, monkeypatch):
     assert values(run.read("landing_files"), "content") == [WAV] and run.read("archived_files").count() == 0
 
 
+def test_recordings_can_be_archived_by_an_id_inside_their_name(spark, tmp_path):
+    run = run_on(spark, tmp_path, landing_files=[recording("copy of 7.wav"), recording("8.wav")], scripts=[script()])
+    assert values(archive.archive_audio(run, match_substring=True), "path", "audio_id") == [("copy of 7.wav", "7")]
+    assert values(run.read("scripts"), "is_audio_archived") == [True]
+
+
 def test_archiving_audio_needs_its_locations(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         archive.archive_audio(run_on(spark, tmp_path, scripts=[script()]))
