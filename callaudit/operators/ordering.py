@@ -64,6 +64,7 @@ def with_preceding(rows: DataFrame, key: Sequence[str], order: Sequence[str], va
     )
     return (
         ranges.drop("_group")
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
         .withColumn(name, look_back([*key, "_range"], order))
         .withColumn("_group", group)
         .join(F.broadcast(one_per_range), ["_range", "_group"], "left")

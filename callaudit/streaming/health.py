@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,12 @@ def _with_row_id(outcomes: DataFrame) -> DataFrame:
     return as_attempts(outcomes.withColumn("row_id", row_id))
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` shuffles every copy of a row to one task, so thin them out first."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 class _AttemptCounts(StreamJob):
     """Counts distinct attempts per `group` and time window in Spark's state store.
 
@@ -46,6 +53,7 @@ class _AttemptCounts(StreamJob):
 
     def stream(self) -> DataFrame:
         attempts = _with_row_id(self.source.stream()).select("row_id", "logged_at", *self.group, "is_failure")
+        attempts = attempts.mapInArrow(_without_nearby_copies, attempts.schema)
         if self.max_lateness is not None:
             attempts = attempts.withWatermark("logged_at", self.max_lateness)
         counts = attempts.dropDuplicates(["row_id", "logged_at"]).groupBy(*self.group, self.window).agg(
