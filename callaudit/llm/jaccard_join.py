@@ -51,7 +51,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_shi
         raise ValueError("width must be positive and percent between 1 and 100")
     corpus = Corpus(docs)
     texts = settle(_shingle_sets(corpus, width, percent).withColumn("node", F.monotonically_increasing_id()))
-    sets = texts.where("shingles IS NOT NULL")
+    sets = texts.where("n_shared > 0")
 
     members = _deal_into_blocks(sets, percent, block_shingles)
     groups = settle(connected_components(_search(_residents(members), sets, percent)))
@@ -82,12 +82,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return rows.join(firsts, "key").select("row.*")
 
 
-def _shingles(width: int, sampled_percent: int, texts: pa.Array) -> Fragments:
-    """Each text's number of distinct shingles, and those whose hash falls in the sample."""
+def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = bytes_of(pc.ascii_lower(texts))
-    hashes, offsets = distinct_per_row(*hash_shingles(data, find_words(data, offsets), width))
-    sampled = hashes.astype(np.uint8) <= min(255, 256 * sampled_percent // 100)
-    return Fragments(*select_per_row(hashes, offsets, sampled), np.diff(offsets))
+    return distinct_per_row(*hash_shingles(data, find_words(data, offsets), width))
 
 
 def _shingle_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
@@ -96,30 +93,42 @@ def _shingle_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
     A linked text has at most `100 - percent` percent of its shingles to itself. Looking up twice
     that share of them is enough to prove that of most texts, and only the rest are looked up whole.
     """
-    may_link = F.expr(f"size > 0 AND 100 * (octet_length(levels) - n_shared) <= {100 - percent} * size")
-    sampled = sharing_levels(corpus, corpus.originals(), partial(_shingles, width, 2 * (100 - percent)))
-    remaining = corpus.with_texts(sampled.where(may_link).select("key", "rank"))
-    counted = sharing_levels(corpus, remaining, partial(_shingles, width, 100)).where(may_link)
+
+    def sample(batch: pa.RecordBatch) -> Fragments:
+        hashes, offsets = _shingles(width, batch["text"])
+        is_sampled = hashes.astype(np.uint8) <= min(255, 256 * 2 * (100 - percent) // 100)
+        return Fragments(*select_per_row(hashes, offsets, is_sampled), np.diff(offsets))
+
+    def whole(batch: pa.RecordBatch) -> Fragments:
+        return Fragments(*_shingles(width, batch["text"]), batch["size"].to_numpy())
+
+    def with_text_unless_isolated(levels: DataFrame, n_own: str) -> DataFrame:
+        may_link = F.expr(f"100 * ({n_own}) <= {100 - percent} * size")
+        return corpus.with_texts(levels).withColumns({name: F.when(may_link, F.col(name)) for name in ("text", "levels")})
 
     def order_by_rarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 4 * MEGABYTE):
-            hashes, offsets, sizes = _shingles(width, 100, batch["text"])
+            hashes, offsets, sizes = whole(batch)
             levels = bytes_of(batch["levels"])[0]
             (hashes, offsets), levels = select_per_row(hashes, offsets, levels > 0), levels[levels > 0]
-            rarest_first = hashes[np.lexsort((levels, rows_of(offsets)))]
-            in_prefix = np.diff(offsets) - (percent * sizes + 99) // 100 + 1
+            rows, n_shared = rows_of(offsets), np.diff(offsets)
+            rarest_first = hashes[np.lexsort((levels, rows))].view(np.int64)
+            in_prefix = np.clip(n_shared - (percent * sizes + 99) // 100 + 1, 0, n_shared)
             yield pa.record_batch({
                 "key": batch["key"],
-                "n_shared": np.diff(offsets),
-                "typicality": np.add.reduceat(levels, offsets[:-1], dtype=np.int64) / sizes,
-                "prefix": list_column(rarest_first[ranges(offsets[:-1], in_prefix)].view(np.int64), offsets_of(in_prefix)),
+                "size": sizes,
+                "n_shared": n_shared,
+                "typicality": np.bincount(rows, levels, len(batch)) / np.maximum(sizes, 1),
+                "prefix": list_column(rarest_first[ranges(offsets[:-1], in_prefix)], offsets_of(in_prefix)),
                 "shingles": binary_column(hashes, offsets),
             })
 
-    sets = corpus.with_texts(counted.select("key", "levels")).mapInArrow(
-        order_by_rarity, "key binary, n_shared bigint, typicality double, prefix array<bigint>, shingles binary"
+    sampled = sharing_levels(corpus, corpus.originals(), sample)
+    counted = sharing_levels(corpus, with_text_unless_isolated(sampled, "octet_length(levels) - n_shared"), whole)
+    return with_text_unless_isolated(counted, "size - n_shared").mapInArrow(
+        order_by_rarity,
+        "key binary, size bigint, n_shared bigint, typicality double, prefix array<bigint>, shingles binary",
     )
-    return sampled.select("key", "size").join(sets, "key", "left")
 
 
 def _extremes() -> list[Column]:

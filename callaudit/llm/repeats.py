@@ -59,7 +59,7 @@ class Pieces(NamedTuple):
     offsets: np.ndarray
 
 
-def sharing_levels(corpus: Corpus, rows: DataFrame, fragments_of: Callable[[pa.Array], Fragments]) -> DataFrame:
+def sharing_levels(corpus: Corpus, rows: DataFrame, fragments_of: Callable[[pa.RecordBatch], Fragments]) -> DataFrame:
     """Tell for each fragment of the `rows` (`key`, `rank`, `text`) how widely they share it.
 
     Returns `key`, `rank`, `size`, `n_shared` and `levels`, which has one byte per fragment. Level 0
@@ -68,7 +68,7 @@ def sharing_levels(corpus: Corpus, rows: DataFrame, fragments_of: Callable[[pa.A
     """
 
     def ask(batch: pa.RecordBatch):
-        hashes, offsets, sizes = fragments_of(batch["text"])
+        hashes, offsets, sizes = fragments_of(batch)
         places = np.argsort(hashes)
         runs = run_offsets(hashes[places])
         starts, counts, owners = runs[:-1], np.diff(runs), rows_of(offsets)[places]
@@ -135,8 +135,8 @@ def repeated_spans(
         bits = np.flatnonzero(np.unpackbits(repeated.view(np.uint8), bitorder="little"))
         return {"spans": _cover(np.cumsum(steps, dtype=np.int64)[bits // 32] + bits % 32, window, offsets)}
 
-    levels = sharing_levels(corpus, corpus.originals(), anchors_of).where("n_shared > 0")
-    suspects = corpus.with_texts(levels.select("key", "rank", "levels"))
+    levels = sharing_levels(corpus, corpus.originals(), lambda batch: anchors_of(batch["text"]))
+    suspects = corpus.with_texts(levels.where("n_shared > 0").select("key", "rank", "levels"))
     spans = _round_trip(corpus, suspects, ask, answer, conclude, f"spans {SPANS}")
     documents = corpus.catalog.selectExpr(
         "key", "doc_id", "first_rank < rank AS is_copy", "IF(first_rank < rank, key, first_key) AS searched"
