@@ -3,24 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from callaudit.analytics.scores import CALL
+from callaudit.operators.keyed import skew_join
 from callaudit.operators.verdicts import current_verdicts, is_passed
 from callaudit.session import checkpoint
 
-# A frequent set, and the later tags by which it may grow.
-Extension = tuple[Sequence[str], Sequence[str]]
-
 
 def failure_profiles(verdicts: DataFrame) -> DataFrame:
     """One row per call with a current verdict, with the sorted tags that it `failed`."""
@@ -29,16 +25,16 @@ def failure_profiles(verdicts: DataFrame) -> DataFrame:
 
 
 def frequent_failure_sets(
-    verdicts: DataFrame, max_tags: int = 4, min_calls: int = 3, min_support: float = 0.02, sets_per_pass: int = 100_000
+    verdicts: DataFrame, max_tags: int = 4, min_calls: int = 3, min_support: float = 0.02, rows_per_task: int = 200_000
 ) -> DataFrame:
     """All sets of up to `max_tags` tags that enough calls fail together, with support and lift.
 
-    Sets grow one tag at a time, as in the Apriori algorithm. Tasks count them on bitmaps of their
-    own calls, so a call is never expanded into its subsets. At most `sets_per_pass` sets are sent
-    to the tasks at once; more take further passes. MLlib's FP-growth has no size limit, and would
-    list every subset of a long, common profile.
+    Sets grow one tag at a time, as in the Apriori algorithm. A task gets about `rows_per_task`
+    calls and as many candidate sets, and counts these on bitmaps of its calls, so a call is never
+    expanded into its subsets. MLlib's FP-growth has no size limit, and would list every subset of
+    a long, common profile.
     """
-    profiles = checkpoint(failure_profiles(verdicts).select("failed"))
+    profiles = checkpoint(failure_profiles(verdicts).select(F.hash(*CALL).alias("call"), "failed"))
     n_all = profiles.count()
     is_frequent = F.col("n_calls") >= max(min_calls, 1, math.ceil(Fraction(str(min_support)) * n_all))
 
@@ -46,13 +42,11 @@ def frequent_failure_sets(
     singles = checkpoint(singles.where(is_frequent))
     levels = [singles.select(F.array("tag").alias("tags"), "n_calls")]
     for size in range(1, max_tags):
-        passes = [
-            checkpoint(_count(profiles, extensions).where(is_frequent))
-            for extensions in batched(_extensions(levels[-1], size), sets_per_pass)
-        ]
-        if not passes:
+        candidates = checkpoint(_candidates(levels[-1], size))
+        if not (n_candidates := candidates.count()):
             break
-        levels.append(reduce(DataFrame.union, passes))
+        counts = _count(profiles, math.ceil(n_all / rows_per_task), candidates, math.ceil(n_candidates / rows_per_task))
+        levels.append(checkpoint(counts.where(is_frequent)))
 
     support = F.col("n_calls") / max(n_all, 1)
     members = reduce(DataFrame.union, levels).select("*", F.explode("tags").alias("tag"))
@@ -65,41 +59,34 @@ def frequent_failure_sets(
     )
 
 
-def _extensions(frequent: DataFrame, size: int) -> Iterator[Extension]:
+def _candidates(frequent: DataFrame, size: int) -> DataFrame:
     """A set can only grow by the last tag of a frequent set that differs from it in nothing else."""
-    families = frequent.groupBy(F.slice("tags", 1, size - 1)).agg(F.sort_array(F.collect_list(F.col("tags")[size - 1])))
-    for stem, endings in families.toLocalIterator():
-        for at, ending in enumerate(endings[:-1]):
-            yield [*stem, ending], endings[at + 1:]
-
-
-def _count(profiles: DataFrame, extensions: Sequence[Extension]) -> DataFrame:
-    tags = sorted({tag for base, additions in extensions for tag in (*base, *additions)})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_of = {tag: row for row, tag in enumerate(tags)}
-        rows = [[np.array([row_of[tag] for tag in part]) for part in extension] for extension in extensions]
-        totals = [np.zeros(len(additions), np.int64) for _, additions in extensions]
-        for group in batched(batches, 16):
-            bitmaps = np.hstack([_bitmaps(batch.column(0), tags) for batch in group])
-            for total, (base, additions) in zip(totals, rows, strict=True):
-                together = bitmaps[additions] & np.bitwise_and.reduce(bitmaps[base])
-                total += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
-        bases, additions = zip(*extensions, strict=True)
-        yield pa.record_batch({"base": bases, "addition": additions, "n": totals})
-
-    counts = profiles.mapInArrow(count, "base array<string>, addition array<string>, n array<bigint>")
-    return (
-        counts.select("base", F.inline(F.arrays_zip("addition", "n")))
-        .groupBy(F.array_append("base", F.col("addition")).alias("tags"))
-        .agg(F.sum("n").alias("n_calls"))
-    )
+    split = frequent.select(F.slice("tags", 1, size - 1).alias("stem"), F.col("tags")[size - 1].alias("ending"))
+    grown = skew_join(split, split.toDF("stem", "addition"), ["stem"]).where("ending < addition")
+    return grown.select(F.concat("stem", F.array("ending", "addition")).alias("tags"))
+
+
+def _count(profiles: DataFrame, n_blocks: int, candidates: DataFrame, n_parts: int) -> DataFrame:
+    """Count each part of the candidates in each block of the calls."""
 
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        place = F.pmod(F.hash(*rows.columns), F.lit(n_own)).alias(own)
+        return rows.select("*", place, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)).groupBy("block", "part")
 
-def _bitmaps(profiles: pa.ListArray, tags: Sequence[str]) -> np.ndarray:
-    """One row of 64-bit words per tag, with a bit for each call that failed it."""
-    rows = pc.index_in(profiles.flatten(), pa.array(tags)).fill_null(-1).to_numpy()
-    calls = np.repeat(np.arange(len(profiles), dtype=np.uint64), profiles.value_lengths())[rows >= 0]
-    bitmaps = np.zeros((len(tags), len(profiles) // 64 + 1), np.uint64)
+    together = dealt(profiles, "block", n_blocks, "part", n_parts).cogroup(dealt(candidates, "part", n_parts, "block", n_blocks))
+    counts = together.applyInArrow(_count_on_bitmaps, "tags array<string>, n bigint")
+    return counts.groupBy("tags").agg(F.sum("n").alias("n_calls"))
+
+
+def _count_on_bitmaps(profiles: pa.Table, candidates: pa.Table) -> pa.Table:
+    """Each tag gets a row of 64-bit words, with a bit for each call that failed it."""
+    sets, failed = candidates["tags"].combine_chunks(), profiles["failed"].combine_chunks()
+    tags = sets.flatten().dictionary_encode()
+    rows = pc.index_in(failed.flatten(), tags.dictionary).fill_null(-1).to_numpy()
+    calls = np.repeat(np.arange(len(failed), dtype=np.uint64), failed.value_lengths())[rows >= 0]
+    bitmaps = np.zeros((len(tags.dictionary), len(failed) // 64 + 1), np.uint64)
     np.bitwise_or.at(bitmaps, (rows[rows >= 0], calls // 64), np.uint64(1) << calls % 64)
-    return bitmaps
+
+    chunks = np.array_split(tags.indices.to_numpy().reshape(len(sets), -1), len(sets) // 256 + 1)
+    counts = [np.bitwise_count(np.bitwise_and.reduce(bitmaps[chunk], axis=1)).sum(axis=1, dtype=np.int64) for chunk in chunks]
+    return pa.table({"tags": sets.cast(pa.list_(pa.string())), "n": np.concatenate(counts)})

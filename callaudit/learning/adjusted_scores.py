@@ -7,27 +7,20 @@ in leaves one linear equation per tag, however many calls there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.analytics.scores import CALL
 from callaudit.operators.keyed import skew_join
 from callaudit.operators.verdicts import current_verdicts, is_passed
-from callaudit.session import checkpoint
-
-_CALLS_PER_BLOCK = 2048
+from callaudit.session import checkpoint, stage
 
 
-def adjusted_call_scores(verdicts: DataFrame, max_direct_tags: int = 2048, tolerance: float = 1e-10) -> DataFrame:
+def adjusted_call_scores(verdicts: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Each call's raw pass rate and its `quality_index`, which is 2 plus its effect.
 
-    Up to `max_direct_tags` equations are summed in one pass and solved directly. More are solved
-    by conjugate gradients, in which the tag effects stay a distributed table.
+    The equations are solved by conjugate gradients, in which the tag effects stay a distributed
+    table, until the residual has shrunk to `tolerance` times its first size.
     """
     decided = current_verdicts(verdicts, is_passed()).dropna(subset=["is_passed"])
     calls = checkpoint(decided.groupBy(*CALL).agg(
@@ -42,11 +35,10 @@ def adjusted_call_scores(verdicts: DataFrame, max_direct_tags: int = 2048, toler
         (F.count("*") + 1.0).alias("diagonal"),
         F.sum(F.col("is_passed").cast("double") - mean - _shrunk(surplus)).alias("target"),
     )
-    few = equations.take(max_direct_tags + 1)
-    effects = _solve_directly(calls, few) if len(few) <= max_direct_tags else _solve_iteratively(
-        calls, equations, tolerance
-    )
-    return _with_total(calls, effects).select(
+    counts = [*CALL, "n_decided", "n_passed"]
+    tagged = calls.select(*counts, F.explode("answers.tag").alias("tag"))
+    totals = skew_join(tagged, _solve(calls, equations, tolerance), ["tag"]).groupBy(*counts).agg(F.sum("effect").alias("total"))
+    return totals.select(
         *CALL,
         "n_decided",
         (F.col("n_passed") / F.col("n_decided")).alias("raw_score"),
@@ -58,59 +50,29 @@ def _shrunk(amount: Column) -> Column:
     return amount / (F.col("n_decided") + 1)
 
 
-def _with_total(calls: DataFrame, values: DataFrame) -> DataFrame:
-    """Per call, its counts and the `total` of the `value` of its tags."""
-    counts = [*CALL, "n_decided", "n_passed"]
-    tagged = skew_join(calls.select(*counts, F.explode("answers.tag").alias("tag")), values, ["tag"])
-    return tagged.groupBy(*counts).agg(F.sum("value").alias("total"))
-
-
-def _solve_directly(calls: DataFrame, equations: list[Row]) -> DataFrame:
-    tags = pa.array([equation["tag"] for equation in equations], pa.string())
-
-    def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(tags), len(tags)))
-        for batch in batches:
-            for start in range(0, len(batch), _CALLS_PER_BLOCK):
-                lists = batch.column(0).slice(start, _CALLS_PER_BLOCK)
-                sizes = lists.value_lengths().to_numpy()
-                asked = np.zeros((len(lists), len(tags)))
-                asked[np.repeat(np.arange(len(lists)), sizes), pc.index_in(lists.flatten(), tags)] = 1
-                total += (asked.T / (sizes + 1)) @ asked
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "overlap": total.flat[cells]})
-
-    summed = (
-        calls.select("answers.tag")
-        .mapInArrow(overlaps, "cell bigint, overlap double")
-        .groupBy("cell")
-        .sum("overlap")
-    )
-    cells, overlap = (values.to_numpy() for values in summed.toArrow().columns)
-    matrix = np.diag([equation["diagonal"] for equation in equations])
-    matrix.flat[cells] -= overlap
-    effects = np.linalg.solve(matrix, [equation["target"] for equation in equations])
-    return calls.sparkSession.createDataFrame(pa.table({"tag": tags, "value": effects}))
-
+def _solve(calls: DataFrame, equations: DataFrame, tolerance: float) -> DataFrame:
+    """Each tag's `effect`. Calls with the same tags are pooled first, so a step reads each set of tags once."""
+    pooled = calls.groupBy(F.sort_array("answers.tag").alias("tags")).agg(F.sum(_shrunk(F.lit(1.0))).alias("weight"))
+    members = stage(pooled.withColumn("pool", F.monotonically_increasing_id()).select("pool", "weight", F.explode("tags").alias("tag")))
 
-def _solve_iteratively(calls: DataFrame, equations: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients with the diagonal as preconditioner."""
-    scaled = F.col("residual") / F.col("diagonal")
-    state = equations.select("tag", "diagonal", F.lit(0.0).alias("effect"), F.col("target").alias("residual"))
-    state = checkpoint(state.withColumn("direction", scaled))
-    error = state.agg(F.sum(F.col("residual") * scaled)).first()[0]
-    while error > tolerance**2:
-        totals = _with_total(calls, state.select("tag", F.col("direction").alias("value"))).select(*CALL, "total")
-        spread = calls.join(totals, list(CALL)).select("*", F.inline("answers")).groupBy("tag").agg(
-            F.sum(_shrunk(F.col("total"))).alias("spread")
+    residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
+    state = stage(equations.selectExpr("tag", "diagonal", "0D AS effect", "target AS residual", "target / diagonal AS direction"))
+    error = first_error = state.agg(F.sum(residual * direction)).first()[0] or 0.0
+    while error > tolerance**2 * first_error:
+        pools = skew_join(members, state.select("tag", "direction"), ["tag"]).groupBy("pool").agg(
+            F.sum(F.col("weight") * direction).alias("spread"), F.collect_list("tag").alias("tags")
+        )
+        terms = state.withColumn("image", diagonal * direction).unionByName(
+            pools.selectExpr("explode(tags) AS tag", "-spread AS image"), allowMissingColumns=True
         )
-        image = F.col("diagonal") * F.col("direction") - F.col("spread")
-        state = checkpoint(state.join(spread, "tag").withColumn("image", image).drop("spread"))
-        step = error / state.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
-        state = state.withColumns({
-            "effect": F.col("effect") + step * F.col("direction"),
-            "residual": F.col("residual") - step * F.col("image"),
-        })
-        previous, error = error, state.agg(F.sum(F.col("residual") * scaled)).first()[0]
-        state = state.withColumn("direction", scaled + error / previous * F.col("direction"))
-    return state.select("tag", F.col("effect").alias("value"))
+        state = stage(terms.groupBy("tag").agg(*[F.sum(name).alias(name) for name in terms.columns[1:]]))
+        error, curvature, mixed, squared = state.agg(*map(F.sum, (
+            residual * residual / diagonal, direction * image, residual * image / diagonal, image * image / diagonal
+        ))).first()
+        if not curvature:
+            break
+        step = error / curvature
+        previous, error = error, error - 2 * step * mixed + step * step * squared
+        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
+        state = state.withColumn("direction", residual / diagonal + error / previous * direction)
+    return state.select("tag", "effect")

@@ -10,14 +10,14 @@ from callaudit.analytics.scores import CALL, outcome_counts, pass_rate
 from callaudit.functions.expressions import let
 from callaudit.functions.pii import PLACEHOLDER
 from callaudit.learning.features import lower_words
-from callaudit.learning.kmeans import cluster_texts
+from callaudit.learning.kmeans import MAX_CLUSTERS, cluster_texts
 from callaudit.operators.keyed import current_calls
 from callaudit.operators.verdicts import current_verdicts, is_passed
 from callaudit.session import checkpoint
 
 
 def call_topics(
-    redacted_calls: DataFrame, k: int = 8, min_recurrence: float = 0.1, max_share: float = 0.25
+    redacted_calls: DataFrame, max_topics: int = MAX_CLUSTERS, min_recurrence: float = 0.1, max_share: float = 0.25
 ) -> DataFrame:
     """Give each call a `topic_no` and the topic's `keywords`, from the redacted customer text.
 
@@ -36,7 +36,7 @@ def call_topics(
         & (F.length("word") > 2)
         & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
     )
-    return cluster_texts(calls.withColumn("weight", F.lit(1.0)), topical, k, "topic_no")
+    return cluster_texts(calls.withColumn("weight", F.lit(1.0)), topical, "topic_no", max_topics)
 
 
 def _first_uses(sorted_words: Column) -> Column:

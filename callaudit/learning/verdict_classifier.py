@@ -1,6 +1,6 @@
 """A cheap evaluator learnt from the language model's past verdicts.
 
-For each tag it picks the few phrases whose presence best separates 'yes' from 'no', and a logistic
+For each tag it takes every phrase whose presence separates 'yes' from 'no', and a logistic
 regression weighs them. The stored model is a table of those cues and the regression.
 """
 
@@ -13,7 +13,6 @@ from callaudit.learning import logistic
 from callaudit.learning.features import hashed_phrases
 from callaudit.operators.evaluation import is_fully_redacted
 from callaudit.operators.keyed import current_calls, skew_join
-from callaudit.operators.ordering import top_per_key
 from callaudit.operators.verdicts import current_verdicts, is_passed
 from callaudit.schemas import SIDES
 from callaudit.session import checkpoint
@@ -32,8 +31,12 @@ def labelled_questions(verdicts: DataFrame, redacted_calls: DataFrame) -> DataFr
     return checkpoint(labels.join(calls, "script_id")).select("*", F.inline("labels")).drop("labels")
 
 
-def train(questions: DataFrame, folder: str, cues_per_tag: int = 16) -> None:
-    """Fit on rows of `tag`, `phrases` and `is_yes`, and store the model in a new folder."""
+def train(questions: DataFrame, folder: str, min_chi_squared: float = 15.0, min_correlation: float = 0.1) -> None:
+    """Fit on rows of `tag`, `phrases` and `is_yes`, and store the model in a new folder.
+
+    A cue must pass a chi-squared test, by default at a level of about 0.0001. With very many calls
+    almost any phrase does, so it must also have `min_correlation` with the answer.
+    """
 
     def tally(suffix: str) -> list[Column]:
         return [F.count("*").alias(f"n_{suffix}"), F.count_if("is_yes").alias(f"yes_{suffix}")]
@@ -45,10 +48,9 @@ def train(questions: DataFrame, folder: str, cues_per_tag: int = 16) -> None:
         questions.groupBy("tag_hash", "tag").agg(*tally("all")),
         ["tag_hash"],
     )
-    share = F.col("n_with") / F.col("n_all")
-    excess = F.col("yes_with") - share * F.col("yes_all")
-    explained_variance = excess * excess / (F.col("n_with") * (1 - share) + 1)
-    cues = top_per_key(counts, ["tag"], [explained_variance.desc(), "phrase"], cues_per_tag, "rank")
+    heard, yes, both = (F.col(name) / F.col("n_all") for name in ("n_with", "yes_all", "yes_with"))
+    explained = F.try_divide((both - heard * yes) ** 2, heard * (1 - heard) * yes * (1 - yes))
+    cues = counts.where((explained * F.col("n_all") >= min_chi_squared) & (explained >= min_correlation**2))
     cues.groupBy("tag").agg(F.sort_array(F.collect_list("phrase")).alias("cues")).write.parquet(f"{folder}/cues")
 
     pooled = _with_cues_heard(questions, folder).groupBy("tag", "heard", F.col("is_yes").alias("label"))
