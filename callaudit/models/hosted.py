@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from callaudit.functions.expressions import let
 from callaudit.models.evaluators import REQUEST_CONTENT, question_list
 from callaudit.operators.responses import decode_answers, payload_results
+from callaudit.schemas import ANSWER_LIST
+from callaudit.session import checkpoint
 
 # Sends one message to the named model, with a timeout in seconds, and returns the reply.
 Client = Callable[[str, str, int], str]
@@ -37,47 +42,71 @@ class RetryLater(Exception):
 
 @dataclass(frozen=True)
 class HostedEvaluator:
-    """An evaluator that sends each request to the client that `connect` makes once per task.
+    """An evaluator that sends each request to a client that `connect` makes, once per thread.
 
-    The requests run in `connections` tasks, and each task keeps to its share of the limits. An
-    account never uses more tasks than its `num_workers` setting. Timeouts, lost connections and
-    `RetryLater` are retried with growing pauses. A reply that leaves a question unanswered is an
-    error of its call.
+    The requests run in `connections` tasks. Each keeps up to `in_flight` of them open and stays
+    within its share of the limits. An account uses as many tasks as its `num_workers` setting, or
+    else all. Timeouts, lost connections and `RetryLater` are retried with growing pauses. The good
+    answers of a partial reply are kept, and the other questions are asked again up to `follow_ups`
+    times; one that is still unanswered then is an error of its call.
     """
 
     connect: Callable[[], Client]
     requests_per_minute: float
     words_per_minute: float | None = None
     connections: int = 8
+    in_flight: int = 4
     attempts: int = 4
+    follow_ups: int = 2
     first_pause_seconds: float = 1.0
     default_model: str = "default"
     default_timeout_seconds: int = 600
 
     def __call__(self, requests: DataFrame) -> DataFrame:
+        is_partial = F.col("error").isNull() & (F.array_size("questions") > 0)
+        unfinished, parts = requests.withColumn("answers", F.array().cast(ANSWER_LIST)), []
+        for _ in range(self.follow_ups + 1):
+            replied = checkpoint(self._ask(unfinished))
+            parts.append(replied.where(~is_partial))
+            unfinished = replied.where(is_partial)
+            if unfinished.isEmpty():
+                break
+        unanswered = F.concat(F.lit("No answer for "), F.array_join("questions.tag", ", "))
+        answered = reduce(DataFrame.union, [*parts, unfinished.withColumn("error", unanswered)])
+        return answered.withColumn("answers", F.when(F.col("error").isNull(), F.sort_array("answers"))).drop(*REQUEST_CONTENT)
+
+    def lane(self) -> Column:
+        """The task that sends a request. An account's lanes are consecutive, so they never collide."""
+        lanes = F.least(F.when(F.col("num_workers") > 0, F.col("num_workers")), F.lit(self.connections))
+        first = F.pmod(F.hash("account_id"), F.lit(self.connections))
+        return (first + F.pmod(F.hash("request_id"), lanes)) % self.connections
+
+    def _ask(self, requests: DataFrame) -> DataFrame:
+        """Send each request once: add to its `answers`, keep its unanswered `questions`, and set its `error`."""
+
         @F.arrow_udf("text string, error string")
         def send(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             connection = _Connection(self)
-            for column in columns:
-                replies = [connection.ask(**request) for request in column.to_pylist()]
-                yield pa.array(replies, pa.struct([("text", pa.string()), ("error", pa.string())]))
+            with ThreadPoolExecutor(self.in_flight) as pool:
+                for column in columns:
+                    replies = pool.map(lambda request: connection.ask(**request), column.to_pylist())
+                    yield pa.array(replies, pa.struct([("text", pa.string()), ("error", pa.string())]))
 
-        lanes = F.when(F.col("num_workers") > 0, F.col("num_workers"))
-        lane = F.coalesce(F.pmod(F.hash("request_id"), lanes), F.hash("request_id"))
         outgoing = F.struct(
             F.coalesce("model", F.lit(self.default_model)).alias("model"),
             F.format_string(MESSAGE_TEMPLATE, "side", question_list(), "call_text").alias("message"),
             F.coalesce("timeout_seconds", F.lit(self.default_timeout_seconds)).alias("timeout"),
         )
-        unanswered = F.array_join(F.array_except("questions.tag", F.coalesce("answers.tag", F.array())), ", ")
-        error = F.coalesce("_reply.error", F.when(unanswered != "", F.concat(F.lit("No answer for "), unanswered)))
+        unanswered = let(
+            F.col("answers.tag"), lambda tags: F.filter("questions", lambda one: ~F.array_contains(tags, one["tag"]))
+        )
         return (
-            requests.repartition(self.connections, "account_id", lane)
+            requests.repartitionById(self.connections, self.lane())
             .withColumn("_reply", send.asNondeterministic()(outgoing))
-            .withColumn("answers", _asked_answers(F.col("_reply.text")))
-            .withColumn("error", error)
-            .withColumn("answers", F.when(F.col("error").isNull(), F.col("answers")))
-            .drop("_reply", *REQUEST_CONTENT)
+            .withColumn("answers", F.concat("answers", F.coalesce(_asked_answers(F.col("_reply.text")), F.array())))
+            .withColumns({"questions": unanswered, "error": F.col("_reply.error")})
+            .withColumn("call_text", F.when(F.array_size("questions") > 0, F.col("call_text")))
+            .drop("_reply")
         )
 
 
@@ -91,24 +120,28 @@ def _asked_answers(reply: Column) -> Column:
 
 
 class _Connection:
-    """One task's client, paced to that task's share of the limits."""
+    """One task's clients, paced together to that task's share of the limits."""
 
     def __init__(self, settings: HostedEvaluator):
         self.settings = settings
-        self.client = settings.connect()
+        self.own = threading.local()
+        self.turn = threading.Lock()
         self.free_at = time.monotonic()
 
     def ask(self, model: str, message: str, timeout: int) -> dict:
+        if not hasattr(self.own, "client"):
+            self.own.client = self.settings.connect()
         for attempt in range(self.settings.attempts):
             self._wait_for_turn(message)
             try:
-                return {"text": self.client(model, message, timeout)}
+                return {"text": self.own.client(model, message, timeout)}
             except Exception as error:
                 failure = {"error": f"{type(error).__name__}: {error}"}
                 if not (isinstance(error, TimeoutError | ConnectionError) or hasattr(error, "retry_after")):
                     break
                 pause = getattr(error, "retry_after", None) or self.settings.first_pause_seconds * 2**attempt
-                self.free_at = max(self.free_at, time.monotonic() + pause)
+                with self.turn:
+                    self.free_at = max(self.free_at, time.monotonic() + pause)
         return failure
 
     def _wait_for_turn(self, message: str) -> None:
@@ -116,5 +149,6 @@ class _Connection:
         minutes = 1 / limits.requests_per_minute
         if limits.words_per_minute:
             minutes = max(minutes, len(message.split()) / limits.words_per_minute)
-        time.sleep(max(0.0, self.free_at - time.monotonic()))
-        self.free_at = time.monotonic() + 60 * minutes * limits.connections
+        with self.turn:
+            time.sleep(max(0.0, self.free_at - time.monotonic()))
+            self.free_at = time.monotonic() + 60 * minutes * limits.connections
