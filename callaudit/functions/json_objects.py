@@ -19,11 +19,20 @@ _STRING_LITERAL = r"""(")((?:[^"\\]+|\\.)*+"?)|(')((?:[^'\\]+|\\.)*+'?)"""
 _FINAL_COMMA = r",(?=\s*+\}\s*+\z)"
 
 
-def whole_object(text: Column, object_type: str, lenient: bool = False) -> Column:
-    """Parse text that is exactly one object of the given type, else null.
+def typed_object(text: Column | str, fields: str) -> Column:
+    """Parse a strict JSON object with the given fields, else null.
+
+    Each field's name is declared with a leading space, and string values are read with `as_string`.
+    """
+    return _whole_object(_marked(text, lenient=False), f"struct<{fields}, end: string>", lenient=False)
+
+
+def _whole_object(text: Column, object_type: str, lenient: bool) -> Column:
+    """Parse marked text that is exactly one object of the given type, else null.
 
     `from_json` ignores whatever follows a value, so the object is read from a list whose next
-    element must be the closing `{"end": {}}`. The type has to be able to hold that key.
+    element must be the closing `{"end": {}}`. The type has to be able to hold that key. The text
+    cannot forge it, because all its own keys are marked.
     """
     listed = F.concat(F.lit('{"objects":['), text, F.lit(',{"end":{}}]}'))
     options = {
@@ -44,7 +53,7 @@ def object_entries(text: Column | str, lenient: bool = True) -> Column:
 
     Null unless the text is exactly one object. Read the values with the functions below.
     """
-    return _entries(whole_object(_marked(text, lenient), "map<string, string>", lenient), lambda value: value)
+    return _entries(_whole_object(_marked(text, lenient), "map<string, string>", lenient), lambda value: value)
 
 
 def nested_entries(text: Column | str, key: str) -> Column:
@@ -56,9 +65,9 @@ def nested_entries(text: Column | str, key: str) -> Column:
     def read(marked: Column) -> Column:
         return F.coalesce(
             _entries(
-                whole_object(marked, f"map<string, struct<` {key}`: string>>", True), lambda value: value[f" {key}"]
+                _whole_object(marked, f"map<string, struct<` {key}`: string>>", True), lambda value: value[f" {key}"]
             ),
-            _entries(whole_object(marked, "map<string, string>", True), lambda value: nested_value(value, key)),
+            _entries(_whole_object(marked, "map<string, string>", True), lambda value: nested_value(value, key)),
         )
 
     return let(_marked(text, lenient=True), read)

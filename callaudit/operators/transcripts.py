@@ -71,13 +71,19 @@ def _document(body: Column, phrases_key: str) -> Column:
     """A struct holding the list of `phrases`; null if the body is no strict JSON object.
 
     The declared schema reads well-formed documents in one pass. The others are read value by
-    value, so that one stray entry does not hide the rest.
+    value, so that one stray entry does not hide the rest. Either way, only a string is call text.
     """
-    declared = f"struct<`{phrases_key}`: array<struct<channel: double, display: string>>, end: string>"
+    declared = f"` {phrases_key}`: array<struct<` channel`: double, ` display`: string>>"
 
     def holding(parsed: Column, phrases: Column) -> Column:
         return F.when(parsed.isNotNull(), F.struct(phrases.alias("phrases")))
 
+    def declared_phrase(read: Column) -> Column:
+        return F.struct(read[" channel"].alias("channel"), js.as_string(read[" display"]).alias("display"))
+
+    def in_one_pass(parsed: Column) -> Column:
+        return holding(parsed, F.transform(parsed[f" {phrases_key}"], declared_phrase))
+
     def phrase(value: Column) -> Column:
         channel = js.nested_value(value, "channel")
         return F.struct(
@@ -89,7 +95,7 @@ def _document(body: Column, phrases_key: str) -> Column:
         return holding(entries, F.transform(js.as_list(js.entry_value(entries, phrases_key)), phrase))
 
     return F.coalesce(
-        let(js.whole_object(body, declared), lambda parsed: holding(parsed, parsed[phrases_key])),
+        let(js.typed_object(body, declared), in_one_pass),
         let(js.object_entries(body, lenient=False), value_by_value),
     )
 
