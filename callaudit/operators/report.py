@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,30 +19,45 @@ REPORT_COLUMNS = (
     "script_id", "account_name", "tag", "is_unauthenticated", "is_unauth_tag", "category", "source",
     "criticality", "question", "criteria", "verification_type", "status", "summary",
 )
+_WORDING = ("account_name", *QUESTION_COLUMNS)
+_LINE = ("script_id", "wording", "is_unauthenticated", "status", "summary")
+
+
+class Report(NamedTuple):
+    """Report rows in two parts: through all shuffles, the `lines` carry only a digest of their long `wordings`."""
+
+    lines: DataFrame
+    wordings: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The lines with their wording."""
+        others = [name for name in self.lines.columns if name not in (*_LINE, *_WORDING)]
+        worded = skew_join(self.lines.select(*_LINE, *others), broadcast_if_small(self.wordings.distinct()), ["wording"])
+        return worded.select(*REPORT_COLUMNS, *others)
+
+
+def _digest() -> Column:
+    return F.unhex(stable_id(*_WORDING)).alias("wording")
 
 
 def join_report(
     verdicts: DataFrame, scenarios: DataFrame, accounts: DataFrame, prompts: DataFrame, redacted_calls: DataFrame
-) -> DataFrame:
-    """The distinct report rows of the enabled verdicts with a known scenario, account, prompt and call.
-
-    Through the shuffles, a question's long wording travels as its digest.
-    """
-    wording = ["account_name", *QUESTION_COLUMNS]
+) -> Report:
+    """The distinct report rows of the enabled verdicts with a known scenario, account, prompt and call."""
     questions = broadcast_if_small(
         scenarios.join(accounts.select("account_id", "account_name"), "account_id")
-        .select("account_id", "scenario_id", F.unhex(stable_id(*wording)).alias("wording"), *wording)
+        .select("account_id", "scenario_id", _digest(), *_WORDING)
         .distinct()
     )
-    return (
+    scenario = ["account_id", "scenario_id"]
+    lines = (
         with_keys(verdicts.where("is_enabled"), prompts, ["prompt_id"])
-        .transform(skew_join, questions.drop(*wording), ["account_id", "scenario_id"])
-        .select("script_id", "wording", "status", "summary")
+        .transform(skew_join, questions.select(*scenario, "wording", "is_unauth_tag"), scenario)
+        .select("script_id", "wording", "is_unauth_tag", "status", "summary")
         .distinct()
         .transform(skew_join, current_calls(redacted_calls, "is_unauthenticated"), ["script_id"])
-        .transform(skew_join, questions.select("wording", *wording).distinct(), ["wording"])
-        .select(*REPORT_COLUMNS)
     )
+    return Report(lines, questions.select("wording", *_WORDING))
 
 
 def applies_under(call_flag: str = "is_unauthenticated") -> Column:
@@ -48,12 +65,12 @@ def applies_under(call_flag: str = "is_unauthenticated") -> Column:
     return F.col(call_flag).isNull() | (F.col(call_flag) == F.col("is_unauth_tag"))
 
 
-def first_report(fresh: DataFrame, run_time: Column) -> DataFrame:
+def first_report(fresh: Report, run_time: Column) -> Report:
     """The applicable rows of a run without history."""
-    return fresh.where(applies_under()).withColumn("executed_at", run_time)
+    return Report(fresh.lines.where(applies_under()).select(*_LINE, run_time.alias("executed_at")), fresh.wordings)
 
 
-def merge_report_history(history: DataFrame, fresh: DataFrame, run_time: Column) -> DataFrame:
+def merge_report_history(history: DataFrame, fresh: Report, run_time: Column) -> Report:
     """Merge a run into the stored report.
 
     A row that is produced again takes the later time, and a changed verdict adds a row beside the
@@ -62,20 +79,28 @@ def merge_report_history(history: DataFrame, fresh: DataFrame, run_time: Column)
     oldest = history.groupBy("script_id").agg(F.min(F.struct("executed_at", "is_unauthenticated")).alias("oldest"))
     flag = F.when(F.col("oldest").isNull(), F.col("is_unauthenticated")).otherwise(F.col("oldest.is_unauthenticated"))
     applicable = (
-        skew_join(fresh, oldest, ["script_id"], "left")
+        skew_join(fresh.lines, oldest, ["script_id"], "left")
         .withColumn("call_flag", flag)
         .where(applies_under("call_flag"))
     )
-    return (
-        history.select(*REPORT_COLUMNS, "executed_at")
-        .union(applicable.select(*REPORT_COLUMNS, run_time))
-        .groupBy(*REPORT_COLUMNS)
+    history = history.withColumn("wording", _digest())
+    lines = (
+        history.select(*_LINE, "executed_at")
+        .union(applicable.select(*_LINE, run_time))
+        .groupBy(*_LINE)
         .agg(F.max("executed_at").alias("executed_at"))
     )
+    return Report(lines, fresh.wordings.union(history.select(*fresh.wordings.columns)))
+
+
+def number_report(report: Report) -> DataFrame:
+    """Number the rows from 1 with each call's together. The wording joins them only after the sort."""
+    rows = Report(with_serial(report.lines, _LINE, "serial_no"), report.wordings).rows()
+    return rows.select("serial_no", *rows.drop("serial_no").columns)
 
 
-def number_report(rows: DataFrame) -> DataFrame:
-    """Number the rows from 1 in the order of the report columns, which keeps each call together."""
+def number_alphabetically(rows: DataFrame) -> DataFrame:
+    """Sort and number worded rows from 1 in the order of the report columns, for people to read."""
     return with_serial(rows, REPORT_COLUMNS, "serial_no").select("serial_no", *rows.columns)
 
 

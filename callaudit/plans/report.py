@@ -41,12 +41,12 @@ def export_report(run: Run, folder: str, min_results: int | None = COMPLETE_AUDI
     The files, taken in name order, hold the rows in serial order.
     """
     fresh = _fresh_rows(run, run.read("verdicts"), run.read("redacted_calls"), min_results)
-    ordered = report.number_report(report.first_report(fresh, run.now).drop("executed_at"))
+    ordered = report.number_alphabetically(report.first_report(fresh, run.now).rows().drop("executed_at"))
     write_csv(ordered, folder)
     return read_csv(run.warehouse.spark, folder, ordered.schema)
 
 
-def _fresh_rows(run: Run, verdicts: DataFrame, calls: DataFrame, min_results: int | None) -> DataFrame:
+def _fresh_rows(run: Run, verdicts: DataFrame, calls: DataFrame, min_results: int | None) -> report.Report:
     if min_results is not None:
         verdicts = complete_calls(verdicts, min_results)
     return report.join_report(
