@@ -5,9 +5,10 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from callaudit.models.speech import Transcriber
 from callaudit.operators.redaction import Redactor
@@ -15,7 +16,7 @@ from callaudit.operators.report import ordered_report
 from callaudit.plans import audit, ingest, maintenance, report, rubric, verdicts
 from callaudit.plans.run import Run
 from callaudit.queries.catalog import all_queries
-from callaudit.schemas import TABLES
+from callaudit.schemas import CONTAINERS, TABLES
 from callaudit.session import build_session
 from callaudit.sources.file_tree import FileTree
 from callaudit.sources.sheets import read_rubric_sheets, write_csv
@@ -29,7 +30,7 @@ def _session() -> SparkSession:
 def _run(options: Namespace) -> Run:
     warehouse = Warehouse(_session(), options.warehouse, options.seed).create()
     files = FileTree(warehouse, *options.folders) if options.folders else None
-    return Run(warehouse, options.run_time, files, options.accounts)
+    return Run(warehouse, options.run_time, files, options.accounts, options.periods, options.require_settings)
 
 
 def _upload_rubric(options: Namespace) -> None:
@@ -47,7 +48,7 @@ def _register_prompts(options: Namespace) -> None:
 def _transcribe(options: Namespace) -> None:
     """Transcribe the waiting recordings and land their transcripts."""
     run, transcriber = _run(options), Transcriber(options.recognizer, options.locale, options.custom_model)
-    ingest.transcribe_recordings(run, transcriber, options.path).groupBy("status").count().show()
+    ingest.transcribe_recordings(run, transcriber, options.path, options.retry_failed).groupBy("status").count().show()
     ingest.land_transcripts(run)
 
 
@@ -86,6 +87,14 @@ def _unused_folders(options: Namespace) -> None:
             print(folder)
 
 
+def _released_files(options: Namespace) -> None:
+    """List the landed files that are safely archived and can be deleted, as text files in a new folder."""
+    if not options.folders:
+        raise SystemExit("released-files needs --folders")
+    files = _run(options).files
+    reduce(DataFrame.union, map(files.released, CONTAINERS)).select("location").write.text(options.output)
+
+
 def _queries(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
@@ -109,6 +118,8 @@ def _parser() -> ArgumentParser:
         "--folders", nargs=2, metavar=("LANDING", "ARCHIVE"), help="use files instead of the landing table"
     )
     job.add_argument("--accounts", help="comma-separated account names; all by default")
+    job.add_argument("--periods", nargs="+", metavar="YYYYMM", help="work only on the stored calls of these months")
+    job.add_argument("--require-settings", action="store_true", help="run a stage only for accounts that enable it")
     job.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time with zone; repeat it to resume a run")
 
     parser = ArgumentParser(prog="callaudit", description=__doc__)
@@ -129,6 +140,7 @@ def _parser() -> ArgumentParser:
     transcribing.add_argument("--locale", default=Transcriber.locale)
     transcribing.add_argument("--custom-model")
     transcribing.add_argument("--path", help="one recording or one folder of the audio container")
+    transcribing.add_argument("--retry-failed", action="store_true", help="also take recordings that failed before")
 
     auditing = command("audit", _audit, job)
     auditing.add_argument("--evaluator", required=True, type=resolve_name, metavar="MODULE:NAME")
@@ -142,6 +154,7 @@ def _parser() -> ArgumentParser:
     reporting.add_argument("--export", metavar="FOLDER", help="also write the report as CSV into this new folder")
     command("compact", _compact, job).add_argument("period", metavar="YYYYMM")
     command("unused-folders", _unused_folders, job)
+    command("released-files", _released_files, job).add_argument("output", metavar="FOLDER")
 
     command("queries", _queries)
     querying = command("query", _query)

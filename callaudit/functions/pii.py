@@ -7,15 +7,13 @@ order, then the longest dictionary term, then any run of digits.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callaudit.functions.expressions import first_where, let, look_up, running_totals
+from callaudit.functions.expressions import let, running_totals
 
 # Decides from a finding's entity type and text whether it counts.
 Policy = Callable[[Column, Column], Column]
@@ -70,36 +68,34 @@ DEFAULT_PATTERNS = (
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Terms to find: an expression matching the longest, and the entity type of a match.
+    """The terms to find in a row, as a sorted array of `entry` values.
 
-    `first_characters` and `last_characters` are those of all terms. No term may be a whole match
-    of a pattern.
+    `first_characters` and `last_characters` are those of all rows' terms. No term may be a whole
+    match of a pattern.
     """
 
-    regex: Column
-    entity_type: Callable[[Column], Column]
+    entries: Column
     first_characters: str
     last_characters: str
 
-    @classmethod
-    def of_terms(cls, types: Mapping[str, str]) -> Dictionary:
-        """One dictionary for all rows, from a mapping of term to entity type."""
-        terms = sorted(types)
-        first, last = ("".join(sorted({term[end] for term in terms})) for end in (0, -1))
-        return cls(F.lit(_prefix_tree(terms)), lambda value: look_up(types, value), first, last)
+    @staticmethod
+    def entry() -> Column:
+        """The columns `term` and `entity_type`, with a `regex` for the term unless it runs into a placeholder."""
+        quoted = F.regexp_replace("term", r"[\p{Punct}&&[^<]]", r"\\$0")
+        return F.struct("term", "entity_type", F.replace(quoted, F.lit("<"), F.lit(f"(?!{PLACEHOLDER})<")).alias("regex"))
 
     @classmethod
-    def of_column(cls, entries: Column, first_characters: str, last_characters: str) -> Dictionary:
-        """A dictionary per row, from an array of `(term, entity_type)`."""
-        longest_first = F.sort_array(entries["term"], asc=False)
-        quoted = F.transform(longest_first, lambda term: F.regexp_replace(term, r"[\p{Punct}&&[^<]]", r"\\$0"))
-        choices = F.array_join(F.array_append(quoted, "(?!)"), "|")
-        return cls(
-            F.replace(choices, F.lit("<"), F.lit(_literal("<"))),
-            lambda value: first_where(entries, lambda entry: entry["term"] == value)["entity_type"],
-            first_characters,
-            last_characters,
-        )
+    def empty(cls) -> Dictionary:
+        return cls(F.array().cast("array<struct<term: string, entity_type: string, regex: string>>"), "", "")
+
+    @property
+    def regex(self) -> Column:
+        """Matches the longest term, because a term sorts after its beginnings."""
+        return F.concat_ws("|", F.reverse(self.entries["regex"]), F.lit("(?!)"))
+
+    def entity_type(self, value: Column) -> Column:
+        """The smallest type under which `value` is listed."""
+        return F.get(self.entries, F.array_position(self.entries["term"], value).cast("int") - 1)["entity_type"]
 
 
 @dataclass(frozen=True)
@@ -232,18 +228,3 @@ def _escape(text: Iterable[str]) -> str:
 def one_of(characters: Sequence[str]) -> str:
     """A character class that lists every member, which Java tests with one table lookup."""
     return f"[{_escape(characters)}]" if characters else "(?!)"
-
-
-def _literal(text: str) -> str:
-    """Match `text` as it is, unless it would run into a placeholder."""
-    return f"(?!{PLACEHOLDER})<".join(_escape(part) for part in text.split("<"))
-
-
-def _prefix_tree(terms: Sequence[str]) -> str:
-    """Match the longest of the sorted, distinct terms, testing each shared prefix only once."""
-    if len(terms) < 2:
-        return _literal(terms[0]) if terms else "(?!)"
-    shared = commonprefix(terms)
-    endings = [term[len(shared):] for term in terms]
-    branches = [_prefix_tree(list(group)) for _, group in groupby(endings, key=lambda ending: ending[:1])]
-    return f"{_literal(shared)}(?:{'|'.join(reversed(branches))})"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.text import file_name, file_stem, first_segment
 from callaudit.operators.audit_log import status_of
-from callaudit.operators.keyed import current_scripts, distinct_keys, narrow_to, skew_join
+from callaudit.operators.keyed import current_scripts, distinct_keys, skew_join, with_keys
 from callaudit.schemas import FILE_KEY
 from callaudit.session import stage
 
@@ -31,20 +31,17 @@ def _transcript_is_due() -> Column:
     return ~F.col("is_transcript_archived") & F.col("batch_id").isNotNull()
 
 
-def audio_states(scripts: DataFrame) -> DataFrame:
-    """The current scripts without their texts: at least all that share a recording with a due one."""
+def ids_to_archive(scripts: DataFrame) -> DataFrame:
+    """The ids of the scripts that are due for either archive, or that share a recording with a due one."""
     keyed = with_account_key(scripts)
-    return _states(scripts, narrow_to(keyed, keyed.where(_audio_is_due()), RECORDING))
+    sharing = with_keys(keyed, keyed.where(_audio_is_due()), RECORDING)
+    return sharing.select("script_id").union(scripts.where(_transcript_is_due()).select("script_id"))
 
 
-def transcript_states(scripts: DataFrame) -> DataFrame:
-    """The current scripts without their texts: at least all whose transcript is due."""
-    return _states(scripts, scripts.where(_transcript_is_due()))
-
-
-def _states(scripts: DataFrame, concerned: DataFrame) -> DataFrame:
+def archive_states(scripts: DataFrame) -> DataFrame:
+    """The current scripts without their texts."""
     return with_account_key(current_scripts(
-        narrow_to(scripts, concerned, ["script_id"]),
+        scripts,
         "account_name", "batch_id", "audio_id", "is_error", "is_audio_archived", "is_transcript_archived",
         "created_at", "period",
     ))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callaudit.functions.expressions import let, stable_id
+from callaudit.functions.expressions import stable_id
 from callaudit.functions.text import word_count
 from callaudit.operators.accounts import DEFAULT_THRESHOLD
-from callaudit.operators.keyed import current_calls, distinct_keys, greatest_per_key, narrow_to, skew_join
+from callaudit.operators.keyed import current_calls, distinct_keys, greatest_per_key, skew_join, with_keys
 from callaudit.operators.prompts import QUESTION, asked_questions, enabled_prompts
 from callaudit.operators.rubric import fold_questions, registered_tags
 from callaudit.schemas import SIDES
@@ -19,10 +19,14 @@ def is_fully_redacted() -> Column:
     return F.col("is_agent_redacted") & F.col("is_customer_redacted")
 
 
+def awaits_evaluation() -> Column:
+    return is_fully_redacted() & ~F.col("is_evaluated")
+
+
 def pending_evaluation(redacted_calls: DataFrame) -> DataFrame:
     """The current calls with both sides redacted that are known not to be evaluated."""
-    is_pending = is_fully_redacted() & ~F.col("is_evaluated")
-    return current_calls(narrow_to(redacted_calls, redacted_calls.where(is_pending), ["script_id"])).where(is_pending)
+    candidates = with_keys(redacted_calls, redacted_calls.where(awaits_evaluation()), ["script_id"])
+    return current_calls(candidates).where(awaits_evaluation())
 
 
 def _of_side(agent: str, customer: str) -> Column:
@@ -60,46 +64,74 @@ def build_requests(calls: DataFrame, prompts: DataFrame) -> DataFrame:
 
 
 def assemble_responses(answered: DataFrame, run_time: Column) -> DataFrame:
-    """Write answers in the form of `model_responses`, one per call and prompt pair."""
+    """Write answers in the form of `model_responses`, one per call and prompt pair.
+
+    A payload has one entry per tag. So the tags that both sides ask go into two further responses,
+    each of which names only its own side's prompt. No response is empty.
+    """
 
     def on_side(side: str, name: str) -> Column:
         return F.first(F.when(F.col("side") == side, F.col(name)), ignorenulls=True)
 
-    def prompt_id(side: str) -> Column:
-        return F.coalesce(F.col(f"{side}_prompt_id").cast("string"), F.lit('""'))
-
     def entry(answer: Column) -> Column:
         result = F.to_json(F.struct(answer["status"].alias("Status"), answer["summary"].alias("Summary")))
         return F.struct(answer["tag"], F.struct(result.alias("result")))
 
-    pairs = answered.groupBy("script_id", "account_id", "response_no").agg(
+    def part(*sides: str) -> Column:
+        ids = [F.coalesce(F.when(F.lit(side in sides), F.col(f"{side}_prompt_id")), F.lit('""')) for side in SIDES]
+        answers = F.concat(*[F.coalesce(f"{side}_answers", F.array()) for side in sides])
+        return F.struct(
+            F.format_string('{"agent_prompts_id": %s, "customer_prompts_id": %s}', *ids).alias("prompt_ids_json"),
+            F.filter(answers, lambda one: F.array_contains("shared", one["tag"]) == (len(sides) == 1)).alias("answers"),
+        )
+
+    pairs = answered.withColumn("prompt_id", F.col("prompt_id").cast("string"))
+    pairs = pairs.groupBy("script_id", "account_id", "response_no").agg(
         *[on_side(side, name).alias(f"{side}_{name}") for side in SIDES for name in ("prompt_id", "answers")],
         F.bit_xor(F.xxhash64("request_id")).alias("requests"),
     )
-    agent, customer = (F.coalesce(f"{side}_answers", F.array()) for side in SIDES)
-    # A payload has one entry per tag, so a tag that both sides ask shows the customer's answer.
-    agent_only = let(customer["tag"], lambda tags: F.filter(agent, lambda one: ~F.array_contains(tags, one["tag"])))
-    ids_json = F.format_string('{"agent_prompts_id": %s, "customer_prompts_id": %s}', *map(prompt_id, SIDES))
-    return pairs.select(
-        stable_id("script_id", "requests", F.unix_micros(run_time)).alias("response_id"),
+    pairs = pairs.withColumn("shared", F.coalesce(F.array_intersect(*[f"{s}_answers.tag" for s in SIDES]), F.array()))
+    parts = F.filter(F.array(part(*SIDES), *map(part, SIDES)), lambda one: F.array_size(one["answers"]) > 0)
+    return pairs.select("script_id", "account_id", "requests", F.inline(parts)).select(
+        stable_id("script_id", "requests", "prompt_ids_json", F.unix_micros(run_time)).alias("response_id"),
         "script_id",
-        ids_json.alias("prompt_ids_json"),
-        F.to_json(F.map_from_entries(F.transform(F.concat(agent_only, customer), entry))).alias("payload"),
+        "prompt_ids_json",
+        F.to_json(F.map_from_entries(F.transform("answers", entry))).alias("payload"),
         run_time.alias("received_at"),
         "account_id",
     )
 
 
-def link_answers(answered: DataFrame, scenarios: DataFrame, tags: DataFrame) -> DataFrame:
-    """One verdict per answer with a registered tag and each scenario of that account, side and tag."""
+def rubric_questions(scenarios: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each scenario with a registered tag, by account, side and tag."""
     rubric = fold_questions(scenarios).where(F.col("scenario_id").isNotNull())
-    linked = distinct_keys(rubric, [*QUESTION, "scenario_id"]).join(registered_tags(tags), "tag")
+    return broadcast_if_small(distinct_keys(rubric, [*QUESTION, "scenario_id"]).join(registered_tags(tags), "tag"))
+
+
+def link_answers(answered: DataFrame, questions: DataFrame) -> DataFrame:
+    """One verdict per answer and each of the `rubric_questions` that it answers."""
     # Stored answers are tiny on disk but each becomes dozens of rows, so spread them out first.
     answers = answered.hint("rebalance").select(
         "script_id", "account_id", "prompt_id", F.col("side").alias("verification_type"), "period",
         F.inline_outer("answers"),
     )
-    return skew_join(answers, broadcast_if_small(linked), QUESTION)
+    return skew_join(answers, questions, QUESTION)
+
+
+def unlinked_answers(answered: DataFrame, deliveries: DataFrame, questions: DataFrame, tags: DataFrame) -> DataFrame:
+    """The answers that `link_answers` gives no verdict, each with the response that holds it and the `reason`."""
+    asked = answered.select(
+        "script_id", "account_id", "prompt_id", F.col("side").alias("verification_type"),
+        F.explode("answers.tag").alias("tag"),
+    )
+    missed = skew_join(skew_join(asked, questions, QUESTION, "left_anti"), registered_tags(tags), ["tag"], "left")
+    named = [F.struct(F.lit(side).alias("verification_type"), F.col(f"{side}_prompt_id").alias("prompt_id")) for side in SIDES]
+    holders = deliveries.select("response_id", "script_id", F.json_object_keys("payload").alias("tags"), F.inline(F.array(*named)))
+    return (
+        missed.join(holders, ["script_id", "verification_type", "prompt_id"])
+        .where(F.array_contains("tags", F.col("tag")))
+        .selectExpr("response_id", "tag", "script_id", "IF(tag_id IS NULL, 'unregistered_tag', 'no_scenario') AS reason")
+    )
 
 
 def estimate_workload(calls: DataFrame, prompts: DataFrame, max_words: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -12,10 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.schemas import CALL_COLUMNS, SCRIPT_COLUMNS
-from callaudit.session import BROADCAST_LIMIT_BYTES
-
-# A row that holds one hash takes 16 bytes.
-MAX_BROADCAST_KEYS = BROADCAST_LIMIT_BYTES // 16
 
 
 def skew_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -80,19 +76,6 @@ def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return skew_join(rows, distinct_keys(others, key), key, "left_semi")
 
 
-def narrow_to(rows: DataFrame, others: DataFrame, key: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Leave out rows whose key is not in `others` before anything shuffles them. Some may remain.
-
-    A run concerns few of the stored calls. The hashes of their keys are counted and then
-    broadcast; beyond `max_keys` of them, all rows are kept instead.
-    """
-    key_hash = _hash_as_text(key)
-    hashes = others.select(key_hash.alias("_wanted"))
-    if hashes.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
-
-
 def flag_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add the column `flag`, which tells whether the row's key occurs in `others`."""
     present = distinct_keys(others, key).withColumn(flag, F.lit(True))

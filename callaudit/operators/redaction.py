@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from callaudit.functions import pii
@@ -15,12 +15,15 @@ from callaudit.functions.expressions import let
 from callaudit.models.entities import EntityModel
 from callaudit.operators.accounts import list_parameter, stage_settings
 from callaudit.operators.audit_log import Stage
-from callaudit.operators.keyed import current_scripts, narrow_to, skew_join
+from callaudit.operators.keyed import current_scripts, skew_join, with_keys
 from callaudit.schemas import SIDES, TEXT_COLUMNS
 
 # Filler words that look like names and are never taken for one.
 FILLERS = ("Mm",)
 
+# Terms are looked up by this many of their first characters.
+_HEAD_LENGTH = 4
+
 # Makes something of one text's pieces.
 Reader = Callable[[pii.Scanner, Column], Column]
 
@@ -33,8 +36,8 @@ class Redactor:
     `allow_list` narrow what is replaced; other findings stay whole. With `accounts`, each row's
     account narrows it further through its own settings. An `entity_model` adds its own findings.
 
-    A dictionary of up to `max_inline_terms` becomes part of the regular expression. A larger one
-    is joined to the texts' substrings instead, with the same result.
+    The dictionary is joined to the texts, and each text is then scanned for its own few terms, so
+    the dictionary may have any size.
     """
 
     terms: DataFrame | None = None
@@ -43,7 +46,6 @@ class Redactor:
     allow_list: Collection[str] = ()
     accounts: DataFrame | None = None
     entity_model: EntityModel | None = None
-    max_inline_terms: int = 20_000
 
     def scan(
         self, rows: DataFrame, texts: Sequence[str], name: str, read: Reader, skip_clean: bool = False
@@ -52,9 +54,7 @@ class Redactor:
 
         With `skip_clean`, rows without any finding may be left out early.
         """
-        prepared, dictionary = rows, self._inline_dictionary
-        if dictionary is None:
-            prepared, dictionary = self._join_terms(rows, texts)
+        prepared, dictionary = (rows, pii.Dictionary.empty()) if self.terms is None else self._join_terms(rows, texts)
         if self.accounts is not None:
             policies = stage_settings(self.accounts, Stage.REDACT).select(
                 "account_id",
@@ -87,29 +87,32 @@ class Redactor:
     def _entries(self) -> DataFrame:
         term = F.col("term")
         usable = self.terms.where(~reduce(or_, [p.is_exactly(term) for p in self.patterns], term.isin("", *FILLERS)))
-        return usable.groupBy("term").agg(F.min("entity_type").alias("entity_type"))
+        return usable.select("term", F.substring(term, 1, _HEAD_LENGTH).alias("head"), pii.Dictionary.entry().alias("entry"))
 
     @cached_property
-    def _inline_dictionary(self) -> pii.Dictionary | None:
-        entries = [] if self.terms is None else self._entries.take(self.max_inline_terms + 1)
-        return pii.Dictionary.of_terms(dict(entries)) if len(entries) <= self.max_inline_terms else None
-
-    def _join_terms(self, rows: DataFrame, texts: Sequence[str]) -> tuple[DataFrame, pii.Dictionary]:
-        """Give each row the entries that occur in it, by looking up every substring that could be a term."""
-        lengths, first, last = self._entries.agg(
-            F.collect_set(F.length("term")),
+    def _alphabet(self) -> Row:
+        """The longest term's length, the lengths of the heads, and the terms' first and last characters."""
+        return self._entries.agg(
+            F.zeroifnull(F.max(F.length("term"))),
+            F.collect_set(F.length("head")),
             *[F.array_join(F.collect_set(F.substring("term", end, 1)), "") for end in (1, -1)],
         ).first()
+
+    def _join_terms(self, rows: DataFrame, texts: Sequence[str]) -> tuple[DataFrame, pii.Dictionary]:
+        """Give each row the entries that occur in it, by looking up every place where a term could start."""
+        longest, head_lengths, first, last = self._alphabet
         text = F.concat_ws(" ", *texts)
-        starts = F.regexp_extract_all(text, F.lit(f"(?s)(?=({pii.one_of(first)}.{{0,{max(lengths)}}}))"))
+        starts = F.regexp_extract_all(text, F.lit(f"(?s)(?=({pii.one_of(first)}.{{0,{longest}}}))"))
+        heads = F.array(*[F.substring("start", 1, length) for length in head_lengths or [1]])
         keyed = rows.withColumn("_text_hash", F.xxhash64(text))
         matches = (
-            keyed.select("_text_hash", F.explode(starts).alias("start"))
-            .select("_text_hash", F.explode(F.array(*[F.substring("start", 1, n) for n in lengths])).alias("term"))
-            .transform(skew_join, self._entries, ["term"])
+            keyed.select("_text_hash", F.explode_outer(starts).alias("start"))
+            .select("*", F.explode(heads).alias("head"))
+            .join(self._entries, "head")
+            .where(F.col("start").startswith(F.col("term")))
         )
-        found = matches.groupBy("_text_hash").agg(F.collect_set(F.struct("term", "entity_type")).alias("_terms"))
-        dictionary = pii.Dictionary.of_column(F.coalesce("_terms", F.array()), first, last)
+        found = matches.groupBy("_text_hash").agg(F.sort_array(F.collect_set("entry")).alias("_terms"))
+        dictionary = pii.Dictionary(F.coalesce("_terms", F.array()), first, last)
         return skew_join(keyed, found, ["_text_hash"], "left"), dictionary
 
 
@@ -119,7 +122,7 @@ def awaits_redaction() -> Column:
 
 def pending_redaction(scripts: DataFrame) -> DataFrame:
     """The current scripts that are no errors and have not been redacted."""
-    candidates = narrow_to(scripts, scripts.where(awaits_redaction()), ["script_id"])
+    candidates = with_keys(scripts, scripts.where(awaits_redaction()), ["script_id"])
     return current_scripts(candidates).where(awaits_redaction())
 
 

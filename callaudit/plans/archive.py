@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from callaudit.operators import archive
 from callaudit.operators.audit_log import SUCCEEDED, Stage, status_of
-from callaudit.operators.keyed import skew_join
+from callaudit.operators.keyed import skew_join, with_keys
+from callaudit.plans.open_scripts import OpenScripts, open_scripts
 from callaudit.plans.run import Run
-from callaudit.schemas import SCRIPT_VERSION
-from callaudit.session import checkpoint, stage
 
 
 class ArchivedTranscripts(NamedTuple):
@@ -22,35 +21,40 @@ class ArchivedTranscripts(NamedTuple):
     batches: DataFrame
 
 
-def archive_audio(run: Run, match_substring: bool = False) -> DataFrame:
+def archive_audio(run: Run, match_substring: bool = False, scripts: OpenScripts | None = None) -> DataFrame:
     """Archive the recordings of cleanly ingested calls, and return the moved files.
 
     A file belongs to the audio id that is its stem or, with `match_substring`, that its path contains.
     """
     run.files.require_locations()
-    states = checkpoint(run.served(archive.audio_states(run.read("scripts"))))
-    due = archive.archivable_audio_ids(states)
-    plan = archive.plan_audio_archive_by_substring if match_substring else archive.plan_audio_archive
-    moves = run.files.move("audio", lambda files: plan(files, due))
-
-    recordings = moves.groupBy(*archive.RECORDING).agg(F.count("problem").alias("n_left"))
-    archived = skew_join(states, recordings.where("n_left = 0"), archive.RECORDING, "left_semi")
-    _log_and_mark(run, run.outcomes(Stage.AUDIO, moves, "audio_id", "problem", "path"), archived, "is_audio_archived")
-    scripts = states.groupBy(*archive.RECORDING).agg(F.count("*").alias("n_scripts"))
-    moved = skew_join(moves.where(F.col("problem").isNull()), scripts, archive.RECORDING)
+    with open_scripts(run, scripts) as scripts:
+        states = run.served(scripts.states, Stage.AUDIO)
+        due = archive.archivable_audio_ids(states)
+        plan = archive.plan_audio_archive_by_substring if match_substring else archive.plan_audio_archive
+        moves = run.files.move("audio", lambda files: plan(files, due), run.now)
+        _log(run, Stage.AUDIO, moves, "audio_id")
+
+        recordings = moves.groupBy(*archive.RECORDING).agg(F.count("problem").alias("n_left"))
+        unmarked = states.where("NOT is_audio_archived")
+        scripts.mark("is_audio_archived", with_keys(unmarked, recordings.where("n_left = 0"), archive.RECORDING))
+    counts = states.groupBy(*archive.RECORDING).agg(F.count("*").alias("n_scripts"))
+    moved = skew_join(moves.where(F.col("problem").isNull()), counts, archive.RECORDING)
     return moved.select("account_name", "path", "audio_id", "n_bytes", "n_scripts")
 
 
-def archive_transcripts(run: Run) -> ArchivedTranscripts:
+def archive_transcripts(run: Run, scripts: OpenScripts | None = None) -> ArchivedTranscripts:
     """Archive all files of ingested batches under the run's date, and report per file and per batch."""
-    states = checkpoint(run.served(archive.transcript_states(run.read("scripts"))))
-    due = archive.archivable_batches(states)
-    moves = run.files.move("transcripts", lambda files: archive.plan_transcript_archive(files, due, run.day))
-
-    batches = archive.batch_statuses(moves)
-    archived = skew_join(states, batches.where(F.col("batch_status") == SUCCEEDED), archive.BATCH, "left_semi")
-    outcomes = run.outcomes(Stage.ARCHIVE, moves, "batch_id", "problem", "path")
-    _log_and_mark(run, outcomes, archived, "is_transcript_archived")
+    with open_scripts(run, scripts) as scripts:
+        states = run.served(scripts.states, Stage.ARCHIVE)
+        due = archive.archivable_batches(states)
+        moves = run.files.move(
+            "transcripts", lambda files: archive.plan_transcript_archive(files, due, run.day), run.now
+        )
+        _log(run, Stage.ARCHIVE, moves, "batch_id")
+
+        batches = archive.batch_statuses(moves)
+        unmarked, whole = states.where("NOT is_transcript_archived"), batches.where(F.col("batch_status") == SUCCEEDED)
+        scripts.mark("is_transcript_archived", with_keys(unmarked, whole, archive.BATCH))
     files = skew_join(moves, batches, archive.BATCH).withColumn("status", status_of(F.col("problem").isNotNull()))
     return ArchivedTranscripts(
         files.select("account_name", "path", "batch_id", "destination", "status", "batch_status"),
@@ -58,8 +62,6 @@ def archive_transcripts(run: Run) -> ArchivedTranscripts:
     )
 
 
-def _log_and_mark(run: Run, outcomes: DataFrame, archived: DataFrame, flag: str) -> None:
-    _, unmarked = run.together(
-        lambda: run.log(outcomes), lambda: stage(archived.where(~F.col(flag)).select(*SCRIPT_VERSION))
-    )
-    run.warehouse["scripts"].update(unmarked, {flag: True})
+def _log(run: Run, stage: str, moves: DataFrame, item: str) -> None:
+    """Moves of other run times were logged then."""
+    run.log(run.outcomes(stage, moves.where(F.col("archived_at") == run.now), item, "problem", "path"))

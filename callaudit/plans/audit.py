@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callaudit.models.evaluators import Evaluator
 from callaudit.operators.audit_log import COMPONENTS, FAILED, UNKNOWN_COMPONENT
-from callaudit.operators.evaluation import link_answers
+from callaudit.operators.evaluation import link_answers, rubric_questions, unlinked_answers
 from callaudit.operators.keyed import current_scripts, flag_keys, with_keys
 from callaudit.operators.redaction import Redactor
 from callaudit.operators.responses import VERDICT_KEY, parse_prompt_ids
@@ -18,8 +18,10 @@ from callaudit.plans import verdicts
 from callaudit.plans.archive import archive_audio, archive_transcripts
 from callaudit.plans.evaluate import Evaluation, evaluate_pending_calls
 from callaudit.plans.ingest import ingest_transcripts
+from callaudit.plans.open_scripts import open_scripts
 from callaudit.plans.redact import redact_pending_scripts
 from callaudit.plans.run import Run
+from callaudit.session import stage
 
 # An answer knows the side and tag that it was asked under, so they are part of its verdict's key.
 ANSWER_KEY = (*VERDICT_KEY, "verification_type", "tag")
@@ -44,24 +46,32 @@ def audit_calls(run: Run, evaluator: Evaluator, redactor: Redactor | None = None
     resume, call this again with the same run time: it ends in the state of an unbroken run.
     """
     ingest_transcripts(run)
-    archive_audio(run)
-    redact_pending_scripts(run, redactor)
-    archive_transcripts(run)
+    with open_scripts(run) as scripts:
+        archive_audio(run, scripts=scripts)
+        redact_pending_scripts(run, redactor, scripts=scripts)
+        archive_transcripts(run, scripts=scripts)
     written = record_evaluation(run, evaluate_pending_calls(run, evaluator, waves))
     return Audit(written, failures_by_stage(run))
 
 
 def record_evaluation(run: Run, evaluation: Evaluation) -> DataFrame:
-    """Store an evaluation's verdicts and responses, then mark the calls that were answered in full."""
-    answers = evaluation.answers
-    linked = link_answers(answers, run.read("scenarios"), run.read("evaluation_tags"))
-    written = verdicts.upsert_verdicts(run, linked, answers, ANSWER_KEY)
-
-    clean = {"fault": F.lit(None).cast("string"), "is_split": F.lit(True)}
-    deliveries = parse_prompt_ids(evaluation.responses).withColumns(clean)
-    verdicts.store_responses(run, deliveries)
-    verdicts.acknowledge(run, deliveries)
-    verdicts.set_evaluated(run, answers.groupBy("script_id").agg(F.count("error").alias("n")).where("n = 0"))
+    """Store an evaluation's verdicts and responses, then mark the calls that were answered in full.
+
+    An answer that gives no verdict is quarantined and logged, and its call stays pending.
+    """
+    answers, tags = evaluation.answers, run.read("evaluation_tags")
+    questions = rubric_questions(run.read("scenarios"), tags)
+
+    def store_responses() -> DataFrame:
+        delivered = stage(parse_prompt_ids(evaluation.responses).withColumn("fault", F.lit(None).cast("string")))
+        deliveries = verdicts.quarantine(run, unlinked_answers(answers, delivered, questions, tags), delivered)
+        verdicts.store_responses(run, deliveries)
+        return deliveries
+
+    written, deliveries = run.together(
+        lambda: verdicts.upsert_verdicts(run, link_answers(answers, questions), answers, ANSWER_KEY), store_responses
+    )
+    verdicts.finish_split(run, deliveries)
     return written
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.expressions import stable_id
 from callaudit.models.speech import Transcriber
-from callaudit.operators.audit_log import Stage
+from callaudit.operators.audit_log import SUCCEEDED, Stage
 from callaudit.operators.bloom import build_filter, flag_possible_members
 from callaudit.operators.keyed import without_keys
 from callaudit.operators.transcripts import PHRASES_KEY, derive_script_id, new_transcripts, to_scripts
@@ -15,17 +15,21 @@ from callaudit.plans.run import Run
 from callaudit.schemas import FILE_KEY
 
 
-def transcribe_recordings(run: Run, transcriber: Transcriber, path: str | None = None) -> DataFrame:
+def transcribe_recordings(
+    run: Run, transcriber: Transcriber, path: str | None = None, retry_failed: bool = False
+) -> DataFrame:
     """Store a transcript or error document for every waiting recording that has none, and return them.
 
-    `path` limits the job to one recording, or to one folder of the audio container.
+    `path` limits the job to one recording, or to one folder of the audio container. After an outage
+    of the recogniser, `retry_failed` also takes the recordings that have only error documents.
     """
     recordings = run.served(run.files.waiting("audio"))
     if path is not None:
         recordings = recordings.where((F.col("path") == path) | F.col("path").startswith(path.rstrip("/") + "/"))
     key = ["account_name", "path"]
-    new = without_keys(recordings, run.read("transcriptions"), key).dropDuplicates(key)
-    documents = transcriber.transcribe(run.files.load(new))
+    finished = run.read("transcriptions").where((F.col("status") == SUCCEEDED) | F.lit(not retry_failed))
+    new = without_keys(recordings.select(*FILE_KEY), finished, key).distinct()
+    documents = transcriber.transcribe(run.files.load(new, "audio"))
     return run.warehouse["transcriptions"].append(documents.withColumn("transcribed_at", run.now))
 
 
@@ -58,7 +62,8 @@ def prefilter_transcripts(run: Run) -> DataFrame:
 def ingest_transcripts(run: Run, phrases_key: str = PHRASES_KEY) -> DataFrame:
     """Append a script for every landed call that is not stored in any period, and return the new scripts."""
     table = run.warehouse["scripts"]
-    files = run.files.load(new_transcripts(run.served(run.files.waiting("transcripts")), table.read()))
+    waiting = run.served(run.files.waiting("transcripts"), Stage.INGEST)
+    files = run.files.load(new_transcripts(waiting, table.read()), "transcripts")
     with table.writing(to_scripts(files, run.read("accounts"), run.now, phrases_key).drop("path")) as scripts:
         problem = F.when(F.col("is_error"), F.coalesce("details", F.lit("The document has no phrases")))
         run.log(run.outcomes(Stage.INGEST, scripts, "script_id", problem, "audio_id"))

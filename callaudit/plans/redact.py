@@ -9,37 +9,41 @@ from callaudit.operators.audit_log import Stage
 from callaudit.operators.evaluation import is_fully_redacted
 from callaudit.operators.keyed import current_calls
 from callaudit.operators.redaction import Redactor, find_leaks, pending_redaction, redact_calls, side_name
+from callaudit.plans.open_scripts import OpenScripts, open_scripts
 from callaudit.plans.run import Run
-from callaudit.schemas import CALL_COLUMNS, SCRIPT_VERSION, SIDES, TEXT_COLUMNS
+from callaudit.schemas import CALL_COLUMNS, SIDES, TEXT_COLUMNS
 from callaudit.session import stage
 
 
-def redact_pending_scripts(run: Run, redactor: Redactor | None = None, keep_values: bool = False) -> DataFrame:
+def redact_pending_scripts(
+    run: Run, redactor: Redactor | None = None, keep_values: bool = False, scripts: OpenScripts | None = None
+) -> DataFrame:
     """Redact every pending script into the redacted calls, and return the calls that were written.
 
     A replaced call awaits evaluation again. The PII trail holds the removed values only with
     `keep_values`. A script with a missing side stays pending.
     """
     redactor = redactor or Redactor(run.read("pii_terms"))
-    pending = run.served(pending_redaction(run.read("scripts")))
-    calls = redact_calls(pending, redactor, run.now, with_trail=True, keep_values=keep_values)
-    calls = stage(calls.select(*CALL_COLUMNS, "findings"))
-
     trail, redacted = run.warehouse["pii_trail"], run.warehouse["redacted_calls"]
     problem = F.coalesce(*[F.when(~F.col(f"is_{side}_redacted"), f"The {side} side has no text") for side in SIDES])
-    run.together(
-        lambda: trail.upsert(calls.select(*trail.columns), ["script_id"]),
-        lambda: redacted.upsert(calls.drop("findings"), ["script_id"]),
-        lambda: run.log(run.outcomes(Stage.REDACT, calls, "script_id", problem)),
-    )
-    run.warehouse["scripts"].update(calls.where(is_fully_redacted()).select(*SCRIPT_VERSION), {"is_redacted": True})
-    return calls.drop("findings")
+    with open_scripts(run, scripts) as scripts:
+        pending = run.served(pending_redaction(scripts.rows), Stage.REDACT)
+        calls = redact_calls(pending, redactor, run.now, with_trail=True, keep_values=keep_values)
+        calls = stage(calls.select(*CALL_COLUMNS, "findings", is_fully_redacted().alias("is_complete")))
+        run.together(
+            lambda: trail.upsert(calls.select(*trail.columns), ["script_id"]),
+            lambda: redacted.upsert(calls.select(*CALL_COLUMNS), ["script_id"]),
+            lambda: run.log(run.outcomes(Stage.REDACT, calls, "script_id", problem)),
+        )
+        scripts.mark("is_redacted", calls.where("is_complete"))
+    return calls.select(*CALL_COLUMNS)
 
 
 def repair_redacted_calls(run: Run, redactor: Redactor | None = None) -> DataFrame:
     """Remove personal data that stored calls still hold, and return one row per repaired side.
 
-    Repaired calls await evaluation again.
+    Repaired calls await evaluation again. The leaking text stays readable in the table's
+    `unused_folders` until you delete those.
     """
     redactor = redactor or Redactor(run.read("pii_terms"))
     leaking = stage(find_leaks(run.served(current_calls(run.read("redacted_calls"))), TEXT_COLUMNS, redactor))

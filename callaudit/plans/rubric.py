@@ -43,7 +43,8 @@ def upload_rubric(run: Run, sheets: DataFrame) -> Upload:
 
 def waiting_prompt_files(run: Run) -> DataFrame:
     """The prompt files to decide on, with their text and an id that tells a file's versions apart."""
-    files = run.files.load(prompts.prompt_files(run.served(run.files.waiting("prompts"))))
+    waiting = run.served(run.files.waiting("prompts"), Stage.REGISTER_PROMPT)
+    files = run.files.load(prompts.prompt_files(waiting), "prompts")
     return files.withColumn("file_id", stable_id(*FILE_ORDER, F.unix_micros("modified_at")))
 
 
@@ -81,7 +82,7 @@ def register_prompts(run: Run, max_words: int = MAX_PROMPT_WORDS, created_by: st
         accepted = with_keys(waiting.select(*FILE_KEY), outcomes.where(is_stored), FILE_ORDER).distinct()
         return accepted.withColumn("destination", prompts.prompt_archive_path(run.day))
 
-    moves = run.files.move("prompts", plan).join(decided, list(FILE_ORDER))
+    moves = run.files.move("prompts", plan, run.now).join(decided, list(FILE_ORDER))
     inserts = run.outcomes(Stage.REGISTER_PROMPT, outcomes, "file_id", F.nullif("outcome", F.lit("accepted")), "path")
     run.log(inserts.union(run.outcomes(Stage.ARCHIVE_PROMPT, moves, "file_id", "problem", "path")))
     return outcomes.select("account_name", "path", "verification_type", "outcome", "prompt_id", "archive_path")

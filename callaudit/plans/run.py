@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.expressions import column
 from callaudit.functions.times import instant
-from callaudit.operators.accounts import resolve_account
+from callaudit.operators.accounts import resolve_account, stage_settings
 from callaudit.operators.audit_log import status_of, to_log_rows
+from callaudit.operators.keyed import with_keys
 from callaudit.sources.landing import FileStore, PackedFiles
 from callaudit.sources.tables import Warehouse
 
@@ -23,6 +24,8 @@ class Run:
 
     `files` defaults to the warehouse's own landing table. `accounts` is a collection or a
     comma-separated string of names, compared ignoring case; an unknown name raises `ValueError`.
+    `periods` limits the stages to the stored calls of those months, each written `yyyyMM`. With
+    `require_settings`, a stage passes over the accounts that have no enabled settings for it.
     """
 
     def __init__(
@@ -31,12 +34,16 @@ class Run:
         time: datetime | None = None,
         files: FileStore | None = None,
         accounts: Collection[str] | str | None = None,
+        periods: Collection[str] | None = None,
+        require_settings: bool = False,
     ):
         if time is not None and time.tzinfo is None:
             raise ValueError("The run time needs a time zone.")
         self.warehouse = warehouse
         self.time = (time or datetime.now(UTC)).astimezone(UTC)
         self.files = files or PackedFiles(warehouse)
+        self.periods = periods
+        self.require_settings = require_settings
         self._served = None if accounts is None else self._look_up(accounts)
 
     def _look_up(self, accounts: Collection[str] | str) -> dict[str, str]:
@@ -70,8 +77,16 @@ class Run:
             return F.col("account_id").isin(list(self._served))
         return F.lower("account_name").isin(list(self._served.values())).eqNullSafe(True)
 
-    def served(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.serves(rows))
+    def served(self, rows: DataFrame, stage: str | None = None) -> DataFrame:
+        """The rows of this run's accounts and, if they have a `period`, of its months."""
+        rows = rows.where(self.serves(rows))
+        if self.periods is not None and "period" in rows.columns:
+            rows = rows.where(F.col("period").isin(list(self.periods)))
+        if stage is None or not self.require_settings:
+            return rows
+        accounts = self.read("accounts")
+        resolved = rows if "account_id" in rows.columns else resolve_account(rows, accounts)
+        return with_keys(resolved, stage_settings(accounts, stage), ["account_id"]).select(*rows.columns)
 
     def together(self, *writes: Callable[[], object]) -> list:
         """Submit writes that do not depend on one another at the same time, and wait for them all."""

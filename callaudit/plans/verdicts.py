@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from callaudit.operators import responses
 from callaudit.operators.audit_log import Stage
-from callaudit.operators.keyed import narrow_to, skew_join, with_keys, without_keys
+from callaudit.operators.keyed import skew_join, with_keys, without_keys
 from callaudit.operators.responses import RESPONSE_KEY, VERDICT_KEY
 from callaudit.operators.verdicts import classify_changes, merge_verdicts, stale_calls
 from callaudit.plans.run import Run
 from callaudit.session import checkpoint, stage
 
+# Evaluating a call and splitting its responses log under one stage. This file name tells the split apart.
+SPLIT_STEP = "verdicts"
+
 
 class Split(NamedTuple):
     """One row per delivery with its first `problem`, and one per answer with its links to the rubric."""
@@ -31,16 +34,11 @@ def store_verdicts(run: Run, retry_quarantined: bool = False) -> DataFrame:
     rubric, `retry_quarantined` gives them another try.
     """
     deliveries, linked = split_responses(run, retry_quarantined)
-    verdicts = with_call_period(run, responses.winning_verdicts(linked))
-    calls = deliveries.groupBy("account_id", "script_id").agg(
-        F.max(F.struct("received_at", "response_id", "problem"))["problem"].alias("problem")
-    )
+    verdicts = with_call_period(run, responses.winning_verdicts(linked), deliveries)
     changes, _ = run.together(
-        lambda: upsert_verdicts(run, verdicts, deliveries, VERDICT_KEY),
-        lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "problem")),
+        lambda: upsert_verdicts(run, verdicts, deliveries, VERDICT_KEY), lambda: store_responses(run, deliveries)
     )
-    mark_evaluated_calls(run, deliveries)
-    acknowledge(run, deliveries)
+    finish_split(run, deliveries)
     return changes
 
 
@@ -54,32 +52,52 @@ def split_responses(run: Run, retry_quarantined: bool = False) -> Split:
         due = without_keys(delivered, run.read("deliveries").where("is_processed"), ["response_id"]).select("script_id")
         if retry_quarantined:
             due = due.union(run.read("quarantine").select("script_id"))
-        delivered = run.warehouse["model_responses"].matching(checkpoint(due))
+        delivered = run.warehouse["model_responses"].matching(stage(due))
     delivered = run.served(responses.with_account(responses.distinct_deliveries(delivered), run.read("accounts")))
     decoded = stage(responses.with_answers(responses.check_responses(delivered)))
 
     links = responses.rubric_links(run.read("scenarios"), run.read("prompts"))
-    linked = responses.link_responses(decoded, run.read("evaluation_tags"), links)
-    quarantine = run.warehouse["quarantine"]
-    quarantine.upsert(responses.with_raw_text(responses.rejects(linked), decoded), ["response_id"], replacing=decoded)
+    linked = stage(responses.link_responses(decoded, run.read("evaluation_tags"), links))
+    return Split(quarantine(run, responses.rejects(linked), decoded.drop("answers")), linked)
 
-    problems = quarantine.read().select("response_id", F.get("faults.reason", 0).alias("problem"))
-    deliveries = decoded.drop("answers").join(problems, "response_id", "left")
-    return Split(deliveries.withColumn("is_split", F.col("problem").isNull()), linked)
 
+def quarantine(run: Run, rejected: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Store the faults of the deliveries, and return these with their first `problem` and whether they are split."""
+    table = run.warehouse["quarantine"]
+    table.upsert(responses.with_raw_text(rejected, deliveries), ["response_id"], replacing=deliveries)
+    problems = table.read().select("response_id", F.get("faults.reason", 0).alias("problem"))
+    return deliveries.join(problems, "response_id", "left").withColumn("is_split", F.col("problem").isNull())
 
-def with_call_period(run: Run, verdicts: DataFrame) -> DataFrame:
-    """A verdict is kept in its call's month, or in the run's if the call is unknown."""
-    periods = run.read("redacted_calls").groupBy("script_id").agg(F.min("period").alias("period"))
+
+def finish_split(run: Run, deliveries: DataFrame) -> None:
+    """Once verdicts and responses are stored: log each call's outcome, mark the calls and acknowledge the deliveries."""
+    calls = deliveries.groupBy("account_id", "script_id").agg(
+        F.max(F.struct("received_at", "problem"))["problem"].alias("problem")
+    )
+    run.together(
+        lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "problem", F.lit(SPLIT_STEP))),
+        lambda: _mark_split_calls(run, deliveries),
+    )
+    acknowledge(run, deliveries)
+
+
+def with_call_period(run: Run, verdicts: DataFrame, calls: DataFrame) -> DataFrame:
+    """A verdict of `calls` is kept in its call's month, or in the run's if the call is unknown."""
+    known = with_keys(run.read("redacted_calls"), calls, ["script_id"])
+    periods = known.groupBy("script_id").agg(F.min("period").alias("period"))
     return skew_join(verdicts, periods, ["script_id"], "left").fillna({"period": run.period})
 
 
 def upsert_verdicts(run: Run, verdicts: DataFrame, calls: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Insert or update the `verdicts` of `calls`, and return them with their `change`."""
-    table = run.warehouse["verdicts"]
-    changes = stage(classify_changes(verdicts, narrow_to(table.read(), calls, ["script_id"]), key, run.now))
+    """Insert or update the `verdicts` of `calls`, and return them with their `change`.
+
+    One scan of the stored script ids finds the calls' months, and only those are read further.
+    """
+    table, ids = run.warehouse["verdicts"], calls.select("script_id")
+    periods = [period for (period,) in with_keys(table.read(), ids, ids.columns).select("period").distinct().collect()]
+    changes = stage(classify_changes(verdicts, with_keys(table.read(periods), ids, ids.columns), key, run.now))
     updated = changes.where("change = 'updated'").select("script_id")
-    table.rewrite(updated, lambda stored: merge_verdicts(stored, changes, key, run.now))
+    table.rewrite(updated, lambda stored: merge_verdicts(stored, changes, key, run.now), periods)
     return changes
 
 
@@ -103,13 +121,13 @@ def store_responses(run: Run, deliveries: DataFrame) -> None:
 def mark_evaluated_calls(run: Run, deliveries: DataFrame) -> None:
     """Store the split flags, then mark the calls whose stored responses were all split without a fault."""
     store_responses(run, deliveries)
-    progress = responses.split_progress(with_keys(run.read("responses"), deliveries, ["script_id"]))
-    set_evaluated(run, progress.where("n_split = n_responses"))
+    _mark_split_calls(run, deliveries)
 
 
-def set_evaluated(run: Run, calls: DataFrame) -> None:
-    """Store the evaluated flag on the calls with these script ids."""
-    run.warehouse["redacted_calls"].update(checkpoint(calls.select("script_id")), {"is_evaluated": True})
+def _mark_split_calls(run: Run, deliveries: DataFrame) -> None:
+    progress = responses.split_progress(with_keys(run.read("responses"), deliveries, ["script_id"]))
+    finished = stage(progress.where("n_split = n_responses").select("script_id"))
+    run.warehouse["redacted_calls"].update(finished, {"is_evaluated": True})
 
 
 def acknowledge(run: Run, deliveries: DataFrame, is_processed: bool = True) -> None:

@@ -6,12 +6,18 @@ from typing import NamedTuple
 
 
 class Layout(NamedTuple):
-    """A table's columns, as Spark DDL, and the text column that divides it into folders."""
+    """A table's columns, as Spark DDL, and the text column that divides it into folders.
+
+    `is_open` is a condition on the rows that later runs will change. They get folders of their own,
+    so that changing them rewrites no finished row.
+    """
 
     columns: str
     partition: str | None = None
+    is_open: str | None = None
 
 
+CONTAINERS = ("audio", "transcripts", "prompts")
 FILE_KEY = ("account_name", "container", "path")
 
 SCRIPT_COLUMNS = (
@@ -23,6 +29,8 @@ SCRIPT_COLUMNS = (
 # Tells the stored versions of a script apart.
 SCRIPT_VERSION = ("script_id", "created_at", "period")
 
+SCRIPT_IS_OPEN = "NOT (is_error OR is_redacted AND is_audio_archived) OR NOT is_transcript_archived"
+
 CALL_COLUMNS = (
     "script_id", "account_id", "agent_text", "customer_text", "is_agent_redacted", "is_customer_redacted",
     "is_unauthenticated", "is_evaluated", "created_at", "redacted_at", "period",
@@ -63,7 +71,7 @@ TABLES = {
         content binary""", "container"),
     "archived_files": Layout("""
         path string, container string, account_name string, modified_at timestamp, destination string,
-        n_bytes bigint, digest bigint, body string, content binary""", "container"),
+        archived_at timestamp, n_bytes bigint, digest bigint, body string, content binary""", "container"),
     "transcriptions": Layout("""
         account_name string, path string, status string, n_channels int, transcript_path string, body string,
         transcribed_at timestamp"""),
@@ -71,17 +79,17 @@ TABLES = {
         script_id string, account_id string, account_name string, batch_id string, audio_id string,
         agent_text string, customer_text string, is_error boolean, details string, is_unauthenticated boolean,
         is_redacted boolean, is_audio_archived boolean, is_transcript_archived boolean, created_at timestamp,
-        period string""", "period"),
+        period string""", "period", SCRIPT_IS_OPEN),
     "known_scripts": Layout("n_words bigint, word_no bigint, bits bigint"),
     "redacted_calls": Layout("""
         script_id string, account_id string, agent_text string, customer_text string, is_agent_redacted boolean,
         is_customer_redacted boolean, is_unauthenticated boolean, is_evaluated boolean, created_at timestamp,
-        redacted_at timestamp, period string""", "period"),
+        redacted_at timestamp, period string""", "period", "NOT is_evaluated"),
     "pii_trail": Layout("""
         script_id string, account_id string,
         findings array<struct<side: string, start_pos: int, end_pos: int, entity_type: string, score: double,
                               value: string>>,
-        redacted_at timestamp, period string""", "period"),
+        is_complete boolean, redacted_at timestamp, period string""", "period", "NOT is_complete"),
     "answers": Layout(f"""
         request_id string, script_id string, account_id string, prompt_id bigint, side string, response_no int,
         answers {ANSWER_LIST}, error string, evaluated_at timestamp, period string""", "period"),
@@ -94,7 +102,8 @@ TABLES = {
     "responses": Layout("""
         account_id string, script_id string, agent_prompt_id bigint, customer_prompt_id bigint,
         response_id string, payload string, n_deliveries bigint, is_enabled boolean, is_split boolean,
-        created_at timestamp, updated_at timestamp, last_response_id string, period string""", "period"),
+        created_at timestamp, updated_at timestamp, last_response_id string, period string""",
+        "period", "NOT is_split"),
     "quarantine": Layout("""
         response_id string, script_id string, faults array<struct<tag: string, reason: string>>,
         prompt_ids_json string, payload string, period string""", "period"),

@@ -27,6 +27,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The streams' state never expires, so it must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Texts compress well but are costly to scan, so even small shuffles are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A run plans many queries; these settings trim the fixed cost of each.

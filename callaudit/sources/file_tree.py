@@ -11,11 +11,12 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,8 +53,8 @@ class FileTree(FileStore):
         files = with_keys(self._listing(container), self.archive.read([container]), _FILE_VERSION)
         return files.select(*FILE_KEY, F.concat_ws("/", F.lit(self.root), _place("path")).alias("location"))
 
-    def load(self, files: DataFrame) -> DataFrame:
-        return _on_executors(files, "body string, content binary", _read, self.root)
+    def load(self, files: DataFrame, container: str) -> DataFrame:
+        return read_files(files, self.root)
 
     def add(self, files: DataFrame) -> None:
         _on_executors(files, "", _create, self.root).write.format("noop").mode("append").save()
@@ -70,21 +71,37 @@ class FileTree(FileStore):
         outcomes = checkpoint(
             _on_executors(versions, "n_bytes bigint, problem string", _copy, self.root, self.archive_root)
         )
-        self.archive.append(outcomes.where(F.col("problem").isNull()).select(*_FILE_VERSION, "destination", "n_bytes"))
+        moved = outcomes.where(F.col("problem").isNull())
+        self.archive.append(moved.select(*_FILE_VERSION, "destination", "archived_at", "n_bytes"))
         return outcomes.drop("modified_at")
 
     def _listing(self, container: str) -> DataFrame:
-        """List a container once, its top-level folders in parallel, so all stages see the same files."""
+        """List a container once, so that all stages see the same files."""
         if container not in self._listings:
-            top = self.warehouse.spark.range(1).select(F.lit(container).alias("container"))
-            entry = "path string, modified_at timestamp, is_folder boolean"
-            accounts = _on_executors(top, "account_name string", _list_accounts, self.root, batch=_ENTRIES_PER_BATCH)
-            entries = _on_executors(accounts, entry, _list_container, self.root, batch=_ENTRIES_PER_BATCH)
-            files = _on_executors(checkpoint(entries), "", _list_folder, self.root, batch=_ENTRIES_PER_BATCH)
-            self._listings[container] = checkpoint(files.select(*_FILE_VERSION))
+            self._listings[container] = list_files(self.warehouse.spark, self.root, container).select(*_FILE_VERSION)
         return self._listings[container]
 
 
+def list_files(spark: SparkSession, root: str, container: str) -> DataFrame:
+    """Every account's files in a container, with `modified_at` and `n_bytes`.
+
+    The tree is walked level by level, and each level's folders are spread over the cluster, so a
+    task never holds more than the entries of one folder.
+    """
+    top = spark.range(0, 1, 1, 1).select(F.lit(container).alias("container"), F.lit("").alias("path"))
+    folders, levels = _on_executors(top, "account_name string", _list_accounts, root, batch=_ENTRIES_PER_BATCH), []
+    while not levels or not folders.isEmpty():
+        entry = "modified_at timestamp, n_bytes bigint, is_folder boolean"
+        levels.append(checkpoint(_on_executors(folders, entry, _list_folder, root, batch=_ENTRIES_PER_BATCH)))
+        folders = levels[-1].where("is_folder").select(*folders.columns)
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add `body` or `content` to listed files."""
+    return _on_executors(files, "body string, content binary", _read, root)
+
+
 def _place(path: str) -> Column:
     return F.concat_ws("/", "account_name", "container", path)
 
@@ -109,8 +126,8 @@ def _on_executors(
     return rows.repartition(tasks, *[name for name in FILE_KEY if name in rows.columns]).mapInArrow(run, schema)
 
 
-def _path(row: dict, name: str | None = "path") -> str:
-    segments = [row["account_name"], row["container"], *(row[name].split("/") if name else [])]
+def _path(row: dict, name: str = "path") -> str:
+    segments = [row["account_name"], row["container"], *row[name].split("/")]
     if ".." in segments:
         raise OSError(f"The path leaves its container: {'/'.join(segments)}")
     return "/".join(segments)
@@ -122,19 +139,10 @@ def _list_accounts(_: dict, landing: fs.FileSystem) -> Iterator[dict]:
             yield {"account_name": entry.base_name}
 
 
-def _entries(row: dict, landing: fs.FileSystem, folder: str, recursive: bool) -> Iterator[dict]:
-    for entry in landing.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive)):
-        path = entry.path.removeprefix(_path(row, None) + "/")
-        yield {"path": path, "modified_at": entry.mtime, "is_folder": not entry.is_file}
-
-
-def _list_container(row: dict, landing: fs.FileSystem) -> Iterator[dict]:
-    return _entries(row, landing, _path(row, None), recursive=False)
-
-
-def _list_folder(row: dict, landing: fs.FileSystem) -> Iterable[dict]:
-    entries = _entries(row, landing, _path(row), recursive=True) if row["is_folder"] else [row]
-    return (entry for entry in entries if not entry["is_folder"])
+def _list_folder(row: dict, landing: fs.FileSystem) -> Iterator[dict]:
+    for entry in landing.get_file_info(fs.FileSelector(_path(row).rstrip("/"), allow_not_found=True)):
+        path = posixpath.join(row["path"], entry.base_name)
+        yield {"path": path, "modified_at": entry.mtime, "n_bytes": entry.size, "is_folder": not entry.is_file}
 
 
 def _read(row: dict, landing: fs.FileSystem) -> Iterator[dict]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callaudit.operators.inventory import file_size
 from callaudit.operators.keyed import greatest_per_key, skew_join, without_keys
 from callaudit.schemas import FILE_KEY
-from callaudit.session import checkpoint
+from callaudit.session import stage
 from callaudit.sources.folders import Folders
 from callaudit.sources.tables import Warehouse
 
@@ -35,8 +35,8 @@ class FileStore(ABC):
         """The files in a container: `account_name`, `container`, `path`, `modified_at`; repeats may occur."""
 
     @abstractmethod
-    def load(self, files: DataFrame) -> DataFrame:
-        """Make sure that rows of `waiting` carry `body` (text files) and `content` (recordings)."""
+    def load(self, files: DataFrame, container: str) -> DataFrame:
+        """Add `body` (text files) and `content` (recordings) to rows that each name another waiting file."""
 
     @abstractmethod
     def add(self, files: DataFrame) -> None:
@@ -54,27 +54,26 @@ class FileStore(ABC):
         """The keys of all files that wait in the container or were archived from it."""
         return self.waiting(container).select(*FILE_KEY).union(self.archive.read([container]).select(*FILE_KEY))
 
-    def move(self, container: str, plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def move(self, container: str, plan: Callable[[DataFrame], DataFrame], time: Column) -> DataFrame:
         """Archive the files to which `plan` gives a `destination`, and report on each.
 
-        A file leaves the container only after its copy was read back and compared. It stays, with
-        a `problem`, rather than overwrite another. A file that an earlier attempt moved counts as
-        a success.
+        The plan sees only names. A file leaves the container only after its copy was read back and
+        compared. It stays, with a `problem`, rather than overwrite another. A file that an earlier
+        attempt moved counts as a success, and has that attempt's time as `archived_at`.
         """
         archived, had_archive = self.archive.read([container]), self.archive.has_files([container])
-        waiting = self.waiting(container)
-        wanted = plan(waiting)
+        waiting = self.waiting(container).select(*FILE_KEY)
+        wanted = plan(waiting).withColumn("archived_at", time)
         claims = wanted.groupBy(*DESTINATION_KEY).agg(F.when(F.count("*") > 1, SHARED_DESTINATION).alias("problem"))
-        moves = checkpoint(skew_join(wanted, claims, DESTINATION_KEY))
+        moves = stage(skew_join(wanted, claims, DESTINATION_KEY))
         outcomes = self._transfer(container, moves.where("problem IS NULL").drop("problem")).unionByName(
             moves.where("problem IS NOT NULL"), allowMissingColumns=True
         )
         if not had_archive:
             return outcomes
-        gone = without_keys(archived, waiting, FILE_KEY).select(*FILE_KEY, "destination", "n_bytes")
-        earlier = greatest_per_key(gone, FILE_KEY, ["destination"])
-        finished = plan(earlier.select(*FILE_KEY)).drop("destination").join(earlier, list(FILE_KEY))
-        return outcomes.unionByName(checkpoint(finished), allowMissingColumns=True)
+        gone = without_keys(plan(archived.select(*FILE_KEY)).drop("destination"), waiting, FILE_KEY)
+        earlier = gone.join(archived.select(*FILE_KEY, "destination", "n_bytes", "archived_at"), list(FILE_KEY))
+        return outcomes.unionByName(stage(greatest_per_key(earlier, FILE_KEY, ["destination"])), allowMissingColumns=True)
 
 
 class PackedFiles(FileStore):
@@ -85,10 +84,14 @@ class PackedFiles(FileStore):
         self.landing = warehouse["landing_files"]
 
     def waiting(self, container: str) -> DataFrame:
-        return self.landing.read([container])
+        return self.landing.read([container]).select(*FILE_KEY, "modified_at")
 
-    def load(self, files: DataFrame) -> DataFrame:
-        return files
+    def load(self, files: DataFrame, container: str) -> DataFrame:
+        """A file's row is chosen by its place, so the bytes pass only one join, which Spark may broadcast."""
+        rows = self.landing.read([container], "xxhash64(_metadata.file_path, _metadata.row_index) AS place")
+        firsts = rows.groupBy(*FILE_KEY).agg(F.min(F.col("place").cast("bigint")).alias("place"))
+        chosen = stage(files.join(firsts, list(FILE_KEY)))
+        return chosen.join(rows.select(*FILE_KEY, "place", "body", "content"), [*FILE_KEY, "place"]).drop("place")
 
     def add(self, files: DataFrame) -> None:
         self.landing.append(files)
@@ -101,18 +104,19 @@ class PackedFiles(FileStore):
 
     def _transfer(self, container: str, moves: DataFrame) -> DataFrame:
         """Copies join the archive only once verified, so earlier ones are compared by their stored digest."""
-        waiting = self.waiting(container).withColumns(_fingerprint())
-        earlier = self.archive.read([container])
-        free = without_keys(moves.select(*FILE_KEY, "destination"), earlier, DESTINATION_KEY)
-        with self.archive.writing(skew_join(waiting, free, FILE_KEY).dropDuplicates(list(FILE_KEY))) as written:
+        waiting, earlier = self.landing.read([container]), self.archive.read([container])
+        free = without_keys(moves.select(*FILE_KEY, "destination", "archived_at"), earlier, DESTINATION_KEY)
+        with self.archive.writing(self.load(free, container).withColumns(_fingerprint())) as written:
             copies = written.withColumns({**_fingerprint(), "mismatch": F.lit(BAD_COPY)}).unionByName(
                 earlier.withColumn("mismatch", F.lit(TAKEN_DESTINATION))
             )
-            outcomes = checkpoint(_compare(moves, waiting, copies))
-            if not outcomes.where(F.col("problem") == BAD_COPY).isEmpty():
+            outcomes = stage(_compare(moves, waiting.withColumns(_fingerprint()), copies))
+            problems = {problem for (problem,) in outcomes.select("problem").distinct().collect()}
+            if BAD_COPY in problems:
                 raise OSError(f"{BAD_COPY} in {self.archive.folder}")
-        left = self.waiting(container).join(outcomes.where("problem IS NULL"), list(FILE_KEY), "left_anti")
-        self.landing.replace(left, [container])
+        if None in problems:
+            moved = outcomes.where("problem IS NULL").select(*FILE_KEY)
+            self.landing.rewrite(moved, lambda stored: without_keys(stored, moved, FILE_KEY), [container])
         return outcomes
 
 

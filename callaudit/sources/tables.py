@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callaudit.operators.keyed import narrow_to, replace_by_key, set_by_key, with_keys, without_keys
+from callaudit.operators.keyed import replace_by_key, set_by_key, with_keys, without_keys
 from callaudit.schemas import TABLES, Layout
 from callaudit.sources.folders import Folders
 
@@ -64,6 +64,7 @@ class Table:
         self.spark = spark
         self.folder = folder
         self.partition = layout.partition
+        self._is_open = layout.is_open
         self._declared = StructType.fromDDL(layout.columns)
         self._seed = seed
         self._files = Folders(spark)
@@ -89,17 +90,15 @@ class Table:
         return version.number > 0 or version.seed is not None
 
     def has_files(self, partitions: Collection[str] | None = None) -> bool:
-        return bool(self._portion_in(partitions).folders or self.version().seed)
+        return bool(self._portion_in(partitions).folders or self.version().seed and (partitions is None or partitions))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._read(self._portion_in(partitions))
+    def read(self, partitions: Collection[str] | None = None, *extra: str) -> DataFrame:
+        """The table as it is now, with `extra` expressions over `_metadata`. Later writes do not change it."""
+        return self._read(self._portion_in(partitions), *extra)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match `keys` on all its columns. While the keys are few, no other row is shuffled."""
-        if not self.has_files():
-            return self.read()
-        return with_keys(narrow_to(self.read(), keys, keys.columns), keys, keys.columns)
+        """The rows that match `keys` on all its columns. Of folders without one, only those columns are read."""
+        return with_keys(self._read(self._portion_holding(keys)), keys, keys.columns)
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Add rows without touching earlier files, and return them as stored."""
@@ -124,9 +123,11 @@ class Table:
         """Set `values` on the rows that match `keys` on all its columns."""
         self.rewrite(keys, lambda stored: set_by_key(stored, keys, values))
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the folders that hold a row matching `keys` by `change` of their rows. No other is rewritten."""
-        touched = self._portion_holding(keys) if self.has_files() else NOTHING
+    def rewrite(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
+    ) -> None:
+        """Replace the folders of `partitions` that hold a row matching `keys` by `change` of their rows."""
+        touched = self._portion_holding(keys, partitions)
         with self.writing(change(self._read(touched)), touched):
             pass
 
@@ -166,13 +167,19 @@ class Table:
         folders = self.version().folders
         return Portion([name for name in folders if partitions is None or _place(name)[1] in partitions], partitions)
 
-    def _portion_holding(self, keys: DataFrame) -> Portion:
-        matches = with_keys(self._read(self._portion_in(None), "load"), keys, keys.columns)
-        places = set(matches.select("load", self.partition or F.lit(None).cast("string")).distinct().collect())
-        in_seed = [partition for load, partition in places if load is None]
+    def _portion_holding(self, keys: DataFrame, partitions: Collection[str] | None = None) -> Portion:
+        if not self.has_files(partitions):
+            return NOTHING
+        partition = self.partition or F.lit(None).cast("string")
+        rows = self._read(self._portion_in(partitions), "load").withColumn("state", self._state())
+        places = set(with_keys(rows, keys, keys.columns).select("load", partition, "state").distinct().collect())
+        in_seed = [partition for load, partition, _ in places if load is None]
         folders = [folder for folder in self.version().folders if _place(folder) in places]
         return Portion(folders, None if in_seed and not self.partition else in_seed)
 
+    def _state(self) -> Column:
+        return F.expr(f"IF({self._is_open}, 'open', 'finished')" if self._is_open else "CAST(NULL AS STRING)")
+
     def _read(self, portion: Portion, *extra: str) -> DataFrame:
         version = self.version()
         schema = StructType.fromJson(version.schema)
@@ -183,12 +190,13 @@ class Table:
             seed = seed.where(~F.col(self.partition).isin(version.replaced_in_seed))
         if portion.in_seed is not None:
             seed = seed.where(F.col(self.partition).isin(list(portion.in_seed)) if portion.in_seed else "false")
-        seed = seed.selectExpr(*_quoted(schema), *[f"CAST(NULL AS STRING) AS {name}" for name in extra])
+        seed = seed.withColumn("load", F.lit(None).cast("string")).selectExpr(*_quoted(schema), *extra)
         return self._scan(portion.folders, schema, *extra).union(seed) if portion.folders else seed
 
     def _scan(self, folders: Sequence[str], schema: StructType, *extra: str) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+            nulls += [f"NULL AS {expression.split()[-1]}" for expression in extra]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         rows = reader.parquet(*[f"{self.folder}/{folder}" for folder in folders]).selectExpr(*_quoted(schema), *extra)
@@ -197,21 +205,26 @@ class Table:
 
     def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
         load = f"load=w{uuid.uuid4().hex}"
-        writer = rows.to(StructType([schema[name] for name in rows.columns]).toNullable()).write
-        writer.parquet(f"{self.folder}/{load}", partitionBy=self.partition)
+        rows, levels = rows.to(StructType([schema[name] for name in rows.columns]).toNullable()), self._levels()
+        rows = rows.withColumn("state", self._state()) if self._is_open else rows
+        rows.write.parquet(f"{self.folder}/{load}", partitionBy=levels or None)
         return self._folders_of(load)
 
+    def _levels(self) -> list[str]:
+        return [name for name in (self.partition, self._is_open and "state") if name]
+
     def _folders_of(self, load: str) -> list[str]:
-        if self.partition is None:
-            return [load]
-        names = self._files.names(f"{self.folder}/{load}")
-        return [f"{load}/{name}" for name in names if name.startswith(f"{self.partition}=")]
+        folders = [load]
+        for level in self._levels():
+            inside = ((folder, name) for folder in folders for name in self._files.names(f"{self.folder}/{folder}"))
+            folders = [f"{folder}/{name}" for folder, name in inside if name.startswith(f"{level}=")]
+        return folders
 
 
-def _place(folder: str) -> tuple[str, str | None]:
-    """The load and the partition value that a folder's name stands for."""
-    load, *partition = (unquote(name.partition("=")[2]) for name in folder.split("/"))
-    return load, partition[0].replace(_EMPTY_PARTITION, "") if partition else None
+def _place(folder: str) -> tuple[str | None, ...]:
+    """The load, the partition value and the state that a folder's name stands for."""
+    values = [unquote(name.partition("=")[2]).replace(_EMPTY_PARTITION, "") for name in folder.split("/")]
+    return (*values, None, None)[:3]
 
 
 def _quoted(schema: StructType) -> list[str]:

@@ -1,9 +1,7 @@
-"""The stages of an audit as streams. Their only state is their own tables, so nothing has to expire."""
+"""The stages of an audit as streams. Late rows count, so no state expires."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +9,15 @@ from callaudit.models.evaluators import Evaluator
 from callaudit.operators import responses
 from callaudit.operators.accounts import attach_settings
 from callaudit.operators.audit_log import Stage
-from callaudit.operators.evaluation import build_requests, is_fully_redacted, link_answers
-from callaudit.operators.keyed import greatest_per_key, least_per_key, skew_join, with_keys
+from callaudit.operators.evaluation import build_requests, is_fully_redacted, link_answers, rubric_questions
+from callaudit.operators.keyed import greatest_per_key, least_per_key, with_keys
 from callaudit.operators.redaction import Redactor, awaits_redaction, redact_calls
 from callaudit.operators.responses import VERDICT_KEY
 from callaudit.operators.transcripts import is_transcript, new_transcripts, to_scripts
-from callaudit.schemas import CALL_COLUMNS, SCRIPT_COLUMNS, TABLES
+from callaudit.schemas import CALL_COLUMNS, SCRIPT_COLUMNS, TABLES, Layout
 from callaudit.session import checkpoint
-from callaudit.sources.tables import Warehouse
-from callaudit.streaming.core import Source, StreamJob, TranscriptFolders
+from callaudit.sources.tables import Table, Warehouse
+from callaudit.streaming.core import Source, StreamJob, TranscriptFolders, batch_time
 
 
 class IngestStream(StreamJob):
@@ -28,66 +26,67 @@ class IngestStream(StreamJob):
     Of several files for a call the smallest path wins, whenever it arrives.
     """
 
+    file_order = ("path", "account_name")
+
     def __init__(self, source: Source | TranscriptFolders, folder: str, warehouse: Warehouse):
         super().__init__(source, folder)
         self.warehouse = warehouse
-        self.scripts = self.table(
-            "scripts", f"{TABLES['scripts'].columns}, path string", ["script_id"],
-            order=["path", "account_name"], settle=least_per_key,
-        )
+        columns = f"{TABLES['scripts'].columns}, path string"
+        self.scripts = self.table("scripts", columns, ["script_id"], order=self.file_order, settle=least_per_key)
+        self.swept = Table(self.spark, f"{folder}/swept_scripts", Layout(columns))
 
     def stream(self) -> DataFrame:
         return self.source.stream().where(is_transcript()).drop("content")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        files = new_transcripts(batch, self.warehouse.read("scripts"))
-        self.scripts.upsert(to_scripts(files, self.warehouse.read("accounts"), F.current_timestamp()), batch_no)
+        self.scripts.append(self._to_scripts(batch), batch_no)
+
+    def sweep(self) -> None:
+        """Ingest the files that a stream over folders overlooks. This may run while the stream does."""
+        if isinstance(self.source, TranscriptFolders):
+            self.swept.append(self._to_scripts(self.source.overlooked(self.swept.read())))
+
+    def catch_up(self) -> DataFrame:
+        self.sweep()
+        return super().catch_up()
 
     def result(self) -> DataFrame:
-        return self.scripts.read().select(*SCRIPT_COLUMNS)
+        scripts = self.scripts.read().drop("batch_no")
+        if self.swept.has_files():
+            scripts = least_per_key(scripts.unionByName(self.swept.read()), ["script_id"], self.file_order)
+        return scripts.select(*SCRIPT_COLUMNS)
+
+    def _to_scripts(self, files: DataFrame) -> DataFrame:
+        new = new_transcripts(files, self.warehouse.read("scripts"))
+        return to_scripts(new, self.warehouse.read("accounts"), F.current_timestamp())
 
 
 class RedactionStream(StreamJob):
     """Redact pending `scripts` as they arrive, keeping each call's newest version.
 
-    Versions created at the same instant are ranked by their raw text. The job keeps no raw text,
-    so for such a tie it reads the stored version's source file again.
+    Versions created at the same instant are ranked by their raw text. So the state holds each
+    call's raw text, and the job's checkpoint needs the same protection as the scripts.
     """
 
+    output_mode = "update"
+
     def __init__(self, source: Source, folder: str, redactor: Redactor):
         super().__init__(source, folder)
         self.redactor = redactor
-        self.calls = self.table(
-            "redacted_calls", f"{TABLES['redacted_calls'].columns}, source_file string", ["script_id"]
-        )
+        self.calls = self.table("redacted_calls", TABLES["redacted_calls"].columns, ["script_id"])
 
     def stream(self) -> DataFrame:
-        return self._pending(self.source.stream())
-
-    @staticmethod
-    def _pending(scripts: DataFrame) -> DataFrame:
-        source_file = F.col("_metadata.file_path").alias("source_file")
-        return scripts.select(*SCRIPT_COLUMNS, source_file).where(awaits_redaction())
+        """Each mentioned call's newest version, and whether this batch brought it. A copy is not new."""
+        pending = self.source.stream().where(awaits_redaction()).withColumn("seniority", -batch_time())
+        newest = greatest_per_key(pending, ["script_id"], ["created_at"])
+        return newest.withColumn("is_new", F.col("seniority") == -batch_time())
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.redact(batch, batch_no)
 
     def redact(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Store and return the calls of which the batch brings a version that is not older than the stored one."""
-        if self.calls.has_files():
-            batch = self._against_stored(batch)
-        newest = greatest_per_key(batch, ["script_id"], ["created_at"])
-        return self.calls.upsert(redact_calls(newest, self.redactor, F.current_timestamp()), batch_no)
-
-    def _against_stored(self, batch: DataFrame) -> DataFrame:
-        stored = checkpoint(self.calls.read(batch.select("script_id")).select("script_id", "created_at", "source_file"))
-        tied = with_keys(stored, batch, ["script_id", "created_at"])
-        files = [unquote(file) for (file,) in tied.select("source_file").distinct().collect()]
-        if files:
-            batch = batch.unionByName(with_keys(self._pending(self.source.read_again(files)), tied, ["script_id"]))
-        latest = stored.select("script_id", F.col("created_at").alias("stored_at"))
-        is_outdated = (F.col("created_at") < F.col("stored_at")).eqNullSafe(True)
-        return skew_join(batch, latest, ["script_id"], "left").where(~is_outdated).drop("stored_at")
+        """Store and return the calls of which the batch brings a new version."""
+        return self.calls.append(redact_calls(batch.where("is_new"), self.redactor, F.current_timestamp()), batch_no)
 
     def result(self) -> DataFrame:
         return self.calls.read().select(*CALL_COLUMNS)
@@ -114,8 +113,9 @@ class AuditStream(RedactionStream):
         read = self.warehouse.read
         requests = build_requests(self.redact(batch, batch_no).where(is_fully_redacted()), read("prompts"))
         answered = self.evaluator(attach_settings(requests, read("accounts"), Stage.EVALUATE))
-        answers = self.answers.upsert(answered.withColumn("evaluated_at", F.current_timestamp()), batch_no)
-        self.verdicts.upsert(link_answers(answers, read("scenarios"), read("evaluation_tags")), batch_no)
+        answers = self.answers.append(answered.withColumn("evaluated_at", F.current_timestamp()), batch_no)
+        questions = rubric_questions(read("scenarios"), read("evaluation_tags"))
+        self.verdicts.append(link_answers(answers, questions), batch_no)
 
     def result(self) -> DataFrame:
         return self._of_newest_versions(self.verdicts.read())
@@ -153,8 +153,8 @@ class ResponseStream(StreamJob):
         decoded = checkpoint(responses.with_answers(responses.check_responses(deliveries)))
         links = responses.rubric_links(read("scenarios"), read("prompts"))
         linked = responses.link_responses(decoded, read("evaluation_tags"), links)
-        self.quarantine.upsert(responses.with_raw_text(responses.rejects(linked), decoded), batch_no)
-        self.verdicts.upsert(
+        self.quarantine.append(responses.with_raw_text(responses.rejects(linked), decoded), batch_no)
+        self.verdicts.append(
             responses.winning_verdicts(linked).withColumnRenamed("received_at", "updated_at"), batch_no
         )
 

@@ -1,4 +1,7 @@
-"""What all streaming jobs share: their source, their keyed result tables and how they are run."""
+"""What all streaming jobs share: their source, the tables that they write and how they are run.
+
+Whatever a job must remember per key is in Spark's state store. Its tables are only sinks.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +9,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callaudit.operators.keyed import greatest_per_key
+from callaudit.operators.keyed import greatest_per_key, without_keys
 from callaudit.schemas import FILE_KEY, TABLES, Layout
+from callaudit.session import checkpoint
+from callaudit.sources.file_tree import list_files, read_files
 from callaudit.sources.folders import Folders
 from callaudit.sources.tables import Table
 
@@ -32,16 +37,13 @@ class Source:
         reader = self.spark.readStream.schema(TABLES[self.table].columns)
         return reader.options(**_ANY_AGE).options(**self.options).parquet(self.path)
 
-    def read_again(self, files: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(TABLES[self.table].columns).parquet(*files)
-
 
 @dataclass(frozen=True)
 class TranscriptFolders:
     """Transcript files that arrive under `<root>/<account>/transcripts/`, as rows of `landing_files`.
 
-    Spark's file stream passes over empty files and names that start with `_` or `.`; the batch
-    ingestion still picks those up.
+    Spark's file stream passes over empty files and names that start with `_` or `.`; `overlooked`
+    finds those in a listing.
     """
 
     spark: SparkSession
@@ -63,14 +65,18 @@ class TranscriptFolders:
             F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\uFEFF", "").alias("body"),
         )
 
+    def overlooked(self, known: DataFrame) -> DataFrame:
+        """The files that the stream never delivers, except those with an `account_name` and `path` in `known`."""
+        is_hidden = F.concat_ws("/", *FILE_KEY).rlike(r"(^|/)[._]|\._COPYING_$")
+        files = list_files(self.spark, self.root, "transcripts").where(is_hidden | (F.col("n_bytes") == 0))
+        return read_files(without_keys(files, known, ["account_name", "path"]), self.root)
+
 
-class LiveTable:
-    """A keyed table that micro-batches upsert into at the cost of their own size.
+class Sink:
+    """A table to which each micro-batch appends its rows once, at most one per key.
 
-    Each batch appends at most one row per key, and reading lets `settle` pick one row per key: by
-    default that of the latest batch. A key whose row is not `live` counts as deleted. A batch that
-    is delivered again is ignored. Every `compact_every` batches the table is rewritten in its
-    settled form.
+    Reading lets `settle` make one row of each key's rows, by default that of the latest batch, and
+    leaves out the keys that are no longer `live`.
     """
 
     def __init__(
@@ -82,38 +88,36 @@ class LiveTable:
         order: Sequence[str] = ("batch_no",),
         settle: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = greatest_per_key,
         live: str = "true",
-        compact_every: int = 100,
     ):
         self._table = Table(spark, folder, Layout(f"{columns}, batch_no bigint"))
         self.columns = self._table.columns[:-1]
         self.key = key
-        self.compact_every = compact_every
         self._live = live
         self._settle = lambda rows: settle(rows, key, order)
 
-    def has_files(self) -> bool:
-        return self._table.has_files()
-
     def last_batch_no(self) -> int:
         return self._table.version().batch_no
 
-    def has_batch(self, batch_no: int) -> bool:
-        return self.last_batch_no() >= batch_no
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The settled rows, or only those that agree with `matching` on its columns, which are key columns."""
-        rows = self._table.read() if matching is None else self._table.matching(matching)
-        has_several_loads = len(self._table.version().folders) > 1
+    def read(self) -> DataFrame:
+        rows, has_several_loads = self._table.read(), len(self._table.version().folders) > 1
         return (self._settle(rows) if has_several_loads else rows).where(self._live)
 
-    def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
+    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store the batch's rows unless that was done before, and return them as stored."""
-        if self.has_batch(batch_no):
+        if self.last_batch_no() >= batch_no:
             return self._table.read().where(F.col("batch_no") == batch_no)
-        if len(self._table.version().folders) > self.compact_every:
-            self._table.replace(self.read())
         return self._table.append(rows.select(*self.columns, F.lit(batch_no).alias("batch_no")), batch_no)
 
+    def compact(self) -> None:
+        """Rewrite the table with one row per key, which speeds up readers. No batch may be writing meanwhile."""
+        if len(self._table.version().folders) > 1:
+            self._table.replace(self.read())
+
+
+def batch_time() -> Column:
+    """A number that grows with each micro-batch and stays the same when a batch is run again."""
+    return F.unix_micros(F.current_timestamp())
+
 
 class StreamJob(ABC):
     """A stream from `source` into tables under `folder`, which also holds the checkpoint.
@@ -140,12 +144,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result of all batches so far."""
 
-    def table(self, name: str, columns: str, key: Sequence[str], **options) -> LiveTable:
-        return LiveTable(self.spark, f"{self.folder}/{name}", columns, key, **options)
+    def table(self, name: str, columns: str, key: Sequence[str], **options) -> Sink:
+        return Sink(self.spark, f"{self.folder}/{name}", columns, key, **options)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the query with a trigger such as `processingTime="1 minute"`."""
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+
+        def store(batch: DataFrame, batch_no: int) -> None:
+            # Computing a batch of updates is what saves its state, so that happens exactly once.
+            self.store(checkpoint(batch) if self.output_mode == "update" else batch, batch_no)
+
+        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(store)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:

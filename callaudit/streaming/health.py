@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callaudit.functions.expressions import stable_id
 from callaudit.functions.text import file_stem
 from callaudit.functions.times import DAY_US, SECOND_US
-from callaudit.operators.keyed import skew_join
 from callaudit.operators.monitoring import ITEM, as_attempts
-from callaudit.operators.ordering import with_preceding
 from callaudit.operators.transcripts import is_transcript
-from callaudit.streaming.core import Source, StreamJob
+from callaudit.streaming.core import Source, StreamJob, batch_time
 
 _ITEM_COLUMNS = ", ".join(f"{name} string" for name in ITEM)
 
@@ -26,15 +23,19 @@ def _with_row_id(outcomes: DataFrame) -> DataFrame:
     return as_attempts(outcomes.withColumn("row_id", row_id))
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's `dropDuplicates` shuffles every copy of a row to one task, so thin them out first."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def _added_up(counts: DataFrame, key: Sequence[str], _: Sequence[str] = ()) -> DataFrame:
+    return counts.groupBy(*key).agg(
+        F.min("started_at").alias("started_at"),
+        *[F.max(name).alias(name) for name in ("ended_at", "batch_no")],
+        *[F.sum(name).alias(name) for name in ("n_attempts", "n_failed")],
+    )
 
 
 class _AttemptCounts(StreamJob):
-    """Counts distinct attempts per `group` and time window in Spark's state store.
+    """Counts distinct attempts per `group` and time window.
 
+    The state tells in which batch each attempt was first seen, and the table gets what each batch
+    adds. Unlike `dropDuplicates`, that aggregation merges the copies of a row before they shuffle.
     Rows count however late they are. Giving `max_lateness`, such as "30 days", ignores later ones
     and in return bounds the state.
     """
@@ -49,27 +50,22 @@ class _AttemptCounts(StreamJob):
             f"""{", ".join(f"{name} string" for name in group)}, window_start timestamp, started_at timestamp,
                 ended_at timestamp, n_attempts bigint, n_failed bigint""",
             [*group, "window_start"],
+            settle=_added_up,
         )
 
     def stream(self) -> DataFrame:
         attempts = _with_row_id(self.source.stream()).select("row_id", "logged_at", *self.group, "is_failure")
-        attempts = attempts.mapInArrow(_without_nearby_copies, attempts.schema)
         if self.max_lateness is not None:
             attempts = attempts.withWatermark("logged_at", self.max_lateness)
-        counts = attempts.dropDuplicates(["row_id", "logged_at"]).groupBy(*self.group, self.window).agg(
-            F.min("logged_at").alias("started_at"),
-            F.max("logged_at").alias("ended_at"),
-            F.count("*").alias("n_attempts"),
-            F.count_if("is_failure").alias("n_failed"),
-        )
-        return counts.withColumn("window_start", F.col("window.start"))
+        seen = attempts.withColumn("seen", batch_time()).groupBy(*attempts.columns).agg(F.min("seen").alias("first_seen"))
+        return seen.withColumn("is_new", F.col("first_seen") == batch_time())
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if self.counts.has_batch(batch_no):
-            # Spark saves a batch's state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.counts.upsert(batch, batch_no)
+        added = batch.where("is_new").select("*", self.window).selectExpr(
+            *self.group, "window.start AS window_start", "logged_at AS started_at", "logged_at AS ended_at",
+            "1 AS n_attempts", "int(is_failure) AS n_failed", f"{batch_no}L AS batch_no",
+        )
+        self.counts.append(_added_up(added, self.counts.key), batch_no)
 
 
 class FailureWindowStream(_AttemptCounts):
@@ -123,17 +119,14 @@ class StageRunStream(_AttemptCounts):
 class OpenFailureStream(StreamJob):
     """The queue for retries: items that have failed since their latest success.
 
-    A late success may close only some of an item's failures, so failures are kept one by one and
-    each batch counts again for the items that it mentions.
+    A late success may close only some of an item's failures, so the state has each item's distinct
+    failures and the time of its latest success.
     """
 
+    output_mode = "update"
+
     def __init__(self, source: Source, folder: str):
         super().__init__(source, folder)
-        # All successes of an item share the empty digest, so only the latest is kept.
-        self.attempts = self.table(
-            "attempts", f"{_ITEM_COLUMNS}, failure string, logged_at timestamp, details string", [*ITEM, "failure"],
-            order=["logged_at"],
-        )
         self.items = self.table(
             "items",
             f"{_ITEM_COLUMNS}, n_failures bigint, first_failed_at timestamp, last_failed_at timestamp, details string",
@@ -142,25 +135,20 @@ class OpenFailureStream(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        return _with_row_id(self.source.stream()).select(
-            *ITEM,
-            F.when(F.col("is_failure"), F.col("row_id")).otherwise("").alias("failure"),
-            F.when(F.col("is_failure"), F.col("details")).alias("details"),
-            "logged_at",
+        return _with_row_id(self.source.stream()).groupBy(*ITEM).agg(
+            F.collect_set(F.when(F.col("is_failure"), F.struct("logged_at", "details", "row_id"))).alias("failures"),
+            F.max(F.when(~F.col("is_failure"), F.col("logged_at"))).alias("succeeded_at"),
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        latest = batch.groupBy(*ITEM, "failure", "details").agg(F.max("logged_at").alias("logged_at"))
-        history = self.attempts.read(self.attempts.upsert(latest, batch_no).select(*ITEM))
-        successes = history.where("failure = ''").groupBy(*ITEM).agg(F.max("logged_at").alias("succeeded_at"))
-        is_open = ~(F.col("logged_at") <= F.col("succeeded_at")).eqNullSafe(True)
-        items = skew_join(history.where("failure != ''"), successes, ITEM, "left").groupBy(*ITEM).agg(
-            F.count_if(is_open).alias("n_failures"),
-            F.min(F.when(is_open, F.col("logged_at"))).alias("first_failed_at"),
-            F.max("logged_at").alias("last_failed_at"),
-            F.max(F.struct("logged_at", "details"))["details"].alias("details"),
-        )
-        self.items.upsert(items, batch_no)
+        still_open = F.filter("failures", lambda one: ~(one["logged_at"] <= F.col("succeeded_at")).eqNullSafe(True))
+        items = batch.where(F.array_size("failures") > 0).withColumn("failures", still_open).withColumns({
+            "n_failures": F.array_size("failures"),
+            "first_failed_at": F.array_min("failures.logged_at"),
+            "last_failed_at": F.array_max("failures.logged_at"),
+            "details": F.array_max("failures")["details"],
+        })
+        self.items.append(items, batch_no)
 
     def result(self) -> DataFrame:
         return self.items.read().select(*self.items.columns)
@@ -169,20 +157,16 @@ class OpenFailureStream(StreamJob):
 class TranscriptionDelayStream(StreamJob):
     """Match each recording with its first transcript within `max_delay_us`, whichever arrives first.
 
-    This is an as-of match on the two kinds of file in time order; a join of the streams would pair
-    every recording of an audio id with every transcript of it.
+    The state has the names and times of each audio id's files. They are matched in time order; a
+    join of the streams would pair every recording of an audio id with every transcript of it.
     """
 
+    output_mode = "update"
     recording = ("account", "audio_id")
 
     def __init__(self, source: Source, folder: str, max_delay_us: int = DAY_US):
         super().__init__(source, folder)
         self.max_delay_us = max_delay_us
-        self.files = self.table(
-            "files",
-            "account string, audio_id string, is_recording boolean, account_name string, path string, landed_us bigint",
-            [*self.recording, "is_recording", "account_name", "path"],
-        )
         self.delays = self.table(
             "delays",
             "account_name string, path string, transcript_path string, delay_us bigint",
@@ -191,28 +175,26 @@ class TranscriptionDelayStream(StreamJob):
 
     def stream(self) -> DataFrame:
         is_recording = F.col("container") == "audio"
-        return self.source.stream().where(is_recording | is_transcript()).select(
-            F.lower("account_name").alias("account"), file_stem("path").alias("audio_id"),
-            is_recording.alias("is_recording"), "account_name", "path", F.unix_micros("modified_at").alias("landed_us"),
+        file = F.struct(
+            is_recording.alias("is_recording"), "account_name", "path", F.unix_micros("modified_at").alias("landed_us")
+        )
+        return (
+            self.source.stream()
+            .where(is_recording | is_transcript())
+            .groupBy(F.lower("account_name").alias("account"), file_stem("path").alias("audio_id"))
+            .agg(F.collect_set(file).alias("files"))
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        files = self.files.read(self.files.upsert(batch.distinct(), batch_no).select(*self.recording))
-        transcripts = files.where(~F.col("is_recording")).groupBy(*self.recording, "is_recording", "landed_us").agg(
-            F.min("path").alias("path")
-        )
-        timeline = files.where("is_recording").unionByName(transcripts, allowMissingColumns=True)
-        transcript = F.when(~F.col("is_recording"), F.struct("landed_us", "path"))
-        matched = with_preceding(
-            timeline.withColumn("newest_first", -F.col("landed_us")),
-            self.recording, ["newest_first", "is_recording"], transcript, "transcript",
-        )
+        newest_first = Window.partitionBy(*self.recording).orderBy(F.desc("landed_us"))
+        transcript = F.min(F.when(~F.col("is_recording"), F.struct("landed_us", "path"))).over(newest_first)
+        matched = batch.select(*self.recording, F.inline("files")).withColumn("transcript", transcript)
         delay = F.col("transcript.landed_us") - F.col("landed_us")
         in_time = delay <= self.max_delay_us
         delays = matched.where("is_recording").withColumns({
             "transcript_path": F.when(in_time, F.col("transcript.path")), "delay_us": F.when(in_time, delay),
         })
-        self.delays.upsert(delays, batch_no)
+        self.delays.append(delays, batch_no)
 
     def result(self) -> DataFrame:
         return self.delays.read().select(*self.delays.columns)

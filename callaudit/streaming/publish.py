@@ -23,7 +23,8 @@ _CALL_VERSION = ("script_id", "batch_no")
 
 
 def publish_scripts(run: Run, stream: IngestStream) -> None:
-    """Append the stream's scripts that the warehouse does not hold."""
+    """Append the stream's scripts that the warehouse does not hold, with the files that it overlooked."""
+    stream.sweep()
     run.warehouse["scripts"].append_new(stream.result(), ["script_id"])
 
 
@@ -48,7 +49,7 @@ def publish_verdicts(run: Run, stream: ResponseStream) -> None:
     """Upsert the verdicts whose answer differs from the stored one."""
     stored = run.read("verdicts").where("is_enabled")
     changed = stage(without_keys(stream.result(), stored, [*VERDICT_KEY, "status", "summary"]))
-    upsert_verdicts(run, with_call_period(run, changed), changed, VERDICT_KEY)
+    upsert_verdicts(run, with_call_period(run, changed, changed), changed, VERDICT_KEY)
 
 
 def _unpublished(run: Run, calls: DataFrame) -> DataFrame:

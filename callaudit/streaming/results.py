@@ -1,93 +1,128 @@
-"""Live figures from a stream of `verdicts`."""
+"""Live figures from a stream of `verdicts`. The state is one small entry per call."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from callaudit.analytics.scores import pass_rate
-from callaudit.operators.ordering import top_per_key
-from callaudit.operators.verdicts import COMPLETE_AUDIT, current_verdicts, is_passed
+from callaudit.analytics.scores import CALL, pass_rate
+from callaudit.functions.text import fold
+from callaudit.operators.verdicts import COMPLETE_AUDIT, is_passed
 from callaudit.streaming.core import Source, StreamJob
 
+_COUNTS = ("n_calls", "n_passed", "n_failed")
+
 
 class PassRateStream(StreamJob):
     """Pass rates per account and question. A call that is answered again takes back its earlier answer."""
 
+    output_mode = "update"
+
     def __init__(self, source: Source, folder: str):
         super().__init__(source, folder)
-        self.answers = self.table(
-            "current_verdicts",
-            """account_id string, script_id string, tag string, updated_at timestamp, verdict_id string,
-               is_passed boolean, is_first boolean, was_passed boolean""",
-            ["account_id", "script_id", "tag"],
-        )
         self.rates = self.table(
             "pass_rates",
             "account_id string, tag string, n_calls bigint, n_passed bigint, n_failed bigint, pass_rate double",
             ["account_id", "tag"],
+            settle=lambda rows, key, _: _summed(rows, key),
         )
 
     def stream(self) -> DataFrame:
-        return self.source.stream().select(*self.answers.key, "updated_at", "verdict_id", "status", "is_enabled")
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        key, version = self.answers.key, F.struct("updated_at", "verdict_id")
-        arrived = current_verdicts(batch, is_passed())
-        held = self.answers.read(arrived.select(*key)).select(
-            *key, version.alias("held"), F.col("is_passed").alias("was_passed")
+        """A row with `sign` 1 for each answer that becomes current, and -1 for each that it supersedes."""
+        answers = self.source.stream().where("is_enabled").select(
+            *CALL, fold("tag").alias("tag"), F.unix_micros("updated_at").alias("updated_us"), "verdict_id",
+            F.when(is_passed(), "passed").when(~is_passed(), "failed").otherwise("undecided").alias("outcome"),
         )
-        compared = arrived.join(held, key, "left").withColumn("is_first", F.col("held").isNull())
-        changes = self.answers.upsert(compared.where(F.col("is_first") | (version > F.col("held"))), batch_no)
-
-        differences = changes.groupBy(*self.rates.key).agg(
-            F.count_if("is_first").alias("n_calls"),
-            (F.count_if("is_passed") - F.count_if("was_passed")).alias("n_passed"),
-            (F.count_if(~F.col("is_passed")) - F.count_if(~F.col("was_passed"))).alias("n_failed"),
+        return answers.groupBy(*CALL).applyInPandasWithState(
+            _revise_answers,
+            "account_id string, tag string, outcome string, sign bigint",
+            "tags array<string>, updated_us array<bigint>, verdict_ids array<string>, outcomes array<string>",
+            self.output_mode,
+            GroupStateTimeout.NoTimeout,
         )
-        before = self.rates.read(changes.select(*self.rates.key)).select(*differences.columns)
-        totals = before.union(differences).groupBy(*self.rates.key).agg(
-            *[F.sum(name).alias(name) for name in ("n_calls", "n_passed", "n_failed")]
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        changes = batch.selectExpr(
+            *self.rates.key, "sign AS n_calls", "IF(outcome = 'passed', sign, 0) AS n_passed",
+            "IF(outcome = 'failed', sign, 0) AS n_failed", f"{batch_no}L AS batch_no",
         )
-        self.rates.upsert(totals.withColumn("pass_rate", pass_rate()), batch_no)
+        self.rates.append(_summed(changes, self.rates.key), batch_no)
+        # The table has a row per question, however many calls there are, so each batch can leave it summed up.
+        self.rates.compact()
 
     def result(self) -> DataFrame:
         return self.rates.read().select(*self.rates.columns)
 
 
+def _summed(changes: DataFrame, key: list[str]) -> DataFrame:
+    totals = changes.groupBy(*key).agg(*[F.sum(name).alias(name) for name in _COUNTS], F.max("batch_no").alias("batch_no"))
+    return totals.withColumn("pass_rate", pass_rate())
+
+
+def _revise_answers(call: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = {tag: tuple(answer) for tag, *answer in zip(*state.get)} if state.exists else {}
+    current = dict(before)
+    for rows in arrivals:
+        for tag, *answer in zip(*(rows[name].tolist() for name in ("tag", "updated_us", "verdict_id", "outcome"))):
+            current[tag] = max(tuple(answer), current.get(tag, ()))
+    state.update((list(current), *map(list, zip(*current.values()))))
+    changes = [
+        (call[0], tag, answers[tag][-1], sign)
+        for answers, sign in ((current, 1), (before, -1))
+        for tag in answers
+        if current[tag] != before.get(tag)
+    ]
+    if changes:
+        yield pd.DataFrame(changes, columns=["account_id", "tag", "outcome", "sign"])
+
+
 class CompletionStream(StreamJob):
     """Tell when each call reaches `min_results` verdicts. A call keeps only that many earliest times."""
 
+    output_mode = "update"
+
     def __init__(self, source: Source, folder: str, min_results: int = COMPLETE_AUDIT):
         super().__init__(source, folder)
         self.min_results = min_results
         self.progress = self.table(
-            "progress", "script_id string, n_verdicts bigint, earliest array<timestamp>", ["script_id"]
+            "progress",
+            "script_id string, n_verdicts bigint, first_at timestamp, is_complete boolean, completed_at timestamp",
+            ["script_id"],
         )
 
     def stream(self) -> DataFrame:
-        return self.source.stream().select("script_id", "created_at")
+        needed = self.min_results
+
+        def advance(call: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            count, earliest = state.get if state.exists else (0, [])
+            for rows in arrivals:
+                count += len(rows)
+                earliest = np.sort(np.append(np.array(earliest, np.int64), rows["created_us"]))[:needed].tolist()
+            state.update((count, earliest))
+            yield pd.DataFrame({"script_id": call, "n_verdicts": count, "first_us": earliest[0], "last_us": earliest[-1]})
+
+        times = self.source.stream().select("script_id", F.unix_micros("created_at").alias("created_us"))
+        return times.groupBy("script_id").applyInPandasWithState(
+            advance,
+            "script_id string, n_verdicts bigint, first_us bigint, last_us bigint",
+            "n_verdicts bigint, earliest array<bigint>",
+            self.output_mode,
+            GroupStateTimeout.NoTimeout,
+        )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        instants = batch.groupBy("script_id", "created_at").agg(F.count("*").alias("n_verdicts"))
-        times = F.array_repeat("created_at", F.least("n_verdicts", F.lit(self.min_results)).cast("int"))
-        earliest = top_per_key(instants, ["script_id"], ["created_at"], self.min_results, "rank")
-        parts = (
-            self.progress.read(instants.select("script_id"))
-            .unionByName(instants.drop("created_at"), allowMissingColumns=True)
-            .unionByName(earliest.select("script_id", times.alias("earliest")), allowMissingColumns=True)
-        )
-        merged = parts.groupBy("script_id").agg(
-            F.sum("n_verdicts").alias("n_verdicts"),
-            F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, self.min_results).alias("earliest"),
-        )
-        self.progress.upsert(merged, batch_no)
+        is_complete = F.col("n_verdicts") >= self.min_results
+        progress = batch.withColumns({
+            "first_at": F.timestamp_micros("first_us"),
+            "is_complete": is_complete,
+            "completed_at": F.when(is_complete, F.timestamp_micros("last_us")),
+        })
+        self.progress.append(progress, batch_no)
 
     def result(self) -> DataFrame:
-        return self.progress.read().select(
-            "script_id",
-            "n_verdicts",
-            F.get("earliest", 0).alias("first_at"),
-            (F.col("n_verdicts") >= self.min_results).alias("is_complete"),
-            F.get("earliest", self.min_results - 1).alias("completed_at"),
-        )
+        return self.progress.read().select(*self.progress.columns)

@@ -1,16 +1,22 @@
 """The main flow on a handful of made-up calls."""
 
+from contextlib import AbstractContextManager
+from datetime import timedelta
+
 import pytest
 
 from callaudit.models.stand_ins import keyword_evaluator
 from callaudit.plans import audit
+from callaudit.plans.evaluate import evaluate_pending_calls
 from callaudit.plans.run import Run
+from callaudit.plans.verdicts import store_verdicts
 from callaudit.schemas import TABLES
 from callaudit.sources.folders import Folders
 from callaudit.sources.tables import Warehouse
 from tests.helpers import assert_same_rows, rows_of, values
 from tests.made_up import (
-    BATCH, BATCH_ID, EARLIER, NOW, call, document, landed, recording, run_on, script, small_rubric, verdict,
+    BATCH, BATCH_ID, EARLIER, NOW, call, document, frame, landed, prompt, recording, run_on, script, small_rubric,
+    verdict,
 )
 
 NEW_CALL = f"acme_{BATCH_ID}_1"
@@ -73,13 +79,46 @@ def test_failed_items_are_reported(unbroken):
     assert outcome.has_failed and outcome.failures == {"Transcript": 1, "PII transcript": 1}
 
 
+def test_a_later_run_rewrites_nothing_of_the_finished_calls(spark, tmp_path):
+    run = run_on(spark, tmp_path, **TABLES_AT_START)
+    audit.audit_calls(run, keyword_evaluator)
+    run.files.add(frame(spark, "landing_files", [landed(f"{BATCH}/3.wav.json", document()), recording("3.wav")]))
+    before = {table: set(run.read(table).inputFiles()) for table in TABLES}
+    audit.audit_calls(Run(run.warehouse, NOW + timedelta(hours=1)), keyword_evaluator)
+
+    def written(table, column):
+        files = set(run.read(table).inputFiles()) - before[table]
+        return set(values(spark.read.parquet(*files), column)) if files else set()
+
+    added = f"acme_{BATCH_ID}_3"
+    for table in ("scripts", "answers", "responses", "verdicts"):
+        assert written(table, "script_id") == {added}
+    assert written("redacted_calls", "script_id") == written("pii_trail", "script_id") == {added, "one-sided"}
+    assert written("audit_log", "item_id") == {added, "3", BATCH_ID, "one-sided"}
+    assert not written("landing_files", "path")
+
+
+@pytest.mark.parametrize("route", [audit.record_evaluation, lambda run, _: store_verdicts(run)])
+def test_a_tag_without_a_verdict_is_quarantined_and_reported_on_either_route(spark, tmp_path, route):
+    tables = small_rubric() | {"prompts": [prompt(1, ["hello", "unknown", "unused"]), prompt(2, ["goodbye"])]}
+    tables["evaluation_tags"].append({"tag_id": 9, "tag": "unused"})
+    run = run_on(spark, tmp_path, redacted_calls=[call()], **tables)
+    assert values(route(run, evaluate_pending_calls(run, keyword_evaluator)), "tag") == ["goodbye", "hello"]
+    assert values(run.read("responses"), "agent_prompt_id", "is_split") == [(1, False), (2, True)]
+    assert values(run.read("redacted_calls"), "is_evaluated") == [False]
+    [faults] = values(run.read("quarantine"), "faults")
+    assert values(faults, "tag", "reason") == [("unknown", "unregistered_tag"), ("unused", "no_scenario")]
+    assert audit.failures_by_stage(run) == {"Promptsresults table insert": 1}
+
+
 # The stage, and the table whose write it does not get to finish.
 STOPS = [
     ("ingest_transcripts", "scripts"),
     ("archive_audio", "landing_files"),
-    ("archive_audio", "scripts"),
-    ("redact_pending_scripts", "scripts"),
+    ("archive_audio", "audit_log"),
+    ("redact_pending_scripts", "pii_trail"),
     ("archive_transcripts", "audit_log"),
+    ("open_scripts", "scripts"),
     ("record_evaluation", "redacted_calls"),
 ]
 
@@ -99,10 +138,11 @@ def test_a_run_that_is_stopped_in_every_stage_ends_like_an_unbroken_one(spark, t
                 raise InterruptedError
             publish(files, folder, *file)
 
-        def run_stage(*arguments):
+        def run_stage(*arguments, **options):
             monkeypatch.setattr(Folders, "create_text", publish_or_stop)
-            stage(*arguments)
-            pytest.fail(f"{stage.__name__} never wrote {table}")
+            result = stage(*arguments, **options)
+            assert isinstance(result, AbstractContextManager), f"{stage.__name__} never wrote {table}"
+            return result
 
         return run_stage
 

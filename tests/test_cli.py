@@ -32,6 +32,10 @@ def test_a_new_installation_from_rubric_to_report(spark, tmp_path):
     archived = sorted(file.name for file in tmp_path.glob("archive/**/*") if file.is_file())
     assert archived == ["7.wav", "7.wav.json", "greeting.txt"]
 
+    assert main(["released-files", f"{tmp_path}/released", *places]) == 0
+    released = [line for file in tmp_path.glob("released/*.txt") for line in file.read_text().splitlines()]
+    assert sorted(released) == sorted(str(file) for file in tmp_path.glob("landing/**/*") if file.is_file())
+
 
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["queries"]) == 0

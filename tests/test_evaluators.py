@@ -1,6 +1,8 @@
 """Evaluators on made-up calls, with made-up models and services."""
 
 import json
+import re
+import threading
 import time
 from pathlib import Path
 
@@ -16,7 +18,7 @@ from callaudit.operators.evaluation import build_requests
 from callaudit.plans.evaluate import evaluate_pending_calls
 from callaudit.plans.verdicts import store_verdicts
 from tests.helpers import rows_of, values
-from tests.made_up import account, call, frame, prompt, run_on, small_rubric
+from tests.made_up import account, call, frame, prompt, run_on, scenario, small_rubric
 
 
 @pytest.fixture
@@ -59,6 +61,16 @@ def test_a_model_error_stays_with_its_call_and_only_that_request_is_sent_again(s
     assert stored.count() == 8 and values(run.read("redacted_calls"), "is_evaluated") == [True, True]
 
 
+@pytest.mark.parametrize(("agent_tags", "n_responses"), [(["hello"], 2), (["hello", "goodbye"], 3)])
+def test_a_tag_that_both_sides_ask_keeps_each_sides_own_answer(spark, tmp_path, agent_tags, n_responses):
+    tables = small_rubric() | {"prompts": [prompt(1, agent_tags), prompt(2, ["hello"], verification_type="customer")]}
+    tables["scenarios"].append(scenario(4, "hello", verification_type="customer"))
+    run = run_on(spark, tmp_path, redacted_calls=[call()], **tables)
+    assert evaluate_pending_calls(run, keyword_evaluator).responses.count() == n_responses
+    stored = store_verdicts(run).where("tag = 'hello'")
+    assert values(stored, "scenario_id", "prompt_id", "status") == [(1, 1, "Yes"), (4, 2, "No")]
+
+
 def test_a_stop_wastes_only_the_wave_that_it_falls_in(spark, tmp_path):
     run, sent = run_on(spark, tmp_path, redacted_calls=[call(f"s{no}") for no in range(10)], **small_rubric()), []
 
@@ -96,6 +108,26 @@ def test_a_hosted_model_is_retried_only_for_passing_faults(requests):
     ]
 
 
+def test_a_partial_reply_keeps_its_good_answers_and_only_the_rest_is_asked_again(requests):
+    def client(model, message, timeout):
+        asked = re.findall(r"^(\w+): ", message, re.MULTILINE)
+        return json.dumps({asked[-1]: {"result": json.dumps({"Status": f"of {len(asked)}"})}})
+
+    evaluator = HostedEvaluator(lambda: client, requests_per_minute=1e6, connections=2)
+    assert outcomes(evaluator(requests(["hello"], tags="abc"))) == [["of 1", "of 2", "of 3"]]
+
+
+def test_an_account_gets_all_its_lanes_and_each_lane_has_several_requests_open(requests):
+    def connect():
+        return lambda *_: time.sleep(0.05) or json.dumps(
+            {"hello": {"result": json.dumps({"Status": threading.current_thread().name})}}
+        )
+
+    evaluator, many = HostedEvaluator(connect, 1e9), requests(["hello"] * 100).withColumn("num_workers", F.lit(7))
+    assert many.select(evaluator.lane()).distinct().count() == 7
+    assert len({thread[-1] for [thread] in outcomes(evaluator(many))}) == evaluator.in_flight
+
+
 @pytest.mark.parametrize("limits", [(1200, None), (1e6, 1200 * 30)])
 def test_all_tasks_together_keep_to_the_rate_limit(requests, tmp_path, limits):
     """A message has over 30 words, so either limit allows at most 20 requests a second."""

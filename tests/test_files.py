@@ -9,7 +9,7 @@ from callaudit.plans.archive import archive_audio
 from callaudit.plans.ingest import ingest_transcripts
 from callaudit.plans.run import Run
 from callaudit.schemas import SCENARIO_COLUMNS
-from callaudit.sources.file_tree import FileTree
+from callaudit.sources.file_tree import FileTree, list_files
 from callaudit.sources.sheets import read_rubric_sheets
 from tests.helpers import values
 from tests.made_up import BATCH, NOW, WAV, document, frame, landed, run_on, scenario, script, write_files, write_tables
@@ -56,12 +56,18 @@ def test_recordings_are_copied_and_released_but_never_deleted_or_overwritten(spa
     assert values(run.read("scripts").where("is_audio_archived"), "audio_id") == ["1", "2", "3"]
 
 
+def test_the_batches_under_one_inbox_are_listed_by_many_tasks(spark, tmp_path):
+    write_files(tmp_path, {f"acme/transcripts/inbox/batch {number}/1.json": b"{}" for number in range(50)})
+    tasks = values(list_files(spark, str(tmp_path), "transcripts").selectExpr("spark_partition_id() AS task"), "task")
+    assert len(tasks) == 50 and len(set(tasks)) >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_added_files_are_listed(spark, tmp_path):
     write_files(tmp_path / "landing", {})
     files = run_on_tree(spark, tmp_path).files
     assert files.waiting("transcripts").count() == 0
     files.add(frame(spark, "landing_files", [landed("a/1.json", "é")]))
-    assert values(files.load(files.waiting("transcripts")), "path", "body") == [("a/1.json", "é")]
+    assert values(files.load(files.waiting("transcripts"), "transcripts"), "path", "body") == [("a/1.json", "é")]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from callaudit.models.speech import Transcriber
 from callaudit.models.stand_ins import header_recognizer
+from callaudit.operators.audit_log import Stage
+from callaudit.operators.ordering import with_serial
 from callaudit.operators.prompts import admit_in_sequence
+from callaudit.operators.report import QUESTION_COLUMNS
 from callaudit.plans import archive, evaluate, ingest, maintenance, redact, report, rubric, verdicts
 from callaudit.plans.run import Run
 from callaudit.sources.landing import PackedFiles
@@ -54,6 +57,41 @@ def test_a_run_serves_only_the_named_accounts(spark, tmp_path):
         later(run, accounts="acme,nobody")
 
 
+def test_a_run_can_be_limited_to_some_months(spark, tmp_path):
+    older = {"period": "202312", "created_at": EARLIER - timedelta(days=30)}
+    scripts = [script("december", **older), script("january"), script("superseded", **older), script("superseded")]
+    calls = [call("waiting")]
+    run = later(run_on(spark, tmp_path, scripts=scripts, redacted_calls=calls, **small_rubric()), periods=["202312"])
+    assert values(redact.redact_pending_scripts(run), "script_id") == ["december"]
+    assert set(values(evaluate.pending_requests(run), "script_id")) == {"december"}
+
+
+def test_a_stage_can_be_left_to_the_accounts_that_enable_it(spark, tmp_path):
+    files = [landed(f"{BATCH}/7.wav.json", document(), account_name=name) for name in ("ACME", "other", "unknown")]
+    accounts = [account(**{Stage.INGEST: {}}), account("B", "other", **{Stage.ARCHIVE: {}})]
+    run = later(run_on(spark, tmp_path, landing_files=files, accounts=accounts), require_settings=True)
+    assert values(ingest.ingest_transcripts(run), "account_id") == ["A"]
+    assert archive.archive_transcripts(run).files.count() == 0
+    assert run.warehouse["landing_files"].version().number == 0
+
+
+def test_only_a_whole_object_is_a_document_and_only_a_string_is_call_text(spark, tmp_path):
+    no_string = document(customer={"a": 1})
+    bodies = [document() + ',{"end":{}}', document() + ',{"end":{}}]}', no_string, no_string.replace("[", "[7, "), document(5)]
+    run = run_on(spark, tmp_path, landing_files=[landed(f"{BATCH}/{no}.json", body) for no, body in enumerate(bodies)])
+    assert [row[1:] for row in values(ingest.ingest_transcripts(run), "audio_id", "customer_text", "details")] == [
+        *[(None, "Invalid JSON")] * 2, *[(None, "Json is not in expected format")] * 3,
+    ]
+
+
+def test_recordings_that_failed_in_an_outage_can_be_retried(spark, tmp_path):
+    run, working = run_on(spark, tmp_path, landing_files=[recording("1.wav")]), Transcriber(header_recognizer)
+    assert values(ingest.transcribe_recordings(run, Transcriber(lambda *_: None)), "status") == ["Failed"]
+    assert ingest.transcribe_recordings(later(run), working).count() == 0
+    assert values(ingest.transcribe_recordings(later(run), working, retry_failed=True), "status") == ["Succeeded"]
+    assert ingest.transcribe_recordings(later(run), working, retry_failed=True).count() == 0
+
+
 def test_recordings_are_transcribed_once_and_reach_ingestion(spark, tmp_path):
     run = run_on(
         spark, tmp_path, landing_files=[recording("a/1.wav"), recording("a/2.wav", None), recording("ab/3.wav")]
@@ -238,7 +276,12 @@ def test_a_chain_of_competing_prompt_files_is_settled_over_several_steps(spark):
     assert values(settled, "path", "blocked_by") == [(f"{n}.txt", f"{n - 1}.txt" if n % 2 else None) for n in range(6)]
 
 
-def test_the_report_gains_a_row_only_for_a_changed_verdict(spark, tmp_path):
+def test_the_report_gains_a_row_only_for_a_changed_verdict(spark, tmp_path, monkeypatch):
+    sorted_columns = set()
+    monkeypatch.setattr(
+        "callaudit.operators.report.with_serial",
+        lambda rows, *order: sorted_columns.update(rows.columns) or with_serial(rows, *order),
+    )
     tables = small_rubric()
     tables["accounts"].append(account("B", "other"))
     tables["scenarios"].append(scenario(account_id="B"))
@@ -248,10 +291,12 @@ def test_the_report_gains_a_row_only_for_a_changed_verdict(spark, tmp_path):
     run.warehouse["verdicts"].replace(frame(spark, "verdicts", [verdict(status="No"), *answers[1:]]))
     second = later(run, accounts="acme")
     report.publish_report(second)
-    assert values(run.read("report"), "serial_no", "account_name", "tag", "status", "executed_at") == [
-        (1, "acme", "goodbye", "Yes", second.time), (2, "acme", "hello", "No", second.time),
-        (3, "acme", "hello", "Yes", NOW), (4, "other", "hello", "Yes", NOW),
+    assert values(run.read("report"), "account_name", "tag", "status", "executed_at") == [
+        ("acme", "goodbye", "Yes", second.time), ("acme", "hello", "No", second.time),
+        ("acme", "hello", "Yes", NOW), ("other", "hello", "Yes", NOW),
     ]
+    assert values(run.read("report"), "serial_no", "script_id") == [(1, "s1"), (2, "s1"), (3, "s1"), (4, "s2")]
+    assert sorted_columns and not sorted_columns & set(QUESTION_COLUMNS)
 
 
 def test_exported_files_hold_the_rows_in_serial_order(spark, tmp_path, many_tasks):

@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from callaudit.operators.keyed import narrow_to, skew_join
+from callaudit.operators.evaluation import pending_evaluation
+from callaudit.operators.keyed import skew_join
+from callaudit.operators.transcripts import new_transcripts
 from callaudit.queries.catalog import all_queries
+from callaudit.queries.snapshot import new_run
 from callaudit.session import broadcast_if_small
+from tests.made_up import call, frame
 
 LAZY_QUERIES = """
     list_landing_files transcript_error_rates reconcile_recordings detect_pii_spans pii_exposure_by_account
@@ -53,11 +57,17 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of):
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(lookup, limit_bytes=10), "id"))
 
 
-def test_rows_are_narrowed_without_a_shuffle_and_only_while_the_keys_are_few(spark, plan_of):
-    rows, wanted = spark.range(1000), spark.range(10)
-    narrowed = narrow_to(rows, wanted, ["id"])
-    assert narrowed.count() == 10 and "hashpartitioning" not in plan_of(narrowed)
-    assert narrow_to(rows, wanted, ["id"], max_keys=9) is rows
+def test_narrowing_to_pending_calls_starts_no_job(spark):
+    unreadable = frame(spark, "redacted_calls", [call()]).repartition(2).withColumn("script_id", F.raise_error(F.lit("read")).cast("string"))
+    assert "script_id" in pending_evaluation(unreadable).columns
+
+
+@pytest.mark.parametrize(("limit", "n_exchanges"), [("-1", 1), ("10m", 0)])
+def test_file_bytes_pass_at_most_one_exchange(spark, data_root, configure, plan_of, limit, n_exchanges):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    run = new_run(spark, str(data_root / "sf0.01"))
+    files = run.files.load(new_transcripts(run.files.waiting("transcripts"), run.read("scripts")), "transcripts")
+    assert len(re.findall(r"Exchange\nInput .*(?:body|content)", plan_of(files))) == n_exchanges
 
 
 def test_a_hot_key_is_split_between_groupings_on_that_key(spark, configure, plan_of):

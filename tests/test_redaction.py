@@ -39,9 +39,9 @@ def terms(spark):
     return frame(spark, "pii_terms", TERMS)
 
 
-@pytest.fixture(scope="module", params=["inline", "joined"])
-def redactor(request, terms):
-    return Redactor(terms, max_inline_terms=100 if request.param == "inline" else 2)
+@pytest.fixture(scope="module")
+def redactor(terms):
+    return Redactor(terms)
 
 
 def scan(spark, redactor, texts):
@@ -87,6 +87,13 @@ def test_very_long_texts_are_scanned_whole_in_reasonable_time(spark, terms):
     assert time.monotonic() - started < 60
 
 
+def test_a_dictionary_may_be_very_large_or_empty(spark, terms):
+    names = spark.range(200_000).selectExpr("initcap(translate(string(id), '0123456789', 'abcdefghij')) AS term", "'NRP'")
+    text = "Ana of Bcdefg, not Bcdefgh"
+    assert scan(spark, Redactor(terms.union(names)), [text])[text]["text"] == "<PERSON> of <NRP>, not Bcdefgh"
+    assert scan(spark, Redactor(terms.limit(0)), [text])[text]["text"] == text
+
+
 def test_entity_types_and_allow_list_narrow_what_is_replaced(spark, terms):
     narrow = Redactor(terms, entities=["PERSON", "NUMBER"], allow_list=["Lee"])
     [result] = scan(spark, narrow, ["Ana, Lee, Rio, 415.555.0100, 7"]).values()

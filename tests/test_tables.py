@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callaudit import session
 from callaudit.schemas import Layout
 from callaudit.sources.tables import Table
-from callaudit.streaming.core import LiveTable
+from callaudit.streaming.core import Sink
 from tests.helpers import values
 
 LAYOUT = Layout("id int, note string, period string", "period")
@@ -91,13 +91,25 @@ def test_the_slower_of_two_writers_fails(spark, table, rows):
     assert values(table.read(), "note") == ["fast"]
 
 
-def test_a_live_table_ignores_replays_and_keeps_its_rows_when_compacted(spark, tmp_path, rows):
-    live = LiveTable(spark, str(tmp_path), LAYOUT.columns, ["id"], compact_every=2)
+def test_a_sink_ignores_replays_and_keeps_its_rows_when_compacted(spark, tmp_path, rows):
+    sink = Sink(spark, str(tmp_path), LAYOUT.columns, ["id"])
     for batch_no, key in enumerate([1, 2, 1, 3, 2]):
-        live.upsert(rows((key, f"batch {batch_no}", "")), batch_no)
-    replayed = live.upsert(rows((9, "replay", "")), 4)
+        sink.append(rows((key, f"batch {batch_no}", "")), batch_no)
+        if batch_no == 2:
+            sink.compact()
+    replayed = sink.append(rows((9, "replay", "")), 4)
     assert values(replayed, "note") == ["batch 4"]
-    assert values(live.read(), "id", "note") == [(1, "batch 2"), (2, "batch 4"), (3, "batch 3")]
+    assert values(sink.read(), "id", "note") == [(1, "batch 2"), (2, "batch 4"), (3, "batch 3")]
+
+
+def test_changing_an_open_row_neither_rewrites_nor_reads_the_finished_ones(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), LAYOUT._replace(is_open="note = 'open'"))
+    table.append(rows((1, "open", "202401"), (2, "done", "202401"), (3, None, "202401")))
+    first, before = rows((1, None, None)).select("id"), set(table.read().inputFiles())
+    finished = before - set(table.matching(first).inputFiles())
+    table.update(first, {"note": "done"})
+    assert values(spark.read.parquet(*finished), "id") == [2, 3] and before & set(table.read().inputFiles()) == finished
+    assert values(table.read(), "id", "note") == [(1, "done"), (2, "done"), (3, None)]
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
