@@ -40,7 +40,9 @@ def induce_wrappers(pages: DataFrame, fan_in: int = 128) -> DataFrame:
     wrappers = None
     while True:
         merged = settle(
-            unmerged.groupBy("host", "group").applyInArrow(merge_group, "host string, n_groups long, group long, wrapper string")
+            unmerged.groupBy("host", "group").applyInArrow(
+                merge_group, "host string, n_groups long, group long, wrapper string"
+            )
         )
         finished = merged.where("n_groups = 1").select("host", "wrapper")
         wrappers = finished if wrappers is None else wrappers.union(finished)
@@ -67,7 +69,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         load = lru_cache(256)(lambda dumped: dumped and Slot.load(dumped))
         for batch in batches:
-            texts = [main_text(Page(html), load(wrapper.as_py())) for html, wrapper in zip(_decoded(batch["html"]), batch["wrapper"])]
+            wrapped = zip(_decoded(batch["html"]), batch["wrapper"])
+            texts = [main_text(Page(html), load(wrapper.as_py())) for html, wrapper in wrapped]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("binary"), _host().alias("host"))

@@ -7,7 +7,9 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # Elements that hold running text, and elements that divide a page into regions.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption caption address summary".split())
+PROSE_TAGS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption caption address summary".split()
+)
 REGION_TAGS = frozenset(
     "div main article section nav header footer aside form fieldset dialog menu details center hgroup "
     "table thead tbody tfoot tr td th".split()
@@ -15,7 +17,9 @@ REGION_TAGS = frozenset(
 _BLOCKS = PROSE_TAGS | REGION_TAGS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 _UNSEEN = frozenset("button select svg canvas object video audio template label".split())
-_RAW_ENDS = {tag: re.compile(f"</{tag}", re.I) for tag in "script style title textarea noscript iframe noframes".split()}
+_RAW_ENDS = {
+    tag: re.compile(f"</{tag}", re.I) for tag in "script style title textarea noscript iframe noframes".split()
+}
 
 # The open elements that a start tag closes, and the ancestors that shield them from it.
 _IMPLIED_ENDS = {
@@ -36,10 +40,12 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+_DESCRIBING_WORDS = frozenset("has no with tag category".split())
 
 _MAX_DEPTH = 128
 _MARKUP = re.compile(
-    r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""", re.S
+    r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -118,12 +124,16 @@ class Page:
 
         _, element, is_unseen, is_link = self._open[-1]
         name, is_furniture, is_hidden = _describe(attributes) if attributes else ("", False, False)
+        # A heading is named after its own words, and the names inside a listing are those of its syntax.
+        is_furniture &= tag not in ("h1", "h2", "h3") and element.tag != "pre"
         if tag in _BLOCKS:
             parent, element = element, Element(tag, name, is_furniture or tag in _FURNITURE_TAGS)
             parent.children.append(element)
         else:
             is_hidden |= is_furniture or tag in _UNSEEN
-        self._open.append((tag, element, is_unseen or is_hidden, is_link or tag == "a" and "href" in attributes.lower()))
+        self._open.append(
+            (tag, element, is_unseen or is_hidden, is_link or tag == "a" and "href" in attributes.lower())
+        )
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -145,6 +155,10 @@ def _describe(attributes: str) -> tuple[str, bool, bool]:
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
     # A name of many words is a slug, and one like `has-sidebar` describes the contents.
     worded = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
-    marks = (words for words in worded if 0 < len(words) <= 3 and words[0] not in ("has", "no", "with", "tag", "category"))
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return "-".join(worded[0]) if worded else "", any(_FURNITURE_WORDS.intersection(words) for words in marks), bool(is_hidden)
+    is_furniture = any(
+        _FURNITURE_WORDS.intersection(words) and len(words) <= 3 and words[0] not in _DESCRIBING_WORDS
+        for words in worded
+    )
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    is_hidden |= bool(_HIDING_STYLE.search(values.get("style", "")))
+    return "-".join(worded[0]) if worded else "", is_furniture, is_hidden

@@ -52,7 +52,8 @@ class Slot:
     def dump(self) -> str:
         def fields(slot: Slot) -> list:
             counts = slot.pages, slot.elements, slot.chars, slot.link_chars
-            return [slot.tag, slot.name, slot.is_furniture, *counts, list(slot.texts.items()), list(map(fields, slot.children))]
+            children = [fields(child) for child in slot.children]
+            return [slot.tag, slot.name, slot.is_furniture, *counts, list(slot.texts.items()), children]
 
         return json.dumps(fields(self), separators=",:")
 
@@ -74,7 +75,9 @@ def outline(page: Page) -> Slot:
         has_names = len({child.name for element in elements for child in element.children}) <= _MOST_NAMES
         kinds = {}
         for element in elements:
-            regions = [child for child in element.children if child.tag in ("div", "td", "tr", "table") and not child.name]
+            regions = [
+                child for child in element.children if child.tag in ("div", "td", "tr", "table") and not child.name
+            ]
             positions = {id(child): at for at, child in enumerate(regions)} if len(regions) <= _MOST_REGIONS else {}
             for child in element.children:
                 kind = child.name if has_names else "", child.tag, child.is_furniture, positions.get(id(child), 0)
@@ -143,11 +146,11 @@ def merge(wrappers: Iterator[Slot]) -> Slot:
 def main_text(page: Page, wrapper: Slot | None) -> str:
     """The blocks of the page's article, judged by its site's wrapper where that has a slot for them."""
     root = outline(page)
-    blocks = _Reading(page, root, match(wrapper, root)).article() if wrapper else []
+    reading = _Reading(page, root, match(wrapper, root) if wrapper else {})
     # Where nothing varies, the site's pages are copies of one article and tell nothing about its template.
-    if not blocks and (wrapper is None or _Reading(page, root, match(wrapper, root)).is_all_template()):
-        blocks = _Reading(page, root, {}).article()
-    return "\n\n".join(page.blocks[block] for block in blocks)
+    if reading.is_all_template():
+        reading = _Reading(page, root, {})
+    return "\n\n".join(page.blocks[block] for block in reading.article())
 
 
 class _Reading:
@@ -180,7 +183,9 @@ class _Reading:
 
     def _constants(self, slot: Slot, min_pages: int) -> dict[int, int]:
         site = self._site(slot)
-        return {text: pages for text, pages in site.texts.items() if pages >= max(min_pages, _CONSTANT_SHARE * site.pages)}
+        return {
+            text: pages for text, pages in site.texts.items() if pages >= max(min_pages, _CONSTANT_SHARE * site.pages)
+        }
 
     def _varying(self, slot: Slot) -> float:
         site = self._site(slot)
@@ -199,25 +204,26 @@ class _Reading:
         return [child for child in slot.children if not self._is_furniture(child)]
 
     def _is_record_list(self, parent: Slot, slot: Slot) -> bool:
-        """Whether the slot repeats with several fields each time, as comments and teasers do."""
+        """Whether the slot repeats with several fields, as comments and teasers do. Sections do not count."""
         repeats = self._site(slot).elements / self._site(slot).pages
         repeats /= self._site(parent).elements / self._site(parent).pages
         has_fields = len(slot.children) + bool(slot.blocks) > 1
-        return slot.tag in ("div", "li", "article") and repeats >= 1.5 and has_fields
+        is_section = bool(self._holds[slot] & {"h2", "h3"}) and 20 * self._links[slot] <= self._gross[slot]
+        return slot.tag in ("div", "li", "article") and repeats >= 1.5 and has_fields and not is_section
 
     def _worth(self, parent: Slot, slot: Slot) -> float:
         return self._weight[slot] / (8 if self._is_record_list(parent, slot) else 1)
 
+    def _declares_article(self, parent: Slot, slot: Slot) -> bool:
+        tags = self._holds[slot]
+        return "main" in tags or {"article", "h1"} <= tags and not self._is_record_list(parent, slot)
+
     def _region(self) -> Slot:
         """Descend towards a declared article, or else towards the varying text, until it is spread over prose."""
         slot = self._root
         while slot.tag != "article" and (parts := [part for part in self._parts(slot) if self._weight[part]]):
             worth = Counter({part: self._worth(slot, part) for part in parts})
-            declared = [
-                part for part in parts
-                if "main" in self._holds[part] or {"article", "h1"} <= self._holds[part] and not self._is_record_list(slot, part)
-            ]
-            if declared:
+            if declared := [part for part in parts if self._declares_article(slot, part)]:
                 slot = max(declared, key=worth.get)
                 continue
             (heaviest, most), (_, second), *_ = *worth.most_common(2), (None, 0)
@@ -236,10 +242,13 @@ class _Reading:
     def _content(self, slot: Slot) -> Iterator[int]:
         """Two articles may well share a line, so inside the region it takes three pages to make one template."""
         constants = self._constants(slot, 3)
-        yield from (block for block in slot.blocks if not constants or checksum(self._page.blocks[block]) not in constants)
+        yield from (
+            block for block in slot.blocks if not constants or checksum(self._page.blocks[block]) not in constants
+        )
         parts = self._parts(slot)
         for part in parts:
-            if part.tag == "li" or not self._is_record_list(slot, part) or 2 * self._worth(slot, part) > self._weight[slot]:
+            is_most_of_it = 2 * self._worth(slot, part) > self._weight[slot]
+            if is_most_of_it or part.tag == "li" or not self._is_record_list(slot, part):
                 yield from self._content(part)
 
     def _headline(self, region: Slot, first_block: int) -> list[int]:

@@ -20,7 +20,8 @@ LAYOUTS = {
     "meaningless names": """<div class="q"><h1>The Daily</h1>{menu}</div><div class="r"><p>{notice}</p></div>
         <div class="s"><div class="t"><h1>{title}</h1><div class="u">{body}<p>{notice}</p></div></div>
         <div class="v">{comments}</div><div class="w">{advert}</div></div><div class="x">{notice}</div>""",
-    "nameless": "<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div><div>{notice}</div>",
+    "nameless": """<div>{menu}</div><div>{advert}</div><div><h1>{title}</h1>{body}</div><div>{comments}</div>
+        <div>{notice}</div>""",
     "table": """<table><tr><td>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>{notice}</table>""",
     "headline apart": """<div class="a">{menu}</div><div class="b"><h1>{title}</h1></div><div class="c">{body}</div>
         <div class="d">{comments}</div>""",
@@ -34,7 +35,9 @@ def site(layout, n_pages):
     writer = Writer(layout)
     notice = writer.prose(150)
     for _ in range(n_pages):
-        title, *paragraphs = writer.prose(6), *(writer.prose(writer.randint(20, 60)) for _ in range(writer.randint(1, 6)))
+        title, *paragraphs = writer.prose(6), *(
+            writer.prose(writer.randint(20, 60)) for _ in range(writer.randint(1, 6))
+        )
         html = LAYOUTS[layout].format(
             title=title,
             body="".join(f"<p>{text}</p>" for text in paragraphs),
@@ -42,7 +45,8 @@ def site(layout, n_pages):
             notice=notice,
             advert=writer.prose(12),
             comments="".join(
-                f"<div class=k><b>{writer.prose(1)}</b><p>{writer.prose(50)}</p></div>" for _ in range(writer.randint(0, 7))
+                f"<div class=k><b>{writer.prose(1)}</b><p>{writer.prose(50)}</p></div>"
+                for _ in range(writer.randint(0, 7))
             ),
         )
         yield html, "\n\n".join([title, *paragraphs])
@@ -61,8 +65,13 @@ def test_a_wrapper_finds_the_article_of_pages_that_it_has_not_seen(layout):
     ("<nav>only a menu</nav>", ""),
     ("<p>a&amp;b&nbsp;&#233;&#x1F600; &amp;lt;\n c<br>d<P>un<b>bro</b>ken", "a&b é😀 &lt; c d\n\nunbroken"),
     ('<title>t</title><script>"</p><p>x"</script><style>p{}</style><!-- <p>y --><p title="a>b">z</p>', "z"),
-    ("<article><p>a<p hidden>b<p>c<span class=ad>d</span><button>e</button><ul><li>f<li>g</ul>h</article>", "a\n\nc\n\nf\n\ng\n\nh"),
-    ("<article><p>See</p><p><a href=x>this link</a></p><table><tr><td>1<td>2</table></article>", "See\n\nthis link\n\n1\n\n2"),
+    ("<article><p>a<p hidden>b<p>c<span class=ad>d</span><button>e</button><ul><li>f<li>g</ul>h</article>",
+     "a\n\nc\n\nf\n\ng\n\nh"),
+    ("<article><p>See</p><p><a href=x>this link</a></p><table><tr><td>1<td>2</table></article>",
+     "See\n\nthis link\n\n1\n\n2"),
+    ("<article><p>A longer lead</p>" + "<div class=part><h2 id=related-work>b</h2><p>c</div>" * 2,
+     "A longer lead" + "\n\nb\n\nc" * 2),
+    ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
     ("<p>kept<script>never closed", "kept"),
     ("<div>" * 5000 + "deep", "deep"),
     ("<p><b>a" * 3000, "\n\n".join("a" * 3000)),
@@ -91,7 +100,9 @@ def test_tree_matching_prefers_the_larger_subtree_and_keeps_order():
 
 
 def test_copies_of_one_article_are_not_taken_for_a_template():
-    htmls = [f"<div class=ad>advert {number}</div><article><h1>Title</h1><p>Story.</p></article>" for number in range(5)]
+    htmls = [
+        f"<div class=ad>advert {number}</div><article><h1>Title</h1><p>Story.</p></article>" for number in range(5)
+    ]
     assert main_text(Page(htmls[0]), merge(outline(Page(html)) for html in htmls)) == "Title\n\nStory."
 
 
@@ -102,7 +113,9 @@ def test_a_large_host_is_merged_in_several_levels_from_all_its_pages(spark):
     wrappers = induce_wrappers(frame, fan_in=4)
     [(host, wrapper)] = values(wrappers, "host", "wrapper")
     assert (host, Slot.load(wrapper).pages) == ("big.example", 40)
-    assert dict(values(extract_main_text(frame, wrappers), "page_id", "text")) == dict(enumerate(text for _, text in pages))
+    assert dict(
+        values(extract_main_text(frame, wrappers), "page_id", "text")
+    ) == dict(enumerate(text for _, text in pages))
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
@@ -113,6 +126,8 @@ def test_every_row_gets_a_text(spark, tmp_path, is_empty):
         (None, "no url", "<p>b", "b"), (3, "http://a.example/long", f"<nav>x</nav><p>{long}", long),
     ]
     schema = pa.schema({"page_id": pa.int64()} | dict.fromkeys(["url", "html", "text", "host", "wrapper"], pa.string()))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, (*row[:3], *"xyz"))) for row in rows], schema), tmp_path / "pages.parquet")
+    pq.write_table(pa.Table.from_pylist(
+        [dict(zip(schema.names, (*row[:3], *"xyz"))) for row in rows], schema
+    ), tmp_path / "pages.parquet")
     expected = [{"page_id": page_id, "url": url, "text": text, "n_chars": len(text)} for page_id, url, _, text in rows]
     assert_same_rows(queries.page_articles(spark, str(tmp_path)), expected)
