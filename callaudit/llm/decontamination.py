@@ -82,10 +82,14 @@ def contained_items(
 def flag_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """For each row: `doc_id`, `contaminated`, the `item_ids` of its `contained_items` and their best `containment`."""
     found = contained_items(docs, items, **options).groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("item_id")))["item_id"].alias("item_ids"), F.max("containment").alias("best")
+        F.sort_array(F.collect_list(F.struct("item_id")))["item_id"].alias("item_ids"),
+        F.max("containment").alias("best"),
     )
     return skew_join(docs.select(id_column(), document_key().alias("key")), found, ["key"], "left").selectExpr(
-        "doc_id", "best IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", "nvl(best, 0) AS containment"
+        "doc_id",
+        "best IS NOT NULL AS contaminated",
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(best, 0) AS containment",
     )
 
 
@@ -138,7 +142,9 @@ def _search(
         pairs = [np.zeros(0, np.int64)]
         for bound, rows, signatures in _window_signatures(shingles, offsets, multipliers, list(partitions)):
             buckets, owners = partitions[bound]
-            windows, functions = np.divmod(np.flatnonzero(occupied[bound].take(signatures & _FILTER_MASK)), len(multipliers))
+            windows, functions = np.divmod(
+                np.flatnonzero(occupied[bound].take(signatures & _FILTER_MASK)), len(multipliers)
+            )
             probes = functions << 32 | signatures[windows, functions]
             starts = np.searchsorted(buckets, probes)
             sizes = np.searchsorted(buckets, probes, "right") - starts

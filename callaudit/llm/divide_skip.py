@@ -42,7 +42,9 @@ class InvertedIndex:
             if count >= overlap:
                 yield candidate, count
 
-    def _merge_skip(self, lists: np.ndarray, times: int, next_wanted: Callable[[int], int]) -> Iterator[tuple[int, int]]:
+    def _merge_skip(
+        self, lists: np.ndarray, times: int, next_wanted: Callable[[int], int]
+    ) -> Iterator[tuple[int, int]]:
         """The wanted sets on at least `times` of the lists. Cursors jump over sets that cannot get there."""
         postings = self._postings
         cursors = zip(self._bounds[lists].tolist(), self._bounds[lists + 1].tolist())

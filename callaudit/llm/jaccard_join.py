@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.llm.arrays import (
-    MEGABYTE, binary_column, bytes_of, distinct_per_row, list_column, offsets_of, ranges, rows_of, select_per_row, sliced,
+    MEGABYTE, binary_column, bytes_of, distinct_per_row, list_column, offsets_of, ranges, rows_of, select_per_row,
+    sliced,
 )
 from callaudit.llm.corpus import Corpus, document_key, settle
 from callaudit.llm.divide_skip import InvertedIndex
@@ -35,7 +35,9 @@ from callaudit.operators.keyed import skew_join
 BLOCK_SHINGLES = 50_000
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """Link the documents whose sets of `width`-word shingles have `percent` or more of their union in common.
 
     Letters A to Z are lower-cased, and shingles are compared by a 64-bit hash. A text of fewer than
@@ -67,7 +69,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_shi
     firsts = documents.groupBy("component").agg(F.min(own).alias("first"))
     first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(own)
     return skew_join(documents, firsts, ["component"]).select(
-        "doc_id", "n_shingles", first["doc_id"].alias("component_id"), "key", (first["key"] == F.col("key")).alias("is_first")
+        "doc_id",
+        "n_shingles",
+        first["doc_id"].alias("component_id"),
+        "key",
+        (first["key"] == F.col("key")).alias("is_first"),
     )
 
 
@@ -104,7 +110,9 @@ def _shingle_sets(corpus: Corpus, width: int, percent: int) -> DataFrame:
 
     def with_text_unless_isolated(levels: DataFrame, n_own: str) -> DataFrame:
         may_link = F.expr(f"100 * ({n_own}) <= {100 - percent} * size")
-        return corpus.with_texts(levels).withColumns({name: F.when(may_link, F.col(name)) for name in ("text", "levels")})
+        return corpus.with_texts(levels).withColumns(
+            {name: F.when(may_link, F.col(name)) for name in ("text", "levels")}
+        )
 
     def order_by_rarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 4 * MEGABYTE):
@@ -158,7 +166,9 @@ def _deal_into_blocks(sets: DataFrame, percent: int, block_shingles: int) -> Dat
         .agg(F.max("max_partner").alias("max_partner"))
     )
     hubs = members.groupBy("hub").agg(F.count("*").alias("n_members"), F.sum("n_shared").alias("weight"))
-    hubs = hubs.where("n_members > 1").selectExpr("hub", f"least(ceil(weight / {block_shingles}), n_members DIV 2) AS n_blocks")
+    hubs = hubs.where("n_members > 1").selectExpr(
+        "hub", f"least(ceil(weight / {block_shingles}), n_members DIV 2) AS n_blocks"
+    )
     return settle(skew_join(members, hubs, ["hub"]).withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)")))
 
 

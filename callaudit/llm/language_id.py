@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,9 @@ class LanguageModel:
 
     def __init__(self, trees: DataFrame):
         """Broadcast the `lang` and `tree` rows of `learn_languages`, unless they exceed `MAX_MODEL_BYTES`."""
-        by_language, size = {}, 0
-        for language, tree in trees.select("lang", "tree").toLocalIterator():
-            if (size := size + len(tree)) > MAX_MODEL_BYTES:
-                raise ValueError("The context trees are too large to broadcast; lower the order or the sample size.")
-            by_language[language] = pickle.loads(tree)
+        if (trees.agg(F.sum(F.octet_length("tree"))).first()[0] or 0) > MAX_MODEL_BYTES:
+            raise ValueError("The context trees are too large to broadcast; lower the order or the sample size.")
+        by_language = {language: pickle.loads(tree) for language, tree in trees.select("lang", "tree").collect()}
         self.languages = sorted(by_language)
         self._trees = trees.sparkSession.sparkContext.broadcast([by_language[name] for name in self.languages])
 
@@ -83,8 +82,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(text_column().rlike(_HAS_LETTER))
-    score = model.predict(text_column())["score"]
-    return docs.where(score >= min_score if min_score > 0 else score > 0)
+    return docs.where(model.predict(text_column())["score"] >= max(min_score, sys.float_info.min))
 
 
 def _identify(texts: pa.Array, names: pa.Array, trees: list[list[Level]]) -> pa.StructArray:

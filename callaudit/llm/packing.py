@@ -76,6 +76,8 @@ def _sequences(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity
     input_ids[ranges(padded[sequences] + places, lengths)] = ids[ranges(offsets[rows] + starts, lengths)]
 
     pieces = dict(doc_id=doc_ids.take(rows), doc_tokens=doc_tokens[rows], start=starts, length=lengths, offset=places)
-    return pa.record_batch(
-        {"n_tokens": n_tokens, "input_ids": binary_column(input_ids, padded), "pieces": list_column(pieces, first_pieces)}
-    )
+    return pa.record_batch({
+        "n_tokens": n_tokens,
+        "input_ids": binary_column(input_ids, padded),
+        "pieces": list_column(pieces, first_pieces),
+    })

@@ -38,7 +38,13 @@ _CANDIDATE = (
 _CANDIDATE_LENGTHS = (6, 128)
 
 # Dates, spans of years, amounts and versions, and numbers with a unit. They count against a pattern.
-_HARMLESS = r"^(?:\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{2,4}|[12]\d{3}-[12]\d{3}|v?\d+(?:\.\d{1,3}){1,2}|\d{1,4}-?\p{L}+)$"
+_HARMLESS = "|".join([
+    r"\d{4}[./-]\d\d?[./-]\d\d?",
+    r"\d\d?[./-]\d\d?[./-]\d{2,4}",
+    r"[12]\d{3}-[12]\d{3}",
+    r"v?\d+(?:\.\d{1,3}){1,2}",
+    r"\d{1,4}-?\p{L}+",
+])
 
 _CONTEXT_CHARS = 64
 _CERTAIN = 1000
@@ -132,12 +138,13 @@ def _mentions(docs: DataFrame) -> DataFrame:
         "key", "form", "start", "end",
         F.xxhash64(value, is_seed).alias("instance"),
         is_seed.alias("is_seed"),
-        (~is_seed & value.rlike(_HARMLESS)).alias("is_harmless"),
+        (~is_seed & value.rlike(f"^(?:{_HARMLESS})$")).alias("is_harmless"),
         _patterns(F.col("before"), value, F.col("after")).alias("patterns"),
     ).distinct()
     after_seed = F.max(F.when(is_seed, F.col("end"))).over(_before("start", "form")) > F.col("start")
     before_seed = F.min(F.when(is_seed, F.col("start"))).over(_before(F.desc("start"), "form")) < F.col("end")
-    return mentions.withColumn("overlaps", after_seed | before_seed).where("is_seed OR `overlaps` IS NOT TRUE").drop("overlaps")
+    mentions = mentions.withColumn("touches_seed", after_seed | before_seed)
+    return mentions.where("is_seed OR touches_seed IS NOT TRUE").drop("touches_seed")
 
 
 def _matches(text: Column, pattern: str, form: int) -> Column:
@@ -185,7 +192,8 @@ def _patterns(before: Column, value: Column, after: Column) -> Column:
     shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}", "a"), r"\p{N}", "9")
     choices = {"before": [one], "two before": [two], "around": [one, following], "shape": [shape]}
     return F.array_compact(F.array(*(
-        F.when(~F.array_contains(F.array(*parts), ""), F.xxhash64(F.lit(name), *parts)) for name, parts in choices.items()
+        F.when(~F.array_contains(F.array(*parts), ""), F.xxhash64(F.lit(name), *parts))
+        for name, parts in choices.items()
     )))
 
 
@@ -199,7 +207,9 @@ def _known_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
 
     for _ in range(bootstrap.turns):
         support = F.coalesce("confidence", F.lit(0))
-        doubt = F.when(F.col("is_harmless"), _CERTAIN).otherwise(F.floor(bootstrap.unknown_weight * (_CERTAIN - support)))
+        doubt = F.when(F.col("is_harmless"), _CERTAIN).otherwise(
+            F.floor(bootstrap.unknown_weight * (_CERTAIN - support))
+        )
         trusted = (
             skew_join(edges, known, ["instance"], "left")
             .groupBy("pattern")
@@ -207,7 +217,8 @@ def _known_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
             .where(F.col("confidence") >= bootstrap.min_confidence * _CERTAIN)
         )
         reached = skew_join(edges.where("NOT is_harmless"), trusted, ["pattern"]).select(*known.columns)
-        earlier, known = known, settle(known.union(reached).groupBy("instance").agg(F.max("confidence").alias("confidence")))
-        if known.count() == earlier.count():
+        n_known = known.count()
+        known = settle(known.union(reached).groupBy("instance").agg(F.max("confidence").alias("confidence")))
+        if known.count() == n_known:
             break
     return known

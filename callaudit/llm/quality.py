@@ -30,7 +30,9 @@ RULES = {
 }
 
 # Common English terms of abuse.
-INSULTS = ("clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+INSULTS = (
+    "clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"
+)
 
 _SPACE = r"\x20\x09-\x0D"
 
@@ -52,10 +54,9 @@ class Policy:
 
 
 MINIMAL = Policy("minimal-1", ("too_short", "repeated_phrases"))
-STANDARD = Policy(
-    "standard-1",
-    (*MINIMAL.rules, "repeated_lines", "many_symbols", "odd_word_length", "few_letters", "shouting", "unfinished_lines"),
-)
+STANDARD = Policy("standard-1", (
+    *MINIMAL.rules, "repeated_lines", "many_symbols", "odd_word_length", "few_letters", "shouting", "unfinished_lines",
+))
 STRICT = Policy("strict-1", (*STANDARD.rules, "insults"))
 
 
@@ -113,7 +114,8 @@ def ablations(ledger: DataFrame, policy: Policy) -> DataFrame:
     def passing(rules: Column, amount: str) -> Column:
         return F.sum(F.when(F.col("failed_bits").bitwiseAND(rules) == 0, F.col(amount)).otherwise(0))
 
-    return outcomes.groupBy(F.lit(policy.version).alias("policy"), "rule", (bit.bitwiseAND(mask) != 0).alias("enabled")).agg(
+    enabled = (bit.bitwiseAND(mask) != 0).alias("enabled")
+    return outcomes.groupBy(F.lit(policy.version).alias("policy"), "rule", enabled).agg(
         (F.sum("n_docs") - passing(bit, "n_docs")).alias("docs_failed"),
         passing(mask, "n_docs").alias("docs_kept"),
         passing(mask.bitwiseXOR(bit), "n_docs").alias("docs_kept_if_toggled"),
@@ -143,7 +145,9 @@ def _repeated_words(words: Column) -> Column:
         with_equal_neighbour(hashed, lambda entry: F.shiftright(entry, 32)),
         lambda entry: entry.bitwiseAND(2**31 - 1).cast("int"),
     )
-    spelled = F.transform(suspects, lambda place: F.struct(F.concat_ws(" ", *run_at(place)).alias("run"), place.alias("at")))
+    spelled = F.transform(
+        suspects, lambda place: F.struct(F.concat_ws(" ", *run_at(place)).alias("run"), place.alias("at"))
+    )
     repeated = with_equal_neighbour(spelled, lambda entry: entry["run"])
     covered = F.flatten(F.transform(repeated, lambda entry: F.sequence(entry["at"], entry["at"] + 2)))
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)

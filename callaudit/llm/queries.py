@@ -25,12 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if 85 percent of their four-word shingles are common."""
-    return similar_groups(read_table(spark, data_dir), width=4, percent=85).select("doc_id", "n_shingles", "component_id")
+    groups = similar_groups(read_table(spark, data_dir), width=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of a document lies in the sequences of 1,024 tokens, with a checksum of the ids found there."""
-    sequences = pack_sequences(read_table(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=1024)
+    sequences = pack_sequences(
+        read_table(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=1024
+    )
     return pieces_of(sequences).select(
         "doc_id", "start", "length", F.crc32("input_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -41,21 +44,27 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     prediction = learn_languages(docs.where(~held_out)).predict(text_column())
-    return docs.select(id_column(), held_out.alias("held_out"), prediction.alias("it")).select("doc_id", "held_out", "it.*")
+    predicted = docs.select(id_column(), held_out.alias("held_out"), prediction.alias("prediction"))
+    return predicted.select("doc_id", "held_out", "prediction.*")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what was found by form, and a list of all spans."""
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     by_form = F.filter("spans", lambda span: span["kind"] != pii.DISCOVERED)
     return pii.find_pii(read_table(spark, data_dir)).select(
-        "doc_id", *map(count, pii.SEED_FORMS), F.sha2(listed(by_form), 256).alias("base_sha256"), listed("spans").alias("spans")
+        "doc_id",
+        *map(count, pii.SEED_FORMS),
+        F.sha2(listed(by_form), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
     )
 
 

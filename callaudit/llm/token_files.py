@@ -94,7 +94,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 })
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
-    return manifest.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id bigint, start bigint, input_ids binary")
+    return manifest.repartition(max(1, manifest.count())).mapInArrow(
+        read, "doc_id bigint, start bigint, input_ids binary"
+    )
 
 
 class TokenFile:
@@ -126,7 +128,7 @@ class TokenFile:
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("file:") or "://" not in folder:
         return fs.LocalFileSystem(), f"{folder.removeprefix('file:')}/{name}"
-    return fs.FileSystem.from_uri(f"{folder}/{name}")
+    return fs.FileSystem.from_uri(f"{folder}/{name}".replace("s3a://", "s3://", 1))
 
 
 class _Writer:

@@ -85,7 +85,9 @@ class Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, *map(self._ask, batched(words.take(new).to_pylist(), _WORDS_PER_CALL))])
+        self._ids = pa.concat_arrays(
+            [self._ids, *map(self._ask, batched(words.take(new).to_pylist(), _WORDS_PER_CALL))]
+        )
         return self._ids.take(places)
 
     def _ask(self, words: tuple[bytes, ...]) -> pa.Array:
@@ -98,14 +100,17 @@ def _encodes_words_apart(definition: dict) -> bool:
     def steps(stage: str, members: str) -> list[dict]:
         return definition[stage].get(members, [definition[stage]]) if definition[stage] else []
 
-    splitters = steps("pre_tokenizer", "pretokenizers")
+    def is_byte_level(step: dict) -> bool:
+        return step["type"] == "ByteLevel" and not step["add_prefix_space"]
+
+    normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
     return (
-        all(token["special"] for token in definition["added_tokens"])
+        bool(splitters)
+        and (splitters[0] == _WORD_SPLIT or splitters[0].get("use_regex", True) and not normalizers)
+        and all(step == _WORD_SPLIT or is_byte_level(step) for step in splitters)
+        and all(step == _SQUEEZE_SPACES or step["type"] in ("NFC", "Lowercase") for step in normalizers)
+        and all(token["special"] for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
-        and all(step["type"] in ("NFC", "Lowercase") or step == _SQUEEZE_SPACES for step in steps("normalizer", "normalizers"))
-        and all(step == _WORD_SPLIT or step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters)
-        and bool(splitters)
-        and (splitters[0] == _WORD_SPLIT or splitters[0].get("use_regex", True) and not definition["normalizer"])
     )
 
 

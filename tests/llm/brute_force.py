@@ -85,7 +85,9 @@ def measurements(text):
     counts = Counter(runs)
     repeated = {at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)}
     return {
-        "n_words": len(tokens), "word_chars": sum(map(len, tokens)), "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
+        "n_words": len(tokens), "word_chars": sum(map(len, tokens)), "n_symbols": len(
+            re.findall("[#*$%&|<>]", text or "")
+        ),
         "n_dup_lines": len(lines) - len(set(lines)), "n_repeat_words": len(repeated),
         "base_failed": len(tokens) < 50 or 100 * len(repeated) > 50 * len(tokens),
     }

@@ -57,7 +57,9 @@ def write_documents(folder, rows, items=()):
 def odd_corpus(seed=1):
     """Pairs of id and text with copies, shared passages, ties, nulls and extreme texts."""
     writer = Writer(seed)
-    passages = [writer.prose(count, lang) for count, lang in [(5, "en"), (12, "fr"), (13, "de"), (14, "en"), (70, "fr")]]
+    passages = [
+        writer.prose(count, lang) for count, lang in [(5, "en"), (12, "fr"), (13, "de"), (14, "en"), (70, "fr")]
+    ]
     texts = [
         writer.choice([" ", "\n", " \t "]).join(
             writer.choice([writer.choice(passages), writer.prose(writer.randint(1, 40))]) for _ in range(4)
@@ -65,8 +67,12 @@ def odd_corpus(seed=1):
         for _ in range(40)
     ]
     texts += [writer.edit(text, writer.randint(0, 2)) for text in texts[:15]]
-    texts += [None, None, "", "", " \n", " \n", "a", "A", "a b", "a  b\n", "É", "é", "\0" * 60, "\0" * 55, "😀" * 20, "😀" * 13]
-    texts += ["a" * 49, "a" * 49, "a" * 50, "a" * 3000, "ab " * 500, "b ab " * 9 + "ab " * 20, texts[0].upper(), "x\xa0y\x85z"]
+    texts += [
+        None, None, "", "", " \n", " \n", "a", "A", "a b", "a  b\n", "É", "é", "\0" * 60, "\0" * 55, "😀" * 20, "😀" * 13
+    ]
+    texts += [
+        "a" * 49, "a" * 49, "a" * 50, "a" * 3000, "ab " * 500, "b ab " * 9 + "ab " * 20, texts[0].upper(), "x\xa0y\x85z"
+    ]
     long = writer.prose(30_000)
     texts += [long, f"{passages[4]} {long[5000:9000]}", "w" * 70_000]
     writer.shuffle(texts)

@@ -15,7 +15,9 @@ def by_comparing_all_pairs(rows, items):
 
     item_sets = [(item_id, of(text)) for item_id, text in items]
     for doc_id, own in ((doc_id, of(text)) for doc_id, text in rows):
-        found = [(item_id, share) for item_id, item in item_sets if item and (share := len(item & own) / len(item)) >= 0.8]
+        found = [
+            (item_id, share) for item_id, item in item_sets if item and (share := len(item & own) / len(item)) >= 0.8
+        ]
         yield {
             "doc_id": doc_id, "contaminated": bool(found), "item_ids": sorted(dict(found), key=nulls_first),
             "containment": max((share for _, share in found), default=0.0),
@@ -46,5 +48,7 @@ def test_an_empty_benchmark_flags_nothing(spark, corpus):
 
 def test_no_leak_in_the_sample_documents_is_missed(spark, data_root):
     sample = Snapshot(data_root / "sf0.01")
-    expected = by_comparing_all_pairs(values(sample["documents"], "doc_id", "text"), values(sample["benchmark"], "item_id", "text"))
+    expected = by_comparing_all_pairs(
+        values(sample["documents"], "doc_id", "text"), values(sample["benchmark"], "item_id", "text")
+    )
     assert_same_rows(queries.contaminated_documents(spark, sample.folder), expected)

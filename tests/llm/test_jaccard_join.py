@@ -14,7 +14,9 @@ from tests.llm.made_up import Writer, documents
 @pytest.mark.parametrize("seed", range(20))
 def test_divide_skip_finds_exactly_the_wanted_sets_with_enough_overlap(seed):
     chance = random.Random(seed)
-    sets = [set(chance.choices(range(400), [1 / (n + 1) for n in range(400)], k=chance.randint(1, 900))) for _ in range(40)]
+    sets = [
+        set(chance.choices(range(400), [1 / (n + 1) for n in range(400)], k=chance.randint(1, 900))) for _ in range(40)
+    ]
     index = InvertedIndex(np.array([one for own in sets for one in own]), offsets_of([len(own) for own in sets]))
     step = chance.choice([1, 3])
     for query, own in enumerate(sets):
@@ -38,7 +40,9 @@ def test_chains_and_large_groups_stay_whole_across_small_blocks(spark, monkeypat
     vocabulary = [f"word{number}" for number in range(22)]
     tangle = [" ".join(writer.sample(vocabulary, writer.randint(11, 13))) for _ in range(250)]
     at_threshold = [" ".join(f"n{number}" for number in range(count)) for count in (100, 80, 63)]
-    rows = list(enumerate([*chain, *(writer.edit(base, writer.randint(1, 16)) for _ in range(80)), *tangle, *at_threshold]))
+    rows = list(
+        enumerate([*chain, *(writer.edit(base, writer.randint(1, 16)) for _ in range(80)), *tangle, *at_threshold])
+    )
 
     links, search = [], jaccard_join._search
     monkeypatch.setattr(jaccard_join, "_search", lambda *given: links.append(search(*given)) or links[-1])

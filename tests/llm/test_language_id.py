@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callaudit.llm import queries
 from callaudit.llm.context_tree import code_lengths, grams_of, grow
 from callaudit.llm.language_id import learn_languages
-from tests.helpers import Snapshot, nulls_first, rows_of, values
+from tests.helpers import Snapshot, nulls_first, values
 from tests.llm.made_up import SYLLABLES, Writer, documents, write_documents
 
 
@@ -59,9 +59,13 @@ def test_held_out_sample_documents_are_identified(spark, data_root):
 def test_labels_of_held_out_documents_are_never_learnt(spark, tmp_path):
     writer, is_held_out = Writer(2), lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2
     truth = {doc_id: writer.choice(list(SYLLABLES)) for doc_id in range(60)}
-    rows = [{"doc_id": i, "text": writer.prose(60, lang), "lang": "xx" if is_held_out(i) else lang} for i, lang in truth.items()]
+    rows = [{
+        "doc_id": i, "text": writer.prose(60, lang), "lang": "xx" if is_held_out(i) else lang
+    } for i, lang in truth.items()]
     predicted = queries.predicted_languages(spark, write_documents(tmp_path, rows))
-    assert values(predicted, "doc_id", "held_out", "lang_pred") == [(i, is_held_out(i), lang) for i, lang in truth.items()]
+    assert values(predicted, "doc_id", "held_out", "lang_pred") == [
+        (i, is_held_out(i), lang) for i, lang in truth.items()
+    ]
 
 
 def test_without_labels_every_row_is_undetermined(spark, corpus):
@@ -73,10 +77,18 @@ def test_without_labels_every_row_is_undetermined(spark, corpus):
 def test_ties_unknown_scripts_and_the_ends_of_long_texts(spark):
     writer = Writer(3)
     twin = writer.prose(300, "de")
-    training = [("en", writer.prose(50_000)), ("fr", writer.prose(300, "fr")), ("de", twin), ("at", twin), ("xx", "123"), ("xx", None)]
-    model = learn_languages(documents(spark, [{"lang": lang, "text": text} for lang, text in training]), sample_bytes=3000)
-    texts = [None, "", "12 + 3", writer.prose(50, "de"), "漢字" * 20, f"{writer.prose(5000)} {writer.prose(50_000, 'fr')}"]
+    training = [("en", writer.prose(50_000)), (
+        "fr", writer.prose(300, "fr")
+    ), ("de", twin), ("at", twin), ("xx", "123"), ("xx", None)]
+    model = learn_languages(
+        documents(spark, [{"lang": lang, "text": text} for lang, text in training]), sample_bytes=3000
+    )
+    texts = [
+        None, "", "12 + 3", writer.prose(50, "de"), "漢字" * 20, f"{writer.prose(5000)} {writer.prose(50_000, 'fr')}"
+    ]
     found = documents(spark, enumerate(texts)).select("doc_id", model.predict(F.col("text")).alias("it"))
-    assert [(it["lang_pred"], round(it["score"], 3)) for _, it in sorted(found.collect())][:4] == [("und", 0)] * 3 + [("at", 0.5)]
+    assert [
+        (it["lang_pred"], round(it["score"], 3)) for _, it in sorted(found.collect())
+    ][:4] == [("und", 0)] * 3 + [("at", 0.5)]
     (_, unknown), (_, long) = sorted(found.collect())[4:]
     assert model.languages == ["at", "de", "en", "fr"] and unknown["score"] < 0.01 and long["lang_pred"] == "fr"

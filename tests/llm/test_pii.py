@@ -20,7 +20,9 @@ FRAGMENTS = [
 def discovered(spark, texts, **settings):
     rows = rows_of(find_pii(documents(spark, enumerate(texts)), Bootstrap(**settings)))
     return sorted(
-        texts[row["doc_id"]][span["start"] : span["end"]] for row in rows for span in row["spans"] if span["kind"] == "identifier"
+        texts[row["doc_id"]][
+            span["start"] : span["end"]
+        ] for row in rows for span in row["spans"] if span["kind"] == "identifier"
     )
 
 
@@ -34,7 +36,9 @@ def test_seeds_equal_those_of_plain_patterns(spark, tmp_path, n_texts):
         spans = brute_force.seed_spans(text)
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in brute_force.FORMS}
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append({"doc_id": doc_id, **counts, "base_sha256": brute_force.sha256(listed.encode()), "spans": listed})
+        expected.append(
+            {"doc_id": doc_id, **counts, "base_sha256": brute_force.sha256(listed.encode()), "spans": listed}
+        )
     found = rows_of(queries.personal_data_spans(spark, write_documents(tmp_path, rows)))
     for row in found:
         row["spans"] = ",".join(span for span in row["spans"].split(",") if not span.startswith("identifier"))

@@ -13,7 +13,9 @@ from tests.llm.made_up import SCHEMA, Writer, write_documents
 
 def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, monkeypatch):
     writer = Writer(1)
-    clean = [{"doc_id": no, "text": writer.prose(150, lang), "lang": lang} for no, lang in enumerate(["en", "de", "fr"] * 4)]
+    clean = [
+        {"doc_id": no, "text": writer.prose(150, lang), "lang": lang} for no, lang in enumerate(["en", "de", "fr"] * 4)
+    ]
     item, private, unnumbered = writer.prose(30), writer.prose(80), writer.prose(80, "de")
     rows = [
         *clean, clean[0], clean[1] | {"source": "another"},
@@ -28,11 +30,17 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, monke
 
     survivors = [None, *range(12), 50]
     gone_later = [[None, 0, 1, 30, 31, 40], [40], [], []]
-    assert [values(docs, "doc_id") for docs in results[:4]] == [sorted(survivors + ids, key=nulls_first) for ids in gone_later]
+    assert [values(docs, "doc_id") for docs in results[:4]] == [
+        sorted(survivors + ids, key=nulls_first) for ids in gone_later
+    ]
     assert all(docs.columns == SCHEMA.names for docs in results[:4])
     assert all(len(text) == n_chars for text, n_chars in values(results[3], "text", "n_chars"))
-    texts, encode = [unnumbered, *(row["text"] for row in clean), f"{private} <EMAIL>"], brute_force.encoder("byte_bpe_50k.json", 0)
-    assert [np.frombuffer(ids, "<u4").tolist() for _, ids in values(pieces, "doc_id", "input_ids")] == list(map(encode, texts))
+    texts, encode = [
+        unnumbered, *(row["text"] for row in clean), f"{private} <EMAIL>"
+    ], brute_force.encoder("byte_bpe_50k.json", 0)
+    assert [
+        np.frombuffer(ids, "<u4").tolist() for _, ids in values(pieces, "doc_id", "input_ids")
+    ] == list(map(encode, texts))
 
 
 @pytest.mark.parametrize(("name", "kept"), [

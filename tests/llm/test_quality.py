@@ -38,8 +38,12 @@ def test_measurements_equal_plain_counting(spark, corpus):
 def test_each_rule_has_its_own_bit_and_policies_need_only_the_stored_ledger(spark, tmp_path):
     quality.write_ledger(documents(spark, enumerate(FAILING)), f"{tmp_path}/ledger")
     ledger = spark.read.parquet(f"{tmp_path}/ledger")
-    assert values(ledger.withColumn("rules", quality.failed_rules()), "doc_id", "rules") == list(enumerate(FAILING.values()))
-    assert [ledger.where(policy.keeps()).count() for policy in (quality.MINIMAL, quality.STANDARD, quality.STRICT)] == [11, 5, 4]
+    assert values(
+        ledger.withColumn("rules", quality.failed_rules()), "doc_id", "rules"
+    ) == list(enumerate(FAILING.values()))
+    assert [
+        ledger.where(policy.keeps()).count() for policy in (quality.MINIMAL, quality.STANDARD, quality.STRICT)
+    ] == [11, 5, 4]
 
     effects = {row["rule"]: row for row in rows_of(quality.ablations(ledger, quality.STANDARD))}
     for rule in quality.RULES:
@@ -48,14 +52,18 @@ def test_each_rule_has_its_own_bit_and_policies_need_only_the_stored_ledger(spar
         assert effects[rule] == {
             "policy": "standard-1", "rule": rule, "enabled": rule != "insults", "docs_kept": 5,
             "docs_failed": sum(rule in failed for failed in FAILING.values()),
-            "docs_kept_if_toggled": len(kept), "words_kept_if_toggled": sum(len(brute_force.words(text)) for text in kept),
+            "docs_kept_if_toggled": len(kept), "words_kept_if_toggled": sum(
+                len(brute_force.words(text)) for text in kept
+            ),
         }
 
 
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, data_root):
     sample = Snapshot(data_root / "sf0.01")
     verdicts = {row["doc_id"]: row for row in rows_of(queries.quality_verdicts(spark, sample.folder))}
-    judged = [label | verdicts[label["doc_id"]] for label in sample["labels"] if verdicts[label["doc_id"]]["n_words"] >= 50]
+    judged = [
+        label | verdicts[label["doc_id"]] for label in sample["labels"] if verdicts[label["doc_id"]]["n_words"] >= 50
+    ]
     assert np.mean([row["kept"] for row in judged if row["quality"]]) > 0.98
     assert np.mean([row["kept"] for row in judged if not row["quality"]]) < 0.05
     # The list of insults is English, and some toxic samples are in other languages.

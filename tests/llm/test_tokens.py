@@ -31,7 +31,9 @@ def encoders(request):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join), max_size=20))
+@given(st.lists(
+    st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join), max_size=20
+))
 def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     by_word, whole = encoders
     ids, offsets = by_word.encode(pa.array(texts, pa.string()), 7)
@@ -50,7 +52,9 @@ def test_a_tokenizer_that_does_not_cut_at_words_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file(BYTE_LEVEL)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     definition, text = json.dumps(definition), "one, two.\nthree"
-    assert Encoder(definition).encode(pa.array([text]), 0)[0].tolist() == [*Tokenizer.from_str(definition).encode(text).ids, 0]
+    assert Encoder(definition).encode(pa.array([text]), 0)[0].tolist() == [
+        *Tokenizer.from_str(definition).encode(text).ids, 0
+    ]
 
 
 def test_differencing_gives_the_textbook_partitions():
@@ -90,7 +94,9 @@ def test_sample_documents_need_little_padding(spark, data_root):
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     docs = documents(spark, [(1, "a b c"), (2, "a b c d")], partitions=1)
     sequences = values(pack_sequences(docs, tokenizer_file(BYTE_LEVEL), 9, capacity=7), "n_tokens", "input_ids")
-    assert [(count, np.frombuffer(ids, "<u4")[count - 1 :].tolist()) for count, ids in sequences] == [(4, [9]), (5, [9, 9, 9])]
+    assert [
+        (count, np.frombuffer(ids, "<u4")[count - 1 :].tolist()) for count, ids in sequences
+    ] == [(4, [9]), (5, [9, 9, 9])]
 
 
 def test_token_files_give_back_every_row_in_order(spark, corpus):
@@ -105,7 +111,9 @@ def test_token_files_give_back_every_row_in_order(spark, corpus):
 def test_rows_of_many_small_files_are_read_without_a_copy(spark, tmp_path, many_tasks):
     writer, folder, encode = Writer(5), f"{tmp_path}/token files", brute_force.encoder(BYTE_LEVEL, 70_000)
     rows = [(number, writer.prose(writer.randint(1, 30))) for number in range(200)]
-    write = lambda: write_token_files(documents(spark, rows), folder, tokenizer_file(BYTE_LEVEL), 70_000, 16, file_tokens=300)
+    write = lambda: write_token_files(
+        documents(spark, rows), folder, tokenizer_file(BYTE_LEVEL), 70_000, 16, file_tokens=300
+    )
     manifest, ids, starts = values(write(), "start", "file", "n_sequences"), [], []
     Path(folder, "tokens-of-a-lost-attempt.arrows").write_bytes(b"cut")
     for start, name, n_sequences in manifest:
