@@ -7,6 +7,8 @@ through every stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from callaudit.llm.packing import pack_sequences, pieces_of
 from callaudit.llm.pii import redact_pii
 from callaudit.llm.queries import read_table
 from callaudit.llm.tokenizing import tokenizer_file
+from callaudit.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of texts that have 80 percent of their five-word shingles in common.
+    """Keep the smallest id of each group of texts that have 80 percent of their five-word shingles in common.
 
     Repeated rows become one, and a row without an id stays only if no row of its group has one.
     Texts without words are nobody's duplicate.
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = settle(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
