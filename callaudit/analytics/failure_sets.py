@@ -71,9 +71,11 @@ def _count(profiles: DataFrame, n_blocks: int, candidates: DataFrame, n_parts: i
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         place = F.pmod(F.hash(*rows.columns), F.lit(n_own)).alias(own)
-        return rows.select("*", place, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)).groupBy("block", "part")
+        copies = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
+        return rows.select("*", place, copies).groupBy("block", "part")
 
-    together = dealt(profiles, "block", n_blocks, "part", n_parts).cogroup(dealt(candidates, "part", n_parts, "block", n_blocks))
+    calls = dealt(profiles, "block", n_blocks, "part", n_parts)
+    together = calls.cogroup(dealt(candidates, "part", n_parts, "block", n_blocks))
     counts = together.applyInArrow(_count_on_bitmaps, "tags array<string>, n bigint")
     return counts.groupBy("tags").agg(F.sum("n").alias("n_calls"))
 
@@ -88,5 +90,7 @@ def _count_on_bitmaps(profiles: pa.Table, candidates: pa.Table) -> pa.Table:
     np.bitwise_or.at(bitmaps, (rows[rows >= 0], calls // 64), np.uint64(1) << calls % 64)
 
     chunks = np.array_split(tags.indices.to_numpy().reshape(len(sets), -1), len(sets) // 256 + 1)
-    counts = [np.bitwise_count(np.bitwise_and.reduce(bitmaps[chunk], axis=1)).sum(axis=1, dtype=np.int64) for chunk in chunks]
+    counts = [
+        np.bitwise_count(np.bitwise_and.reduce(bitmaps[chunk], axis=1)).sum(axis=1, dtype=np.int64) for chunk in chunks
+    ]
     return pa.table({"tags": sets.cast(pa.list_(pa.string())), "n": np.concatenate(counts)})

@@ -82,7 +82,9 @@ class Dictionary:
     def entry() -> Column:
         """The columns `term` and `entity_type`, with a `regex` for the term unless it runs into a placeholder."""
         quoted = F.regexp_replace("term", r"[\p{Punct}&&[^<]]", r"\\$0")
-        return F.struct("term", "entity_type", F.replace(quoted, F.lit("<"), F.lit(f"(?!{PLACEHOLDER})<")).alias("regex"))
+        return F.struct(
+            "term", "entity_type", F.replace(quoted, F.lit("<"), F.lit(f"(?!{PLACEHOLDER})<")).alias("regex")
+        )
 
     @classmethod
     def empty(cls) -> Dictionary:

@@ -37,7 +37,8 @@ def adjusted_call_scores(verdicts: DataFrame, tolerance: float = 1e-7) -> DataFr
     )
     counts = [*CALL, "n_decided", "n_passed"]
     tagged = calls.select(*counts, F.explode("answers.tag").alias("tag"))
-    totals = skew_join(tagged, _solve(calls, equations, tolerance), ["tag"]).groupBy(*counts).agg(F.sum("effect").alias("total"))
+    effects = _solve(calls, equations, tolerance)
+    totals = skew_join(tagged, effects, ["tag"]).groupBy(*counts).agg(F.sum("effect").alias("total"))
     return totals.select(
         *CALL,
         "n_decided",
@@ -53,10 +54,13 @@ def _shrunk(amount: Column) -> Column:
 def _solve(calls: DataFrame, equations: DataFrame, tolerance: float) -> DataFrame:
     """Each tag's `effect`. Calls with the same tags are pooled first, so a step reads each set of tags once."""
     pooled = calls.groupBy(F.sort_array("answers.tag").alias("tags")).agg(F.sum(_shrunk(F.lit(1.0))).alias("weight"))
-    members = stage(pooled.withColumn("pool", F.monotonically_increasing_id()).select("pool", "weight", F.explode("tags").alias("tag")))
+    pooled = pooled.withColumn("pool", F.monotonically_increasing_id())
+    members = stage(pooled.select("pool", "weight", F.explode("tags").alias("tag")))
 
     residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
-    state = stage(equations.selectExpr("tag", "diagonal", "0D AS effect", "target AS residual", "target / diagonal AS direction"))
+    state = stage(
+        equations.selectExpr("tag", "diagonal", "0D AS effect", "target AS residual", "target / diagonal AS direction")
+    )
     error = first_error = state.agg(F.sum(residual * direction)).first()[0] or 0.0
     while error > tolerance**2 * first_error:
         pools = skew_join(members, state.select("tag", "direction"), ["tag"]).groupBy("pool").agg(

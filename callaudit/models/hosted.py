@@ -73,7 +73,8 @@ class HostedEvaluator:
                 break
         unanswered = F.concat(F.lit("No answer for "), F.array_join("questions.tag", ", "))
         answered = reduce(DataFrame.union, [*parts, unfinished.withColumn("error", unanswered)])
-        return answered.withColumn("answers", F.when(F.col("error").isNull(), F.sort_array("answers"))).drop(*REQUEST_CONTENT)
+        answers = F.when(F.col("error").isNull(), F.sort_array("answers"))
+        return answered.withColumn("answers", answers).drop(*REQUEST_CONTENT)
 
     def lane(self) -> Column:
         """The task that sends a request. An account's lanes are consecutive, so they never collide."""

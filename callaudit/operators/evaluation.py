@@ -125,12 +125,19 @@ def unlinked_answers(answered: DataFrame, deliveries: DataFrame, questions: Data
         F.explode("answers.tag").alias("tag"),
     )
     missed = skew_join(skew_join(asked, questions, QUESTION, "left_anti"), registered_tags(tags), ["tag"], "left")
-    named = [F.struct(F.lit(side).alias("verification_type"), F.col(f"{side}_prompt_id").alias("prompt_id")) for side in SIDES]
-    holders = deliveries.select("response_id", "script_id", F.json_object_keys("payload").alias("tags"), F.inline(F.array(*named)))
+    named = [
+        F.struct(F.lit(side).alias("verification_type"), F.col(f"{side}_prompt_id").alias("prompt_id"))
+        for side in SIDES
+    ]
+    holders = deliveries.select(
+        "response_id", "script_id", F.json_object_keys("payload").alias("tags"), F.inline(F.array(*named))
+    )
     return (
         missed.join(holders, ["script_id", "verification_type", "prompt_id"])
         .where(F.array_contains("tags", F.col("tag")))
-        .selectExpr("response_id", "tag", "script_id", "IF(tag_id IS NULL, 'unregistered_tag', 'no_scenario') AS reason")
+        .selectExpr(
+            "response_id", "tag", "script_id", "IF(tag_id IS NULL, 'unregistered_tag', 'no_scenario') AS reason"
+        )
     )
 
 

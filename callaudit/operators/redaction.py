@@ -87,7 +87,9 @@ class Redactor:
     def _entries(self) -> DataFrame:
         term = F.col("term")
         usable = self.terms.where(~reduce(or_, [p.is_exactly(term) for p in self.patterns], term.isin("", *FILLERS)))
-        return usable.select("term", F.substring(term, 1, _HEAD_LENGTH).alias("head"), pii.Dictionary.entry().alias("entry"))
+        return usable.select(
+            "term", F.substring(term, 1, _HEAD_LENGTH).alias("head"), pii.Dictionary.entry().alias("entry")
+        )
 
     @cached_property
     def _alphabet(self) -> Row:

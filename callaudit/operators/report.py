@@ -32,7 +32,9 @@ class Report(NamedTuple):
     def rows(self) -> DataFrame:
         """The lines with their wording."""
         others = [name for name in self.lines.columns if name not in (*_LINE, *_WORDING)]
-        worded = skew_join(self.lines.select(*_LINE, *others), broadcast_if_small(self.wordings.distinct()), ["wording"])
+        worded = skew_join(
+            self.lines.select(*_LINE, *others), broadcast_if_small(self.wordings.distinct()), ["wording"]
+        )
         return worded.select(*REPORT_COLUMNS, *others)
 
 

@@ -49,7 +49,7 @@ class OpenScripts:
 
 @contextmanager
 def open_scripts(run: Run, shared: OpenScripts | None = None) -> Iterator[OpenScripts]:
-    """Yield the open scripts and then store their flags. Stages that share them have their flags stored in one write."""
+    """Yield the open scripts and then store their flags. Stages that share them also share that write."""
     scripts = shared or OpenScripts(run)
     yield scripts
     if shared is None:

@@ -70,7 +70,7 @@ def quarantine(run: Run, rejected: DataFrame, deliveries: DataFrame) -> DataFram
 
 
 def finish_split(run: Run, deliveries: DataFrame) -> None:
-    """Once verdicts and responses are stored: log each call's outcome, mark the calls and acknowledge the deliveries."""
+    """Once verdicts and responses are stored, log and mark the calls, and acknowledge the deliveries."""
     calls = deliveries.groupBy("account_id", "script_id").agg(
         F.max(F.struct("received_at", "problem"))["problem"].alias("problem")
     )

@@ -73,7 +73,9 @@ class FileStore(ABC):
             return outcomes
         gone = without_keys(plan(archived.select(*FILE_KEY)).drop("destination"), waiting, FILE_KEY)
         earlier = gone.join(archived.select(*FILE_KEY, "destination", "n_bytes", "archived_at"), list(FILE_KEY))
-        return outcomes.unionByName(stage(greatest_per_key(earlier, FILE_KEY, ["destination"])), allowMissingColumns=True)
+        return outcomes.unionByName(
+            stage(greatest_per_key(earlier, FILE_KEY, ["destination"])), allowMissingColumns=True
+        )
 
 
 class PackedFiles(FileStore):

@@ -57,7 +57,9 @@ class _AttemptCounts(StreamJob):
         attempts = _with_row_id(self.source.stream()).select("row_id", "logged_at", *self.group, "is_failure")
         if self.max_lateness is not None:
             attempts = attempts.withWatermark("logged_at", self.max_lateness)
-        seen = attempts.withColumn("seen", batch_time()).groupBy(*attempts.columns).agg(F.min("seen").alias("first_seen"))
+        seen = attempts.withColumn("seen", batch_time()).groupBy(*attempts.columns).agg(
+            F.min("seen").alias("first_seen")
+        )
         return seen.withColumn("is_new", F.col("first_seen") == batch_time())
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

@@ -60,7 +60,9 @@ class PassRateStream(StreamJob):
 
 
 def _summed(changes: DataFrame, key: list[str]) -> DataFrame:
-    totals = changes.groupBy(*key).agg(*[F.sum(name).alias(name) for name in _COUNTS], F.max("batch_no").alias("batch_no"))
+    totals = changes.groupBy(*key).agg(
+        *[F.sum(name).alias(name) for name in _COUNTS], F.max("batch_no").alias("batch_no")
+    )
     return totals.withColumn("pass_rate", pass_rate())
 
 
@@ -104,7 +106,9 @@ class CompletionStream(StreamJob):
                 count += len(rows)
                 earliest = np.sort(np.append(np.array(earliest, np.int64), rows["created_us"]))[:needed].tolist()
             state.update((count, earliest))
-            yield pd.DataFrame({"script_id": call, "n_verdicts": count, "first_us": earliest[0], "last_us": earliest[-1]})
+            yield pd.DataFrame(
+                {"script_id": call, "n_verdicts": count, "first_us": earliest[0], "last_us": earliest[-1]}
+            )
 
         times = self.source.stream().select("script_id", F.unix_micros("created_at").alias("created_us"))
         return times.groupBy("script_id").applyInPandasWithState(

@@ -77,7 +77,9 @@ def test_a_stage_can_be_left_to_the_accounts_that_enable_it(spark, tmp_path):
 
 def test_only_a_whole_object_is_a_document_and_only_a_string_is_call_text(spark, tmp_path):
     no_string = document(customer={"a": 1})
-    bodies = [document() + ',{"end":{}}', document() + ',{"end":{}}]}', no_string, no_string.replace("[", "[7, "), document(5)]
+    bodies = [
+        document() + ',{"end":{}}', document() + ',{"end":{}}]}', no_string, no_string.replace("[", "[7, "), document(5)
+    ]
     run = run_on(spark, tmp_path, landing_files=[landed(f"{BATCH}/{no}.json", body) for no, body in enumerate(bodies)])
     assert [row[1:] for row in values(ingest.ingest_transcripts(run), "audio_id", "customer_text", "details")] == [
         *[(None, "Invalid JSON")] * 2, *[(None, "Json is not in expected format")] * 3,

@@ -58,7 +58,9 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of):
 
 
 def test_narrowing_to_pending_calls_starts_no_job(spark):
-    unreadable = frame(spark, "redacted_calls", [call()]).repartition(2).withColumn("script_id", F.raise_error(F.lit("read")).cast("string"))
+    unreadable = frame(spark, "redacted_calls", [call()]).repartition(2).withColumn(
+        "script_id", F.raise_error(F.lit("read")).cast("string")
+    )
     assert "script_id" in pending_evaluation(unreadable).columns
 
 

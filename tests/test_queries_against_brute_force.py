@@ -286,7 +286,9 @@ def test_assembled_responses_decode_to_the_answers(query, snapshot, calls):
     for (script_id, _), group in grouped(answers, lambda answer: (answer["script_id"], answer["response_no"])).items():
         ids = {answer["side"]: answer["prompt_id"] for answer in group}
         times_asked = Counter(answer["tag"] for answer in group)
-        for sides, part in grouped(group, lambda one: SIDES if times_asked[one["tag"]] == 1 else (one["side"],)).items():
+        for sides, part in grouped(
+            group, lambda one: SIDES if times_asked[one["tag"]] == 1 else (one["side"],)
+        ).items():
             named = tuple(ids.get(side, 0) if side in sides else 0 for side in SIDES)
             expected.append({"script_id": script_id, "ids": named, "statuses": dict(values(part, "tag", "status"))})
     assert_same_rows([

@@ -5,18 +5,17 @@ from datetime import date, timedelta
 import pytest
 
 from callaudit.queries.catalog import all_queries
+from callaudit.schemas import TABLES
 from tests.helpers import nulls_first, rows_of
 from tests.made_up import (
     BATCH, BATCH_ID, EARLIER, account, call, landed, prompt, recording, scenario, script, verdict, write_tables,
 )
 
-INPUTS = "accounts evaluation_tags landing_files prompts redacted_calls scenarios scripts step_outcomes verdicts".split()
-
 
 @pytest.fixture
 def result(spark, tmp_path):
     def run(name, columns, **tables):
-        rows = rows_of(all_queries()[name](spark, write_tables(tmp_path / name, **dict.fromkeys(INPUTS, []) | tables)))
+        rows = rows_of(all_queries()[name](spark, write_tables(tmp_path / name, **dict.fromkeys(TABLES, []) | tables)))
         return sorted((tuple(row[column] for column in columns.split()) for row in rows), key=nulls_first)
 
     return run
@@ -50,8 +49,12 @@ def test_a_scorecard_counts_only_the_questions_that_apply(result):
 @pytest.mark.parametrize("name", ["question_pass_rates", "stream_pass_rates"])
 def test_a_call_that_is_answered_again_counts_once(result, name):
     answers = [
-        verdict("s1", "Hello ", "No"), verdict("s1", status=" YES", updated_at=after(days=1)), verdict("s2", status="no"),
-        verdict("s2", updated_at=after(days=1), is_enabled=False), verdict("s3", status="Yes."), verdict(tag="x", status=""),
+        verdict("s1", "Hello ", "No"), verdict(
+            "s1", status=" YES", updated_at=after(days=1)
+        ), verdict("s2", status="no"),
+        verdict(
+            "s2", updated_at=after(days=1), is_enabled=False
+        ), verdict("s3", status="Yes."), verdict(tag="x", status=""),
     ]
     assert result(name, "tag n_calls n_passed n_failed pass_rate", verdicts=answers) == [
         ("hello", 3, 1, 1, 0.5), ("x", 1, 0, 0, None)
@@ -61,7 +64,9 @@ def test_a_call_that_is_answered_again_counts_once(result, name):
 def test_a_rollup_counts_a_call_once_per_level(result):
     answers = [verdict(), verdict(tag="other", status="No", scenario_id=9)]
     scenarios = [scenario(category="Opening"), scenario(category="Tone")]
-    assert result("category_rollup", "level category n_calls n_verdicts pass_rate", verdicts=answers, scenarios=scenarios) == [
+    assert result(
+        "category_rollup", "level category n_calls n_verdicts pass_rate", verdicts=answers, scenarios=scenarios
+    ) == [
         (0, None, 1, 2, 0.5), (1, None, 1, 2, 0.5), (2, "Opening", 1, 1, 1.0), (2, "unknown", 1, 1, 0.0),
         (3, "Opening", 1, 1, 1.0), (3, "unknown", 1, 1, 0.0),
     ]
@@ -81,16 +86,22 @@ def test_empty_weeks_count_towards_the_four_before(result):
 
 def test_accounts_with_equal_fractions_share_a_rank(result):
     statuses = {"A": ["Yes", "No"], "B": ["Yes", "No"] * 2, "C": ["No", "N/A"]}
-    answers = [verdict(f"s{no}", status=one, account_id=name) for name in statuses for no, one in enumerate(statuses[name])]
+    answers = [
+        verdict(f"s{no}", status=one, account_id=name) for name in statuses for no, one in enumerate(statuses[name])
+    ]
     tags = [{"tag_id": 1, "tag": "Hello", "is_standard": True}, {"tag_id": 2, "tag": "own", "is_standard": False}]
     assert result(
-        "rank_accounts_on_standard_tags", "account_id peer_rate rank_no", verdicts=[*answers, verdict(tag="own")], evaluation_tags=tags
+        "rank_accounts_on_standard_tags", "account_id peer_rate rank_no", verdicts=[
+            *answers, verdict(tag="own")
+        ], evaluation_tags=tags
     ) == [("A", 0.4, 1), ("B", 1 / 3, 1), ("C", 0.5, 3)]
 
 
 def test_critical_failures_outrank_any_number_of_others(result):
     failures = {"s1": {"a": 1}, "s2": {"a": 1, "b": 2, "c": 2}, "s3": {"b": 1, "a": 1}, "s4": {"c": 2}}
-    answers = [verdict(name, tag, "No", scenario_id=number) for name in failures for tag, number in failures[name].items()]
+    answers = [
+        verdict(name, tag, "No", scenario_id=number) for name in failures for tag, number in failures[name].items()
+    ]
     assert result(
         "critical_review_queue", "rank_no script_id n_failed critical_tags",
         verdicts=answers, scenarios=[scenario(criticality="Critical")] * 2,
@@ -99,7 +110,9 @@ def test_critical_failures_outrank_any_number_of_others(result):
 
 def test_a_pivot_tells_an_empty_status_from_none(result):
     answers = [verdict(tag="Full_Name", status=""), verdict(tag="your_consent", status=" No"), verdict()]
-    assert result("pivot_verdicts_by_call", "full_name your_consent ticket_number n_other", verdicts=answers) == [("", " No", None, 1)]
+    assert result(
+        "pivot_verdicts_by_call", "full_name your_consent ticket_number n_other", verdicts=answers
+    ) == [("", " No", None, 1)]
 
 
 def test_yes_no_yes_is_two_changes(result):
@@ -113,7 +126,8 @@ def test_three_prompts_make_three_pairs(result):
     statuses = {"s1": ["Yes", "No", "Yes"], "s2": ["No", "No", "N/A"]}
     answers = [verdict(name, status=one, prompt_id=no) for name in statuses for no, one in enumerate(statuses[name], 1)]
     assert result(
-        "compare_prompt_versions", "old_prompt_id new_prompt_id n_pairs n_yes_to_no n_no_to_yes agreement", verdicts=answers
+        "compare_prompt_versions", "old_prompt_id new_prompt_id n_pairs n_yes_to_no n_no_to_yes agreement",
+        verdicts=answers,
     ) == [(1, 2, 2, 1, 0, 0.5), (1, 3, 1, 0, 0, 1.0), (2, 3, 1, 0, 1, 0.0)]
 
 
@@ -126,7 +140,9 @@ def test_spellings_of_a_status_tie_by_code_point(result):
 
 def test_the_weights_of_a_sample_add_up_to_its_strata(result):
     answers = [verdict(f"s{no}", status="Yes" if no < 8 else "No") for no in range(10)]
-    assert result("sample_verdicts_for_review", "outcome weight", verdicts=answers) == [("failed", 1.0)] * 2 + [("passed", 1.6)] * 5
+    assert result(
+        "sample_verdicts_for_review", "outcome weight", verdicts=answers
+    ) == [("failed", 1.0)] * 2 + [("passed", 1.6)] * 5
 
 
 def test_44_verdicts_are_incomplete_and_45_complete(result):
@@ -140,18 +156,25 @@ def test_44_verdicts_are_incomplete_and_45_complete(result):
 def test_a_success_ends_a_failure_of_the_same_instant(result):
     steps = [
         outcome("a", "Failed"), outcome("a", "Succeeded"),
-        outcome("b", "Failed"), outcome("b", "Failed"), outcome("b", "?", 1), outcome("b", "Succeeded", 2), outcome("b", "Failed", 3),
+        outcome("b", "Failed"), outcome("b", "Failed"), outcome("b", "?", 1),
+        outcome("b", "Succeeded", 2), outcome("b", "Failed", 3),
     ]
     assert result("failure_episodes", "item_id started_at n_failures recovery_us", step_outcomes=steps) == [
         ("a", EARLIER, 1, 0), ("b", EARLIER, 2, 120_000_000), ("b", after(minutes=3), 1, None)
     ]
-    assert result("summarize_stage_runs", "n_attempts n_items n_failed_items run_status", step_outcomes=steps) == [(6, 2, 1, "Failed")]
-    assert result("stream_open_failures", "item_id n_failures first_failed_at", step_outcomes=steps) == [("b", 1, after(minutes=3))]
+    assert result(
+        "summarize_stage_runs", "n_attempts n_items n_failed_items run_status", step_outcomes=steps
+    ) == [(6, 2, 1, "Failed")]
+    assert result(
+        "stream_open_failures", "item_id n_failures first_failed_at", step_outcomes=steps
+    ) == [("b", 1, after(minutes=3))]
 
 
 def test_an_hour_is_the_longest_pause_in_a_run_and_outside_its_first_window(result):
     steps = [outcome(item, "Failed", minutes) for item, minutes in zip("abcde", [0, 0, 0, 60, 121])]
-    assert result("stream_stage_runs", "started_at n_attempts", step_outcomes=steps) == [(EARLIER, 4), (after(minutes=121), 1)]
+    assert result(
+        "stream_stage_runs", "started_at n_attempts", step_outcomes=steps
+    ) == [(EARLIER, 4), (after(minutes=121), 1)]
     assert result("stream_failure_windows", "window_start n_failed is_outage", step_outcomes=steps) == [
         (after(minutes=start), *((3, True) if start <= 0 else (1, False))) for start in range(-45, 121, 15)
     ]
@@ -163,7 +186,9 @@ def test_each_file_of_a_batch_is_decided_by_its_last_outcome(result):
         outcome(BATCH, "Succeeded", file_name="g"), outcome(BATCH, "Failed", 1, file_name="g", details="Lost"),
     ]
     scripts = [script(), script("s2", batch_id="quiet")]
-    assert result("batch_archive_status", "batch_id n_files n_failed status details", step_outcomes=steps, scripts=scripts) == [
+    assert result(
+        "batch_archive_status", "batch_id n_files n_failed status details", step_outcomes=steps, scripts=scripts
+    ) == [
         (BATCH_ID, 2, 1, "Failed", "Lost"), ("quiet", 0, 0, "", None)
     ]
 
@@ -202,8 +227,12 @@ def test_landed_files_are_counted_reconciled_and_timed(result):
 
 
 def test_a_script_that_is_stored_twice_is_no_redelivery(result):
-    scripts = [script("b"), script("a", created_at=after(days=1), account_name="ACME"), *[script("c", audio_id="8")] * 2]
-    assert result("redelivered_recordings", "delivery_no script_id original_script_id n_deliveries", scripts=scripts) == [
+    scripts = [
+        script("b"), script("a", created_at=after(days=1), account_name="ACME"), *[script("c", audio_id="8")] * 2
+    ]
+    assert result(
+        "redelivered_recordings", "delivery_no script_id original_script_id n_deliveries", scripts=scripts
+    ) == [
         (1, "b", "b", 2), (2, "a", "b", 2)
     ]
 
@@ -219,7 +248,8 @@ def test_each_kind_of_broken_key_is_reported(result):
 def test_a_request_is_oversize_only_beyond_the_threshold(result):
     calls = [call("s1", agent_text="a\xa0" * 2996), call("s2", agent_text="a " * 2997), call("done", is_evaluated=True)]
     assert result(
-        "estimate_model_workload", "n_calls n_requests n_words max_words n_oversize", redacted_calls=calls, prompts=[prompt()] * 2
+        "estimate_model_workload", "n_calls n_requests n_words max_words n_oversize",
+        redacted_calls=calls, prompts=[prompt()] * 2,
     ) == [(2, 2, 6001, 3001, 1)]
 
 

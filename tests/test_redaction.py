@@ -88,7 +88,9 @@ def test_very_long_texts_are_scanned_whole_in_reasonable_time(spark, terms):
 
 
 def test_a_dictionary_may_be_very_large_or_empty(spark, terms):
-    names = spark.range(200_000).selectExpr("initcap(translate(string(id), '0123456789', 'abcdefghij')) AS term", "'NRP'")
+    names = spark.range(200_000).selectExpr(
+        "initcap(translate(string(id), '0123456789', 'abcdefghij')) AS term", "'NRP'"
+    )
     text = "Ana of Bcdefg, not Bcdefgh"
     assert scan(spark, Redactor(terms.union(names)), [text])[text]["text"] == "<PERSON> of <NRP>, not Bcdefgh"
     assert scan(spark, Redactor(terms.limit(0)), [text])[text]["text"] == text
