@@ -200,7 +200,7 @@ class Table:
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         rows = reader.parquet(*[f"{self.folder}/{folder}" for folder in folders]).selectExpr(*_quoted(schema), *extra)
-        has_empty = any(folder.endswith(_EMPTY_PARTITION) for folder in folders)
+        has_empty = any(_EMPTY_PARTITION in folder for folder in folders)
         return rows.fillna({self.partition: ""}) if has_empty else rows
 
     def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
