@@ -8,8 +8,8 @@ A fragment that is in a third of all documents thus costs its shard one record p
 
 from __future__ import annotations
 
-import json
 import pickle
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -29,10 +29,12 @@ from callaudit.operators.keyed import skew_join
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
-# How much text a batch holds, and how much text there is for each shard.
+# How much text a batch holds, and at most how much text there is for each shard.
 _BATCH_BYTES = 4 * MEGABYTE
-# A packet without a record layout is a batch's memo to itself.
-_PACKET = pa.schema({"target": pa.int64(), "source": pa.int64(), "layout": pa.string(), "payload": pa.binary()})
+_SHARD_BYTES = 8 * MEGABYTE
+
+# A packet has a batch's records for one shard, or else the batch's memo to itself under a negative shard.
+_PACKET = pa.schema({"shard": pa.int64(), "batch": pa.int64(), "payload": pa.binary()})
 _COUNTED = np.dtype([("tag", "<u4"), ("place", "<u4"), ("count", "u1")])
 
 
@@ -47,7 +49,7 @@ class Fragments(NamedTuple):
 class Pieces(NamedTuple):
     """Stretches of a batch that each hold up to 32 consecutive windows.
 
-    `contents` has one row of bytes per piece, which begins with its number of windows; equal rows
+    `contents` has a row of bytes per piece, which begins with its number of windows; equal rows
     mean equal windows. Pieces with a window in common have the same `routes` hash. `places` tells
     in ascending order where each piece starts and `offsets` where each document does, both in the
     unit that windows are made of.
@@ -59,6 +61,22 @@ class Pieces(NamedTuple):
     offsets: np.ndarray
 
 
+class _Inquiry(NamedTuple):
+    """What batches ask the shards.
+
+    `ask(batch)` gives a hash and a `question` record, which has a `place`, for each fragment, and a
+    memo. `answer(records)` gives an `answer_type` number for each record of a shard.
+    `conclude(places, answers, *memo)` gives the `columns` for the batch's rows.
+    """
+
+    ask: Callable
+    question: np.dtype
+    answer: Callable
+    answer_type: type
+    conclude: Callable
+    columns: str
+
+
 def sharing_levels(corpus: Corpus, rows: DataFrame, fragments_of: Callable[[pa.RecordBatch], Fragments]) -> DataFrame:
     """Tell for each fragment of the `rows` (`key`, `rank`, `text`) how widely they share it.
 
@@ -74,7 +92,8 @@ def sharing_levels(corpus: Corpus, rows: DataFrame, fragments_of: Callable[[pa.R
         starts, counts, owners = runs[:-1], np.diff(runs), rows_of(offsets)[places]
         in_one_document = np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)
         routes = hashes[places[starts]]
-        records = _records(_COUNTED, routes, places[starts], np.where(in_one_document, 1, np.minimum(counts, 255)))
+        holders = np.where(in_one_document, 1, np.minimum(counts, 255))
+        records = _records(_COUNTED, tag=routes, place=places[starts], count=holders)
         leaders = np.repeat(records["place"], counts)
         follows = leaders != places
         return routes, records, (offsets, sizes, places[follows].astype(np.uint32), leaders[follows])
@@ -90,12 +109,14 @@ def sharing_levels(corpus: Corpus, rows: DataFrame, fragments_of: Callable[[pa.R
         n_shared = np.diff(np.searchsorted(np.flatnonzero(levels), offsets))
         return {"size": sizes, "n_shared": n_shared, "levels": binary_column(levels, offsets)}
 
-    return _round_trip(corpus, rows, ask, answer, conclude, "size bigint, n_shared bigint, levels binary")
+    columns = "size bigint, n_shared bigint, levels binary"
+    return _round_trip(corpus, rows, _Inquiry(ask, _COUNTED, answer, np.uint8, conclude, columns))
 
 
 def repeated_spans(
     corpus: Corpus,
     window: int,
+    content_bytes: int,
     anchors_of: Callable[[pa.Array], Fragments],
     pieces_of: Callable[[pa.Array, np.ndarray], Pieces],
     first_ranks: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
@@ -104,19 +125,22 @@ def repeated_spans(
 
     `anchors_of` gives fragments such that documents with a common window have a common fragment.
     `pieces_of` gets texts with the levels of their anchors, and cuts out the windows around the
-    shared ones. `first_ranks` gets a shard's distinct contents, their routes and the lowest rank
-    that has each; it returns a matrix with the lowest rank that has each of their windows.
+    shared ones, in rows of `content_bytes`. `first_ranks` gets a shard's distinct contents, their
+    routes and the lowest rank that has each; it returns a matrix with the lowest rank that has each
+    of their windows.
 
     Returns `doc_id`, `text`, `spans` and `is_copy`. An exact copy of an earlier text is not searched
     and has no spans, since all of its windows repeat.
     """
+    layout = np.dtype([("content", "u1", (content_bytes,)), ("rank", "<i8"), ("place", "<u4"), ("route", "<u4")])
 
     def ask(batch: pa.RecordBatch):
         contents, routes, places, offsets = pieces_of(batch["text"], bytes_of(batch["levels"])[0])
         ranks = batch["rank"].to_numpy()[np.searchsorted(offsets, places, "right") - 1]
         kinds, leaders = _first_of_each_kind(contents, ranks)
-        layout = np.dtype([("content", "u1", contents.shape[1:]), ("route", "<u8"), ("rank", "<i8"), ("place", "<u4")])
-        records = _records(layout, contents[leaders], routes[leaders], ranks[leaders], np.arange(len(leaders)))
+        records = _records(
+            layout, content=contents[leaders], rank=ranks[leaders], place=np.arange(len(leaders)), route=routes[leaders]
+        )
         settled = np.where(ranks > ranks[leaders][kinds], contents[:, 0], 0)
         return routes[leaders], records, (offsets, np.diff(places, prepend=0).astype(np.uint32), kinds, settled)
 
@@ -137,7 +161,7 @@ def repeated_spans(
 
     levels = sharing_levels(corpus, corpus.originals(), lambda batch: anchors_of(batch["text"]))
     suspects = corpus.with_texts(levels.where("n_shared > 0").select("key", "rank", "levels"))
-    spans = _round_trip(corpus, suspects, ask, answer, conclude, f"spans {SPANS}")
+    spans = _round_trip(corpus, suspects, _Inquiry(ask, layout, answer, np.uint32, conclude, f"spans {SPANS}"))
     documents = corpus.catalog.selectExpr(
         "key", "doc_id", "first_rank < rank AS is_copy", "IF(first_rank < rank, key, first_key) AS searched"
     )
@@ -185,65 +209,58 @@ def _first_of_each_kind(contents: np.ndarray, ranks: np.ndarray) -> tuple[np.nda
     return kinds, order[run_offsets(kinds[order])[:-1]]
 
 
-def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
-    records = np.empty(len(fields[0]), layout)
-    for name, values in zip(layout.names, fields, strict=True):
-        records[name] = values
+def _records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    records = np.empty(len(fields["place"]), layout)
+    for name in layout.names:
+        records[name] = fields[name]
     return records
 
 
-def _round_trip(corpus: Corpus, rows: DataFrame, ask: Callable, answer: Callable, conclude: Callable, columns: str):
-    """Send each batch's records to their shards, and the answers that are not zero back.
+def _round_trip(corpus: Corpus, rows: DataFrame, inquiry: _Inquiry) -> DataFrame:
+    """Send each batch's questions to their shards, and the answers that are not zero back.
 
-    `ask(batch)` gives a hash and a record with a `place` for each question, and a memo.
-    `answer(records)` gives a number for each record of a shard. `conclude(places, answers, *memo)`
-    gives the `columns` for the batch's rows. The rows are sorted, so a retried task cuts the same batches.
+    The rows are sorted first, so that a retried task cuts the same batches.
     """
-    shards = max(corpus.n_bytes // _BATCH_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    shards = max(corpus.n_bytes // _SHARD_BYTES, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    answered = np.dtype([("place", "<u4"), ("answer", inquiry.answer_type)])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(sliced(batches, _BATCH_BYTES), TaskContext.get().partitionId() << 32):
-            routes, records, memo = ask(batch)
-            targets = ((routes >> 32) * shards >> 32).view(np.int64)
-            yield _pack(records, targets, number)
+            routes, records, memo = inquiry.ask(batch)
+            targets, payloads = _pack(records, ((routes >> 32) * shards >> 32).view(np.int64))
+            yield pa.record_batch([targets, np.full(len(targets), number), payloads], _PACKET)
             kept = pickle.dumps((batch["key"].to_pylist(), batch["rank"].to_numpy(), memo))
-            yield pa.record_batch([[~number], [number], [None], [kept]], _PACKET)
+            yield pa.record_batch([[~number], [number], [zlib.compress(kept, 1)]], _PACKET)
 
     def reply(packets: pa.Table) -> pa.Table:
-        if packets["layout"].null_count:
-            return packets.set_column(0, "target", packets["source"])
-        records, sources = _unpack(packets)
-        answers = answer(records)
+        if (shard := packets["shard"][0].as_py()) < 0:
+            return packets
+        records, sources = _unpack(packets, inquiry.question)
+        answers = inquiry.answer(records)
         found = np.flatnonzero(answers)
-        layout = np.dtype([("place", "<u4"), ("answer", answers.dtype)])
-        return pa.table(_pack(_records(layout, records["place"][found], answers[found]), sources[found], 0))
+        replies = _records(answered, place=records["place"][found], answer=answers[found])
+        targets, payloads = _pack(replies, sources[found])
+        return pa.table([np.full(len(targets), shard), targets, payloads], _PACKET)
 
     def receive(packets: pa.Table) -> pa.Table:
-        is_memo = packets["layout"].is_null()
-        keys, ranks, memo = pickle.loads(packets["payload"].filter(is_memo)[0].as_py())
-        places = answers = np.zeros(0, np.uint8)
-        if len(packets) > 1:
-            replies, _ = _unpack(packets.filter(pc.invert(is_memo)))
-            places, answers = replies["place"], replies["answer"]
-        return pa.table({"key": keys, "rank": ranks} | conclude(places, answers, *memo))
+        packets = packets.sort_by("shard")
+        keys, ranks, memo = pickle.loads(zlib.decompress(packets["payload"][0].as_py()))
+        replies, _ = _unpack(packets[1:], answered)
+        return pa.table({"key": keys, "rank": ranks} | inquiry.conclude(replies["place"], replies["answer"], *memo))
 
     packet = from_arrow_schema(_PACKET)
-    questions = rows.sortWithinPartitions("key").mapInArrow(send, packet)
-    replies = questions.groupBy("target").applyInArrow(reply, packet)
-    return replies.groupBy("target").applyInArrow(receive, f"key binary, rank bigint, {columns}")
+    replies = rows.sortWithinPartitions("key").mapInArrow(send, packet).groupBy("shard").applyInArrow(reply, packet)
+    return replies.groupBy("batch").applyInArrow(receive, f"key binary, rank bigint, {inquiry.columns}")
 
 
-def _pack(records: np.ndarray, targets: np.ndarray, source: int) -> pa.RecordBatch:
-    """One packet for each target."""
+def _pack(records: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct targets, and the records of each as one value."""
     order = np.argsort(targets, kind="stable")
     runs = run_offsets(targets[order])
-    count = len(runs) - 1
-    header = [targets[order[runs[:-1]]], np.full(count, source), pa.repeat(json.dumps(records.dtype.descr), count)]
-    return pa.record_batch([*header, binary_column(records.take(order), runs)], _PACKET)
+    return targets[order[runs[:-1]]], binary_column(records.take(order), runs)
 
 
-def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The records of the packets, and the source of each record."""
-    layout = np.dtype([tuple(field) for field in json.loads(packets["layout"][0].as_py())])
+def _unpack(packets: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of the packets, and the batch of each record."""
     data, offsets = bytes_of(packets["payload"].combine_chunks())
-    return data.view(layout), np.repeat(packets["source"].to_numpy(), np.diff(offsets) // layout.itemsize)
+    return data.view(layout), np.repeat(packets["batch"].to_numpy(), np.diff(offsets) // layout.itemsize)

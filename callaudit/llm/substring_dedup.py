@@ -22,6 +22,8 @@ from callaudit.llm.repeats import SPANS, Fragments, Pieces, cut_out, placed, rep
 # Perfect difference covers, by their period.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
+_FINGERPRINT_BYTES = 16
+
 
 def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     """Remove each word covered by `window` consecutive words that are also in a document with a smaller id.
@@ -40,7 +42,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least one word")
     found = repeated_spans(
-        Corpus(docs), window, partial(_anchors, window), partial(_extend, window), lambda _, __, ranks: ranks[:, None]
+        Corpus(docs),
+        window=window,
+        content_bytes=1 + _FINGERPRINT_BYTES,
+        anchors_of=partial(_anchors, window),
+        pieces_of=partial(_extend, window),
+        first_ranks=lambda contents, routes, ranks: ranks[:, None],
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

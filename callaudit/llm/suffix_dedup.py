@@ -45,7 +45,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_level: int = 12
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
     found = repeated_spans(
-        Corpus(docs), length, partial(_anchors, length), partial(_pieces, length, hot_level), partial(_first_ranks, length)
+        Corpus(docs),
+        window=length,
+        content_bytes=length + _choices(length),
+        anchors_of=partial(_anchors, length),
+        pieces_of=partial(_pieces, length, hot_level),
+        first_ranks=partial(_first_ranks, length),
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +58,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_level: int = 12
             data, offsets = bytes_of(batch["text"])
             spans = spans_to_remove(batch, np.diff(offsets), length)
             kept = cut_out(data, offsets, *placed(spans, offsets)[1:])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "spans": spans, "kept": kept})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "spans": spans, "kept": kept}
+            )
 
     return found.mapInArrow(remove, f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary")
 
