@@ -19,7 +19,7 @@ from callaudit.plans.archive import archive_audio, archive_transcripts
 from callaudit.plans.evaluate import Evaluation, evaluate_pending_calls
 from callaudit.plans.ingest import ingest_transcripts
 from callaudit.plans.open_scripts import open_scripts
-from callaudit.plans.redact import redact_pending_scripts
+from callaudit.plans.redact import draft_redacted_calls, store_redacted_calls
 from callaudit.plans.run import Run
 from callaudit.session import stage
 
@@ -47,8 +47,11 @@ def audit_calls(run: Run, evaluator: Evaluator, redactor: Redactor | None = None
     """
     ingest_transcripts(run)
     with open_scripts(run) as scripts:
-        archive_audio(run, scripts=scripts)
-        redact_pending_scripts(run, redactor, scripts=scripts)
+        # Copying waits for storage, so the texts are scanned meanwhile. They are stored only if it succeeds.
+        _, calls = run.together(
+            lambda: archive_audio(run, scripts=scripts), lambda: draft_redacted_calls(run, scripts, redactor)
+        )
+        store_redacted_calls(run, scripts, calls)
         archive_transcripts(run, scripts=scripts)
     written = record_evaluation(run, evaluate_pending_calls(run, evaluator, waves))
     return Audit(written, failures_by_stage(run))

@@ -15,27 +15,36 @@ from callaudit.schemas import CALL_COLUMNS, SIDES, TEXT_COLUMNS
 from callaudit.session import stage
 
 
-def redact_pending_scripts(
-    run: Run, redactor: Redactor | None = None, keep_values: bool = False, scripts: OpenScripts | None = None
-) -> DataFrame:
+def redact_pending_scripts(run: Run, redactor: Redactor | None = None, keep_values: bool = False) -> DataFrame:
     """Redact every pending script into the redacted calls, and return the calls that were written.
 
     A replaced call awaits evaluation again. The PII trail holds the removed values only with
     `keep_values`. A script with a missing side stays pending.
     """
+    with open_scripts(run) as scripts:
+        return store_redacted_calls(run, scripts, draft_redacted_calls(run, scripts, redactor, keep_values))
+
+
+def draft_redacted_calls(
+    run: Run, scripts: OpenScripts, redactor: Redactor | None = None, keep_values: bool = False
+) -> DataFrame:
+    """Redact the pending scripts into the scratch folder. No table changes."""
+    pending = run.served(pending_redaction(scripts.rows), Stage.REDACT)
     redactor = redactor or Redactor(run.read("pii_terms"))
+    calls = redact_calls(pending, redactor, run.now, with_trail=True, keep_values=keep_values)
+    return stage(calls.select(*CALL_COLUMNS, "findings", is_fully_redacted().alias("is_complete")))
+
+
+def store_redacted_calls(run: Run, scripts: OpenScripts, calls: DataFrame) -> DataFrame:
+    """Store drafted calls with their trail and outcomes, and only then mark their scripts."""
     trail, redacted = run.warehouse["pii_trail"], run.warehouse["redacted_calls"]
     problem = F.coalesce(*[F.when(~F.col(f"is_{side}_redacted"), f"The {side} side has no text") for side in SIDES])
-    with open_scripts(run, scripts) as scripts:
-        pending = run.served(pending_redaction(scripts.rows), Stage.REDACT)
-        calls = redact_calls(pending, redactor, run.now, with_trail=True, keep_values=keep_values)
-        calls = stage(calls.select(*CALL_COLUMNS, "findings", is_fully_redacted().alias("is_complete")))
-        run.together(
-            lambda: trail.upsert(calls.select(*trail.columns), ["script_id"]),
-            lambda: redacted.upsert(calls.select(*CALL_COLUMNS), ["script_id"]),
-            lambda: run.log(run.outcomes(Stage.REDACT, calls, "script_id", problem)),
-        )
-        scripts.mark("is_redacted", calls.where("is_complete"))
+    run.together(
+        lambda: trail.upsert(calls.select(*trail.columns), ["script_id"]),
+        lambda: redacted.upsert(calls.select(*CALL_COLUMNS), ["script_id"]),
+        lambda: run.log(run.outcomes(Stage.REDACT, calls, "script_id", problem)),
+    )
+    scripts.mark("is_redacted", calls.where("is_complete"))
     return calls.select(*CALL_COLUMNS)
 
 

@@ -116,7 +116,7 @@ STOPS = [
     ("ingest_transcripts", "scripts"),
     ("archive_audio", "landing_files"),
     ("archive_audio", "audit_log"),
-    ("redact_pending_scripts", "pii_trail"),
+    ("store_redacted_calls", "pii_trail"),
     ("archive_transcripts", "audit_log"),
     ("open_scripts", "scripts"),
     ("record_evaluation", "redacted_calls"),
