@@ -34,7 +34,7 @@ _BATCH_BYTES = 4 * MEGABYTE
 _SHARD_BYTES = 8 * MEGABYTE
 
 # A packet has a batch's records for one shard, or else the batch's memo to itself under a negative shard.
-_PACKET = pa.schema({"shard": pa.int64(), "batch": pa.int64(), "payload": pa.binary()})
+_PACKET = pa.schema({"shard": pa.int32(), "batch": pa.int64(), "payload": pa.binary()})
 _COUNTED = np.dtype([("tag", "<u4"), ("place", "<u4"), ("count", "u1")])
 
 
@@ -221,7 +221,8 @@ def _round_trip(corpus: Corpus, rows: DataFrame, inquiry: _Inquiry) -> DataFrame
 
     The rows are sorted first, so that a retried task cuts the same batches.
     """
-    shards = max(corpus.n_bytes // _SHARD_BYTES, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = tasks * (corpus.n_bytes // (tasks * _SHARD_BYTES) + 1)
     answered = np.dtype([("place", "<u4"), ("answer", inquiry.answer_type)])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +231,7 @@ def _round_trip(corpus: Corpus, rows: DataFrame, inquiry: _Inquiry) -> DataFrame
             targets, payloads = _pack(records, ((routes >> 32) * shards >> 32).view(np.int64))
             yield pa.record_batch([targets, np.full(len(targets), number), payloads], _PACKET)
             kept = pickle.dumps((batch["key"].to_pylist(), batch["rank"].to_numpy(), memo))
-            yield pa.record_batch([[~number], [number], [zlib.compress(kept, 1)]], _PACKET)
+            yield pa.record_batch([[~(number >> 32)], [number], [zlib.compress(kept, 1)]], _PACKET)
 
     def reply(packets: pa.Table) -> pa.Table:
         if (shard := packets["shard"][0].as_py()) < 0:
@@ -249,7 +250,8 @@ def _round_trip(corpus: Corpus, rows: DataFrame, inquiry: _Inquiry) -> DataFrame
         return pa.table({"key": keys, "rank": ranks} | inquiry.conclude(replies["place"], replies["answer"], *memo))
 
     packet = from_arrow_schema(_PACKET)
-    replies = rows.sortWithinPartitions("key").mapInArrow(send, packet).groupBy("shard").applyInArrow(reply, packet)
+    questions = rows.sortWithinPartitions("key").mapInArrow(send, packet).repartitionById(tasks, "shard")
+    replies = questions.groupBy("shard").applyInArrow(reply, packet)
     return replies.groupBy("batch").applyInArrow(receive, f"key binary, rank bigint, {inquiry.columns}")
 
 
