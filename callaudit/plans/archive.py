@@ -12,6 +12,8 @@ from callaudit.operators.audit_log import SUCCEEDED, Stage, status_of
 from callaudit.operators.keyed import skew_join, with_keys
 from callaudit.plans.open_scripts import OpenScripts, open_scripts
 from callaudit.plans.run import Run
+from callaudit.schemas import SCRIPT_VERSION
+from callaudit.session import stage
 
 
 class ArchivedTranscripts(NamedTuple):
@@ -32,11 +34,10 @@ def archive_audio(run: Run, match_substring: bool = False, scripts: OpenScripts
         due = archive.archivable_audio_ids(states)
         plan = archive.plan_audio_archive_by_substring if match_substring else archive.plan_audio_archive
         moves = run.files.move("audio", lambda files: plan(files, due), run.now)
-        _log(run, Stage.AUDIO, moves, "audio_id")
 
         recordings = moves.groupBy(*archive.RECORDING).agg(F.count("problem").alias("n_left"))
-        unmarked = states.where("NOT is_audio_archived")
-        scripts.mark("is_audio_archived", with_keys(unmarked, recordings.where("n_left = 0"), archive.RECORDING))
+        archived = with_keys(states, recordings.where("n_left = 0"), archive.RECORDING)
+        _log_and_mark(run, _outcomes(run, Stage.AUDIO, moves, "audio_id"), scripts, archived, "is_audio_archived")
     counts = states.groupBy(*archive.RECORDING).agg(F.count("*").alias("n_scripts"))
     moved = skew_join(moves.where(F.col("problem").isNull()), counts, archive.RECORDING)
     return moved.select("account_name", "path", "audio_id", "n_bytes", "n_scripts")
@@ -50,11 +51,11 @@ def archive_transcripts(run: Run, scripts: OpenScripts | None = None) -> Archive
         moves = run.files.move(
             "transcripts", lambda files: archive.plan_transcript_archive(files, due, run.day), run.now
         )
-        _log(run, Stage.ARCHIVE, moves, "batch_id")
 
         batches = archive.batch_statuses(moves)
-        unmarked, whole = states.where("NOT is_transcript_archived"), batches.where(F.col("batch_status") == SUCCEEDED)
-        scripts.mark("is_transcript_archived", with_keys(unmarked, whole, archive.BATCH))
+        archived = with_keys(states, batches.where(F.col("batch_status") == SUCCEEDED), archive.BATCH)
+        outcomes = _outcomes(run, Stage.ARCHIVE, moves, "batch_id")
+        _log_and_mark(run, outcomes, scripts, archived, "is_transcript_archived")
     files = skew_join(moves, batches, archive.BATCH).withColumn("status", status_of(F.col("problem").isNotNull()))
     return ArchivedTranscripts(
         files.select("account_name", "path", "batch_id", "destination", "status", "batch_status"),
@@ -62,6 +63,11 @@ def archive_transcripts(run: Run, scripts: OpenScripts | None = None) -> Archive
     )
 
 
-def _log(run: Run, stage: str, moves: DataFrame, item: str) -> None:
+def _outcomes(run: Run, name: str, moves: DataFrame, item: str) -> DataFrame:
     """Moves of other run times were logged then."""
-    run.log(run.outcomes(stage, moves.where(F.col("archived_at") == run.now), item, "problem", "path"))
+    return run.outcomes(name, moves.where(F.col("archived_at") == run.now), item, "problem", "path")
+
+
+def _log_and_mark(run: Run, outcomes: DataFrame, scripts: OpenScripts, archived: DataFrame, flag: str) -> None:
+    unmarked = archived.where(~F.col(flag)).select(*SCRIPT_VERSION)
+    run.together(lambda: run.log(outcomes), lambda: scripts.mark(flag, stage(unmarked)))

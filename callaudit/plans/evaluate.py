@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from callaudit.models.evaluators import Evaluator
 from callaudit.operators.accounts import attach_settings
 from callaudit.operators.audit_log import Stage
-from callaudit.operators.evaluation import assemble_responses, awaits_evaluation, build_requests
-from callaudit.operators.keyed import current_calls, distinct_keys, with_keys, without_keys
+from callaudit.operators.evaluation import assemble_responses, awaits_evaluation, build_requests, pending_evaluation
+from callaudit.operators.keyed import distinct_keys, with_keys, without_keys
 from callaudit.plans.run import Run
 from callaudit.session import stage
 
@@ -33,8 +33,7 @@ class Evaluation(NamedTuple):
 def pending_requests(run: Run) -> DataFrame:
     """The requests for all of the run's calls that await evaluation."""
     table = run.warehouse["redacted_calls"]
-    versions = table.matching(stage(table.read(run.periods).where(awaits_evaluation()).select("script_id")))
-    pending = current_calls(versions).where(awaits_evaluation())
+    pending = pending_evaluation(table.around(table.read(run.periods).where(awaits_evaluation()).select("script_id")))
     return build_requests(run.served(pending, Stage.EVALUATE), run.read("prompts"))
 
 

@@ -28,7 +28,7 @@ def transcribe_recordings(
         recordings = recordings.where((F.col("path") == path) | F.col("path").startswith(path.rstrip("/") + "/"))
     key = ["account_name", "path"]
     finished = run.read("transcriptions").where((F.col("status") == SUCCEEDED) | F.lit(not retry_failed))
-    new = without_keys(recordings.select(*FILE_KEY), finished, key).distinct()
+    new = without_keys(recordings, finished, key).dropDuplicates(key)
     documents = transcriber.transcribe(run.files.load(new, "audio"))
     return run.warehouse["transcriptions"].append(documents.withColumn("transcribed_at", run.now))
 

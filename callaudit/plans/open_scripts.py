@@ -18,13 +18,13 @@ from callaudit.session import stage
 
 
 class OpenScripts:
-    """`rows` has every version of the scripts that await redaction or an archive. No other folder's text is read."""
+    """`rows` are those of the folders that hold any version of a script that awaits redaction or an archive."""
 
     def __init__(self, run: Run):
         self._run, self._table = run, run.warehouse["scripts"]
         scripts = self._table.read(run.periods)
         ids = ids_to_archive(scripts).union(scripts.where(awaits_redaction()).select("script_id"))
-        self.rows = self._table.matching(stage(ids))
+        self.rows = self._table.around(ids)
         self._marks: dict[str, DataFrame] = {}
 
     @cached_property
@@ -33,16 +33,16 @@ class OpenScripts:
         return stage(archive_states(self.rows))
 
     def mark(self, flag: str, scripts: DataFrame) -> None:
-        """Note that the output behind `flag` is stored for these script versions."""
+        """Note that the output behind `flag` is stored for these script versions, which are read twice."""
         self._marks[flag] = scripts.select(*SCRIPT_VERSION, F.lit(flag).alias("flag"))
 
     def store_marks(self) -> None:
         marks = reduce(DataFrame.union, self._marks.values())
-        marks = stage(marks.groupBy(*SCRIPT_VERSION).agg(F.collect_set("flag").alias("flags")))
+        per_script = marks.groupBy(*SCRIPT_VERSION).agg(F.collect_set("flag").alias("flags"))
         flags = {flag: F.when(F.array_contains("flags", flag), True).otherwise(F.col(flag)) for flag in self._marks}
         self._table.rewrite(
             marks.select(*SCRIPT_VERSION),
-            lambda stored: skew_join(stored, marks, SCRIPT_VERSION, "left").withColumns(flags).select(*stored.columns),
+            lambda stored: skew_join(stored, per_script, SCRIPT_VERSION, "left").withColumns(flags).drop("flags"),
             self._run.periods,
         )
 

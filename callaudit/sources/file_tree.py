@@ -67,13 +67,12 @@ class FileTree(FileStore):
                 raise FileNotFoundError(f"There is no folder at {location}")
 
     def _transfer(self, container: str, moves: DataFrame) -> DataFrame:
-        versions = moves.join(self._listing(container), list(FILE_KEY))
         outcomes = checkpoint(
-            _on_executors(versions, "n_bytes bigint, problem string", _copy, self.root, self.archive_root)
+            _on_executors(moves, "n_bytes bigint, problem string", _copy, self.root, self.archive_root)
         )
         moved = outcomes.where(F.col("problem").isNull())
         self.archive.append(moved.select(*_FILE_VERSION, "destination", "archived_at", "n_bytes"))
-        return outcomes.drop("modified_at")
+        return outcomes
 
     def _listing(self, container: str) -> DataFrame:
         """List a container once, so that all stages see the same files."""

@@ -36,7 +36,7 @@ class FileStore(ABC):
 
     @abstractmethod
     def load(self, files: DataFrame, container: str) -> DataFrame:
-        """Add `body` (text files) and `content` (recordings) to rows that each name another waiting file."""
+        """Add `body` (text files) and `content` (recordings) to rows of `waiting`, one for each file."""
 
     @abstractmethod
     def add(self, files: DataFrame) -> None:
@@ -48,7 +48,7 @@ class FileStore(ABC):
 
     @abstractmethod
     def _transfer(self, container: str, moves: DataFrame) -> DataFrame:
-        """Copy, verify and release the files; return `moves` with `n_bytes` and `problem`."""
+        """Copy, verify and release rows of `waiting` that have a `destination`; add `n_bytes` and `problem`."""
 
     def known(self, container: str) -> DataFrame:
         """The keys of all files that wait in the container or were archived from it."""
@@ -62,13 +62,14 @@ class FileStore(ABC):
         attempt moved counts as a success, and has that attempt's time as `archived_at`.
         """
         archived, had_archive = self.archive.read([container]), self.archive.has_files([container])
-        waiting = self.waiting(container).select(*FILE_KEY)
-        wanted = plan(waiting).withColumn("archived_at", time)
+        waiting = self.waiting(container)
+        wanted = plan(waiting.select(*FILE_KEY)).withColumn("archived_at", time)
         claims = wanted.groupBy(*DESTINATION_KEY).agg(F.when(F.count("*") > 1, SHARED_DESTINATION).alias("problem"))
-        moves = stage(skew_join(wanted, claims, DESTINATION_KEY))
+        located = wanted.join(waiting.dropDuplicates(list(FILE_KEY)), list(FILE_KEY))
+        moves = stage(skew_join(located, claims, DESTINATION_KEY))
         outcomes = self._transfer(container, moves.where("problem IS NULL").drop("problem")).unionByName(
             moves.where("problem IS NOT NULL"), allowMissingColumns=True
-        )
+        ).select(*wanted.columns, "n_bytes", "problem")
         if not had_archive:
             return outcomes
         gone = without_keys(plan(archived.select(*FILE_KEY)).drop("destination"), waiting, FILE_KEY)
@@ -86,14 +87,12 @@ class PackedFiles(FileStore):
         self.landing = warehouse["landing_files"]
 
     def waiting(self, container: str) -> DataFrame:
-        return self.landing.read([container]).select(*FILE_KEY, "modified_at")
+        """Each file has its row's `place`, so a choice among repeats needs no look at their bytes."""
+        return self._rows(container).select(*FILE_KEY, "modified_at", "place")
 
     def load(self, files: DataFrame, container: str) -> DataFrame:
-        """A file's row is chosen by its place, so the bytes pass only one join, which Spark may broadcast."""
-        rows = self.landing.read([container], "xxhash64(_metadata.file_path, _metadata.row_index) AS place")
-        firsts = rows.groupBy(*FILE_KEY).agg(F.min(F.col("place").cast("bigint")).alias("place"))
-        chosen = stage(files.join(firsts, list(FILE_KEY)))
-        return chosen.join(rows.select(*FILE_KEY, "place", "body", "content"), [*FILE_KEY, "place"]).drop("place")
+        """The names are hashed, so the bytes are shuffled once and never sorted."""
+        return self._with_bytes(files.hint("shuffle_hash"), container)
 
     def add(self, files: DataFrame) -> None:
         self.landing.append(files)
@@ -104,11 +103,19 @@ class PackedFiles(FileStore):
         if not Folders(self.warehouse.spark).exists(self.warehouse.root):
             raise FileNotFoundError(f"There is no archive location at {self.warehouse.root}")
 
+    def _rows(self, container: str) -> DataFrame:
+        rows = self.landing.read([container], "xxhash64(_metadata.file_path, _metadata.row_index) AS place")
+        return rows.withColumn("place", F.col("place").cast("bigint"))
+
+    def _with_bytes(self, files: DataFrame, container: str) -> DataFrame:
+        return files.join(self._rows(container).drop("modified_at"), [*FILE_KEY, "place"]).drop("place")
+
     def _transfer(self, container: str, moves: DataFrame) -> DataFrame:
         """Copies join the archive only once verified, so earlier ones are compared by their stored digest."""
         waiting, earlier = self.landing.read([container]), self.archive.read([container])
-        free = without_keys(moves.select(*FILE_KEY, "destination", "archived_at"), earlier, DESTINATION_KEY)
-        with self.archive.writing(self.load(free, container).withColumns(_fingerprint())) as written:
+        free = without_keys(moves, earlier, DESTINATION_KEY)
+        free = free.select(*FILE_KEY, "modified_at", "place", "destination", "archived_at")
+        with self.archive.writing(self._with_bytes(free, container).withColumns(_fingerprint())) as written:
             copies = written.withColumns({**_fingerprint(), "mismatch": F.lit(BAD_COPY)}).unionByName(
                 earlier.withColumn("mismatch", F.lit(TAKEN_DESTINATION))
             )

@@ -97,8 +97,12 @@ class Table:
         return self._read(self._portion_in(partitions), *extra)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match `keys` on all its columns. Of folders without one, only those columns are read."""
-        return with_keys(self._read(self._portion_holding(keys)), keys, keys.columns)
+        """The rows that match `keys` on all its columns."""
+        return with_keys(self.around(keys), keys, keys.columns)
+
+    def around(self, keys: DataFrame) -> DataFrame:
+        """All rows of the folders that hold a row matching `keys`. Of the others, only the key is read."""
+        return self._read(self._portion_holding(keys))
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Add rows without touching earlier files, and return them as stored."""

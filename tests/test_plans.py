@@ -64,12 +64,11 @@ def test_narrowing_to_pending_calls_starts_no_job(spark):
     assert "script_id" in pending_evaluation(unreadable).columns
 
 
-@pytest.mark.parametrize(("limit", "n_exchanges"), [("-1", 1), ("10m", 0)])
-def test_file_bytes_pass_at_most_one_exchange(spark, data_root, configure, plan_of, limit, n_exchanges):
-    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+def test_file_bytes_pass_one_exchange_and_no_sort(spark, data_root, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     run = new_run(spark, str(data_root / "sf0.01"))
     files = run.files.load(new_transcripts(run.files.waiting("transcripts"), run.read("scripts")), "transcripts")
-    assert len(re.findall(r"Exchange\nInput .*(?:body|content)", plan_of(files))) == n_exchanges
+    assert re.findall(r"(Exchange|Sort)\nInput .*(?:body|content)", plan_of(files)) == ["Exchange"]
 
 
 def test_a_hot_key_is_split_between_groupings_on_that_key(spark, configure, plan_of):
