@@ -131,6 +131,7 @@ class StreamJob(ABC):
         self.spark = source.spark
         self.source = source
         self.folder = folder
+        self._sinks: list[Sink] = []
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -145,7 +146,13 @@ class StreamJob(ABC):
         """The result of all batches so far."""
 
     def table(self, name: str, columns: str, key: Sequence[str], **options) -> Sink:
-        return Sink(self.spark, f"{self.folder}/{name}", columns, key, **options)
+        self._sinks.append(Sink(self.spark, f"{self.folder}/{name}", columns, key, **options))
+        return self._sinks[-1]
+
+    def compact(self) -> None:
+        """Merge the folders that the batches have added to the job's tables. Call it while the job is stopped."""
+        for sink in self._sinks:
+            sink.compact()
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the query with a trigger such as `processingTime="1 minute"`."""
