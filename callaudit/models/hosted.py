@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -84,11 +85,13 @@ class HostedEvaluator:
 
     def _ask(self, requests: DataFrame) -> DataFrame:
         """Send each request once: add to its `answers`, keep its unanswered `questions`, and set its `error`."""
+        # Only the values travel to the workers, which need not have this package.
+        settings = SimpleNamespace(**vars(self))
 
         @F.arrow_udf("text string, error string")
         def send(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            connection = _Connection(self)
-            with ThreadPoolExecutor(self.in_flight) as pool:
+            connection = _Connection(settings)
+            with ThreadPoolExecutor(settings.in_flight) as pool:
                 for column in columns:
                     replies = pool.map(lambda request: connection.ask(**request), column.to_pylist())
                     yield pa.array(replies, pa.struct([("text", pa.string()), ("error", pa.string())]))
@@ -123,7 +126,7 @@ def _asked_answers(reply: Column) -> Column:
 class _Connection:
     """One task's clients, paced together to that task's share of the limits."""
 
-    def __init__(self, settings: HostedEvaluator):
+    def __init__(self, settings: SimpleNamespace):
         self.settings = settings
         self.own = threading.local()
         self.turn = threading.Lock()
