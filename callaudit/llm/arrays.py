@@ -81,11 +81,16 @@ def list_column(items: np.ndarray | dict[str, np.ndarray | pa.Array], offsets: n
 
 
 def sliced(batches: Iterable[pa.RecordBatch], limit_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices whose `text` is at most `limit_bytes` plus one row long."""
+    """Cut batches between rows into slices whose `text` is at most `limit_bytes` plus one row long.
+
+    Workers outlive their tasks, so the memory that the slices leave free goes back to the system.
+    """
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_offsets(starts // limit_bytes).tolist()):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def sliced_texts(texts: pa.Array, limit_bytes: int) -> Iterator[pa.Array]:

@@ -46,7 +46,7 @@ class LanguageModel:
         @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
         def identify(texts: pa.Array) -> pa.Array:
             levels = [[Level(*arrays) for arrays in tree] for tree in trees.value]
-            return pa.concat_arrays([_identify(part, names, levels) for part in sliced_texts(texts, 3 * MEGABYTE)])
+            return pa.concat_arrays([_identify(part, names, levels) for part in sliced_texts(texts, MEGABYTE)])
 
         return identify(text)
 

@@ -22,7 +22,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     """Encode every text with the `tokenizer` file, add `end_id`, and pack the ids into sequences.
 
     A document is cut only if it is longer than `capacity`, into full sequences and a rest. The
-    rests and the short documents of about four megabytes of text are packed together by
+    rests and the short documents of about two megabytes of text are packed together by
     Karmarkar-Karp differencing, which leaves a few percent of padding. Nothing is shuffled.
 
     Returns a row per sequence: a unique `sequence_id`, `n_tokens`, `input_ids` as little-endian
@@ -39,7 +39,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     encoder = shipped_encoder(docs.sparkSession, tokenizer)
 
     def encode_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, 4 * MEGABYTE):
+        for batch in sliced(batches, 2 * MEGABYTE):
             yield _sequences(batch["doc_id"], *encoder().encode(batch["text"], end_id), capacity, end_id)
 
     return (
@@ -73,7 +73,8 @@ def _sequences(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity
     n_tokens = np.diff(before[first_pieces])
     padded = offsets_of(np.where(np.bitwise_count(n_tokens) == 1, n_tokens, capacity))
     input_ids = np.full(padded[-1], pad_id, "<u4")
-    input_ids[ranges(padded[sequences] + places, lengths)] = ids[ranges(offsets[rows] + starts, lengths)]
+    for source, target, length in zip(offsets[rows] + starts, padded[sequences] + places, lengths):
+        input_ids[target : target + length] = ids[source : source + length]
 
     pieces = dict(doc_id=doc_ids.take(rows), doc_tokens=doc_tokens[rows], start=starts, length=lengths, offset=places)
     return pa.record_batch({

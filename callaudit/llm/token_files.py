@@ -55,7 +55,7 @@ def write_token_files(
     address, encoder = folders.qualified(folder), shipped_encoder(spark, tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = sliced(batches, min(4 * MEGABYTE, file_tokens))
+        slices = sliced(batches, min(2 * MEGABYTE, file_tokens))
         for position, first in enumerate(slices, TaskContext.get().partitionId() << 32):
             name = f"tokens-{position:016x}-{uuid.uuid4().hex}.arrows"
             system, path = _locate(address, name)

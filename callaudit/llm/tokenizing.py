@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from callaudit.llm.arrays import binary_column, bytes_of, offsets_of
+from callaudit.llm.arrays import MEGABYTE, binary_column, bytes_of, offsets_of
 
-_MEMO_BYTES = 48 * 1024 * 1024
+_MEMO_BYTES = 40 * MEGABYTE
 _WORDS_PER_CALL = 4096
 
 # A published split pattern that, like the byte-level one, keeps words, punctuation and white space apart.
@@ -44,6 +44,7 @@ def shipped_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     def encoder() -> Encoder:
         # A worker keeps a broadcast value between its tasks, and with it the words that it has learnt.
         if "encoder" not in shipped.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shipped.value["encoder"] = Encoder(shipped.value["definition"])
         return shipped.value["encoder"]
 
