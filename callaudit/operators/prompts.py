@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.functions.json_objects import as_string, object_entries
-from callaudit.functions.text import file_name, fold, word_count
+from callaudit.functions.text import fold, word_count
 from callaudit.operators.accounts import resolve_account
 from callaudit.operators.keyed import flag_keys, least_per_key, skew_join, with_keys, without_keys
 from callaudit.operators.ordering import top_per_key, with_serial
@@ -58,8 +58,9 @@ def _type_as_written() -> Column:
 
 
 def prompt_archive_path(day: str) -> Column:
-    """Where an accepted prompt file goes: `<type>_prompts_archive/<day>/<file name>`."""
-    return F.concat(_type_as_written(), F.lit(f"_prompts_archive/{day}/"), file_name("path"))
+    """Where an accepted prompt file goes: `<type>_prompts_archive/<day>/`, then its subfolders and name."""
+    below_source = F.regexp_replace("path", _SOURCE_FOLDER, "")
+    return F.concat(_type_as_written(), F.lit(f"_prompts_archive/{day}/"), below_source)
 
 
 def extract_prompt_tags(files: DataFrame, accounts: DataFrame, max_words: int = MAX_PROMPT_WORDS) -> DataFrame:

@@ -35,7 +35,7 @@ def register(tables):
         claimed |= set() if file["fault"] else file["questions"]
         is_accepted = outcome == "accepted"
         last_id += is_accepted
-        archive_path = f"{file['kind']}_prompts_archive/20240201/{file['path'].split('/')[-1]}"
+        archive_path = f"{file['kind']}_prompts_archive/20240201/{file['path'].partition('/')[2]}"
         yield {
             "account_name": file["account_name"], "path": file["path"], "verification_type": fold(file["kind"]),
             "outcome": outcome, "prompt_id": last_id if is_accepted else None,

@@ -270,6 +270,18 @@ def test_a_prompt_file_is_registered_once_though_its_move_was_stopped(spark, tmp
     ]
 
 
+def test_accepted_prompt_files_of_one_name_keep_their_subfolders_in_the_archive(spark, tmp_path):
+    files = [
+        landed(f"agent_prompts_source/{folder}/a.txt", f'"{tag}": "Was it said?"', "prompts")
+        for folder, tag in [("opening", "hello"), ("closing/new", "goodbye")]
+    ]
+    run = run_on(spark, tmp_path, landing_files=files, **small_rubric() | {"prompts": []})
+    archived = ["agent_prompts_archive/20240201/closing/new/a.txt", "agent_prompts_archive/20240201/opening/a.txt"]
+    assert values(rubric.register_prompts(run), "archive_path") == archived
+    assert values(run.read("archived_files"), "destination") == archived
+    assert run.files.waiting("prompts").isEmpty()
+
+
 def test_a_chain_of_competing_prompt_files_is_settled_over_several_steps(spark):
     chain = [(f"{n}.txt", "acme", "A", "agent", None, False, [f"tag {n}", f"tag {n + 1}"]) for n in range(6)]
     columns = """path string, account_name string, account_id string, verification_type string, fault string,
