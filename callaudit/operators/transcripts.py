@@ -115,6 +115,12 @@ def classify_transcripts(documents: DataFrame) -> DataFrame:
     return documents.withColumn("fault", fault)
 
 
+def read_sides(files: DataFrame, phrases_key: str = PHRASES_KEY) -> DataFrame:
+    """Add each file's `fault` and the texts that its script has. A licence notice has no agent side."""
+    documents = classify_transcripts(split_channels(files, phrases_key))
+    return documents.withColumn("agent_text", F.when(~F.col("fault").eqNullSafe("licence"), F.col("agent_text")))
+
+
 def flag_unauthenticated(calls: DataFrame) -> DataFrame:
     """A call is unauthenticated if the customer's side says so; unknown without that side."""
     return calls.withColumn("is_unauthenticated", F.lower("customer_text").contains(UNAUTHENTICATED_MARKER))
@@ -127,9 +133,8 @@ def to_scripts(files: DataFrame, accounts: DataFrame, run_time: Column, phrases_
     for name, text in FAULT_DETAILS.items():
         details = details.when(fault == name, text)
 
-    calls = flag_unauthenticated(classify_transcripts(split_channels(resolve_account(files, accounts), phrases_key)))
+    calls = flag_unauthenticated(read_sides(resolve_account(files, accounts), phrases_key))
     return calls.withColumns({
-        "agent_text": F.when(~fault.eqNullSafe("licence"), F.col("agent_text")),
         "is_error": fault.isNotNull(),
         "details": details,
         "is_redacted": F.lit(False),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callaudit.analytics.word_errors import measure_transcripts
 from callaudit.models.speech import Transcriber
 from callaudit.models.stand_ins import header_recognizer
 from callaudit.operators import inventory
@@ -44,6 +45,11 @@ def transcript_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.transcript_error_rates(*tables(spark, data_dir, "landing_files"))
 
 
+def measure_word_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word errors in each side of each fresh transcript of a stored call."""
+    return measure_transcripts(*tables(spark, data_dir, "landing_files", "scripts"))
+
+
 def reconcile_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recording was transcribed and ingested."""
     return inventory.reconcile_recordings(*tables(spark, data_dir, "landing_files", "scripts"))
