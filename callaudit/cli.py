@@ -11,6 +11,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from callaudit.models.speech import Transcriber
+from callaudit.operators.accounts import stage_statuses
 from callaudit.operators.redaction import Redactor
 from callaudit.operators.report import ordered_report
 from callaudit.plans import audit, ingest, maintenance, report, rubric, verdicts
@@ -58,6 +59,12 @@ def _audit(options: Namespace) -> int:
     redactor = Redactor(run.read("pii_terms"), accounts=run.read("accounts") if options.account_policies else None)
     outcome = audit.audit_calls(run, options.evaluator, redactor, options.waves)
     print(f"{outcome.verdicts.count()} verdicts at {run.time.isoformat()}; failures: {outcome.failures or 'none'}")
+    if run.require_settings:
+        stopped = stage_statuses(run.served(run.read("accounts"))).where("status = 'disabled'")
+        for account in stopped.orderBy("account_id").collect():
+            print(f"Account {account.account_id} stopped at {account.component_name}, which it has not enabled")
+    if options.stage_report:
+        write_csv(audit.stage_report(run, outcome), options.stage_report)
     return int(outcome.has_failed)
 
 
@@ -119,7 +126,7 @@ def _parser() -> ArgumentParser:
     )
     job.add_argument("--accounts", help="comma-separated account names; all by default")
     job.add_argument("--periods", nargs="+", metavar="YYYYMM", help="work only on the stored calls of these months")
-    job.add_argument("--require-settings", action="store_true", help="run a stage only for accounts that enable it")
+    job.add_argument("--require-settings", action="store_true", help="stop each account at its first disabled stage")
     job.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time with zone; repeat it to resume a run")
 
     parser = ArgumentParser(prog="callaudit", description=__doc__)
@@ -146,6 +153,7 @@ def _parser() -> ArgumentParser:
     auditing.add_argument("--evaluator", required=True, type=resolve_name, metavar="MODULE:NAME")
     auditing.add_argument("--account-policies", action="store_true", help="redact only what each account asks for")
     auditing.add_argument("--waves", type=int, default=1, help="store the model's answers in this many parts")
+    auditing.add_argument("--stage-report", metavar="FOLDER", help="write what each stage did per account as CSV")
     command("store-verdicts", _store_verdicts, job).add_argument("--retry-quarantined", action="store_true")
 
     reporting = command("report", _report, job)

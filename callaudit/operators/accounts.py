@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.expressions import first_where
 from callaudit.functions.json_objects import string_field
+from callaudit.operators.audit_log import Stage
 from callaudit.operators.keyed import skew_join
 
 UNKNOWN_ACCOUNT = "-1"
 STANDARD_ACCOUNT = "StandardCallAudit"
 DEFAULT_THRESHOLD = 3000
 
+# The stages of an audit in order, each with the name of the settings entry that switches it on.
+AUDIT_SWITCHES = {
+    Stage.INGEST: Stage.INGEST,
+    Stage.AUDIO: "Audio Archive",
+    Stage.REDACT: Stage.REDACT,
+    Stage.ARCHIVE: Stage.ARCHIVE,
+    Stage.EVALUATE: Stage.EVALUATE,
+}
+
 
 def resolve_account(rows: DataFrame, accounts: DataFrame, name: str = "account_id") -> DataFrame:
     """Add the smallest account id whose name equals `account_name` ignoring case, else '-1'."""
@@ -24,16 +34,43 @@ def resolve_account(rows: DataFrame, accounts: DataFrame, name: str = "account_i
     return resolved.drop("_account").fillna({name: UNKNOWN_ACCOUNT})
 
 
+def _enabled_entry(name: str) -> Column:
+    return first_where(F.col("settings"), lambda entry: entry["is_enabled"] & (entry["component_name"] == name))
+
+
 def stage_settings(accounts: DataFrame, stage: str) -> DataFrame:
     """Each account's first enabled settings entry for the stage. Accounts without one have no row."""
-    entry = first_where(F.col("settings"), lambda entry: entry["is_enabled"] & (entry["component_name"] == stage))
     return (
-        accounts.select("account_id", entry.alias("entry"))
+        accounts.select("account_id", _enabled_entry(stage).alias("entry"))
         .where(F.col("entry").isNotNull())
         .select("account_id", "entry.timeout_seconds", "entry.num_workers", "entry.parameter_json")
     )
 
 
+def stage_statuses(accounts: DataFrame, require_settings: bool = True) -> DataFrame:
+    """How far an audit takes each account: a row per stage, with its `stage_no`, `component_name` and `status`.
+
+    The first stage without an enabled settings entry is `disabled`, and those after it are
+    `not_started`. The others `ran`, as all do where settings are not required.
+    """
+    names = list(AUDIT_SWITCHES.values())
+    lacking = [F.when(_enabled_entry(name).isNull(), number) for number, name in enumerate(names, 1)]
+    stop, number = F.when(F.lit(require_settings), F.coalesce(*lacking)), F.col("place") + 1
+    stages = accounts.select(
+        "account_id", stop.alias("stop"), F.posexplode(F.lit(names)).alias("place", "component_name")
+    )
+    status = F.when(number == F.col("stop"), "disabled").when(number > F.col("stop"), "not_started").otherwise("ran")
+    return stages.select("account_id", number.alias("stage_no"), "component_name", status.alias("status"))
+
+
+def accounts_enabling(accounts: DataFrame, stage: str) -> DataFrame:
+    """The `account_id` of those that enable the stage and, in an audit, every stage before it."""
+    if stage not in AUDIT_SWITCHES:
+        return stage_settings(accounts, stage).select("account_id")
+    statuses = stage_statuses(accounts).where(F.col("component_name") == AUDIT_SWITCHES[stage])
+    return statuses.where("status = 'ran'").select("account_id")
+
+
 def text_parameter(key: str) -> Column:
     """A parameter of a `stage_settings` row; null if it is missing or the JSON is damaged."""
     return string_field("parameter_json", key)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callaudit.models.evaluators import Evaluator
-from callaudit.operators.audit_log import COMPONENTS, FAILED, UNKNOWN_COMPONENT
+from callaudit.operators.accounts import AUDIT_SWITCHES, resolve_account, stage_statuses
+from callaudit.operators.audit_log import COMPONENTS, FAILED, SUCCEEDED, UNKNOWN_COMPONENT, Stage, resolve_component
 from callaudit.operators.evaluation import link_answers, rubric_questions, unlinked_answers
-from callaudit.operators.keyed import current_scripts, flag_keys, with_keys
+from callaudit.operators.keyed import current_scripts, distinct_keys, flag_keys, with_keys
 from callaudit.operators.redaction import Redactor
 from callaudit.operators.responses import VERDICT_KEY, parse_prompt_ids
 from callaudit.operators.rubric import fold_questions
@@ -21,6 +23,7 @@ from callaudit.plans.ingest import ingest_transcripts
 from callaudit.plans.open_scripts import open_scripts
 from callaudit.plans.redact import draft_redacted_calls, store_redacted_calls
 from callaudit.plans.run import Run
+from callaudit.schemas import FILE_KEY
 from callaudit.session import stage
 
 # An answer knows the side and tag that it was asked under, so they are part of its verdict's key.
@@ -90,6 +93,37 @@ def failures_by_stage(run: Run) -> dict[str, int]:
     return {COMPONENTS[component_id - 1]: n for component_id, n in sorted(counts)}
 
 
+def stage_report(run: Run, audit: Audit) -> DataFrame:
+    """Whether each stage of the audit ran for each account, and how much it did.
+
+    `n_done` counts new scripts, moved recordings, redacted scripts and moved transcript files at
+    this run time, and the verdicts of `audit`.
+    """
+    accounts, log = run.read("accounts"), run.read("audit_log").where(run.is_own_log_row())
+
+    def logged(name: str, *statuses: str) -> DataFrame:
+        rows = log.where((F.col("component_id") == resolve_component(F.lit(name))) & F.col("status").isin(*statuses))
+        return distinct_keys(rows, ["account_id", "item_id"])
+
+    def moved(container: str) -> DataFrame:
+        files = run.files.archive.read([container]).where(F.col("archived_at") == run.now)
+        return resolve_account(distinct_keys(files, FILE_KEY), accounts)
+
+    done = {
+        Stage.INGEST: logged(Stage.INGEST, SUCCEEDED, FAILED),
+        Stage.AUDIO: moved("audio"),
+        Stage.REDACT: logged(Stage.REDACT, SUCCEEDED),
+        Stage.ARCHIVE: moved("transcripts"),
+        Stage.EVALUATE: audit.verdicts,
+    }
+    items = reduce(DataFrame.union, (
+        rows.select("account_id", F.lit(AUDIT_SWITCHES[name]).alias("component_name")) for name, rows in done.items()
+    ))
+    counts = items.groupBy(*items.columns).agg(F.count("*").alias("n_done"))
+    statuses = stage_statuses(run.served(accounts), run.require_settings)
+    return statuses.join(counts, items.columns, "left").select(*statuses.columns, "n_done").fillna({"n_done": 0})
+
+
 def call_progress(run: Run) -> DataFrame:
     """From the stored tables alone: how far each call has come, and how many verdicts this run time gave it."""
     answered = run.read("answers").withColumnRenamed("side", "verification_type")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.expressions import column
 from callaudit.functions.times import instant
-from callaudit.operators.accounts import resolve_account, stage_settings
+from callaudit.operators.accounts import accounts_enabling, resolve_account
 from callaudit.operators.audit_log import status_of, to_log_rows
 from callaudit.operators.keyed import with_keys
 from callaudit.sources.landing import FileStore, PackedFiles
@@ -25,7 +25,8 @@ class Run:
     `files` defaults to the warehouse's own landing table. `accounts` is a collection or a
     comma-separated string of names, compared ignoring case; an unknown name raises `ValueError`.
     `periods` limits the stages to the stored calls of those months, each written `yyyyMM`. With
-    `require_settings`, a stage passes over the accounts that have no enabled settings for it.
+    `require_settings`, a stage passes over the accounts that have no enabled settings for it or
+    for an earlier stage of the audit. Their work stays pending.
     """
 
     def __init__(
@@ -86,7 +87,7 @@ class Run:
             return rows
         accounts = self.read("accounts")
         resolved = rows if "account_id" in rows.columns else resolve_account(rows, accounts)
-        return with_keys(resolved, stage_settings(accounts, stage), ["account_id"]).select(*rows.columns)
+        return with_keys(resolved, accounts_enabling(accounts, stage), ["account_id"]).select(*rows.columns)
 
     def together(self, *writes: Callable[[], object]) -> list:
         """Submit writes that do not depend on one another at the same time, and wait for them all."""

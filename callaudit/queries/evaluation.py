@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from callaudit.operators.audit_log import Stage
 from callaudit.operators.evaluation import estimate_workload, pending_evaluation
 from callaudit.operators.keyed import current_calls
 from callaudit.plans import evaluate
-from callaudit.plans.audit import ANSWER_KEY, audit_calls
-from callaudit.queries.snapshot import new_run, tables
+from callaudit.plans.audit import ANSWER_KEY, audit_calls, stage_report
+from callaudit.plans.run import Run
+from callaudit.queries.snapshot import RECENT_PERIODS, RUN_TIME, new_run, new_warehouse, tables
 from callaudit.session import scratch_folder
 
 AUDITED_COLUMNS = (*ANSWER_KEY, "account_id", "status")
@@ -25,6 +28,14 @@ def audit_calls_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_calls(new_run(spark, data_dir), keyword_evaluator).verdicts.select(*AUDITED_COLUMNS)
 
 
+def run_enabled_stages(
+    spark: SparkSession, data_dir: str, periods: Collection[str] | None = RECENT_PERIODS
+) -> DataFrame:
+    """What each stage did in an audit of recent months that takes each account as far as its settings allow."""
+    run = Run(new_warehouse(spark, data_dir), RUN_TIME, periods=periods, require_settings=True)
+    return stage_report(run, audit_calls(run, keyword_evaluator))
+
+
 def attach_stage_settings(spark: SparkSession, data_dir: str, stage: str = Stage.EVALUATE) -> DataFrame:
     """Every redacted call with its account's settings for a stage."""
     calls, accounts = tables(spark, data_dir, "redacted_calls", "accounts")

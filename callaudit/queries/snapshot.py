@@ -13,6 +13,7 @@ from callaudit.sources.tables import Warehouse, read_table
 # Runs on a snapshot use fixed times, so that their results repeat.
 RUN_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 LAST_MONTH_START = datetime(2024, 1, 1, tzinfo=UTC)
+RECENT_PERIODS = ("202401", "202402")
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
