@@ -5,19 +5,22 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from callaudit.llm.arrays import MEGABYTE, binary_column, bytes_of, offsets_of
+from callaudit.llm.arrays import MEGABYTE, binary_column, bytes_of
+from callaudit.llm.memo import Memo
 
 _MEMO_BYTES = 40 * MEGABYTE
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+
+# No word holds this, because texts are cut between its two characters.
+_SEPARATOR = "q,"
 
 # A published split pattern that, like the byte-level one, keeps words, punctuation and white space apart.
 _WORD_SPLIT = {
@@ -58,14 +61,16 @@ class Encoder:
     Texts are cut into words only if the tokenizer's own steps are known to cut there too.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bytes: int = _MEMO_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = self._tokenizer.get_vocab_size()
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._words = self._ids = pa.array([], pa.binary())
+        if self._by_word:
+            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._look_up = Memo(self._ask_for_words if self._by_word else self._ask_for_texts, memo_bytes)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets of the texts."""
@@ -76,25 +81,19 @@ class Encoder:
         offsets = id_offsets[np.searchsorted(cuts, offsets)] // 4
         return np.insert(ids.view("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            # The words that came first are mostly the common ones.
-            self._words, self._ids = (column[: len(column) // 2] for column in (self._words, self._ids))
-        asked = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays(
-            [self._ids, *map(self._ask, batched(words.take(new).to_pylist(), _WORDS_PER_CALL))]
-        )
-        return self._ids.take(places)
-
-    def _ask(self, words: tuple[bytes, ...]) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return binary_column(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids))))
+    def _ask_for_texts(self, texts: np.ndarray) -> pa.Array:
+        return pa.array([self._ids_of(text).tobytes() for text in texts], pa.binary())
+
+    def _ask_for_words(self, words: np.ndarray) -> pa.Array:
+        """Many words go into one call, kept apart by a token that is dropped from the result."""
+        separator = _SEPARATOR.encode()
+        ids = np.concatenate([self._ids_of(separator.join([*some, b""])) for some in batched(words, _WORDS_PER_CALL)])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return binary_column(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(words))]))
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
 
 
 def _encodes_words_apart(definition: dict) -> bool:

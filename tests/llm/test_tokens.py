@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from callaudit.llm import queries
 from callaudit.llm.differencing import balance, pack
+from callaudit.llm.memo import Memo
 from callaudit.llm.packing import pack_sequences
 from callaudit.llm.token_files import TokenFile, read_token_files, write_token_files
 from callaudit.llm.tokenizing import Encoder, tokenizer_file
@@ -22,7 +23,7 @@ from tests.llm import brute_force
 from tests.llm.made_up import Writer, documents
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0  　.,'!1aZéΣİ́😀", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0  　.,'!1aZéΣİ́😀", "  ", "'s", "'ll", "word", "q,", "Q,", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[BYTE_LEVEL, WORD_LEVEL])
@@ -40,14 +41,21 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == list(map(whole, texts))
 
 
-def test_a_full_memo_forgets_words_without_changing_ids(encoders, monkeypatch):
-    by_word, whole = encoders
-    monkeypatch.setattr("callaudit.llm.tokenizing._MEMO_BYTES", 2000)
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_a_full_memo_forgets_words_without_changing_ids(name):
+    by_word, whole = Encoder(Path(tokenizer_file(name)).read_text(), memo_bytes=2000), brute_force.encoder(name, 7)
     for seed in range(12):
         text = Writer(seed).prose(200)
         assert by_word.encode(pa.array([text]), 7)[0].tolist() == whole(text)
 
 
+def test_a_memo_tells_apart_keys_whose_hashes_collide(monkeypatch):
+    monkeypatch.setattr("callaudit.llm.memo.hash", len, raising=False)
+    doubled = Memo(lambda keys: pa.array([2 * key for key in keys], pa.binary()), limit_bytes=1000)
+    for keys in ([b"ab", b"cd"], [], [b"cd", b"e", b"ab", b"fg"]):
+        assert doubled(pa.array(keys, pa.binary())).to_pylist() == [2 * key for key in keys]
+
+
 def test_a_tokenizer_that_does_not_cut_at_words_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file(BYTE_LEVEL)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
