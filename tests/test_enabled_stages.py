@@ -1,16 +1,22 @@
 """An audit that follows each account's stage settings, on made-up calls."""
 
+from collections import Counter
 from datetime import timedelta
 
 from callaudit.models.stand_ins import keyword_evaluator
 from callaudit.operators.accounts import stage_statuses
 from callaudit.plans.audit import audit_calls, stage_report
 from callaudit.plans.run import Run
+from callaudit.queries.evaluation import run_enabled_stages
+from tests.brute_force import audit
+from tests.brute_force.basics import current, distinct, resolve, stage_entry
+from tests.brute_force.privacy import pending
 from tests.helpers import grouped, values
 from tests.made_up import (
     BATCH, EARLIER, NOW, account, call, document, frame, landed, recording, run_on, script, small_rubric,
 )
 
+TABLES = "sf0.01"
 STAGES = ["Transcript", "Audio Archive", "PII transcript", "Archive", "Promptsresults table insert"]
 
 
@@ -69,3 +75,47 @@ def test_work_that_settings_or_months_leave_out_waits_for_a_later_run(spark, tmp
     report = stage_report(run, audit_calls(run, keyword_evaluator))
     assert by_account(report, "n_done") == {"A": [0, 1, 2, 0, 9], "B": [0, 1, 1, 1, 0]}
     assert values(run.read("landing_files"), "account_name") == ["unknown"] * 2
+
+
+def test_the_counts_equal_those_of_a_plain_walk_through_the_stages(spark, snapshot):
+    accounts = {row["account_id"]: row for row in snapshot["accounts"]}
+
+    def reaches(account_id, stage_no):
+        return all(stage_entry(accounts.get(account_id), stage) for stage in STAGES[:stage_no])
+
+    def recent(rows):
+        return [row for row in rows if row["period"] in ("202401", "202402")]
+
+    fresh = dict(period="202402", is_redacted=False, is_audio_archived=False, is_transcript_archived=False)
+    new = [row | fresh for row in audit.ingest(snapshot) if reaches(row["account_id"], 1)]
+    scripts = recent(current(snapshot["scripts"], "created_at").values()) + new
+    by_name = grouped(scripts, lambda row: row["account_name"].lower())
+
+    def is_due(file, row):
+        if file["container"] == "audio":
+            stem = file["path"].split("/")[-1].split(".")[0]
+            return not row["is_error"] and not row["is_audio_archived"] and row["audio_id"] == stem
+        digits = (row["batch_id"] or "").lower()
+        uuid = "-".join([digits[:8], digits[8:12], digits[12:16], digits[16:20], digits[20:]])
+        return not row["is_transcript_archived"] and len(digits) == 32 and uuid in file["path"]
+
+    due = grouped([
+        file | {"account_id": resolve(file["account_name"], snapshot["accounts"]), "parts": file["path"].split("/")}
+        for file in distinct(snapshot["landing_files"])
+        if any(is_due(file, row) for row in by_name[file["account_name"].lower()])
+    ], lambda file: file["container"])
+    claims = grouped(due["transcripts"], lambda file: (file["account_name"], file["parts"][0], file["parts"][-1]))
+
+    calls, redacted = current(snapshot["redacted_calls"], "redacted_at"), []
+    for row in pending([row for row in scripts if reaches(row["account_id"], 3)]):
+        is_whole = None not in (row["agent_text"], row["customer_text"])
+        calls[row["script_id"]] = call(row["script_id"], account_id=row["account_id"], is_agent_redacted=is_whole)
+        redacted += [row] * is_whole
+    verdicts = audit.verdicts(audit.awaiting_evaluation(recent(calls.values())), snapshot)
+
+    done = [new, due["audio"], redacted, [files[0] for files in claims.values() if len(files) == 1], verdicts]
+    counts = Counter((row["account_id"], stage_no) for stage_no, rows in enumerate(done, 1) for row in rows)
+    assert by_account(run_enabled_stages(spark, snapshot.folder), "n_done") == {
+        account_id: [counts[account_id, stage_no] * reaches(account_id, stage_no) for stage_no in range(1, 6)]
+        for account_id in accounts
+    }
