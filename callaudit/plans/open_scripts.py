@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from callaudit.operators.archive import archive_states, ids_to_archive
-from callaudit.operators.keyed import skew_join
+from callaudit.operators.keyed import flag_repeats
 from callaudit.operators.redaction import awaits_redaction
 from callaudit.plans.run import Run
 from callaudit.schemas import SCRIPT_VERSION
@@ -24,7 +23,7 @@ class OpenScripts:
         self._run, self._table = run, run.warehouse["scripts"]
         scripts = self._table.read(run.periods)
         ids = ids_to_archive(scripts).union(scripts.where(awaits_redaction()).select("script_id"))
-        self.rows = self._table.around(ids)
+        self.rows = flag_repeats(self._table.around(ids), ["script_id"])
         self._marks: dict[str, DataFrame] = {}
 
     @cached_property
@@ -33,18 +32,11 @@ class OpenScripts:
         return stage(archive_states(self.rows))
 
     def mark(self, flag: str, scripts: DataFrame) -> None:
-        """Note that the output behind `flag` is stored for these script versions, which are read twice."""
-        self._marks[flag] = scripts.select(*SCRIPT_VERSION, F.lit(flag).alias("flag"))
+        """Note that the output behind `flag` is stored for these script versions."""
+        self._marks[flag] = scripts.select(*SCRIPT_VERSION)
 
     def store_marks(self) -> None:
-        marks = reduce(DataFrame.union, self._marks.values())
-        per_script = marks.groupBy(*SCRIPT_VERSION).agg(F.collect_set("flag").alias("flags"))
-        flags = {flag: F.when(F.array_contains("flags", flag), True).otherwise(F.col(flag)) for flag in self._marks}
-        self._table.rewrite(
-            marks.select(*SCRIPT_VERSION),
-            lambda stored: skew_join(stored, per_script, SCRIPT_VERSION, "left").withColumns(flags).drop("flags"),
-            self._run.periods,
-        )
+        self._table.raise_flags(self._marks, self._run.periods)
 
 
 @contextmanager

@@ -32,7 +32,7 @@ def draft_redacted_calls(
     pending = run.served(pending_redaction(scripts.rows), Stage.REDACT)
     redactor = redactor or Redactor(run.read("pii_terms"))
     calls = redact_calls(pending, redactor, run.now, with_trail=True, keep_values=keep_values)
-    return stage(calls.select(*CALL_COLUMNS, "findings", is_fully_redacted().alias("is_complete")))
+    return stage(calls.select(*CALL_COLUMNS, "findings", is_fully_redacted().alias("is_complete")), compact=True)
 
 
 def store_redacted_calls(run: Run, scripts: OpenScripts, calls: DataFrame) -> DataFrame:

@@ -124,8 +124,7 @@ class PackedFiles(FileStore):
             if BAD_COPY in problems:
                 raise OSError(f"{BAD_COPY} in {self.archive.folder}")
         if None in problems:
-            moved = outcomes.where("problem IS NULL").select(*FILE_KEY)
-            self.landing.rewrite(moved, lambda stored: without_keys(stored, moved, FILE_KEY), [container])
+            self.landing.delete(outcomes.where("problem IS NULL").select(*FILE_KEY), [container])
         return outcomes
 
 
