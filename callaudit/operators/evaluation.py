@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from callaudit.functions.expressions import stable_id
 from callaudit.functions.text import word_count
 from callaudit.operators.accounts import DEFAULT_THRESHOLD
-from callaudit.operators.keyed import current_calls, distinct_keys, greatest_per_key, skew_join, with_keys
+from callaudit.operators.keyed import (
+    current_calls, current_where, distinct_keys, greatest_per_key, skew_join, split_by_keys,
+)
 from callaudit.operators.prompts import QUESTION, asked_questions, enabled_prompts
 from callaudit.operators.rubric import fold_questions, registered_tags
 from callaudit.schemas import SIDES
@@ -25,8 +27,7 @@ def awaits_evaluation() -> Column:
 
 def pending_evaluation(redacted_calls: DataFrame) -> DataFrame:
     """The current calls with both sides redacted that are known not to be evaluated."""
-    candidates = with_keys(redacted_calls, redacted_calls.where(awaits_evaluation()), ["script_id"])
-    return current_calls(candidates).where(awaits_evaluation())
+    return current_where(redacted_calls, current_calls, awaits_evaluation())
 
 
 def _of_side(agent: str, customer: str) -> Column:
@@ -110,8 +111,7 @@ def rubric_questions(scenarios: DataFrame, tags: DataFrame) -> DataFrame:
 
 def link_answers(answered: DataFrame, questions: DataFrame) -> DataFrame:
     """One verdict per answer and each of the `rubric_questions` that it answers."""
-    # Stored answers are tiny on disk but each becomes dozens of rows, so spread them out first.
-    answers = answered.hint("rebalance").select(
+    answers = answered.select(
         "script_id", "account_id", "prompt_id", F.col("side").alias("verification_type"), "period",
         F.inline_outer("answers"),
     )
@@ -129,7 +129,8 @@ def unlinked_answers(answered: DataFrame, deliveries: DataFrame, questions: Data
         F.struct(F.lit(side).alias("verification_type"), F.col(f"{side}_prompt_id").alias("prompt_id"))
         for side in SIDES
     ]
-    holders = deliveries.select(
+    faulty, _ = split_by_keys(deliveries, missed, ["script_id"])
+    holders = faulty.select(
         "response_id", "script_id", F.json_object_keys("payload").alias("tags"), F.inline(F.array(*named))
     )
     return (

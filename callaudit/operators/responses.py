@@ -10,7 +10,7 @@ from callaudit.functions.expressions import last_where, let
 from callaudit.functions.text import fold, strip_white_space
 from callaudit.functions.times import utc_period
 from callaudit.operators.accounts import resolve_account
-from callaudit.operators.keyed import greatest_per_key, skew_join
+from callaudit.operators.keyed import flag_repeats, greatest_per_key, settle_repeats, skew_join, split_by_keys
 from callaudit.operators.rubric import fold_questions, registered_tags
 from callaudit.schemas import SIDES
 from callaudit.session import broadcast_if_small
@@ -165,7 +165,8 @@ def rejects(linked: DataFrame) -> DataFrame:
 def with_raw_text(rejected: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One quarantine row per faulty response: its raw text, once, and the reason for each bad tag."""
     faults = rejected.groupBy("response_id").agg(F.sort_array(F.collect_set(F.struct("tag", "reason"))).alias("faults"))
-    return deliveries.join(faults, "response_id").select(
+    faulty, _ = split_by_keys(deliveries, rejected, ["response_id"])
+    return faulty.join(faults.hint("shuffle_hash"), "response_id").select(
         "response_id", "script_id", "faults", "prompt_ids_json", "payload", utc_period("received_at").alias("period")
     )
 
@@ -191,16 +192,18 @@ def merge_responses(stored: DataFrame, valid: DataFrame, counted: DataFrame) ->
         F.col("response_id").alias("last_response_id"), F.lit(True).alias("counts"),
     )
     earlier = counted.select(*RESPONSE_KEY, "response_id").distinct().join(valid, "response_id", "left_anti")
-    merged = (
+    versions = (
         stored.unionByName(arrived, allowMissingColumns=True)
         .unionByName(earlier.select(*RESPONSE_KEY, F.lit(True).alias("counts")), allowMissingColumns=True)
-        .groupBy(*RESPONSE_KEY)
-        .agg(
-            F.min(F.when(F.col("response_id").isNotNull(), F.struct("created_at", "response_id"))).alias("first"),
-            F.max(F.struct("updated_at", "last_response_id", "is_split", "is_enabled", "payload")).alias("last"),
-            F.count("counts").alias("n_deliveries"),
+        .select(
+            *RESPONSE_KEY,
+            F.when(F.col("response_id").isNotNull(), F.struct("created_at", "response_id")).alias("first"),
+            F.struct("updated_at", "last_response_id", "is_split", "is_enabled", "payload").alias("last"),
+            F.col("counts").isNotNull().cast("bigint").alias("n_deliveries"),
         )
     )
+    totals = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_deliveries").alias("n_deliveries")]
+    merged = settle_repeats(flag_repeats(versions, RESPONSE_KEY), lambda rows: rows.groupBy(*RESPONSE_KEY).agg(*totals))
     period = utc_period("first.created_at").alias("period")
     return merged.select(*RESPONSE_KEY, "first.*", "last.*", "n_deliveries", period)
 

@@ -69,7 +69,8 @@ def record_evaluation(run: Run, evaluation: Evaluation) -> DataFrame:
     questions = rubric_questions(run.read("scenarios"), tags)
 
     def store_responses() -> DataFrame:
-        delivered = stage(parse_prompt_ids(evaluation.responses).withColumn("fault", F.lit(None).cast("string")))
+        parsed = parse_prompt_ids(evaluation.responses).withColumn("fault", F.lit(None).cast("string"))
+        delivered = stage(parsed, compact=True)
         deliveries = verdicts.quarantine(run, unlinked_answers(answers, delivered, questions, tags), delivered)
         verdicts.store_responses(run, deliveries)
         return deliveries

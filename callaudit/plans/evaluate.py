@@ -13,9 +13,9 @@ from callaudit.models.evaluators import Evaluator
 from callaudit.operators.accounts import attach_settings
 from callaudit.operators.audit_log import Stage
 from callaudit.operators.evaluation import assemble_responses, awaits_evaluation, build_requests, pending_evaluation
-from callaudit.operators.keyed import distinct_keys, with_keys, without_keys
+from callaudit.operators.keyed import distinct_keys, flag_repeats
 from callaudit.plans.run import Run
-from callaudit.session import stage
+from callaudit.session import broadcast_if_small, stage
 
 
 class Evaluation(NamedTuple):
@@ -33,7 +33,8 @@ class Evaluation(NamedTuple):
 def pending_requests(run: Run) -> DataFrame:
     """The requests for all of the run's calls that await evaluation."""
     table = run.warehouse["redacted_calls"]
-    pending = pending_evaluation(table.around(table.read(run.periods).where(awaits_evaluation()).select("script_id")))
+    calls = table.around(table.read(run.periods).where(awaits_evaluation()).select("script_id"))
+    pending = pending_evaluation(flag_repeats(calls, ["script_id"]))
     return build_requests(run.served(pending, Stage.EVALUATE), run.read("prompts"))
 
 
@@ -48,16 +49,16 @@ def evaluate_pending_calls(run: Run, evaluator: Evaluator, waves: int = 1) -> Ev
     requests = attach_settings(pending_requests(run), run.read("accounts"), Stage.EVALUATE)
     answers = _stored_answers(run, requests, evaluator, waves)
     calls = answers.groupBy("account_id", "script_id").agg(F.min("error").alias("error"))
-    failed = answers.where("error IS NOT NULL")
+    failed = broadcast_if_small(distinct_keys(answers.where("error IS NOT NULL"), ["script_id"]))
 
     delivered, is_of_this_run = run.warehouse["model_responses"], F.col("received_at") == run.now
-    responses = assemble_responses(without_keys(answers, failed, ["script_id"]), run.now)
+    responses = assemble_responses(answers.join(failed, "script_id", "left_anti"), run.now)
     *_, n_failed = run.together(
         lambda: delivered.append_new(responses, ["response_id"], among=is_of_this_run),
         lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "error")),
-        distinct_keys(failed, ["script_id"]).count,
+        failed.count,
     )
-    stored = with_keys(delivered.read().where(is_of_this_run), answers, ["account_id", "script_id"])
+    stored = delivered.matching(answers.select("script_id", "account_id")).where(is_of_this_run)
     return Evaluation(answers, stored, n_failed)
 
 

@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from callaudit.models.evaluators import RuleEvaluator
+from callaudit.models.stand_ins import keyword_evaluator
 from callaudit.plans import audit
+from callaudit.plans.evaluate import evaluate_pending_calls
+from callaudit.plans.run import Run
 from callaudit.plans.open_scripts import open_scripts
 from callaudit.schemas import Layout
 from callaudit.sources.tables import Table
-from callaudit.plans.run import Run
 from tests.helpers import values
-from tests.made_up import NOW, run_on, script, verdict
+from tests.made_up import NOW, call, run_on, script, small_rubric, verdict
 
 LONG = "word " * 4000
 
@@ -93,3 +96,20 @@ def test_progress_counts_distinct_verdicts_without_shuffling_each(spark, tmp_pat
     progress = audit.call_progress(run_on(spark, tmp_path, scripts=map(script, ids), verdicts=stored, answers=answers))
     assert shuffled_bytes(progress) < 10 * len(stored)
     assert values(progress, "n_new_verdicts") == [0] + [130] * 39
+
+
+def test_evaluating_calls_shuffles_none_of_their_texts(spark, tmp_path, shuffled):
+    calls = [call(f"s{number}", agent_text=LONG) for number in range(5)]
+    run = run_on(spark, tmp_path, redacted_calls=calls, **small_rubric())
+    assert evaluate_pending_calls(run, keyword_evaluator).responses.count() == 5
+    assert sum(shuffled.values()) < len(LONG)
+
+
+def test_the_answers_about_new_calls_are_stored_without_a_shuffle(spark, tmp_path, request):
+    calls = [call("known"), call("new", agent_text=LONG)]
+    run = run_on(spark, tmp_path, redacted_calls=calls, verdicts=[verdict("known")], **small_rubric())
+    evaluation = evaluate_pending_calls(run, RuleEvaluator(lambda text, *_: (F.lit("Yes"), text)))
+    shuffled = request.getfixturevalue("shuffled")
+    assert values(audit.record_evaluation(run, evaluation), "change") == ["inserted"] * 5 + ["updated"]
+    assert values(run.read("verdicts").where("script_id = 'new'"), "summary") == ["thanks.", LONG, LONG]
+    assert sum(shuffled.values()) < len(LONG)
