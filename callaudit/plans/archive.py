@@ -37,7 +37,7 @@ def archive_audio(run: Run, match_substring: bool = False, scripts: OpenScripts
 
         recordings = moves.groupBy(*archive.RECORDING).agg(F.count("problem").alias("n_left"))
         archived = with_keys(states, recordings.where("n_left = 0"), archive.RECORDING)
-        _log_and_mark(run, _outcomes(run, Stage.AUDIO, moves, "audio_id"), scripts, archived, "is_audio_archived")
+        _log_and_mark(run, Stage.AUDIO, moves, "audio_id", scripts, archived, "is_audio_archived")
     counts = states.groupBy(*archive.RECORDING).agg(F.count("*").alias("n_scripts"))
     moved = skew_join(moves.where(F.col("problem").isNull()), counts, archive.RECORDING)
     return moved.select("account_name", "path", "audio_id", "n_bytes", "n_scripts")
@@ -54,8 +54,7 @@ def archive_transcripts(run: Run, scripts: OpenScripts | None = None) -> Archive
 
         batches = archive.batch_statuses(moves)
         archived = with_keys(states, batches.where(F.col("batch_status") == SUCCEEDED), archive.BATCH)
-        outcomes = _outcomes(run, Stage.ARCHIVE, moves, "batch_id")
-        _log_and_mark(run, outcomes, scripts, archived, "is_transcript_archived")
+        _log_and_mark(run, Stage.ARCHIVE, moves, "batch_id", scripts, archived, "is_transcript_archived")
     files = skew_join(moves, batches, archive.BATCH).withColumn("status", status_of(F.col("problem").isNotNull()))
     return ArchivedTranscripts(
         files.select("account_name", "path", "batch_id", "destination", "status", "batch_status"),
@@ -63,11 +62,10 @@ def archive_transcripts(run: Run, scripts: OpenScripts | None = None) -> Archive
     )
 
 
-def _outcomes(run: Run, name: str, moves: DataFrame, item: str) -> DataFrame:
+def _log_and_mark(
+    run: Run, name: str, moves: DataFrame, item: str, scripts: OpenScripts, archived: DataFrame, flag: str
+) -> None:
     """Moves of other run times were logged then."""
-    return run.outcomes(name, moves.where(F.col("archived_at") == run.now), item, "problem", "path")
-
-
-def _log_and_mark(run: Run, outcomes: DataFrame, scripts: OpenScripts, archived: DataFrame, flag: str) -> None:
+    outcomes = run.outcomes(name, moves.where(F.col("archived_at") == run.now), item, "problem", "path")
     unmarked = archived.where(~F.col(flag)).select(*SCRIPT_VERSION)
-    run.together(lambda: run.log(outcomes), lambda: scripts.mark(flag, stage(unmarked)))
+    run.together(lambda: run.log(outcomes, name), lambda: scripts.mark(flag, stage(unmarked)))

@@ -55,7 +55,7 @@ def evaluate_pending_calls(run: Run, evaluator: Evaluator, waves: int = 1) -> Ev
     responses = assemble_responses(answers.join(failed, "script_id", "left_anti"), run.now)
     *_, n_failed = run.together(
         lambda: delivered.append_new(responses, ["response_id"], among=is_of_this_run),
-        lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "error")),
+        lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "error"), Stage.EVALUATE),
         failed.count,
     )
     stored = delivered.matching(answers.select("script_id", "account_id")).where(is_of_this_run)

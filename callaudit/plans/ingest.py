@@ -66,5 +66,5 @@ def ingest_transcripts(run: Run, phrases_key: str = PHRASES_KEY) -> DataFrame:
     files = run.files.load(new_transcripts(waiting, table.read()), "transcripts")
     with table.writing(to_scripts(files, run.read("accounts"), run.now, phrases_key).drop("path")) as scripts:
         problem = F.when(F.col("is_error"), F.coalesce("details", F.lit("The document has no phrases")))
-        run.log(run.outcomes(Stage.INGEST, scripts, "script_id", problem, "audio_id"))
+        run.log(run.outcomes(Stage.INGEST, scripts, "script_id", problem, "audio_id"), Stage.INGEST)
     return scripts

@@ -42,7 +42,7 @@ def store_redacted_calls(run: Run, scripts: OpenScripts, calls: DataFrame) -> Da
     run.together(
         lambda: trail.upsert(calls.select(*trail.columns), ["script_id"]),
         lambda: redacted.upsert(calls.select(*CALL_COLUMNS), ["script_id"]),
-        lambda: run.log(run.outcomes(Stage.REDACT, calls, "script_id", problem)),
+        lambda: run.log(run.outcomes(Stage.REDACT, calls, "script_id", problem), Stage.REDACT),
     )
     scripts.mark("is_redacted", calls.where("is_complete"))
     return calls.select(*CALL_COLUMNS)

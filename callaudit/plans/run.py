@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callaudit.functions.expressions import column
 from callaudit.functions.times import instant
 from callaudit.operators.accounts import accounts_enabling, resolve_account
-from callaudit.operators.audit_log import status_of, to_log_rows
+from callaudit.operators.audit_log import resolve_component, status_of, to_log_rows
 from callaudit.operators.keyed import with_keys
 from callaudit.sources.landing import FileStore, PackedFiles
 from callaudit.sources.tables import Warehouse
@@ -116,9 +116,15 @@ class Run:
             self.now.alias("logged_at"),
         )
 
-    def log(self, outcomes: DataFrame) -> None:
-        """Append outcomes to the audit log. A restart with the same run time logs none twice."""
-        self.warehouse["audit_log"].append_new(to_log_rows(outcomes), ["log_id"], among=self.is_own_log_row())
+    def log(self, outcomes: DataFrame, stage: str | None = None) -> None:
+        """Append outcomes to the audit log. A restart with the same run time logs none twice.
+
+        Name the `stage` if they are all of one, so that they are not compared with the other stages' rows.
+        """
+        among = self.is_own_log_row()
+        if stage is not None:
+            among &= F.col("component_id") == resolve_component(F.lit(stage))
+        self.warehouse["audit_log"].append_new(to_log_rows(outcomes), ["log_id"], among)
 
     def is_own_log_row(self) -> Column:
         return (F.col("period") == self.period) & (F.col("created_at") == self.now)

@@ -74,10 +74,8 @@ def finish_split(run: Run, deliveries: DataFrame) -> None:
     calls = deliveries.groupBy("account_id", "script_id").agg(
         F.max(F.struct("received_at", "problem"))["problem"].alias("problem")
     )
-    run.together(
-        lambda: run.log(run.outcomes(Stage.EVALUATE, calls, "script_id", "problem", F.lit(SPLIT_STEP))),
-        lambda: _mark_split_calls(run, deliveries),
-    )
+    outcomes = run.outcomes(Stage.EVALUATE, calls, "script_id", "problem", F.lit(SPLIT_STEP))
+    run.together(lambda: run.log(outcomes, Stage.EVALUATE), lambda: _mark_split_calls(run, deliveries))
     acknowledge(run, deliveries)
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from callaudit.models.evaluators import RuleEvaluator
 from callaudit.models.stand_ins import keyword_evaluator
+from callaudit.operators.audit_log import Stage
 from callaudit.plans import audit
-from callaudit.plans.evaluate import evaluate_pending_calls
 from callaudit.plans.run import Run
+from callaudit.plans.evaluate import evaluate_pending_calls
 from callaudit.plans.open_scripts import open_scripts
 from callaudit.schemas import Layout
 from callaudit.sources.tables import Table
@@ -113,3 +114,13 @@ def test_the_answers_about_new_calls_are_stored_without_a_shuffle(spark, tmp_pat
     assert values(audit.record_evaluation(run, evaluation), "change") == ["inserted"] * 5 + ["updated"]
     assert values(run.read("verdicts").where("script_id = 'new'"), "summary") == ["thanks.", LONG, LONG]
     assert sum(shuffled.values()) < len(LONG)
+
+
+def test_a_stage_does_not_shuffle_what_other_stages_logged(spark, tmp_path, request):
+    run = run_on(spark, tmp_path, redacted_calls=[call()], **small_rubric())
+    items = spark.range(5000).selectExpr("'A' AS account_id", "string(id) AS item", "IF(id < 2, 'cut', NULL) AS why")
+    run.log(run.outcomes(Stage.INGEST, items, "item", "why"))
+    shuffled = request.getfixturevalue("shuffled")
+    evaluate_pending_calls(run, keyword_evaluator)
+    assert run.read("audit_log").count() == 5001 and audit.failures_by_stage(run) == {Stage.INGEST: 2}
+    assert sum(shuffled.values()) < 5000
