@@ -8,13 +8,14 @@ from callaudit.models.evaluators import RuleEvaluator
 from callaudit.models.stand_ins import keyword_evaluator
 from callaudit.operators.audit_log import Stage
 from callaudit.plans import audit
-from callaudit.plans.run import Run
 from callaudit.plans.evaluate import evaluate_pending_calls
 from callaudit.plans.open_scripts import open_scripts
+from callaudit.plans.run import Run
+from callaudit.plans.verdicts import store_verdicts
 from callaudit.schemas import Layout
 from callaudit.sources.tables import Table
 from tests.helpers import values
-from tests.made_up import NOW, call, run_on, script, small_rubric, verdict
+from tests.made_up import NOW, call, response, run_on, scenario, script, small_rubric, verdict
 
 LONG = "word " * 4000
 
@@ -124,3 +125,19 @@ def test_a_stage_does_not_shuffle_what_other_stages_logged(spark, tmp_path, requ
     evaluate_pending_calls(run, keyword_evaluator)
     assert run.read("audit_log").count() == 5001 and audit.failures_by_stage(run) == {Stage.INGEST: 2}
     assert sum(shuffled.values()) < 5000
+
+
+def test_a_response_is_shuffled_once_unless_its_answers_compete(spark, tmp_path, shuffled):
+    of_customer = {"prompt_ids_json": '{"agent_prompts_id": "", "customer_prompts_id": 2}'}
+    delivered = [
+        response("alone", {"thanks": LONG.strip()}, **of_customer),
+        response("first", {"thanks": "Old"}, script_id="retried", **of_customer),
+        *[response("again", {"thanks": "New"}, minute=1, script_id="retried", **of_customer)] * 2,
+        response("both", {"hello": "Earlier", "goodbye": "Later"}, script_id="two tags"),
+    ]
+    scenarios = [scenario(1, "hello"), scenario(1, "goodbye"), scenario(2, "thanks", verification_type="customer")]
+    tables = small_rubric() | {"scenarios": scenarios, "model_responses": delivered, "redacted_calls": [call()]}
+    assert values(store_verdicts(run_on(spark, tmp_path, **tables)), "script_id", "status", "period") == [
+        ("retried", "New", "202402"), ("s1", LONG.strip(), "202401"), ("two tags", "Later", "202402"),
+    ]
+    assert sum(shuffled.values()) < 2 * len(LONG)
