@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
@@ -30,6 +31,7 @@ from callaudit.sources.tables import Warehouse
 _FILE_VERSION = (*FILE_KEY, "modified_at")
 _FILES_PER_BATCH = 16
 _ENTRIES_PER_BATCH = 4096
+_BLOCK_BYTES = 1024 * 1024
 
 
 class FileTree(FileStore):
@@ -67,8 +69,9 @@ class FileTree(FileStore):
                 raise FileNotFoundError(f"There is no folder at {location}")
 
     def _transfer(self, container: str, moves: DataFrame) -> DataFrame:
+        outcome = "n_bytes bigint, problem string"
         outcomes = checkpoint(
-            _on_executors(moves, "n_bytes bigint, problem string", _copy, self.root, self.archive_root)
+            _on_executors(moves, outcome, _copy, self.root, self.archive_root, batch=_ENTRIES_PER_BATCH)
         )
         moved = outcomes.where(F.col("problem").isNull())
         self.archive.append(moved.select(*_FILE_VERSION, "destination", "archived_at", "n_bytes"))
@@ -160,9 +163,14 @@ def _write_whole(system: fs.FileSystem, path: str, source: pa.NativeFile) -> Non
     """Write under another name first, so that a stop never leaves half a file at `path`."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/{uuid.uuid4().hex}.draft"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as file:
-        file.upload(source)
+    try:
+        file = system.open_output_stream(draft, compression=None)
+    except FileNotFoundError:
+        system.create_dir(folder)
+        file = system.open_output_stream(draft, compression=None)
+    with file:
+        # Arrow's own `upload` would start a thread for every file.
+        shutil.copyfileobj(source, file, _BLOCK_BYTES)
     system.move(draft, path)
 
 
@@ -174,7 +182,10 @@ def _create(row: dict, landing: fs.FileSystem) -> Iterable[dict]:
 
 def _digest(system: fs.FileSystem, path: str) -> bytes:
     with system.open_input_file(path) as file:
-        return hashlib.file_digest(file, "sha256").digest()
+        digest = hashlib.sha256()
+        while block := file.read(_BLOCK_BYTES):
+            digest.update(block)
+        return digest.digest()
 
 
 def _copy(row: dict, landing: fs.FileSystem, archive: fs.FileSystem) -> Iterator[dict]:

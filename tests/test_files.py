@@ -2,14 +2,16 @@
 
 import csv
 import json
+import threading
 
 import pytest
+from pyarrow import fs
 
 from callaudit.plans.archive import archive_audio
 from callaudit.plans.ingest import ingest_transcripts
 from callaudit.plans.run import Run
 from callaudit.schemas import SCENARIO_COLUMNS
-from callaudit.sources.file_tree import FileTree, list_files
+from callaudit.sources.file_tree import FileTree, _copy, list_files
 from callaudit.sources.sheets import read_rubric_sheets
 from tests.helpers import values
 from tests.made_up import BATCH, NOW, WAV, document, frame, landed, run_on, scenario, script, write_files, write_tables
@@ -56,6 +58,17 @@ def test_recordings_are_copied_and_released_but_never_deleted_or_overwritten(spa
     assert values(run.read("scripts").where("is_audio_archived"), "audio_id") == ["1", "2", "3"]
 
 
+def test_a_long_recording_is_copied_whole_without_a_thread_of_its_own(tmp_path, monkeypatch):
+    landing, started, start = {"acme/audio/1.wav": WAV * 100_000}, [], threading.Thread.start
+    write_files(tmp_path / "landing", landing)
+    write_files(tmp_path / "archive", {})
+    monkeypatch.setattr(threading.Thread, "start", lambda thread: started.append(thread) or start(thread))
+    systems = [fs.SubTreeFileSystem(str(tmp_path / name), fs.LocalFileSystem()) for name in ("landing", "archive")]
+    move = {"account_name": "acme", "container": "audio", "path": "1.wav", "destination": "1.wav"}
+    assert list(_copy(move, *systems)) == [{"n_bytes": 4_400_000}]
+    assert read_files(tmp_path / "archive") == landing and not started
+
+
 def test_the_batches_under_one_inbox_are_listed_by_many_tasks(spark, tmp_path):
     write_files(tmp_path, {f"acme/transcripts/inbox/batch {number}/1.json": b"{}" for number in range(50)})
     tasks = values(list_files(spark, str(tmp_path), "transcripts").selectExpr("spark_partition_id() AS task"), "task")
