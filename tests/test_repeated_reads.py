@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from callaudit.plans import audit
-from tests.helpers import values
-from tests.made_up import NOW, prompt, run_on, scenario, script, verdict
+from callaudit.plans.verdicts import upsert_verdicts
+from tests.helpers import assert_same_rows, values
+from tests.made_up import EARLIER, NOW, frame, prompt, run_on, scenario, script, verdict
 
 
 class Scans(list):
@@ -54,3 +55,39 @@ def test_progress_reads_the_verdicts_once_whether_or_not_a_prompt_asks_for_them(
     progress = values(audit.call_progress(run), "script_id", "n_new_verdicts")
     assert progress == [("s1", len(asked) + len(unasked)), ("s2", 0)]
     assert scans.of("verdicts") == 1
+
+
+def upsert(run, verdicts):
+    rows = frame(run.warehouse.spark, "verdicts", verdicts).drop("verdict_id", "created_at", "updated_at")
+    return upsert_verdicts(run, rows, rows, audit.ANSWER_KEY)
+
+
+def test_stored_verdicts_are_read_only_to_find_fetch_and_rewrite_them(spark, tmp_path, scans):
+    repeated = [verdict("known", " Hello ", "No", is_enabled=False), verdict("known", period="202312", summary=None)]
+    kept = [
+        verdict("known", scenario_id=None), verdict("known", period=None), verdict(None), verdict("other"),
+        verdict("extended", period="202301"),
+    ]
+    added = [verdict("known", scenario_id=None), verdict(None), verdict("extended", scenario_id=2), verdict("new")]
+    run = run_on(spark, tmp_path, verdicts=repeated + kept)
+    changes = upsert(run, [verdict("known", status="Maybe"), *added])
+    n_scans = scans.of("verdicts")
+
+    assert values(changes, "change", "created_at") == [("inserted", NOW)] * len(added) + [("updated", EARLIER)]
+    answer = {"status": "Maybe", "summary": "", "is_enabled": True, "updated_at": NOW}
+    written = [row | answer for row in repeated] + [row | {"created_at": NOW, "updated_at": NOW} for row in added]
+    dated = run.read("verdicts").dropna(subset="period")
+    assert_same_rows(dated, [row for row in kept if row["period"]] + written, ignoring=["verdict_id"])
+    assert run.warehouse["verdicts"].version().replaced_in_seed == ["202312", "202401"]
+    assert n_scans == 3
+
+
+def test_verdicts_of_new_calls_go_into_the_table_without_a_scratch_copy(spark, tmp_path):
+    run = run_on(spark, tmp_path)
+    assert upsert(run, []).isEmpty()
+    first = upsert(run, [verdict("s1"), verdict("s2")])
+    assert values(upsert(run, [verdict("s1", status="No")]), "change") == ["updated"]
+    assert values(run.read("verdicts"), "script_id", "status") == [("s1", "No"), ("s2", "Yes")]
+    assert run.read("verdicts").columns == run.warehouse["verdicts"].columns
+    assert values(first, "status", "change") == [("Yes", "inserted")] * 2
+    assert spark.read.parquet(*first.inputFiles()).isEmpty()
