@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callaudit.functions.text import file_name, file_stem, first_segment
 from callaudit.operators.audit_log import status_of
-from callaudit.operators.keyed import current_scripts, distinct_keys, skew_join, with_keys
+from callaudit.operators.keyed import current_scripts, distinct_keys, flag_keys, skew_join
 from callaudit.schemas import FILE_KEY
 from callaudit.session import stage
 
@@ -31,11 +31,11 @@ def _transcript_is_due() -> Column:
     return ~F.col("is_transcript_archived") & F.col("batch_id").isNotNull()
 
 
-def ids_to_archive(scripts: DataFrame) -> DataFrame:
-    """The ids of the scripts that are due for either archive, or that share a recording with a due one."""
-    keyed = with_account_key(scripts)
-    sharing = with_keys(keyed, keyed.where(_audio_is_due()), RECORDING)
-    return sharing.select("script_id").union(scripts.where(_transcript_is_due()).select("script_id"))
+def ids_to_archive(scripts: DataFrame, also: Column | bool = False) -> DataFrame:
+    """The ids of the scripts that are due for either archive, share a recording with a due one, or meet `also`."""
+    keyed = with_account_key(scripts).withColumn("is_wanted", _transcript_is_due() | also)
+    flagged = flag_keys(keyed, keyed.where(_audio_is_due()), RECORDING, "has_due_recording")
+    return flagged.where("is_wanted OR has_due_recording").select("script_id")
 
 
 def archive_states(scripts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from callaudit.operators.archive import archive_states, ids_to_archive
-from callaudit.operators.keyed import flag_repeats
+from callaudit.operators.keyed import current_scripts, flag_repeats, settle_once
 from callaudit.operators.redaction import awaits_redaction
 from callaudit.plans.run import Run
 from callaudit.schemas import SCRIPT_VERSION
@@ -17,18 +17,17 @@ from callaudit.session import stage
 
 
 class OpenScripts:
-    """`rows` are those of the folders that hold any version of a script that awaits redaction or an archive."""
+    """`rows` are the current ones of the folders with any version of a script that awaits redaction or an archive."""
 
     def __init__(self, run: Run):
         self._run, self._table = run, run.warehouse["scripts"]
-        scripts = self._table.read(run.periods)
-        ids = ids_to_archive(scripts).union(scripts.where(awaits_redaction()).select("script_id"))
-        self.rows = flag_repeats(self._table.around(ids), ["script_id"])
+        ids = ids_to_archive(self._table.read(run.periods), also=awaits_redaction())
+        self.rows = settle_once(flag_repeats(self._table.around(ids), ["script_id"]), current_scripts)
         self._marks: dict[str, DataFrame] = {}
 
     @cached_property
     def states(self) -> DataFrame:
-        """Their current versions without the texts."""
+        """The same without the texts."""
         return stage(archive_states(self.rows))
 
     def mark(self, flag: str, scripts: DataFrame) -> None:

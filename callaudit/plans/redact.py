@@ -29,7 +29,7 @@ def draft_redacted_calls(
     run: Run, scripts: OpenScripts, redactor: Redactor | None = None, keep_values: bool = False
 ) -> DataFrame:
     """Redact the pending scripts into the scratch folder. No table changes."""
-    pending = run.served(pending_redaction(scripts.rows), Stage.REDACT)
+    pending = run.served(pending_redaction(scripts.rows.dropna(subset="script_id")), Stage.REDACT)
     redactor = redactor or Redactor(run.read("pii_terms"))
     calls = redact_calls(pending, redactor, run.now, with_trail=True, keep_values=keep_values)
     return stage(calls.select(*CALL_COLUMNS, "findings", is_fully_redacted().alias("is_complete")), compact=True)

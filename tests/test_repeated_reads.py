@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from callaudit.plans import audit
+from callaudit.plans.open_scripts import OpenScripts
+from callaudit.plans.redact import draft_redacted_calls
 from callaudit.plans.verdicts import upsert_verdicts
 from tests.helpers import assert_same_rows, values
 from tests.made_up import EARLIER, NOW, frame, prompt, run_on, scenario, script, verdict
@@ -91,3 +93,32 @@ def test_verdicts_of_new_calls_go_into_the_table_without_a_scratch_copy(spark, t
     assert run.read("verdicts").columns == run.warehouse["verdicts"].columns
     assert values(first, "status", "change") == [("Yes", "inserted")] * 2
     assert spark.read.parquet(*first.inputFiles()).isEmpty()
+
+
+def test_open_scripts_are_found_and_ranked_once_for_all_stages(spark, tmp_path, scans):
+    finished = dict.fromkeys(["is_redacted", "is_audio_archived", "is_transcript_archived"], True)
+    stored = [
+        script("single"), script("twice"), script("twice"), script(None), script("one-sided", agent_text=None),
+        script("tied", agent_text="a"), script("tied", agent_text="b"),
+        script("superseded"), script("superseded", audio_id="1", created_at=NOW, period="202402", **finished),
+        script("unredacted", audio_id=None, period="202305", **finished) | {"is_redacted": False},
+        script("unarchived", account_name=None, period="202304", **finished) | {"is_transcript_archived": False},
+        script("same recording", account_name="ACME", period="202303", **finished),
+        script("unknown state", audio_id="2", period="202302", **dict.fromkeys(finished)),
+        script("finished", audio_id="3", period="202301", **finished),
+    ]
+    run = run_on(spark, tmp_path, scripts=stored, pii_terms=[{"term": "Ana", "entity_type": "PERSON"}])
+    scripts = OpenScripts(run)
+    assert values(scripts.states, "script_id") == [
+        None, "one-sided", "same recording", "single", "superseded", "tied", "twice", "unarchived", "unredacted"
+    ]
+    plain = [(name, "Hello, this is <PERSON>.") for name in ("single", "twice", "unredacted")]
+    drafted = values(draft_redacted_calls(run, scripts), "script_id", "agent_text")
+    assert drafted == sorted([*plain, ("one-sided", ""), ("tied", "b")])
+    assert scans.of("scripts") == 8
+
+
+def test_an_empty_table_has_no_open_scripts(spark, tmp_path):
+    run = run_on(spark, tmp_path)
+    scripts = OpenScripts(run)
+    assert scripts.states.isEmpty() and draft_redacted_calls(run, scripts).isEmpty()
